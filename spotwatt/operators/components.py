@@ -1,0 +1,48 @@
+"""Connected components, by the alternating star algorithm.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
+grows with the logarithm of a component's size, not with the length of its chains.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spotwatt.sources.scratch import materialize
+
+
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """For edges given as two columns, each ``node`` with the smallest of its component, ``root``.
+
+    The smallest nodes themselves get no row.
+    """
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    while not _are_stars(links):
+        links = materialize(_link_smaller_neighbours(_link_larger_neighbours(links)))
+    return links
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.union(links.select("root", "node")).toDF("node", "neighbour")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    nodes = _both_ways(links).groupBy("node")
+    unsettled = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
+    return nodes.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+
+
+def _link_larger_neighbours(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of it and its neighbours."""
+    smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest"))
+    onward = links.join(smallest, F.col("root") == F.col("via"), "left")
+    return onward.select("node", F.coalesce("smallest", "root").alias("root"))
+
+
+def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    others = links.join(smallest, "node").where(F.col("root") != F.col("smallest"))
+    return smallest.union(others.select("root", "smallest")).toDF("node", "root").distinct()

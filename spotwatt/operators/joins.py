@@ -1,0 +1,42 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spotwatt.functions.columns import same_key
+from spotwatt.sources.scratch import materialize
+
+BROADCAST_BYTES = 64 * 1024 * 1024
+SALTS = 32
+
+
+class Lookup:
+    """A summary, such as one row per area or day, to be attached to the rows of a larger frame.
+
+    It is computed once and measured. Up to ``broadcast_bytes`` it is broadcast, so the larger
+    frame is not shuffled. Beyond that the join is salted, which spreads each key over many tasks.
+    """
+
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    ) -> None:
+        self.rows = materialize(rows)
+        self.key = list(key)
+        size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self.is_small = (size or 0) <= broadcast_bytes
+
+    def attach_to(self, frame: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a batch or streaming frame, as the left side, with the summary."""
+        if self.is_small:
+            return frame.join(F.broadcast(self.rows), self.key, how)
+        salted = frame.withColumn("salt", F.pmod(F.hash(*frame.columns), F.lit(SALTS)))
+        copies = self.rows.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+        return salted.join(copies, [*self.key, "salt"], how).drop("salt")
+
+
+def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no stored row has. Null equals null."""
+    known = stored.select(*key).alias("known")
+    return rows.alias("offered").join(known, same_key("offered", "known", key), "left_anti")

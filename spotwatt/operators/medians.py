@@ -1,0 +1,58 @@
+"""Exact medians of groups of any size."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spotwatt.operators.joins import Lookup
+from spotwatt.sources.scratch import materialize
+
+# The most distinct values of one group that a single task may sort.
+SORTED_VALUES = 1_000_000
+
+# Into how many ranges one narrowing pass cuts a group's values.
+RANGES = 64
+
+
+def exact_medians(
+    rows: DataFrame, key: str, value: str, sorted_values: int = SORTED_VALUES
+) -> DataFrame:
+    """The ``median`` of a finite value per non-null key; the mean of the middle two if even.
+
+    Spark's own ``median`` holds all of a group's distinct values in one task's memory. Here equal
+    values are counted first. While a group has more than ``sorted_values`` of them, it is cut into
+    ranges at approximate quantiles, and each range that does not hold a middle value is collapsed
+    to one weighted value. That keeps the middle values and their ranks, so the result is exact.
+    """
+    values = rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+    values = materialize(values)
+    while _largest_group(values, key) > max(sorted_values, 4 * RANGES):
+        values = materialize(_collapse_outer_ranges(values, key))
+    middle = _mark_middle(values, key).where("holds_middle")
+    return middle.groupBy(key).agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
+
+
+def _largest_group(values: DataFrame, key: str) -> int:
+    return values.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
+def _mark_middle(values: DataFrame, key: str) -> DataFrame:
+    """Flag the weighted values that have at most half of their group's weight on either side."""
+    ascending = Window.partitionBy(key).orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    through, total = F.sum("weight").over(ascending), F.sum("weight").over(whole)
+    before = through - F.col("weight")
+    return values.withColumn("holds_middle", (2 * before <= total) & (2 * through >= total))
+
+
+def _collapse_outer_ranges(values: DataFrame, key: str) -> DataFrame:
+    fractions = [step / RANGES for step in range(1, RANGES)]
+    cuts = values.groupBy(key).agg(F.percentile_approx("value", fractions).alias("cuts"))
+    range_no = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("value")))
+    ranged = Lookup(cuts, [key]).attach_to(values).withColumn("range_no", range_no).drop("cuts")
+    totals = ranged.groupBy(key, "range_no").agg(
+        F.min("value").alias("value"), F.sum("weight").alias("weight")
+    )
+    ranges = materialize(_mark_middle(totals, key))
+    middle = Lookup(ranges.where("holds_middle"), [key, "range_no"]).attach_to(ranged, "left_semi")
+    outer = ranges.where(~F.col("holds_middle"))
+    return middle.select(values.columns).union(outer.select(values.columns))

@@ -1,0 +1,33 @@
+"""Number the rows of a frame without moving them into one task."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spotwatt.sources.scratch import materialize
+
+
+def next_number(frame: DataFrame, name: str) -> int:
+    """The smallest positive number above all values of a column."""
+    return max(frame.agg(F.max(name)).first()[0] or 0, 0) + 1
+
+
+def number_rows(frame: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Add consecutive numbers from ``start``, which follow the frame's order if it is sorted.
+
+    Each partition counts its own rows and is shifted by the size of those before it. The rows are
+    checkpointed first, so a recomputed task cannot hand out a number twice. Only one row per
+    partition is collected and broadcast.
+    """
+    counted = materialize(
+        frame.withColumns({"part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    sizes = counted.groupBy("part").agg(F.min(name), F.count("*")).collect()
+    parts, shifts = [], []
+    for part, first, size in sorted(sizes):
+        parts.append(part)
+        shifts.append(start - first)
+        start += size
+    by_part = pa.table({"part": pa.array(parts, pa.int32()), "shift": pa.array(shifts, pa.int64())})
+    shifted = counted.join(F.broadcast(frame.sparkSession.createDataFrame(by_part)), "part")
+    return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("part", "shift")

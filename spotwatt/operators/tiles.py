@@ -1,0 +1,68 @@
+"""Compare areas' series with each other, without making a row for each pair.
+
+Areas are hashed into blocks of bounded size. A tile is two blocks, or one block with itself, and
+every pair of areas falls in exactly one tile. A task compares the series of its tile as matrices,
+and returns only a summary per area.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def count_blocks(areas: DataFrame, areas_per_block: int) -> int:
+    """How many blocks keep tiles small and all cores busy, for a frame with one row per area."""
+    cores = areas.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(areas.count() / areas_per_block), math.isqrt(2 * cores))
+
+
+def block_of_area(n_blocks: int) -> Column:
+    """The block of a row's ``area``."""
+    return F.pmod(F.xxhash64("area"), F.lit(n_blocks)).cast("int")
+
+
+def map_tiles(series: DataFrame, compare: Callable[["Tile"], pa.Table], schema: str) -> DataFrame:
+    """Apply ``compare`` to each tile.
+
+    ``series`` has one row per ``area`` and ``other_block`` that the area is to be compared with,
+    and names the area's own ``block``.
+    """
+
+    def compare_rows(rows: pa.Table) -> pa.Table:
+        return compare(Tile(rows))
+
+    blocks = ("block", "other_block")
+    tiled = series.withColumns({"low_block": F.least(*blocks), "high_block": F.greatest(*blocks)})
+    return tiled.groupBy("low_block", "high_block").applyInArrow(compare_rows, schema)
+
+
+class Tile:
+    """The rows of one tile, sorted by area."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self._rows = rows.sort_by("area")
+        self._blocks = self._rows["block"].to_numpy()
+        self._other_blocks = self._rows["other_block"].to_numpy()
+        self.areas = self._rows["area"]
+
+    def __len__(self) -> int:
+        return len(self.areas)
+
+    def partners(self, row: int) -> np.ndarray:
+        """The rows that a row is compared with in this tile, in area order."""
+        opposite = np.flatnonzero(self._blocks == self._other_blocks[row])
+        return opposite[opposite != row]
+
+    def matrix(self, column: str, missing: float) -> np.ndarray:
+        """Spread a column of (time, value) lists into one row per area and one column per time."""
+        lists = self._rows[column].combine_chunks()
+        times, values = (field.to_numpy() for field in lists.flatten().flatten())
+        axis, places = np.unique(times, return_inverse=True)
+        matrix = np.full((len(self), len(axis)), missing, dtype=values.dtype)
+        matrix[pc.list_parent_indices(lists).to_numpy(), places] = values
+        return matrix

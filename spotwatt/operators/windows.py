@@ -1,0 +1,47 @@
+"""Windows that look back a fixed time, without sorting a series' whole history in one task."""
+
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from spotwatt.functions.times import micros
+
+STRETCH = timedelta(weeks=10)
+
+
+@dataclass(frozen=True)
+class Lookback:
+    """A window over the series named by ``key`` that sees ``reach`` into the past.
+
+    Series are cut into stretches that are sorted apart. Rows near the end of a stretch are lent to
+    the next one as its history, and are dropped from it again afterwards.
+    """
+
+    key: tuple[str, ...]
+    reach: timedelta
+    time: str = "hour_utc"
+
+    @property
+    def in_order(self) -> WindowSpec:
+        """For ``lag``. A predecessor further back than ``reach`` may not be seen."""
+        return Window.partitionBy(*self.key, "stretch").orderBy("micros")
+
+    @property
+    def history(self) -> WindowSpec:
+        """For aggregates over the rows from ``reach`` before a row up to but excluding itself."""
+        return self.in_order.rangeBetween(-micros(self.reach), -1)
+
+    def add_columns(self, rows: DataFrame, **columns: Column) -> DataFrame:
+        """Add columns that are computed over :attr:`in_order` or :attr:`history`."""
+        length = micros(max(STRETCH, self.reach))
+        own = F.floor(F.col("micros") / length)
+        reached = F.floor((F.col("micros") + micros(self.reach)) / length)
+        return (
+            rows.withColumn("micros", F.unix_micros(self.time))
+            .withColumn("stretch", F.explode(F.sequence(own, reached)))
+            .withColumns(columns)
+            .where(F.col("stretch") == own)
+            .drop("micros", "stretch")
+        )
