@@ -1,0 +1,281 @@
+"""The command line: one command per job."""
+
+import argparse
+import logging
+import signal
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spotwatt import schemas
+from spotwatt.feeds import TOPICS, Topics
+from spotwatt.plans import end_to_end, hourly, upkeep
+from spotwatt.plans.fetch import fetch_feeds, inspect_range
+from spotwatt.plans.publish import publish_feeds
+from spotwatt.plans.report import MarketReport
+from spotwatt.plans.validate import validate_messages
+from spotwatt.queries import catalog
+from spotwatt.session import build_session
+from spotwatt.sources import service
+from spotwatt.sources.archive import stream_parquet
+from spotwatt.sources.database import DatabaseTable
+from spotwatt.sources.tables import read_table, retired_folders
+from spotwatt.sources.topics import Broker, FolderBroker, KafkaBroker
+from spotwatt.streaming import consumer, daily, monitors
+from spotwatt.streaming.producer import Producer
+
+log = logging.getLogger(__name__)
+
+Command = Callable[[SparkSession, Namespace], None]
+
+KAFKA_SCHEME = "kafka://"
+JDBC_SCHEME = "jdbc:"
+
+VIEWS = {
+    "daily-table": daily.LiveDailyTable,
+    "closed-days": daily.ClosedDays,
+    "price-board": monitors.PriceBoard,
+    "hourly-matches": monitors.HourlyMatches,
+    "silences": monitors.FeedSilences,
+    "reject-rates": monitors.RejectRates,
+}
+
+OPTIONS = {
+    "answers": {"help": "Parquet folder of the service's saved answers"},
+    "archive": {"help": "folder that holds the tables as <table>.parquet"},
+    "as-of": {"type": date.fromisoformat, "help": "day that the period ends on (default: today)"},
+    "base-url": {"help": "address below which the service offers its datasets"},
+    "batch-size": {"type": int, "help": "most files, or Kafka messages, per micro-batch"},
+    "broker": {"help": f"folder of topics, or {KAFKA_SCHEME}host:port[,host:port]"},
+    "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "clock": {"choices": ["ingested_at", "hour_utc"], "default": "ingested_at"},
+    "commits": {"help": "Parquet log of the consumer groups' offsets"},
+    "end": {"type": date.fromisoformat, "help": "first day after the range"},
+    "every": {"help": 'keep running at this interval, such as "30 seconds"'},
+    "facts": {"help": "hourly fact table"},
+    "group": {"help": "consumer group to take over from"},
+    "headings": {"action": "store_true", "help": "name the columns for readers"},
+    "jdbc-table": {"default": "market_records", "help": "table to use if --records is a database"},
+    "keep-negative-prices": {"action": "store_true"},
+    "limit": {"type": int, "default": 10, "help": "most records per request or dataset"},
+    "messages": {"help": "Parquet folder of delivered messages"},
+    "name": {"choices": sorted(catalog()), "metavar": "QUERY"},
+    "output": {"help": "folder to write to"},
+    "records": {"help": "record table: a path, or for consume and report also a JDBC address"},
+    "refused": {"help": "table for the records that lack an area or an hour"},
+    "run": {"help": "name of this run; repeat it to finish a run that stopped"},
+    "start": {"type": date.fromisoformat, "help": "first day of the range"},
+    "table": {"help": "folder of a table that one of the jobs keeps"},
+    "topics": {
+        "type": lambda names: Topics(*names.split(",")),
+        "default": TOPICS,
+        "metavar": "PRODUCTION,PRICE",
+    },
+    "view": {"choices": sorted(VIEWS)},
+}
+
+parser = argparse.ArgumentParser(prog="spotwatt", description=__doc__)
+_commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+
+def command(needs: str, takes: str = "") -> Callable[[Command], Command]:
+    """Offer a function as a command, with the required and the optional ``OPTIONS`` named."""
+
+    def register(function: Command) -> Command:
+        name, purpose = function.__name__.replace("_", "-"), function.__doc__
+        own = _commands.add_parser(name, help=purpose, description=purpose)
+        for option in needs.split() + takes.split():
+            own.add_argument(f"--{option}", required=option in needs.split(), **OPTIONS[option])
+        own.set_defaults(command=function)
+        return function
+
+    return register
+
+
+@command("base-url answers", "limit start end")
+def fetch(spark: SparkSession, args: Namespace) -> None:
+    """Fetch both datasets' newest records, or a range of days, and save the answers."""
+    if (args.start is None) != (args.end is None):
+        parser.error("--start and --end go together")
+    if args.start is None:
+        requests = service.latest_requests(spark, args.limit)
+    else:
+        requests = service.range_requests(spark, args.start, args.end, args.limit)
+    fetch_feeds(service.address_requests(requests, args.base_url), args.answers)
+
+
+@command("answers start end", "limit")
+def inspect(spark: SparkSession, args: Namespace) -> None:
+    """Show the newest saved records of a range of days, and the requests that failed."""
+    for table in inspect_range(read_table(spark, args.answers), args.start, args.end, args.limit):
+        table.show(max(2 * args.limit, 20), truncate=False)
+
+
+@command("answers broker output run", "topics keep-negative-prices")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Clean the saved answers' records, publish them, and exit once all are delivered."""
+    answers = read_table(spark, args.answers)
+    publish_feeds(
+        answers, _broker(args), args.output, args.run, args.topics, args.keep_negative_prices
+    )
+
+
+@command("answers broker output checkpoint", "topics keep-negative-prices every batch-size")
+def keep_publishing(spark: SparkSession, args: Namespace) -> None:
+    """Publish answers as they land, and keep a ledger of their records."""
+    producer = Producer(spark, _broker(args), args.output, args.topics, args.keep_negative_prices)
+    answers = stream_parquet(spark, args.answers, schemas.API_RESPONSES, args.batch_size)
+    producer.run(answers, args.checkpoint, args.every)
+
+
+@command("broker records output checkpoint", "topics every batch-size jdbc-table")
+def consume(spark: SparkSession, args: Namespace) -> None:
+    """Stream both topics into the record table, with the quarantine at --output."""
+    if args.records.startswith(JDBC_SCHEME):
+        records = DatabaseTable(args.records, args.jdbc_table)
+    else:
+        records = consumer.record_table(spark, args.records)
+    job = consumer.Consumer(records, consumer.quarantine_table(spark, args.output), args.topics)
+    job.run(_broker(args).subscribe(spark, args.topics), args.checkpoint, args.every)
+
+
+@command("output checkpoint", "broker messages topics every batch-size")
+def consume_once(spark: SparkSession, args: Namespace) -> None:
+    """Validate messages and store each reading once, however often it is replayed."""
+    job = consumer.ReplaySafeConsumer(spark, args.output, args.topics)
+    job.run(_messages(spark, args), args.checkpoint, args.every)
+
+
+@command("commits group output checkpoint", "broker messages topics every batch-size")
+def resume(spark: SparkSession, args: Namespace) -> None:
+    """Consume what a stopped consumer group has not read."""
+    commits = read_table(spark, args.commits)
+    job = consumer.GroupConsumer(commits, args.group, args.output, args.topics)
+    job.run(_messages(spark, args), args.checkpoint, args.every)
+
+
+@command("messages output", "topics")
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Write messages as valid, with a stable id, or as rejected, with a reason."""
+    validate_messages(read_table(spark, args.messages), args.output, args.topics)
+
+
+@command("view output", "broker messages topics every batch-size")
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live view of the two topics current."""
+    view = VIEWS[args.view](spark, args.output, args.topics)
+    view.run(_messages(spark, args), view.checkpoint, args.every)
+
+
+@command("records output", "as-of every batch-size")
+def watch_signals(spark: SparkSession, args: Namespace) -> None:
+    """Keep the market signals current as files land in a plain Parquet folder of records."""
+    view = daily.LiveSignals(spark, args.output, args.as_of)
+    records = stream_parquet(spark, args.records, schemas.MARKET_RECORDS, args.batch_size)
+    view.run(records, view.checkpoint, args.every)
+
+
+@command("records facts refused")
+def load_hourly(spark: SparkSession, args: Namespace) -> None:
+    """Append the records to the hourly fact table."""
+    hourly.load_facts(read_table(spark, args.records), args.facts, args.refused)
+
+
+@command("records facts refused")
+def upsert_hourly(spark: SparkSession, args: Namespace) -> None:
+    """Merge the records into the hourly fact table, leaving one row per reading."""
+    hourly.upsert_facts(read_table(spark, args.records), args.facts, args.refused)
+
+
+@command("records output")
+def store_history(spark: SparkSession, args: Namespace) -> None:
+    """Copy the records into a table that is organised by ingest day."""
+    upkeep.store_history(read_table(spark, args.records), args.output)
+
+
+@command("records output refused")
+def deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Write the latest record of each reading as a new table."""
+    upkeep.store_current_records(read_table(spark, args.records), args.output, args.refused)
+
+
+@command("answers start end output", "topics")
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load a range of delivery days from saved answers, replacing those days."""
+    upkeep.backfill(read_table(spark, args.answers), args.start, args.end, args.output, args.topics)
+
+
+@command("records output")
+def refresh_daily(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored daily tallies up to date with new and late records."""
+    upkeep.refresh_daily_tallies(read_table(spark, args.records), args.output)
+
+
+@command("records output", "as-of clock headings jdbc-table")
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Write all tables of the market report to a new folder."""
+    if args.records.startswith(JDBC_SCHEME):
+        records = DatabaseTable(args.records, args.jdbc_table).read(spark)
+    else:
+        records = read_table(spark, args.records)
+    with MarketReport(records, args.as_of, args.clock) as market_report:
+        market_report.write(args.output, args.headings)
+
+
+@command("answers output run", "as-of topics")
+def run_all(spark: SparkSession, args: Namespace) -> None:
+    """Run producer, consumer and report in a row, and show the signals."""
+    answers = read_table(spark, args.answers)
+    signals = end_to_end.feeds_to_signals(answers, args.output, args.run, args.as_of, args.topics)
+    signals.orderBy("area").show(truncate=False)
+
+
+@command("name archive", "output")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query, and write its result as Parquet or show its first rows."""
+    result = catalog()[args.name](spark, args.archive)
+    if args.output is None:
+        result.show(truncate=False)
+    else:
+        result.write.parquet(args.output)
+
+
+@command("table")
+def list_retired(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table no longer uses. Nothing is removed."""
+    for folder in retired_folders(spark, args.table):
+        print(folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name. An interrupt or SIGTERM stops a stream cleanly."""
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("spotwatt").setLevel(logging.INFO)
+    spark = build_session()
+    for stop_signal in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop_signal, signal.default_int_handler)
+    try:
+        args.command(spark, args)
+    except KeyboardInterrupt:
+        log.info("Stopped. The same command continues from here.")
+        raise SystemExit(128 + signal.SIGINT) from None
+    finally:
+        spark.stop()
+
+
+def _broker(args: Namespace) -> Broker:
+    batch_size = getattr(args, "batch_size", None)
+    if args.broker.startswith(KAFKA_SCHEME):
+        return KafkaBroker(args.broker.removeprefix(KAFKA_SCHEME), batch_size)
+    return FolderBroker(args.broker, batch_size)
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if (args.broker is None) == (args.messages is None):
+        parser.error("give either --broker or --messages")
+    if args.broker is None:
+        return stream_parquet(spark, args.messages, schemas.TOPIC_MESSAGES, args.batch_size)
+    return _broker(args).subscribe(spark, args.topics)

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from spotwatt import schemas
 from spotwatt.operators.numbering import next_number, number_rows
 from spotwatt.operators.responses import failed_requests, sample_range
+from spotwatt.sources.files import Location
 from spotwatt.sources.service import ServiceClient
-from spotwatt.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
 
-ANSWERS = Layout(schemas.API_RESPONSES, by_day_of="fetched_at")
-
 
 class FetchError(RuntimeError):
     """Some requests failed. ``failed`` lists them, so that they can be sent again."""
@@ -35,17 +33,19 @@ class RangeSample(NamedTuple):
 def fetch_feeds(
     requests: DataFrame, answers_path: str, client: ServiceClient = ServiceClient()
 ) -> DataFrame:
-    """Send requests that have a ``url``, append the answers to a table, and return them.
+    """Send requests that have a ``url``, add the answers to a Parquet folder, and return them.
 
     All answers are saved, failures included, so one bad request does not cost the others.
 
     Raises:
         FetchError: If a request still ends in an HTTP error or without an answer after its retries.
     """
-    table = Table(requests.sparkSession, answers_path, ANSWERS)
-    first_id = next_number(table.read(), "response_id")
-    answers = number_rows(client.fetch(requests), "response_id", first_id)
-    table.append(answers, shuffle=False)
+    spark = requests.sparkSession
+    Location(spark, answers_path).make_folder()
+    saved = spark.read.schema(schemas.API_RESPONSES).parquet(answers_path)
+    answers = number_rows(client.fetch(requests), "response_id", next_number(saved, "response_id"))
+    answers = answers.select(saved.columns)
+    answers.write.mode("append").parquet(answers_path)
     failed = failed_requests(answers)
     if n_failed := failed.count():
         raise FetchError(failed, n_failed)

@@ -220,6 +220,22 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path, Layout(version.schema)).read()
 
 
+def retired_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that its current version does not use, for the owner to clear out.
+
+    They hold replaced rows and abandoned writes, or a write that is under way right now.
+    """
+    in_use = _latest_version(spark, path).writes_by_day
+    root = Location(spark, path)
+    return [
+        f"{root}/{write}/{name}"
+        for write in root.names()
+        if write.startswith("write-")
+        for name in (root / write).names()
+        if name.startswith("day=") and write not in in_use.get(name.removeprefix("day="), ())
+    ]
+
+
 def _version_file(spark: SparkSession, path: str, number: int) -> Location:
     return Location(spark, f"{path}/_versions/{number:010d}.json")
 

@@ -6,17 +6,19 @@ from pathlib import Path
 import pytest
 
 from spotwatt.session import local_session
+from tests.odd_archive import write_odd_archive
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone far from UTC, so that any reliance on the session's zone shows."""
     session = local_session(
-        cores=4,
+        cores=8,
         settings={
             "spark.sql.session.timeZone": "Pacific/Marquesas",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,3 +29,9 @@ def spark(tmp_path_factory):
 def data_dir():
     """The folder that holds one archive for each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_archive(spark, tmp_path_factory):
+    """An archive of odd rows."""
+    return write_odd_archive(tmp_path_factory.mktemp("odd"))
