@@ -28,7 +28,7 @@ def feed_amount(topics: Topics = TOPICS) -> Column:
 
 def deduplicate(records: DataFrame) -> DataFrame:
     """The latest record of each reading, whatever its measures, with the number of its copies."""
-    others = [name for name in records.columns if name not in (*READING_KEY, *ARRIVAL_ORDER)]
+    others = records.drop(*READING_KEY, *ARRIVAL_ORDER, "n_copies").columns
     return (
         records.where(is_placed())
         .groupBy(*READING_KEY)

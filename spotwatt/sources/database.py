@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,16 +39,15 @@ class DatabaseTable:
         declared = rows.select(StructType.fromDDL(self.schema).names)
         declared.write.format("jdbc").options(**self._options()).mode("append").save()
 
-    def read(
-        self, spark: SparkSession, start: date, end: date, split_on: str = "ingested_at"
-    ) -> DataFrame:
-        """All rows, read in parallel as equal slices of time between ``start`` and ``end``.
-
-        The bounds only place the cuts; rows beyond them fall in the first or the last slice.
-        """
-        bounds = {"lowerBound": f"{start} 00:00:00", "upperBound": f"{end} 00:00:00"}
-        reader = spark.read.format("jdbc").options(**self._options(), **bounds)
-        return reader.option("partitionColumn", split_on).load()
+    def read(self, spark: SparkSession, split_on: str = "ingested_at") -> DataFrame:
+        """All rows, read in parallel as equal slices of a time or number column."""
+        reader = spark.read.format("jdbc").options(**self._options())
+        span = f'SELECT min("{split_on}") AS low, max("{split_on}") AS high FROM {self.name}'
+        ends = reader.load(dbtable=f"({span}) span")
+        low, high = ends.select(*(ends[name].cast("string") for name in ends.columns)).first()
+        if low is not None:
+            reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high)
+        return reader.load(dbtable=self.name)
 
     def _options(self) -> dict[str, str]:
         own = {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections)}
