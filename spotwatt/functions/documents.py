@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 # Text that stands for a number: a decimal with optional sign, point and exponent, or "nan".
 NUMERIC_TEXT = r"\A(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|nan)\z"
 
+# What Spark calls the JSON types other than numbers.
+JSON_TYPES = {
+    "STRING": "string",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 @dataclass(frozen=True)
 class Document:
@@ -82,11 +91,19 @@ class Document:
 
     def to_json_with(self, updates: Mapping[str, Column]) -> Column:
         """An object as JSON text with some keys set. A null update leaves its key as it is."""
-        keys = F.array(*map(F.lit, updates))
         values = [F.coalesce(new.cast("variant"), self.member(key)) for key, new in updates.items()]
-        changed = F.map_filter(F.map_from_arrays(keys, F.array(*values)), lambda _, v: v.isNotNull())
+        updated = F.map_from_arrays(F.lit(list(updates)), F.array(*values))
+        present = F.map_filter(updated, lambda _, value: value.isNotNull())
         others = F.map_filter(self.members(), lambda key, _: ~key.isin(*updates))
-        return F.to_json(F.map_concat(others, changed))
+        return F.to_json(F.map_concat(others, present))
+
+    def source_with(self, key: str, json_value: Column) -> Column:
+        """The source text of a non-empty object, with a key that it lacks put first.
+
+        This is many times cheaper than :meth:`to_json_with`, which prints every member again.
+        """
+        members = F.substr(self.source, F.instr(self.source, "{") + 1)
+        return F.concat(F.lit(f'{{"{key}": '), json_value, F.lit(", "), members)
 
     def _as(self, data_type: str) -> Column:
         if self.root == "$" and data_type == "variant":
@@ -97,9 +114,5 @@ class Document:
 def json_type(value: Column) -> Column:
     """The JSON name of a variant's type."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(~spark_type.isin("VOID", "BOOLEAN", "ARRAY", "OBJECT"), "number")
-        .when(spark_type == "VOID", "null")
-        .otherwise(F.lower(spark_type))
-    )
+    names = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))

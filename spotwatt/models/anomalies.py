@@ -8,15 +8,18 @@ from spotwatt.functions.numbers import is_finite
 from spotwatt.functions.times import hour_of_day, utc_date
 from spotwatt.operators.numbering import number_rows
 from spotwatt.operators.readings import feed_amount, is_placed
+from spotwatt.operators.shuffles import spread_by
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 
 SERIES_KEY = ("source_topic", "price_area", "production_type")
 
-# Turns a median absolute deviation into the standard deviation of normal data.
-MAD_TO_SIGMA = 1.4826
+# This share of normal data lies within this many standard deviations. Going by the median
+# deviation instead would give no spread at all to a source that idles half of the time.
+USUAL_SHARE = 0.9
+USUAL_SIGMAS = 1.645
 
-# The fewest readings that a median is taken of, and that a series needs in order to be judged.
-MIN_FOR_MEDIAN = 5
+# The fewest readings that a quantile is taken of, and that a series needs in order to be judged.
+MIN_FOR_QUANTILE = 5
 MIN_FOR_SERIES = 12
 
 # However steady a series is, its spread counts as at least this share of its ordinary size.
@@ -29,7 +32,7 @@ def anomalous_readings(
     """Rank the readings with a value more than ``threshold`` spreads from what was to be expected.
 
     Each series learns its shape over the hours of the day, each day's shift from that shape, and
-    its spread. All are medians of the readings' current values, so neither outliers nor repeats
+    its spread. All are quantiles of the readings' current values, so neither outliers nor repeats
     set the norm. A reading is then scored by the stored value that lies furthest off, even a
     superseded one, since the report counts those too; ``event_id`` names its record.
     """
@@ -61,32 +64,38 @@ def anomalous_readings(
 
 
 def _add_norms(readings: DataFrame) -> DataFrame:
-    """Add ``expected`` and ``spread``. The windows share one shuffle, of one row per series hour."""
+    """Add ``expected`` and ``spread``. The windows share one shuffle, of one row per reading."""
     series = Window.partitionBy(*SERIES_KEY)
     same_hour = Window.partitionBy(*SERIES_KEY, "hour")
     same_day = Window.partitionBy(*SERIES_KEY, "date")
-    current = F.col("current")
-    shape = F.coalesce(_median(current, same_hour), F.median(current).over(series))
-    day_shift = F.coalesce(_median(current - F.col("shape"), same_day), F.lit(0.0))
+    current, shape = F.col("current"), F.col("shape")
+    of_hour = {"shape": _quantile(current, 0.5, same_hour)}
+    of_series = {
+        "n_readings": F.count("*").over(series),
+        "shape": F.coalesce(shape, _quantile(current, 0.5, series)),
+        "size": F.avg(F.abs(shape)).over(series),
+    }
+    # Noise grows with output, so deviations are measured against the size of their hour.
+    unit = F.greatest(F.abs(shape), F.col("size") / 2)
+    off_shape = F.try_divide(current - shape, unit)
+    shift = F.coalesce("day_shift", F.lit(0.0))
     # A day that is too short to show its shift is judged by the wider spread that includes it.
-    off_shape, off_day = F.abs(current - F.col("shape")), F.abs(current - F.col("expected"))
-    has_shift = F.count("*").over(same_day) >= MIN_FOR_MEDIAN
-    deviation = F.greatest(
-        F.median(off_day).over(series),
-        _median(off_day, same_hour),
-        F.when(~has_shift, F.greatest(F.median(off_shape).over(series), _median(off_shape, same_hour))),
-    )
-    size = F.percentile(F.when(current != 0, F.abs(current)), 0.5).over(series)
+    deviation = F.when(
+        F.col("day_shift").isNull(), _quantile(F.abs(off_shape), USUAL_SHARE, series)
+    ).otherwise(_quantile(F.abs(off_shape - shift), USUAL_SHARE, series))
+    spread = unit * F.greatest(deviation / USUAL_SIGMAS, F.lit(MIN_RELATIVE_SPREAD))
     return (
-        readings.repartition(*SERIES_KEY)
+        spread_by(readings, *SERIES_KEY)
         .withColumns({"hour": hour_of_day("hour_utc"), "date": utc_date("hour_utc")})
-        .withColumns({"n_readings": F.count("*").over(series), "shape": shape})
+        .withColumns(of_hour)
+        .withColumns(of_series)
         .where(F.col("n_readings") >= MIN_FOR_SERIES)
-        .withColumn("expected", F.col("shape") + day_shift)
-        .withColumn("spread", F.greatest(MAD_TO_SIGMA * deviation, MIN_RELATIVE_SPREAD * size))
+        .withColumn("day_shift", _quantile(off_shape, 0.5, same_day))
+        .withColumns({"expected": shape + unit * shift, "spread": spread})
     )
 
 
-def _median(value: Column, window: WindowSpec) -> Column:
-    """The median over a window; null if the window has too few rows for it to mean much."""
-    return F.when(F.count("*").over(window) >= MIN_FOR_MEDIAN, F.median(value).over(window))
+def _quantile(value: Column, fraction: float, window: WindowSpec) -> Column:
+    """A quantile over a window; null if the window has too few rows for it to mean much."""
+    enough = F.count("*").over(window) >= MIN_FOR_QUANTILE
+    return F.when(enough, F.percentile(value, fraction).over(window))

@@ -6,47 +6,41 @@ Everything is measured in units of the series' own scale, so one model serves la
 series, and those that it has never seen.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import clip
 from spotwatt.functions.times import DAY, elapsed, hour_of_day, is_weekend, period_number, utc_date
+from spotwatt.models.regression import LinearModel
+from spotwatt.operators.shuffles import spread_by
 
-# The usual value of an hour is its median over this many days.
+# The usual value of an hour is its trimmed mean over this many days.
 USUAL_DAYS = 7
 
 # No piece of evidence counts as further than this from the usual value, in units of scale.
 EVIDENCE_LIMIT = 1.5
+EVIDENCE_PREFIX = "towards_"
 
 # Errors below this, in units of scale, are all weighted alike.
 SMALL_ERROR = 0.02
 
 REWEIGHTINGS = 3
-RIDGE = 1e-6
-
-# How many of the commonest kinds of series get coefficients of their own.
-OWN_KINDS = 12
 
 
 def add_evidence(series: DataFrame, key: Sequence[str]) -> DataFrame:
     """Describe each ``actual`` by what was known of its series at the end of the day before.
 
     Adds ``baseline`` (the mean of all earlier days), ``usual``, ``scale``, ``n_usual`` and the
-    array ``evidence``. The first day of a series has no past, and is left out. All windows share
-    one shuffle by series, and a series has one row per hour however often that hour was stored.
+    evidence. The first day of a series has no past, and is left out. All windows share one shuffle
+    by series, and a series has one row per hour however often that hour was stored.
     """
+    earlier = (Window.unboundedPreceding, -1)
     same_hour = Window.partitionBy(*key, "hour").orderBy("day")
-    same_day = Window.partitionBy(*key, "day")
-    earlier_days = Window.partitionBy(*key).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    earlier_at_hour = same_hour.rangeBetween(Window.unboundedPreceding, -1)
     lately_at_hour = same_hour.rangeBetween(-USUAL_DAYS, -1)
+    by_day = Window.partitionBy(*key).orderBy("day")
+    same_day = Window.partitionBy(*key, "day")
 
     calendar = {
         "day": period_number("hour_utc", DAY),
@@ -54,110 +48,61 @@ def add_evidence(series: DataFrame, key: Sequence[str]) -> DataFrame:
         "weekend": is_weekend(utc_date("hour_utc")).cast("double"),
     }
     of_hour = {
-        "hour_median": F.percentile("actual", 0.5).over(lately_at_hour),
+        "hour_usual": _trimmed_mean("actual", lately_at_hour),
         "hour_weekends": F.avg("weekend").over(lately_at_hour),
-        "n_usual": F.count("*").over(lately_at_hour),
-        "hour_last": F.last("actual").over(earlier_at_hour),
-        "hour_mean": F.avg("actual").over(earlier_at_hour),
+        "n_usual": F.count("actual").over(lately_at_hour),
+        "hour_last": F.last("actual").over(same_hour.rangeBetween(*earlier)),
+        "hour_mean": F.avg("actual").over(same_hour.rangeBetween(*earlier)),
     }
-    surprise = F.col("actual") - F.col("hour_median")
     of_day = F.struct(
-        F.median("actual").over(same_day).alias("level"),
-        F.median(surprise).over(same_day).alias("surprise"),
+        _trimmed_mean("actual", same_day).alias("level"),
+        _trimmed_mean("surprise", same_day).alias("surprise"),
         F.max("hour_utc").over(same_day).alias("closed_at"),
         F.max_by("actual", "hour_utc").over(same_day).alias("closing"),
-        F.max_by(surprise, "hour_utc").over(same_day).alias("closing_surprise"),
+        F.max_by("surprise", "hour_utc").over(same_day).alias("closing_surprise"),
         "weekend",
     )
     of_past = {
-        "last_day": F.last("this_day").over(earlier_days),
-        "baseline": F.avg("actual").over(earlier_days),
-        "magnitude": F.avg(F.abs("actual")).over(earlier_days),
+        "last_day": F.last("this_day").over(by_day.rangeBetween(*earlier)),
+        "baseline": F.avg("actual").over(by_day.rangeBetween(*earlier)),
+        "magnitude": F.avg(F.abs("actual")).over(by_day.rangeBetween(*earlier)),
     }
-    usual = F.coalesce("hour_median", "last_day.level")
+    usual = F.coalesce("hour_usual", "last_day.level")
     scale = (F.abs(usual) + F.col("magnitude")) / 2
     return (
-        series.repartition(*key)
+        spread_by(series, *key)
         .withColumns(calendar)
         .withColumns(of_hour)
+        .withColumn("surprise", F.col("actual") - F.col("hour_usual"))
         .withColumn("this_day", of_day)
         .withColumns(of_past)
         .where(F.col("baseline").isNotNull())
         .withColumns({"usual": usual, "scale": F.when(scale > 0, scale).otherwise(1.0)})
-        .select(*series.columns, "baseline", "usual", "scale", "n_usual", _evidence())
+        .select(*series.columns, "baseline", "usual", "scale", "n_usual", *_evidence())
     )
 
 
-def _evidence() -> Column:
-    """How far each alternative guess lies from the usual value."""
-    usual, last_day, weekend = F.col("usual"), F.col("last_day"), F.col("weekend")
-    days_ahead = elapsed(last_day["closed_at"], "hour_utc", DAY)
-    fading, fading_fast = F.exp(-days_ahead / 3), F.exp(-2 * days_ahead)
-    shifts = [
-        F.col("hour_last") - usual,
-        F.col("hour_mean") - usual,
-        F.col("baseline") - usual,
-        (last_day["level"] - usual) * fading,
-        (last_day["closing"] - usual) * fading,
-        (last_day["closing"] - last_day["level"]) * fading_fast,
-        last_day["surprise"] * fading,
-        last_day["closing_surprise"] * fading,
-        (weekend - last_day["weekend"]) * usual,
-        (weekend - F.col("hour_weekends")) * usual,
-        usual,
-    ]
-    scaled = (clip(F.coalesce(shift, F.lit(0.0)) / F.col("scale"), EVIDENCE_LIMIT) for shift in shifts)
-    return F.array(*scaled).alias("evidence")
-
+def fit(training: DataFrame) -> LinearModel:
+    """Fit on rows from :func:`add_evidence` that have a ``kind``, for the least absolute error.
 
-@dataclass(frozen=True)
-class DayAheadModel:
-    """A fitted model. Without a regression, as after training on no rows, it predicts ``usual``.
-
-    Attributes:
-        regression: Predicts the scaled distance from the usual value.
-        kinds: Conditions that pick out the series with coefficients of their own, which are added
-            to those that all series share.
+    Least squares is repeated with each row weighted by the inverse of its last error, so that
+    spikes and wrong units lose their pull. Without any rows, the model predicts the usual value.
     """
+    evidence = [name for name in training.columns if name.startswith(EVIDENCE_PREFIX)]
+    model = LinearModel(evidence, [0.0] * len(evidence))
+    targets = {
+        "label": (F.col("actual") - F.col("usual")) / F.col("scale"),
+        "weight": 1 / F.greatest(F.abs(scaled_error()), F.lit(SMALL_ERROR)),
+    }
+    for _ in range(REWEIGHTINGS):
+        model = LinearModel.fit(predict(model, training).withColumns(targets), evidence)
+    return model
 
-    regression: LinearRegressionModel | None = None
-    kinds: Sequence[Column] = ()
-
-    @classmethod
-    def fit(cls, training: DataFrame, kind: str | None = None) -> DayAheadModel:
-        """Fit on rows from :func:`add_evidence`, aiming at the least absolute error.
-
-        Least squares is repeated with each row weighted by the inverse of its last error, so that
-        spikes and wrong units lose their pull. ``kind`` names a column, such as the energy source,
-        by which series differ in their behaviour.
-        """
-        model = cls(kinds=() if kind is None else _commonest_kinds(training, kind))
-        label = (F.col("actual") - F.col("usual")) / F.col("scale")
-        if not training.agg(F.min(label) < F.max(label)).first()[0]:
-            return model
-        estimator = LinearRegression(
-            solver="normal",
-            weightCol="weight",
-            regParam=RIDGE,
-            fitIntercept=False,
-            standardization=False,
-        )
-        for _ in range(REWEIGHTINGS):
-            weight = 1 / F.greatest(F.abs(scaled_error()), F.lit(SMALL_ERROR))
-            rows = model.predict(training).withColumns({"label": label, "weight": weight})
-            model = cls(estimator.fit(rows), model.kinds)
-        return model
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows from :func:`add_evidence`."""
-        evidence = F.col("evidence")
-        zeros = F.array_repeat(F.lit(0.0), F.size(evidence))
-        own = (F.when(is_kind, evidence).otherwise(zeros) for is_kind in self.kinds)
-        rows = rows.withColumn("features", array_to_vector(F.concat(evidence, *own)))
-        if self.regression is None:
-            return rows.withColumn("predicted", F.col("usual"))
-        predicted = F.col("usual") + F.col("scale") * F.col("prediction")
-        return self.regression.transform(rows).withColumn("predicted", predicted).drop("prediction")
+
+def predict(model: LinearModel, rows: DataFrame) -> DataFrame:
+    """Add ``predicted`` to rows like those that the model was fitted on."""
+    predicted = F.col("usual") + F.col("scale") * F.col("estimate")
+    return model.add_estimate(rows).withColumn("predicted", predicted)
 
 
 def scaled_error() -> Column:
@@ -165,6 +110,33 @@ def scaled_error() -> Column:
     return (F.col("actual") - F.col("predicted")) / F.col("scale")
 
 
-def _commonest_kinds(training: DataFrame, kind: str) -> list[Column]:
-    commonest = training.groupBy(kind).count().orderBy(F.desc("count"), kind).limit(OWN_KINDS)
-    return [F.col(kind) == row[kind] for row in commonest.collect()]
+def _trimmed_mean(value: str, window: WindowSpec) -> Column:
+    """The mean over a window, without its lowest and highest value if it has three or more."""
+    total, n, low, high = (f(value).over(window) for f in (F.sum, F.count, F.min, F.max))
+    return F.when(n > 2, (total - low - high) / (n - 2)).otherwise((low + high) / 2)
+
+
+def _evidence() -> list[Column]:
+    """How far each alternative guess lies from the usual value; zero where there is no guess."""
+    usual, last_day, weekend = F.col("usual"), F.col("last_day"), F.col("weekend")
+    days_ahead = elapsed(last_day["closed_at"], "hour_utc", DAY)
+    fading, fading_fast = F.exp(-days_ahead / 3), F.exp(-2 * days_ahead)
+    shifts = {
+        "last_at_hour": F.col("hour_last") - usual,
+        "mean_at_hour": F.col("hour_mean") - usual,
+        "baseline": F.col("baseline") - usual,
+        "last_level": (last_day["level"] - usual) * fading,
+        "closing": (last_day["closing"] - usual) * fading,
+        "closing_drift": (last_day["closing"] - last_day["level"]) * fading_fast,
+        "last_surprise": last_day["surprise"] * fading,
+        "closing_surprise": last_day["closing_surprise"] * fading,
+        "weekend_change": (weekend - last_day["weekend"]) * usual,
+        "weekend": (weekend - F.col("hour_weekends")) * usual,
+        "growth": usual,
+    }
+    return [
+        clip(F.coalesce(shift, F.lit(0.0)) / F.col("scale"), EVIDENCE_LIMIT).alias(
+            EVIDENCE_PREFIX + name
+        )
+        for name, shift in shifts.items()
+    ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import clip
 from spotwatt.functions.times import midnight
-from spotwatt.models.day_ahead import DayAheadModel, add_evidence, scaled_error
+from spotwatt.models.day_ahead import add_evidence, fit, predict, scaled_error
 from spotwatt.sources.scratch import materialize
 
 # Errors are counted in steps of this size, and capped at this size, in units of scale.
@@ -27,17 +27,18 @@ UNTRAINED_REACH = 0.25
 
 def forecast_prices(prices: DataFrame, test_from: date) -> DataFrame:
     """Predict each of the ``hourly_prices`` from ``test_from`` on, from earlier days only."""
-    training, testing = _split(prices.withColumnRenamed("price", "actual"), ["area"], test_from)
-    predicted = DayAheadModel.fit(training).predict(testing)
+    training, testing = _split(_as_series(prices), ["area"], test_from)
+    predicted = predict(fit(training), testing)
     return predicted.select("area", "hour_utc", "actual", "baseline", "predicted")
 
 
 def forecast_production(readings: DataFrame, test_from: date) -> DataFrame:
     """Predict each of the typed ``production_readings`` from ``test_from`` on, likewise."""
     key = ["area", "production_type"]
-    typed = readings.where(F.col("production_type").isNotNull())
-    training, testing = _split(typed.withColumnRenamed("production_mwh", "actual"), key, test_from)
-    predicted = DayAheadModel.fit(training, kind="production_type").predict(testing)
+    source = F.col("production_type")
+    series = readings.where(source.isNotNull()).withColumnRenamed("production_mwh", "actual")
+    training, testing = _split(series.withColumn("kind", source), key, test_from)
+    predicted = predict(fit(training), testing)
     not_negative = F.greatest("predicted", F.lit(0.0)).alias("predicted")
     return predicted.select(*key, "hour_utc", "actual", "baseline", not_negative)
 
@@ -48,12 +49,12 @@ def forecast_price_bands(prices: DataFrame, test_from: date, coverage: float = 0
     The band reaches from the point forecast as far as the model's errors did in training. Hours
     that the area has hardly reported in the last week are harder to predict, and get their own.
     """
-    training, testing = _split(prices.withColumnRenamed("price", "actual"), ["area"], test_from)
-    model = DayAheadModel.fit(training)
+    training, testing = _split(_as_series(prices), ["area"], test_from)
+    model = fit(training)
     is_thin = F.col("n_usual") < THIN_HISTORY_DAYS
     # A histogram has a fixed size, and unlike a sketch does not depend on the order of the rows.
     step = F.round(clip(scaled_error(), ERROR_LIMIT) / ERROR_STEP).alias("step")
-    errors = model.predict(training).groupBy(is_thin.alias("thin"), step).count().toPandas()
+    errors = predict(model, training).groupBy(is_thin.alias("thin"), step).count().toPandas()
     overall = _reach(errors, coverage) or (-UNTRAINED_REACH, UNTRAINED_REACH)
     thin = _reach(errors[errors["thin"]], coverage) or overall
     full = _reach(errors[~errors["thin"]], coverage) or overall
@@ -61,11 +62,15 @@ def forecast_price_bands(prices: DataFrame, test_from: date, coverage: float = 0
         F.col("predicted") + F.col("scale") * F.when(is_thin, if_thin).otherwise(if_full)
         for if_thin, if_full in zip(thin, full)
     )
-    return model.predict(testing).select(
+    return predict(model, testing).select(
         "area", "hour_utc", "actual", low.alias("low"), high.alias("high")
     )
 
 
+def _as_series(prices: DataFrame) -> DataFrame:
+    return prices.withColumnRenamed("price", "actual").withColumn("kind", F.lit("price"))
+
+
 def _split(series: DataFrame, key: Sequence[str], test_from: date) -> tuple[DataFrame, DataFrame]:
     rows = materialize(add_evidence(series, key))
     is_past = F.col("hour_utc") < F.lit(midnight(test_from))

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.functions.numbers import is_finite
 from spotwatt.functions.times import DAY, HOUR, elapsed, micros, period_number, whole_hour
 from spotwatt.operators.joins import Lookup
+from spotwatt.operators.parsing import evaluate_once
 from spotwatt.operators.readings import feed_amount, hourly_prices, is_placed
 from spotwatt.operators.windows import Lookback
 
@@ -70,20 +71,23 @@ def late_arrivals(records: DataFrame, allowed: timedelta = DAY) -> DataFrame:
         "ingested_at",
         period_number("ingested_at", DAY).alias("ingest_day"),
     )
-    steps = Lookup(_newest_hour_steps(dated), ["source_topic", "ingest_day"])
-    arrived = F.col("ingested_at")
-    behind = elapsed("hour_utc", "newest_seen", HOUR)
-    return (
-        steps.attach_to(dated)
-        .where((arrived > F.col("seen_at")) & (arrived <= F.col("holds_until")))
-        .where(behind > allowed / HOUR)
-        .select("event_id", "source_topic", "area", "hour_utc", "newest_seen")
-        .withColumn("hours_behind", behind)
+    def is_behind(newest: str) -> Column:
+        return elapsed("hour_utc", newest, HOUR) > allowed / HOUR
+
+    seen = F.filter("steps", lambda step: step["seen_at"] < F.col("ingested_at"))
+    suspects = (
+        Lookup(_newest_hours_by_day(dated), ["source_topic", "ingest_day"])
+        .attach_to(dated)
+        .where(is_behind("newest_by_midnight"))
+        .select(*dated.columns, F.array_max(seen)["newest_seen"].alias("newest_seen"))
+        .drop("ingested_at", "ingest_day")
     )
+    late = evaluate_once(suspects).where(is_behind("newest_seen"))
+    return late.withColumn("hours_behind", elapsed("hour_utc", "newest_seen", HOUR))
 
 
-def _newest_hour_steps(dated: DataFrame) -> DataFrame:
-    """Each rise of a feed's newest hour, repeated for every ingest day on which it held."""
+def _newest_hours_by_day(dated: DataFrame) -> DataFrame:
+    """Per feed and ingest day, the ``steps``: each hour that was the newest, and since when."""
     hours = dated.groupBy("source_topic", F.col("hour_utc").alias("newest_seen")).agg(
         F.min("ingested_at").alias("seen_at"), F.max("ingested_at").alias("last_at")
     )
@@ -97,5 +101,12 @@ def _newest_hour_steps(dated: DataFrame) -> DataFrame:
     ).where("is_newest")
     holds_until = F.coalesce(F.lead("seen_at").over(by_arrival), "last_at").alias("holds_until")
     days = F.sequence(period_number("seen_at", DAY), period_number("holds_until", DAY))
-    steps = rises.select("source_topic", "newest_seen", "seen_at", holds_until)
-    return steps.withColumn("ingest_day", F.explode(days))
+    return (
+        rises.select("source_topic", "newest_seen", "seen_at", holds_until)
+        .withColumn("ingest_day", F.explode(days))
+        .groupBy("source_topic", "ingest_day")
+        .agg(
+            F.collect_list(F.struct("newest_seen", "seen_at")).alias("steps"),
+            F.max("newest_seen").alias("newest_by_midnight"),
+        )
+    )

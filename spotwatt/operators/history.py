@@ -22,11 +22,11 @@ def delivery_days(hours: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     )
 
 
-def monthly_history(hours: DataFrame) -> DataFrame:
-    """Sum up ``area_hours`` by month and area, with subtotals for each and a grand total."""
+def monthly_history(readings: DataFrame) -> DataFrame:
+    """Sum up ``both_readings`` by month and area, with subtotals for each and a grand total."""
     # The cube copies its input four times, so it is given the finest totals instead of the hours.
-    finest = hours.groupBy(month_start("hour_utc").alias("month"), "area").agg(
-        F.sum("production").alias("production"),
+    finest = readings.groupBy(month_start("hour_utc").alias("month"), "area").agg(
+        F.sum("production_mwh").alias("production"),
         F.count("price").alias("n"),
         F.sum("price").alias("price"),
         F.min("price").alias("lowest"),

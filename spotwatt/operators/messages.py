@@ -15,7 +15,8 @@ from spotwatt.feeds import (
     Topics,
 )
 from spotwatt.functions.columns import all_present
-from spotwatt.functions.numbers import is_finite
+from spotwatt.functions.documents import json_type
+from spotwatt.functions.numbers import finite, is_finite
 from spotwatt.functions.times import parse_hour
 from spotwatt.functions.validation import (
     PRICE_RANGE_DKK,
@@ -44,8 +45,8 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
-def record_columns(topics: Topics = TOPICS) -> dict[str, Column]:
-    """The record table's typed columns for a parsed message, and a ``reason`` if it is unfit.
+def add_record_columns(parsed: DataFrame, topics: Topics = TOPICS) -> DataFrame:
+    """Add the record table's typed columns to parsed messages, and a ``reason`` to the unfit.
 
     The table is sparse: a message fills the columns of its own feed only, whatever else its
     payload holds. It is unfit unless it is a JSON object whose measures are numeric or null.
@@ -64,17 +65,15 @@ def record_columns(topics: Topics = TOPICS) -> dict[str, Column]:
     }
     reason = envelope_fault("topic", PAYLOAD, topics)
     for name, (in_feed, key) in measures.items():
-        number = PAYLOAD.number(key)
-        columns[name] = F.when(in_feed, number)
-        is_junk = in_feed & number.isNull() & PAYLOAD.has_value(key)
+        columns[name] = F.when(in_feed, PAYLOAD.number(key))
+        is_junk = in_feed & F.col(name).isNull() & PAYLOAD.has_value(key)
         reason = reason.when(is_junk, f"{key} is not a number")
-    return columns | {"reason": reason}
+    return evaluate_once(parsed.withColumns(columns)).withColumn("reason", reason)
 
 
 def decode(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
-    """The two feeds' messages with their :func:`record_columns`."""
-    parsed = parse(on_topics(messages, topics))
-    return parsed.withColumns(record_columns(topics)).drop(PAYLOAD.name)
+    """Parse the two feeds' messages, and :func:`add_record_columns`."""
+    return add_record_columns(parse(on_topics(messages, topics)), topics).drop(PAYLOAD.name)
 
 
 def to_records(decoded: DataFrame) -> DataFrame:
@@ -103,9 +102,7 @@ def validate(
             "hour_utc": F.when(is_accepted(), parse_hour(PAYLOAD.text(HOUR_UTC))),
         }
     )
-    price = F.when(is_finite("spot_price_dkk"), F.col("spot_price_dkk"))
-    normalised = PAYLOAD.to_json_with({"event_id": F.col("event_id"), PRICE_DKK: price})
-    payload = F.when(is_accepted(), normalised).otherwise(F.col("payload"))
+    payload = F.when(is_accepted(), _normalised_payload()).otherwise(F.col("payload"))
     return evaluate_once(identified).withColumn("payload", payload).drop(PAYLOAD.name)
 
 
@@ -132,3 +129,12 @@ def measurements(messages: DataFrame, *carried: str, topics: Topics = TOPICS) ->
             "spot_price_eur": F.when(F.col("is_price"), F.col("amount")),
         }
     ).drop("is_price", "amount")
+
+
+def _normalised_payload() -> Column:
+    """A valid payload with its id and numeric price. Few need more than the id put in front."""
+    price = finite("spot_price_dkk")
+    is_converted = price.isNotNull() & (json_type(PAYLOAD.member(PRICE_DKK)) != "number")
+    rewritten = PAYLOAD.to_json_with({"event_id": F.col("event_id"), PRICE_DKK: price})
+    extended = PAYLOAD.source_with("event_id", F.concat(F.lit('"'), "event_id", F.lit('"')))
+    return F.when(is_converted | PAYLOAD.has("event_id"), rewritten).otherwise(extended)

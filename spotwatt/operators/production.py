@@ -44,21 +44,20 @@ def carbon_intensity(records: DataFrame) -> DataFrame:
 
 def capture_prices(records: DataFrame) -> DataFrame:
     """The output-weighted price that each source earns per month, beside its area's plain mean."""
-    hour_quote = F.max("quote").over(Window.partitionBy("area", "hour_utc"))
-    price = F.col("hour_quote.spot_price_eur")
-    sold = F.when((F.col("production_mwh") > 0) & price.isNotNull(), F.col("production_mwh"))
-    # One row per hour holds the winning quote itself, and counts it towards the plain mean.
-    own_price = F.when(F.col("quote") == F.col("hour_quote"), price)
+    hour_price = F.max("price").over(Window.partitionBy("area", "hour_utc"))
+    production = F.col("production_mwh")
+    sold = F.when((production > 0) & F.col("hour_price").isNotNull(), production)
+    revenue = F.sum(sold * F.col("hour_price"))
     by_type = (
         both_readings(records)
-        .withColumn("hour_quote", hour_quote)
+        .withColumn("hour_price", hour_price)
         .groupBy("area", month_start("hour_utc").alias("month"), "production_type")
         .agg(
             F.sum(sold).alias("production_mwh"),
-            F.sum(sold * price).alias("revenue_eur"),
-            (F.sum(sold * price) / F.sum(sold)).alias("capture_price"),
-            F.sum(own_price).alias("price_sum"),
-            F.count(own_price).alias("n_prices"),
+            revenue.alias("revenue_eur"),
+            (revenue / F.sum(sold)).alias("capture_price"),
+            F.sum("price").alias("price_sum"),
+            F.count("price").alias("n_prices"),
         )
     )
     month = Window.partitionBy("area", "month")

@@ -65,34 +65,34 @@ def production_readings(records: DataFrame, *extras: str) -> DataFrame:
 
 
 def both_readings(records: DataFrame) -> DataFrame:
-    """Both measures from one scan, per area, hour and production type.
+    """The rows of :func:`hourly_prices` and of :func:`production_readings`, from one scan.
 
-    ``production_mwh`` is final. ``quote`` is the latest finite price among the rows of that type,
-    as a struct whose maximum over an area's hour holds the hour's ``spot_price_eur``.
+    Each row has either a ``price`` or a ``production_mwh``. Prices have no production type.
     """
-    measured = is_finite("production_mwh") | is_finite("spot_price_eur")
+    names = ("is_price", "production_type", "amount")
+    as_price = (F.lit(True), F.lit(None), "spot_price_eur")
+    as_production = (F.lit(False), "production_type", "production_mwh")
+    measures = F.stack(F.lit(2), *as_price, *as_production).alias(*names)
+    amount = _latest("amount")["amount"]
     return (
-        records.where(is_placed() & measured)
-        .groupBy(F.col("price_area").alias("area"), "hour_utc", "production_type")
+        records.where(is_placed())
+        .select(F.col("price_area").alias("area"), "hour_utc", *ARRIVAL_ORDER, measures)
+        .where(is_finite("amount"))
+        .groupBy("area", "hour_utc", "is_price", "production_type")
         .agg(
-            _latest("production_mwh")["production_mwh"].alias("production_mwh"),
-            _latest("spot_price_eur").alias("quote"),
+            F.when(F.col("is_price"), amount).alias("price"),
+            F.when(~F.col("is_price"), amount).alias("production_mwh"),
         )
+        .drop("is_price")
     )
 
 
 def area_hours(records: DataFrame) -> DataFrame:
     """The ``price`` and the ``production`` of all types per area and hour; one may be null."""
-    return (
-        both_readings(records)
-        .groupBy("area", "hour_utc")
-        .agg(
-            F.max("quote")["spot_price_eur"].alias("price"),
-            F.sum("production_mwh").alias("production"),
-        )
-    )
+    by_hour = both_readings(records).groupBy("area", "hour_utc")
+    return by_hour.agg(F.max("price").alias("price"), F.sum("production_mwh").alias("production"))
 
 
-def _latest(measure: str, *extras: str) -> Column:
-    """Aggregate: the last row with a finite measure, as a struct."""
-    return F.max(F.when(is_finite(measure), F.struct(*ARRIVAL_ORDER, measure, *extras)))
+def _latest(*values: str) -> Column:
+    """Aggregate: the values of the row that arrived last, as a struct."""
+    return F.max(F.struct(*ARRIVAL_ORDER, *values))

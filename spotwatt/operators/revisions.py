@@ -7,6 +7,7 @@ from spotwatt.feeds import TOPICS, Topics
 from spotwatt.functions.columns import same_key
 from spotwatt.functions.numbers import is_finite
 from spotwatt.operators.readings import feed_amount, is_placed
+from spotwatt.operators.shuffles import shuffle_width
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 from spotwatt.sources.scratch import materialize
 
@@ -64,8 +65,7 @@ def _runs(rows: DataFrame, *within: str) -> DataFrame:
 
 def _stitched_runs(rows: DataFrame) -> DataFrame:
     """The same as :func:`_runs`, without ever holding a whole reading in one task."""
-    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n_slices, *READING_KEY, *ARRIVAL_ORDER)
+    ranged = rows.repartitionByRange(shuffle_width(rows), *READING_KEY, *ARRIVAL_ORDER)
     runs = materialize(_runs(ranged.withColumn("slice", F.spark_partition_id()), "slice"))
 
     slice_key = (*READING_KEY, "slice")

@@ -1,0 +1,16 @@
+"""Shuffles that keep all of their partitions."""
+
+from pyspark.sql import DataFrame
+
+
+def shuffle_width(frame: DataFrame) -> int:
+    """The number of partitions that the frame's session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(frame: DataFrame, *key: str) -> DataFrame:
+    """Partition by a key ahead of work that is heavy for its input's size.
+
+    Adaptive execution goes by bytes alone, and would merge such partitions into a few long tasks.
+    """
+    return frame.repartition(shuffle_width(frame), *key)

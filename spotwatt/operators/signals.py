@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spotwatt.functions.numbers import nan_as_null, round_half_even
 from spotwatt.functions.signals import decision, wording
 from spotwatt.operators.daily import PERIOD_MONTHS
+from spotwatt.operators.shuffles import spread_by
 from spotwatt.sources.scratch import materialize
 
 # A price is cheaper than the market's only by more than this many EUR.
@@ -96,7 +97,7 @@ def _past_signals(daily: DataFrame, months: int) -> DataFrame:
     """Signals per ``as_of`` and area, for every day on which any area has figures."""
     # With an area's days in one task, their copies are added up where they are made.
     areas = (
-        _copy_to_periods(daily.repartition("area"), months)
+        _copy_to_periods(spread_by(daily, "area"), months)
         .groupBy("as_of", "area")
         .agg(
             F.count("*").alias("n_days"),

@@ -14,11 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotwatt.operators.shuffles import spread_by
+
 
 def count_blocks(areas: DataFrame, areas_per_block: int) -> int:
     """How many blocks keep tiles small and all cores busy, for a frame with one row per area."""
     cores = areas.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(areas.count() / areas_per_block), math.isqrt(2 * cores))
+    return max(math.ceil(areas.count() / areas_per_block), math.isqrt(8 * cores))
 
 
 def block_of_area(n_blocks: int) -> Column:
@@ -37,8 +39,9 @@ def map_tiles(series: DataFrame, compare: Callable[["Tile"], pa.Table], schema:
         return compare(Tile(rows))
 
     blocks = ("block", "other_block")
-    tiled = series.withColumns({"low_block": F.least(*blocks), "high_block": F.greatest(*blocks)})
-    return tiled.groupBy("low_block", "high_block").applyInArrow(compare_rows, schema)
+    tile = {"low_block": F.least(*blocks), "high_block": F.greatest(*blocks)}
+    tiled = spread_by(series.withColumns(tile), *tile)
+    return tiled.groupBy(*tile).applyInArrow(compare_rows, schema)
 
 
 class Tile:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.operators import coupling, daily, history, prices, production, signals, sketches
-from spotwatt.operators.readings import area_hours, daily_prices, hourly_prices
+from spotwatt.operators.readings import area_hours, both_readings, daily_prices, hourly_prices
 from spotwatt.queries import defaults, sql
 from spotwatt.sources.archive import Archive
 
@@ -30,7 +30,7 @@ FROM days
 
 def monthly_history(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up the history by month and area, with subtotals and a grand total."""
-    return history.monthly_history(area_hours(Archive(spark, folder).records()))
+    return history.monthly_history(both_readings(Archive(spark, folder).records()))
 
 
 MONTHLY_HISTORY_SQL = f"""

@@ -9,10 +9,10 @@ from spotwatt import schemas
 from spotwatt.feeds import AREA, TOPICS, Topics
 from spotwatt.operators.joins import not_yet_in
 from spotwatt.operators.messages import (
+    add_record_columns,
     decode,
     is_accepted,
     on_topics,
-    record_columns,
     to_records,
     validate,
     without_redeliveries,
@@ -111,7 +111,7 @@ class GroupConsumer(StreamJob):
         known = self.receipts.read_days_of(batch)
         fresh = not_yet_in(without_redeliveries(batch), known, schemas.MESSAGE_KEY)
         on_receipt = {"readable": PAYLOAD.is_object(), "area_text": PAYLOAD.text(AREA)}
-        decoded = parse(fresh).withColumns(record_columns(self.topics) | on_receipt)
+        decoded = add_record_columns(parse(fresh), self.topics).withColumns(on_receipt)
         with cached(decoded.drop(PAYLOAD.name)) as messages:
             self.records.append(to_records(messages), progress, shuffle=False)
             self.quarantine.append(messages.where(~is_accepted()), progress)
