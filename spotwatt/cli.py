@@ -1,16 +1,23 @@
-"""The command line: one command per job."""
+"""Run one of the jobs.
+
+An option that takes a value may also come from the environment: --base-url from SPOTWATT_BASE_URL,
+and so on. A database login comes only from there, as SPOTWATT_DB_USER and SPOTWATT_DB_PASSWORD.
+"""
 
 import argparse
 import logging
+import os
 import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt import schemas
 from spotwatt.feeds import TOPICS, Topics
+from spotwatt.operators import repairs
 from spotwatt.plans import end_to_end, hourly, upkeep
 from spotwatt.plans.fetch import fetch_feeds, inspect_range
 from spotwatt.plans.publish import publish_feeds
@@ -21,7 +28,8 @@ from spotwatt.session import build_session
 from spotwatt.sources import service
 from spotwatt.sources.archive import stream_parquet
 from spotwatt.sources.database import DatabaseTable
-from spotwatt.sources.tables import read_table, retired_folders
+from spotwatt.sources.records import RecordTable
+from spotwatt.sources.tables import is_table, read_table, retired_folders
 from spotwatt.sources.topics import Broker, FolderBroker, KafkaBroker
 from spotwatt.streaming import consumer, daily, monitors
 from spotwatt.streaming.producer import Producer
@@ -50,7 +58,11 @@ OPTIONS = {
     "batch-size": {"type": int, "help": "most files, or Kafka messages, per micro-batch"},
     "broker": {"help": f"folder of topics, or {KAFKA_SCHEME}host:port[,host:port]"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
-    "clock": {"choices": ["ingested_at", "hour_utc"], "default": "ingested_at"},
+    "clock": {
+        "choices": ["ingested_at", "hour_utc"],
+        "default": "ingested_at",
+        "help": "count days by the time of storing (default) or of delivery",
+    },
     "commits": {"help": "Parquet log of the consumer groups' offsets"},
     "end": {"type": date.fromisoformat, "help": "first day after the range"},
     "every": {"help": 'keep running at this interval, such as "30 seconds"'},
@@ -58,13 +70,15 @@ OPTIONS = {
     "group": {"help": "consumer group to take over from"},
     "headings": {"action": "store_true", "help": "name the columns for readers"},
     "jdbc-table": {"default": "market_records", "help": "table to use if --records is a database"},
-    "keep-negative-prices": {"action": "store_true"},
+    "keep-negative-prices": {"action": "store_true", "help": "publish prices below zero too"},
     "limit": {"type": int, "default": 10, "help": "most records per request or dataset"},
     "messages": {"help": "Parquet folder of delivered messages"},
-    "name": {"choices": sorted(catalog()), "metavar": "QUERY"},
+    "name": {"choices": sorted(catalog()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "output": {"help": "folder to write to"},
-    "records": {"help": "record table: a path, or for consume and report also a JDBC address"},
+    "quarantine": {"help": "table for unfit messages; needed only if --records is a database"},
+    "records": {"help": "record table: a path or a JDBC address"},
     "refused": {"help": "table for the records that lack an area or an hour"},
+    "restore-hours": {"action": "store_true", "help": "take a missing hour from the local one"},
     "run": {"help": "name of this run; repeat it to finish a run that stopped"},
     "start": {"type": date.fromisoformat, "help": "first day of the range"},
     "table": {"help": "folder of a table that one of the jobs keeps"},
@@ -72,23 +86,32 @@ OPTIONS = {
         "type": lambda names: Topics(*names.split(",")),
         "default": TOPICS,
         "metavar": "PRODUCTION,PRICE",
+        "help": f"names of the two topics (default: {','.join(TOPICS)})",
     },
     "view": {"choices": sorted(VIEWS)},
 }
 
-parser = argparse.ArgumentParser(prog="spotwatt", description=__doc__)
-_commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+class UsageError(Exception):
+    """The options of a command do not fit together."""
+
+
+class Usage(NamedTuple):
+    """A command with the names of its required and its optional ``OPTIONS``."""
+
+    function: Command
+    required: list[str]
+    optional: list[str]
+
+
+_usages: list[Usage] = []
 
 
-def command(needs: str, takes: str = "") -> Callable[[Command], Command]:
-    """Offer a function as a command, with the required and the optional ``OPTIONS`` named."""
+def command(required: str, optional: str = "") -> Callable[[Command], Command]:
+    """Offer a function as a command that takes the named options."""
 
     def register(function: Command) -> Command:
-        name, purpose = function.__name__.replace("_", "-"), function.__doc__
-        own = _commands.add_parser(name, help=purpose, description=purpose)
-        for option in needs.split() + takes.split():
-            own.add_argument(f"--{option}", required=option in needs.split(), **OPTIONS[option])
-        own.set_defaults(command=function)
+        _usages.append(Usage(function, required.split(), optional.split()))
         return function
 
     return register
@@ -98,7 +121,7 @@ def command(needs: str, takes: str = "") -> Callable[[Command], Command]:
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch both datasets' newest records, or a range of days, and save the answers."""
     if (args.start is None) != (args.end is None):
-        parser.error("--start and --end go together")
+        raise UsageError("--start and --end go together")
     if args.start is None:
         requests = service.latest_requests(spark, args.limit)
     else:
@@ -106,6 +129,13 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
     fetch_feeds(service.address_requests(requests, args.base_url), args.answers)
 
 
+@command("base-url answers")
+def refetch(spark: SparkSession, args: Namespace) -> None:
+    """Ask again for the ranges of days whose answers failed or were cut short."""
+    requests = repairs.refetch_requests(read_table(spark, args.answers))
+    fetch_feeds(service.address_requests(requests, args.base_url), args.answers)
+
+
 @command("answers start end", "limit")
 def inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the newest saved records of a range of days, and the requests that failed."""
@@ -130,15 +160,17 @@ def keep_publishing(spark: SparkSession, args: Namespace) -> None:
     producer.run(answers, args.checkpoint, args.every)
 
 
-@command("broker records output checkpoint", "topics every batch-size jdbc-table")
+@command("records checkpoint", "broker messages topics every batch-size jdbc-table quarantine")
 def consume(spark: SparkSession, args: Namespace) -> None:
-    """Stream both topics into the record table, with the quarantine at --output."""
-    if args.records.startswith(JDBC_SCHEME):
-        records = DatabaseTable(args.records, args.jdbc_table)
+    """Stream both topics into the record table, and quarantine the unreadable messages."""
+    is_database = args.records.startswith(JDBC_SCHEME)
+    if is_database != (args.quarantine is not None):
+        raise UsageError("--quarantine and a database in --records go together")
+    if is_database:
+        job = consumer.DatabaseConsumer(spark, _database(args), args.quarantine, args.topics)
     else:
-        records = consumer.record_table(spark, args.records)
-    job = consumer.Consumer(records, consumer.quarantine_table(spark, args.output), args.topics)
-    job.run(_broker(args).subscribe(spark, args.topics), args.checkpoint, args.every)
+        job = consumer.Consumer(RecordTable(spark, args.records), args.topics)
+    job.run(_messages(spark, args), args.checkpoint, args.every)
 
 
 @command("output checkpoint", "broker messages topics every batch-size")
@@ -171,34 +203,33 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 @command("records output", "as-of every batch-size")
 def watch_signals(spark: SparkSession, args: Namespace) -> None:
-    """Keep the market signals current as files land in a plain Parquet folder of records."""
+    """Keep the market signals current as the record table grows."""
     view = daily.LiveSignals(spark, args.output, args.as_of)
-    records = stream_parquet(spark, args.records, schemas.MARKET_RECORDS, args.batch_size)
-    view.run(records, view.checkpoint, args.every)
+    view.run(RecordTable(spark, args.records).follow(args.batch_size), view.checkpoint, args.every)
 
 
-@command("records facts refused")
+@command("records facts refused", "restore-hours jdbc-table")
 def load_hourly(spark: SparkSession, args: Namespace) -> None:
     """Append the records to the hourly fact table."""
-    hourly.load_facts(read_table(spark, args.records), args.facts, args.refused)
+    hourly.load_facts(_records(spark, args), args.facts, args.refused)
 
 
-@command("records facts refused")
+@command("records facts refused", "restore-hours jdbc-table")
 def upsert_hourly(spark: SparkSession, args: Namespace) -> None:
     """Merge the records into the hourly fact table, leaving one row per reading."""
-    hourly.upsert_facts(read_table(spark, args.records), args.facts, args.refused)
+    hourly.upsert_facts(_records(spark, args), args.facts, args.refused)
 
 
-@command("records output")
+@command("records output", "restore-hours jdbc-table")
 def store_history(spark: SparkSession, args: Namespace) -> None:
     """Copy the records into a table that is organised by ingest day."""
-    upkeep.store_history(read_table(spark, args.records), args.output)
+    upkeep.store_history(_records(spark, args), args.output)
 
 
-@command("records output refused")
+@command("records output refused", "restore-hours jdbc-table")
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Write the latest record of each reading as a new table."""
-    upkeep.store_current_records(read_table(spark, args.records), args.output, args.refused)
+    upkeep.store_current_records(_records(spark, args), args.output, args.refused)
 
 
 @command("answers start end output", "topics")
@@ -207,20 +238,16 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     upkeep.backfill(read_table(spark, args.answers), args.start, args.end, args.output, args.topics)
 
 
-@command("records output")
+@command("records output", "restore-hours jdbc-table")
 def refresh_daily(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored daily tallies up to date with new and late records."""
-    upkeep.refresh_daily_tallies(read_table(spark, args.records), args.output)
+    upkeep.refresh_daily_tallies(_records(spark, args), args.output)
 
 
 @command("records output", "as-of clock headings jdbc-table")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write all tables of the market report to a new folder."""
-    if args.records.startswith(JDBC_SCHEME):
-        records = DatabaseTable(args.records, args.jdbc_table).read(spark)
-    else:
-        records = read_table(spark, args.records)
-    with MarketReport(records, args.as_of, args.clock) as market_report:
+    with MarketReport(_records(spark, args), args.as_of, args.clock) as market_report:
         market_report.write(args.output, args.headings)
 
 
@@ -249,8 +276,24 @@ def list_retired(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands. The parsed arguments hold the chosen one as ``command``."""
+    parser = argparse.ArgumentParser(prog="spotwatt", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for function, required, optional in _usages:
+        name, purpose = function.__name__.replace("_", "-"), function.__doc__
+        own = commands.add_parser(name, help=purpose, description=purpose)
+        own.set_defaults(command=function)
+        for option in required + optional:
+            settings = OPTIONS[option] | _default_from_environment(option)
+            is_required = option in required and "default" not in settings
+            own.add_argument(f"--{option}", required=is_required, **settings)
+    return parser
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name. An interrupt or SIGTERM stops a stream cleanly."""
+    parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spotwatt").setLevel(logging.INFO)
@@ -259,6 +302,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         signal.signal(stop_signal, signal.default_int_handler)
     try:
         args.command(spark, args)
+    except UsageError as error:
+        parser.error(str(error))
     except KeyboardInterrupt:
         log.info("Stopped. The same command continues from here.")
         raise SystemExit(128 + signal.SIGINT) from None
@@ -266,6 +311,27 @@ def main(argv: Sequence[str] | None = None) -> None:
         spark.stop()
 
 
+def _default_from_environment(option: str) -> dict[str, str]:
+    value = os.environ.get(f"SPOTWATT_{option.upper().replace('-', '_')}")
+    return {} if value is None or "action" in OPTIONS[option] else {"default": value}
+
+
+def _database(args: Namespace) -> DatabaseTable:
+    variables = {"user": "SPOTWATT_DB_USER", "password": "SPOTWATT_DB_PASSWORD"}
+    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+    return DatabaseTable(args.records, args.jdbc_table, options=login)
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.records.startswith(JDBC_SCHEME):
+        records = _database(args).read(spark)
+    elif is_table(spark, args.records):
+        records = read_table(spark, args.records)
+    else:
+        records = RecordTable(spark, args.records).read()
+    return repairs.restore_hours(records) if getattr(args, "restore_hours", False) else records
+
+
 def _broker(args: Namespace) -> Broker:
     batch_size = getattr(args, "batch_size", None)
     if args.broker.startswith(KAFKA_SCHEME):
@@ -275,7 +341,7 @@ def _broker(args: Namespace) -> Broker:
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if (args.broker is None) == (args.messages is None):
-        parser.error("give either --broker or --messages")
+        raise UsageError("give either --broker or --messages")
     if args.broker is None:
         return stream_parquet(spark, args.messages, schemas.TOPIC_MESSAGES, args.batch_size)
     return _broker(args).subscribe(spark, args.topics)

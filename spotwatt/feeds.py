@@ -9,6 +9,7 @@ DATASETS = (PRODUCTION_DATASET, PRICE_DATASET)
 
 # Keys of an answer's envelope.
 RECORDS = "records"
+TOTAL = "total"
 WRAPPER = "fields"
 
 # Keys of a record.

@@ -47,6 +47,16 @@ def period_number(instant: ColumnOrName, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(instant) / length.total_seconds())
 
 
+def period_start_time(number: Column, length: timedelta) -> Column:
+    """The instant at which the period with a given :func:`period_number` starts."""
+    return F.timestamp_micros(number.cast("bigint") * micros(length))
+
+
+def shifted(instant: ColumnOrName, by: timedelta) -> Column:
+    """An instant some time later. Unlike adding an interval, this ignores the session's zone."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(by))
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
@@ -64,7 +74,7 @@ def month_start(instant: ColumnOrName) -> Column:
 
 def whole_hour(instant: ColumnOrName) -> Column:
     """The start of an instant's hour."""
-    return F.timestamp_micros(period_number(instant, HOUR) * micros(HOUR))
+    return period_start_time(period_number(instant, HOUR), HOUR)
 
 
 def hour_of_day(instant: ColumnOrName) -> Column:
@@ -79,7 +89,7 @@ def is_weekend(day: ColumnOrName) -> Column:
 
 def day_start(day: ColumnOrName) -> Column:
     """The instant at which a UTC day starts."""
-    return F.timestamp_micros(F.unix_date(day).cast("bigint") * micros(DAY))
+    return period_start_time(F.unix_date(day), DAY)
 
 
 def within_days(instant: Column, start: date, end: date) -> Column:
@@ -106,5 +116,17 @@ def hours_in_local_day(day: ColumnOrName, zone: str) -> Column:
 
 def parse_hour(text: ColumnOrName) -> Column:
     """The UTC instant that a feed's hour text names; null for junk and impossible dates."""
-    well_formed = F.regexp_extract(text, HOUR_PATTERN, 0)
-    return F.concat(well_formed, F.lit("Z")).try_cast("timestamp")
+    # Counting from 1970 on a clock without a zone spares looking up a zone for every row.
+    clock_time = F.regexp_extract(text, HOUR_PATTERN, 0).try_cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, clock_time))
+
+
+def parse_local_hour(text: ColumnOrName, zone: str) -> Column:
+    """The instant at which a zone's clocks show an hour text; null unless they do so just once."""
+    clock = parse_hour(text)
+    instant = F.to_utc_timestamp(clock, zone)
+    earlier, then, later = (
+        F.from_utc_timestamp(shifted(instant, HOUR * step), zone) == clock for step in (-1, 0, 1)
+    )
+    return F.when(then & ~earlier & ~later, instant)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.functions.numbers import is_finite
 from spotwatt.functions.times import hour_of_day, utc_date
-from spotwatt.operators.numbering import number_rows
 from spotwatt.operators.readings import feed_amount, is_placed
-from spotwatt.operators.shuffles import spread_by
+from spotwatt.scaling.numbering import number_rows
+from spotwatt.scaling.shuffles import spread_by
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 
 SERIES_KEY = ("source_topic", "price_area", "production_type")

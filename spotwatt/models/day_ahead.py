@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from spotwatt.functions.numbers import clip
 from spotwatt.functions.times import DAY, elapsed, hour_of_day, is_weekend, period_number, utc_date
 from spotwatt.models.regression import LinearModel
-from spotwatt.operators.shuffles import spread_by
+from spotwatt.scaling.shuffles import spread_by
 
 # The usual value of an hour is its trimmed mean over this many days.
 USUAL_DAYS = 7
 
+# What the series did last loses its weight at this pace.
+FADING_DAYS = 3
+
 # No piece of evidence counts as further than this from the usual value, in units of scale.
 EVIDENCE_LIMIT = 1.5
 EVIDENCE_PREFIX = "towards_"
@@ -36,11 +39,10 @@ def add_evidence(series: DataFrame, key: Sequence[str]) -> DataFrame:
     evidence. The first day of a series has no past, and is left out. All windows share one shuffle
     by series, and a series has one row per hour however often that hour was stored.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    same_hour = Window.partitionBy(*key, "hour").orderBy("day")
-    lately_at_hour = same_hour.rangeBetween(-USUAL_DAYS, -1)
+    lately = Window.partitionBy(*key, "hour").orderBy("day").rangeBetween(-USUAL_DAYS, -1)
     by_day = Window.partitionBy(*key).orderBy("day")
-    same_day = Window.partitionBy(*key, "day")
+    same_day = by_day.rangeBetween(0, 0)
+    earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
 
     calendar = {
         "day": period_number("hour_utc", DAY),
@@ -48,33 +50,32 @@ def add_evidence(series: DataFrame, key: Sequence[str]) -> DataFrame:
         "weekend": is_weekend(utc_date("hour_utc")).cast("double"),
     }
     of_hour = {
-        "hour_usual": _trimmed_mean("actual", lately_at_hour),
-        "hour_weekends": F.avg("weekend").over(lately_at_hour),
-        "n_usual": F.count("actual").over(lately_at_hour),
-        "hour_last": F.last("actual").over(same_hour.rangeBetween(*earlier)),
-        "hour_mean": F.avg("actual").over(same_hour.rangeBetween(*earlier)),
+        "hour_usual": _trimmed_mean("actual", lately),
+        "hour_weekends": F.avg("weekend").over(lately),
+        "hour_last": F.last("actual").over(lately),
+        "n_usual": F.count("actual").over(lately),
     }
     of_day = F.struct(
-        _trimmed_mean("actual", same_day).alias("level"),
-        _trimmed_mean("surprise", same_day).alias("surprise"),
-        F.max("hour_utc").over(same_day).alias("closed_at"),
-        F.max_by("actual", "hour_utc").over(same_day).alias("closing"),
-        F.max_by("surprise", "hour_utc").over(same_day).alias("closing_surprise"),
+        "hour_utc",
+        "actual",
+        "surprise",
         "weekend",
+        _trimmed_mean("actual", same_day).alias("day_level"),
+        _trimmed_mean("surprise", same_day).alias("day_surprise"),
     )
     of_past = {
-        "last_day": F.last("this_day").over(by_day.rangeBetween(*earlier)),
-        "baseline": F.avg("actual").over(by_day.rangeBetween(*earlier)),
-        "magnitude": F.avg(F.abs("actual")).over(by_day.rangeBetween(*earlier)),
+        "closing": F.max("this_hour").over(earlier_days),
+        "baseline": F.avg("actual").over(earlier_days),
+        "magnitude": F.avg(F.abs("actual")).over(earlier_days),
     }
-    usual = F.coalesce("hour_usual", "last_day.level")
+    usual = F.coalesce("hour_usual", "closing.day_level")
     scale = (F.abs(usual) + F.col("magnitude")) / 2
     return (
         spread_by(series, *key)
         .withColumns(calendar)
         .withColumns(of_hour)
         .withColumn("surprise", F.col("actual") - F.col("hour_usual"))
-        .withColumn("this_day", of_day)
+        .withColumn("this_hour", of_day)
         .withColumns(of_past)
         .where(F.col("baseline").isNotNull())
         .withColumns({"usual": usual, "scale": F.when(scale > 0, scale).otherwise(1.0)})
@@ -89,7 +90,7 @@ def fit(training: DataFrame) -> LinearModel:
     spikes and wrong units lose their pull. Without any rows, the model predicts the usual value.
     """
     evidence = [name for name in training.columns if name.startswith(EVIDENCE_PREFIX)]
-    model = LinearModel(evidence, [0.0] * len(evidence))
+    model = LinearModel.untrained(evidence)
     targets = {
         "label": (F.col("actual") - F.col("usual")) / F.col("scale"),
         "weight": 1 / F.greatest(F.abs(scaled_error()), F.lit(SMALL_ERROR)),
@@ -118,21 +119,16 @@ def _trimmed_mean(value: str, window: WindowSpec) -> Column:
 
 def _evidence() -> list[Column]:
     """How far each alternative guess lies from the usual value; zero where there is no guess."""
-    usual, last_day, weekend = F.col("usual"), F.col("last_day"), F.col("weekend")
-    days_ahead = elapsed(last_day["closed_at"], "hour_utc", DAY)
-    fading, fading_fast = F.exp(-days_ahead / 3), F.exp(-2 * days_ahead)
+    usual, closing, weekend = F.col("usual"), F.col("closing"), F.col("weekend")
+    fading = F.exp(-elapsed(closing["hour_utc"], "hour_utc", DAY) / FADING_DAYS)
     shifts = {
         "last_at_hour": F.col("hour_last") - usual,
-        "mean_at_hour": F.col("hour_mean") - usual,
         "baseline": F.col("baseline") - usual,
-        "last_level": (last_day["level"] - usual) * fading,
-        "closing": (last_day["closing"] - usual) * fading,
-        "closing_drift": (last_day["closing"] - last_day["level"]) * fading_fast,
-        "last_surprise": last_day["surprise"] * fading,
-        "closing_surprise": last_day["closing_surprise"] * fading,
-        "weekend_change": (weekend - last_day["weekend"]) * usual,
+        "closing": (closing["actual"] - usual) * fading,
+        "closing_surprise": closing["surprise"] * fading,
+        "day_surprise": closing["day_surprise"] * fading,
+        "weekend_change": (weekend - closing["weekend"]) * usual,
         "weekend": (weekend - F.col("hour_weekends")) * usual,
-        "growth": usual,
     }
     return [
         clip(F.coalesce(shift, F.lit(0.0)) / F.col("scale"), EVIDENCE_LIMIT).alias(

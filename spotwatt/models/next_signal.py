@@ -24,7 +24,8 @@ def predict_signals(daily: DataFrame, test_from: date) -> DataFrame:
     two different signals, there is nothing to learn, and the area's recent signals decide.
     """
     rows = materialize(_describe_past(_judge_days(materialize(daily))))
-    training, testing = rows.where(F.col("date") < test_from), rows.where(F.col("date") >= test_from)
+    is_past = F.col("date") < test_from
+    training, testing = rows.where(is_past), rows.where(~is_past)
     features = array_to_vector("past").alias("features")
     if training.select("actual").distinct().count() < 2:
         scored = testing.withColumn("chances", F.col("recent_shares"))

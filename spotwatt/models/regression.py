@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import operator
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # How many of the commonest kinds of row get coefficients of their own.
@@ -30,50 +24,46 @@ class LinearModel:
     """
 
     features: Sequence[str]
-    shared: Sequence[float]
-    by_kind: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    shared: np.ndarray
+    by_kind: Mapping[str, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def untrained(cls, features: Sequence[str]) -> LinearModel:
+        """The model that always estimates zero."""
+        return cls(features, np.zeros(len(features)))
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> LinearModel:
         """Fit the ``label`` of rows that also have a ``weight`` and a non-null ``kind``."""
         terms = [*features, "label"]
-        shares = rows.select("kind", "weight", *terms).mapInPandas(
-            partial(_add_up_moments, terms=terms), "kind string, n_rows bigint, sums array<double>"
+        upper = np.triu_indices(len(terms))
+        sums = {f"s_{i}_{j}": f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*upper)}
+        by_kind = rows.groupBy("kind").agg(
+            F.count("*").alias("n_rows"), *(F.expr(f"{sums[name]} AS {name}") for name in sums)
         )
-        sums = Summarizer.sum(array_to_vector(F.col("sums"))).alias("sums")
-        totals = shares.rollup("kind").agg(F.sum("n_rows").alias("n_rows"), sums)
+        totals = by_kind.rollup("kind").sum("n_rows", *sums).toDF(*by_kind.columns)
         commonest = totals.orderBy(F.desc("n_rows"), "kind").take(1 + OWN_KINDS)
+        if not commonest:
+            return cls.untrained(features)
 
-        def solve(total: Row, prior: Sequence[float]) -> list[float]:
-            moments = total.sums.toArray().reshape(len(terms), len(terms))
+        def solve(total: Row, prior: np.ndarray) -> np.ndarray:
+            moments = np.zeros((len(terms), len(terms)))
+            moments[upper] = moments.T[upper] = [total[name] for name in sums]
             gram = moments[:-1, :-1] + SHRINKAGE * np.eye(len(features))
-            return np.linalg.solve(gram, moments[:-1, -1] + SHRINKAGE * np.array(prior)).tolist()
+            return np.linalg.solve(gram, moments[:-1, -1] + SHRINKAGE * prior)
 
-        zeros = [0.0] * len(features)
-        if not commonest:
-            return cls(features, zeros)
         overall, *own = commonest
-        shared = solve(overall, zeros)
+        shared = solve(overall, np.zeros(len(features)))
         return cls(features, shared, {row.kind: solve(row, shared) for row in own})
 
     def add_estimate(self, rows: DataFrame) -> DataFrame:
         """Add the model's ``estimate`` of the label."""
-        coefficients = F.lit(np.array(self.shared))
-        for kind, own in self.by_kind.items():
-            coefficients = F.when(F.col("kind") == kind, F.lit(np.array(own))).otherwise(coefficients)
-        terms = (F.col("coefficients")[i] * F.col(name) for i, name in enumerate(self.features))
-        estimate = reduce(operator.add, terms)
-        chosen = rows.withColumn("coefficients", coefficients)
-        return chosen.withColumn("estimate", estimate).drop("coefficients")
-
+        products = (f"coefficients[{i}] * {name}" for i, name in enumerate(self.features))
+        chosen = rows.withColumn("coefficients", self._coefficients())
+        return chosen.withColumn("estimate", F.expr(" + ".join(products))).drop("coefficients")
 
-def _add_up_moments(batches: Iterator[pd.DataFrame], terms: list[str]) -> Iterator[pd.DataFrame]:
-    """One task's weighted sums of the products of all terms, per kind."""
-    n_rows, sums = Counter(), {}
-    for batch in batches:
-        for kind, rows in batch.groupby("kind"):
-            values = rows[terms].to_numpy()
-            n_rows[kind] += len(rows)
-            sums[kind] = sums.get(kind, 0) + (values.T * rows["weight"].to_numpy()) @ values
-    for kind, moments in sums.items():
-        yield pd.DataFrame({"kind": [kind], "n_rows": [n_rows[kind]], "sums": [moments.ravel()]})
+    def _coefficients(self) -> Column:
+        chosen = F.lit(self.shared)
+        for kind, own in self.by_kind.items():
+            chosen = F.when(F.col("kind") == kind, F.lit(own)).otherwise(chosen)
+        return chosen

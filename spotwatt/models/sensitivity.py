@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import all_present
 from spotwatt.functions.numbers import varies
-from spotwatt.operators.joins import Lookup
+from spotwatt.scaling.joins import Lookup
 from spotwatt.sources.scratch import materialize
 
 # The longest series that is fitted inside one task: a century of hours, or 16 MB.

@@ -9,11 +9,11 @@ from spotwatt.functions.documents import json_type
 from spotwatt.functions.numbers import is_finite
 from spotwatt.functions.times import parse_hour, utc_date
 from spotwatt.functions.validation import rejection_reason, stable_id, stable_key
-from spotwatt.operators.joins import Lookup
-from spotwatt.operators.medians import exact_medians
 from spotwatt.operators.messages import on_topics, without_redeliveries
 from spotwatt.operators.parsing import PAYLOAD, evaluate_once, parse
 from spotwatt.operators.readings import is_placed
+from spotwatt.scaling.joins import Lookup
+from spotwatt.scaling.medians import exact_medians
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 from spotwatt.sources.scratch import materialize
 
@@ -96,7 +96,7 @@ def rule_agreement(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
 
 
 def replay_inflation(records: DataFrame) -> DataFrame:
-    """Daily production as stored, with every copy, beside the sum of each reading's latest value."""
+    """Daily production as stored, with every copy, beside the sum of the latest values only."""
     readings = (
         records.where(is_placed() & is_finite("production_mwh"))
         .groupBy(F.col("price_area").alias("area"), "hour_utc", "production_type")
@@ -117,9 +117,8 @@ def replay_inflation(records: DataFrame) -> DataFrame:
 def payload_key_profile(messages: DataFrame) -> DataFrame:
     """Which top-level keys each topic's payloads carry, of which JSON types, how often and when."""
     parsed = parse(without_redeliveries(messages).select("topic", "sent_at", "payload"))
-    members = parsed.where(PAYLOAD.is_object()).select(
-        "topic", "sent_at", F.posexplode_outer(PAYLOAD.members()).alias("index", "key_name", "value")
-    )
+    each_member = F.posexplode_outer(PAYLOAD.members()).alias("index", "key_name", "value")
+    members = parsed.where(PAYLOAD.is_object()).select("topic", "sent_at", each_member)
     # Every object has one first member, or one empty row, so the same pass counts the objects.
     profile = materialize(
         members.groupBy("topic", "key_name", json_type(F.col("value")).alias("json_type")).agg(

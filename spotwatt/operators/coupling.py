@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import HOUR, micros, period_number
-from spotwatt.operators.components import smallest_connected
-from spotwatt.operators.tiles import Tile, block_of_area, count_blocks, map_tiles
+from spotwatt.scaling.components import smallest_connected
+from spotwatt.scaling.tiles import Tile, block_of_area, count_blocks, map_tiles
 from spotwatt.sources.scratch import materialize
 
 # Correlations that agree to this many decimals are tied.

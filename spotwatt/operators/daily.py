@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spotwatt.functions.columns import all_present
 from spotwatt.functions.numbers import finite, sum_skipping_nan
 from spotwatt.functions.times import midnight, months_before, today, utc_date
-from spotwatt.operators.numbering import number_rows
+from spotwatt.scaling.numbering import number_rows
+from spotwatt.schemas import INGEST_DATE
 
 # The report looks back this many calendar months, and warns of areas with fewer days than this.
 PERIOD_MONTHS = 2
@@ -37,7 +38,11 @@ def in_period(
     clock: str = "ingested_at",
 ) -> DataFrame:
     """The records from the start of the period on. Those after ``as_of`` count as well."""
-    return records.where(F.col(clock) >= F.lit(midnight(period_start(as_of, months))))
+    start = period_start(as_of, months)
+    if clock == "ingested_at" and INGEST_DATE in records.columns:
+        # Spark skips a day's folder only for a filter on the folder column itself.
+        records = records.where(F.coalesce(INGEST_DATE, F.lit(start)) >= start)
+    return records.where(F.col(clock) >= F.lit(midnight(start)))
 
 
 def tally(records: DataFrame, clock: str = "ingested_at", area: str = "price_area") -> DataFrame:

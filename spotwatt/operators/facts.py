@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from spotwatt.feeds import HOUR_UTC
 from spotwatt.functions.columns import all_present
 from spotwatt.functions.numbers import is_finite
-from spotwatt.operators.joins import Lookup
-from spotwatt.operators.numbering import next_number, number_rows
 from spotwatt.operators.parsing import PAYLOAD, parse
 from spotwatt.operators.readings import is_placed
+from spotwatt.scaling.joins import Lookup
+from spotwatt.scaling.numbering import next_number, number_rows
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 
 MEASURES = ("production_mwh", "price_eur")
@@ -24,7 +24,7 @@ def to_facts(records: DataFrame, first_id: int) -> DataFrame:
 
 
 def constraint_rejects(records: DataFrame) -> DataFrame:
-    """The records that the table's not-null rules refuse, with the hour that their payload gives."""
+    """The records that the table's not-null rules refuse, with their payload's hour text."""
     refused = records.where(~is_placed()).select(
         "event_id",
         "source_topic",
@@ -39,9 +39,9 @@ def constraint_rejects(records: DataFrame) -> DataFrame:
 def merge_facts(stored: DataFrame, records: DataFrame) -> DataFrame:
     """One current fact per reading, from the stored facts and the records.
 
-    A reading's latest record replaces the measures of its latest fact, whose id it keeps. ``action``
-    says what happened ("inserted", "updated", "unchanged", or "kept" without a record), and
-    ``n_stored`` how many facts the reading had. Both sides are reduced by one grouping, so they
+    A reading's latest record replaces the measures of its latest fact, whose id it keeps.
+    ``action`` says what happened ("inserted", "updated", "unchanged", or "kept" without a record),
+    and ``n_stored`` how many facts the reading had. Both sides are reduced by one grouping, so they
     share one shuffle and null production types match.
     """
     facts = stored.select(*READING_KEY, F.struct("fact_id", "created_at", *MEASURES).alias("old"))
@@ -60,12 +60,13 @@ def merge_facts(stored: DataFrame, records: DataFrame) -> DataFrame:
         .when(old_measures == new_measures, "unchanged")
         .otherwise("updated")
     )
+    created_at = F.when(old.isNull(), F.current_timestamp()).otherwise(old["created_at"])
     merged = readings.select(
         *READING_KEY,
         *(F.when(new.isNull(), old[m]).otherwise(new[m]).alias(m) for m in MEASURES),
         action.alias("action"),
         old["fact_id"].alias("stored_fact_id"),
-        F.when(old.isNull(), F.current_timestamp()).otherwise(old["created_at"]).alias("created_at"),
+        created_at.alias("created_at"),
         "n_stored",
     )
     numbered = number_rows(merged, "fact_id", next_number(stored, "fact_id"))

@@ -7,29 +7,54 @@ from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.functions.numbers import is_finite
-from spotwatt.functions.times import DAY, HOUR, elapsed, micros, period_number, whole_hour
-from spotwatt.operators.joins import Lookup
+from spotwatt.functions.times import (
+    DAY,
+    HOUR,
+    elapsed,
+    hour_of_day,
+    period_number,
+    period_start_time,
+)
 from spotwatt.operators.parsing import evaluate_once
-from spotwatt.operators.readings import feed_amount, hourly_prices, is_placed
-from spotwatt.operators.windows import Lookback
+from spotwatt.operators.readings import feed_amount, hourly_prices, is_placed, on_whole_hours
+from spotwatt.scaling.joins import Lookup
+from spotwatt.scaling.windows import add_previous
+
+HOURS_PER_DAY = DAY // HOUR
 
 
 def missing_hours(records: DataFrame, topics: Topics = TOPICS) -> DataFrame:
-    """The runs of hours without a finite measure, between each feed and area's first and last."""
-    present = (
+    """The runs of hours without a finite measure, between each feed and area's first and last.
+
+    The hours of a day are shuffled as one bit mask, and only the ends of its runs are sorted.
+    """
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("hour_utc"))
+    days = (
         records.where(is_placed() & is_finite(feed_amount(topics)))
-        .select(
-            "source_topic", F.col("price_area").alias("area"), whole_hour("hour_utc").alias("hour")
-        )
-        .distinct()
+        .groupBy("source_topic", "price_area", period_number("hour_utc", DAY).alias("day_no"))
+        .agg(F.bit_or(hour_bit).alias("present"))
+    )
+
+    def hours_without(neighbours: Column) -> Column:
+        edges = F.col("present").bitwiseAND(F.bitwise_not(neighbours))
+        hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+        return F.filter(hours, lambda hour: F.bit_get(edges, hour) == 1)
+
+    def start_of(hour: Column) -> Column:
+        return period_start_time(F.col("day_no") * HOURS_PER_DAY + hour, HOUR)
+
+    runs = F.arrays_zip(
+        hours_without(F.shiftleft("present", 1)).alias("first"),
+        hours_without(F.shiftright("present", 1)).alias("last"),
     )
-    in_order = Window.partitionBy("source_topic", "area").orderBy("hour")
+    in_order = Window.partitionBy("source_topic", "price_area").orderBy("day_no", "first")
     return (
-        present.select(
+        days.select("*", F.inline(runs))
+        .select(
             "source_topic",
-            "area",
-            F.timestamp_micros(F.unix_micros("hour") + micros(HOUR)).alias("gap_start"),
-            F.lead("hour").over(in_order).alias("gap_end"),
+            F.col("price_area").alias("area"),
+            start_of(F.col("last") + 1).alias("gap_start"),
+            F.lead(start_of(F.col("first"))).over(in_order).alias("gap_end"),
         )
         .withColumn("n_hours", elapsed("gap_start", "gap_end", HOUR).cast("bigint"))
         .where(F.col("n_hours") > 0)
@@ -38,20 +63,17 @@ def missing_hours(records: DataFrame, topics: Topics = TOPICS) -> DataFrame:
 
 def fill_price_gaps(records: DataFrame, longest_gap: int = 6) -> DataFrame:
     """Each area's hourly prices, with holes of up to ``longest_gap`` hours filled linearly."""
-    prices = hourly_prices(records.withColumn("hour_utc", whole_hour("hour_utc")))
-    recent = Lookback(("area",), HOUR * (longest_gap + 1))
-    distance = elapsed(F.lag("hour_utc").over(recent.in_order), "hour_utc", HOUR).cast("bigint")
-    paired = recent.add_columns(
-        prices, distance=distance, previous_price=F.lag("price").over(recent.in_order)
-    )
+    prices = hourly_prices(on_whole_hours(records))
+    paired = add_previous(prices, ["area"], "hour_utc", "price", HOUR * (longest_gap + 1))
+    distance = elapsed("previous.hour_utc", "hour_utc", HOUR).cast("bigint")
     # Each known price stands for itself, zero hours back, and for the short hole before it.
-    n_missing = F.when(F.col("distance") <= longest_gap + 1, F.col("distance") - 1).otherwise(0)
-    back = F.col("hours_back")
-    on_line = F.col("price") + (F.col("previous_price") - F.col("price")) * back / F.col("distance")
-    return paired.withColumn("hours_back", F.explode(F.sequence(F.lit(0), n_missing))).select(
+    hours_back = F.sequence(F.lit(0), F.coalesce(distance - 1, F.lit(0)))
+    back, price = F.col("hours_back"), F.col("price")
+    on_line = price + (F.col("previous.price") - price) * back / distance
+    return paired.withColumn("hours_back", F.explode(hours_back)).select(
         "area",
-        F.timestamp_micros(F.unix_micros("hour_utc") - back * micros(HOUR)).alias("hour_utc"),
-        F.when(back > 0, on_line).otherwise(F.col("price")).alias("price"),
+        period_start_time(period_number("hour_utc", HOUR) - back, HOUR).alias("hour_utc"),
+        F.when(back > 0, on_line).otherwise(price).alias("price"),
         (back > 0).alias("filled"),
     )
 
@@ -71,6 +93,7 @@ def late_arrivals(records: DataFrame, allowed: timedelta = DAY) -> DataFrame:
         "ingested_at",
         period_number("ingested_at", DAY).alias("ingest_day"),
     )
+
     def is_behind(newest: str) -> Column:
         return elapsed("hour_utc", newest, HOUR) > allowed / HOUR
 

@@ -9,7 +9,7 @@ from spotwatt.functions.times import hours_in_local_day, local_date, month_start
 
 
 def delivery_days(hours: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
-    """Sum up ``area_hours`` by the market's own calendar day, with the hours that each side covers."""
+    """Sum up ``area_hours`` by the market's own calendar day, counting each side's hours."""
     return (
         hours.groupBy(local_date("hour_utc", zone).alias("date"), "area")
         .agg(

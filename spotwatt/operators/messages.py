@@ -76,10 +76,9 @@ def decode(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
     return add_record_columns(parse(on_topics(messages, topics)), topics).drop(PAYLOAD.name)
 
 
-def to_records(decoded: DataFrame) -> DataFrame:
-    """The fit messages as records, each with a random event id and the time of storing."""
-    stamps = {"event_id": F.expr("uuid()"), "ingested_at": F.current_timestamp()}
-    return decoded.where(is_accepted()).withColumns(stamps).drop("reason")
+def stamp(decoded: DataFrame) -> DataFrame:
+    """Give each message a random event id and the time of storing."""
+    return decoded.withColumns({"event_id": F.expr("uuid()"), "ingested_at": F.current_timestamp()})
 
 
 def validate(

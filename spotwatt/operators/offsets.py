@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
-from spotwatt.operators.joins import Lookup
 from spotwatt.operators.messages import on_topics, without_redeliveries
+from spotwatt.scaling.joins import Lookup
 from spotwatt.schemas import MESSAGE_KEY, PARTITION_KEY
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import HOUR, micros, utc_date
-from spotwatt.operators.windows import Lookback
+from spotwatt.scaling.windows import add_trailing_moments
 
 
 def intraday_volatility(prices: DataFrame) -> DataFrame:
@@ -37,18 +37,16 @@ def price_spikes(
     threshold: float = 3.0,
 ) -> DataFrame:
     """The ``hourly_prices`` more than ``threshold`` standard deviations off the recent mean."""
-    recent = Lookback(("area",), history)
-    compared = recent.add_columns(
-        prices,
-        baseline=F.avg("price").over(recent.history),
-        spread=F.stddev_samp("price").over(recent.history),
-        n_history=F.count("*").over(recent.history),
-    )
-    # A constant history has a spread of exactly zero, and hence no score.
-    z_score = F.try_divide(F.col("price") - F.col("baseline"), F.col("spread"))
-    return compared.where((F.col("n_history") >= min_history) & (F.abs(z_score) > threshold)).select(
-        "area", "hour_utc", "price", "baseline", z_score.alias("z_score"), "n_history"
+    compared = add_trailing_moments(prices, ["area"], "hour_utc", "price", history).select(
+        "area",
+        "hour_utc",
+        "price",
+        F.col("mean").alias("baseline"),
+        # A constant history has no deviation, and hence gives no score.
+        F.try_divide(F.col("price") - F.col("mean"), F.col("stddev")).alias("z_score"),
+        F.col("n").alias("n_history"),
     )
+    return compared.where((F.col("n_history") >= min_history) & (F.abs("z_score") > threshold))
 
 
 def smooth_daily_prices(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.functions.columns import all_present
 from spotwatt.functions.numbers import is_finite, steady_mean
-from spotwatt.functions.times import utc_date
+from spotwatt.functions.times import utc_date, whole_hour
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 
 
@@ -26,6 +26,11 @@ def feed_amount(topics: Topics = TOPICS) -> Column:
     return F.when(is_price, F.col("spot_price_eur")).otherwise(F.col("production_mwh"))
 
 
+def on_whole_hours(records: DataFrame) -> DataFrame:
+    """The records with ``hour_utc`` cut to the hour, for jobs that count hours in a row."""
+    return records.withColumn("hour_utc", whole_hour("hour_utc"))
+
+
 def deduplicate(records: DataFrame) -> DataFrame:
     """The latest record of each reading, whatever its measures, with the number of its copies."""
     others = records.drop(*READING_KEY, *ARRIVAL_ORDER, "n_copies").columns

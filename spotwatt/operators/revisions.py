@@ -1,13 +1,16 @@
 """How each reading's value changed over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.functions.columns import same_key
 from spotwatt.functions.numbers import is_finite
+from spotwatt.functions.times import midnight, utc_date
 from spotwatt.operators.readings import feed_amount, is_placed
-from spotwatt.operators.shuffles import shuffle_width
+from spotwatt.scaling.shuffles import shuffle_width
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 from spotwatt.sources.scratch import materialize
 
@@ -40,6 +43,38 @@ def revision_history(
     return ordinary.union(_stitched_runs(rows.where(bucket.isin(crowded))))
 
 
+def restated_days(records: DataFrame, known_on: date, topics: Topics = TOPICS) -> DataFrame:
+    """The delivery days before ``known_on`` whose figures have changed since that day began.
+
+    Each reading counts once, with its latest finite value then and now. ``n_added`` readings have
+    come since, and ``n_revised`` have another value.
+    """
+    cutoff = F.lit(midnight(known_on))
+    value = F.struct(*ARRIVAL_ORDER, feed_amount(topics).alias("amount"))
+    readings = (
+        records.where(is_placed() & is_finite(feed_amount(topics)) & (F.col("hour_utc") < cutoff))
+        .groupBy(*READING_KEY)
+        .agg(
+            F.max(F.when(F.col("ingested_at") < cutoff, value))["amount"].alias("earlier"),
+            F.max(value)["amount"].alias("current"),
+        )
+    )
+    is_price = F.col("source_topic") == topics.price
+    earlier, current = F.col("earlier"), F.col("current")
+    return (
+        readings.groupBy(utc_date("hour_utc").alias("date"), F.col("price_area").alias("area"))
+        .agg(
+            F.count_if(earlier.isNull()).alias("n_added"),
+            F.count_if(earlier != current).alias("n_revised"),
+            F.sum(F.when(~is_price, earlier)).alias("earlier_production"),
+            F.sum(F.when(~is_price, current)).alias("total_production"),
+            F.avg(F.when(is_price, earlier)).alias("earlier_price"),
+            F.avg(F.when(is_price, current)).alias("avg_price"),
+        )
+        .where(F.col("n_added") + F.col("n_revised") > 0)
+    )
+
+
 def _runs(rows: DataFrame, *within: str) -> DataFrame:
     """The versions of each reading, or of each part of it that ``within`` tells apart."""
     key = (*READING_KEY, *within)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotwatt.functions.numbers import nan_as_null, round_half_even
 from spotwatt.functions.signals import decision, wording
 from spotwatt.operators.daily import PERIOD_MONTHS
-from spotwatt.operators.shuffles import spread_by
+from spotwatt.scaling.shuffles import spread_by
 from spotwatt.sources.scratch import materialize
 
 # A price is cheaper than the market's only by more than this many EUR.

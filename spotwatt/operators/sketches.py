@@ -47,10 +47,11 @@ def distinct_readings(records: DataFrame, log2_registers: int = 14) -> DataFrame
     # A hash skips nulls, so the flag keeps a null type apart from every other.
     no_type = F.col("production_type").isNull()
     reading = F.xxhash64("price_area", "hour_utc", no_type, "production_type")
+    sketch = F.hll_sketch_agg(reading, log2_registers)
     days = (
         records.where(is_placed())
         .groupBy("source_topic", utc_date("ingested_at").alias("date"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(reading, log2_registers).alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("source_topic").orderBy("date"))
     return days.select(

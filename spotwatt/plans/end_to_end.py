@@ -8,8 +8,9 @@ from spotwatt.feeds import TOPICS, Topics
 from spotwatt.operators.daily import daily_table, in_period
 from spotwatt.operators.signals import market_signals
 from spotwatt.plans.publish import publish_feeds
+from spotwatt.sources.records import RecordTable
 from spotwatt.sources.topics import FolderBroker
-from spotwatt.streaming.consumer import Consumer, quarantine_table, record_table
+from spotwatt.streaming.consumer import Consumer
 
 
 def feeds_to_signals(
@@ -21,8 +22,8 @@ def feeds_to_signals(
 ) -> DataFrame:
     """Take the service's answers through topics and the record table to one signal per area.
 
-    ``folder`` receives the producer's ``journal``, the ``topics``, the ``records``, the
-    ``quarantine`` and the consumer's ``checkpoint``. After a stop, the same ``run`` continues where
+    ``folder`` receives the producer's ``journal``, the ``topics``, the ``records`` with their
+    quarantine, and the consumer's ``checkpoint``. After a stop, the same ``run`` continues where
     it was; under a new name, further answers are added to the same record table. Days are delivery
     days, since everything that one run loads shares an ingest day.
     """
@@ -30,9 +31,8 @@ def feeds_to_signals(
     broker = FolderBroker(f"{folder}/topics")
     publish_feeds(responses, broker, f"{folder}/journal", run, topics)
 
-    records = record_table(spark, f"{folder}/records")
-    consumer = Consumer(records, quarantine_table(spark, f"{folder}/quarantine"), topics)
-    consumer.run(broker.subscribe(spark, topics), f"{folder}/checkpoint")
+    records = RecordTable(spark, f"{folder}/records")
+    Consumer(records, topics).run(broker.subscribe(spark, topics), f"{folder}/checkpoint")
 
     recent = in_period(records.read(), as_of, clock="hour_utc")
     return market_signals(daily_table(recent, clock="hour_utc"))

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from spotwatt import schemas
-from spotwatt.operators.numbering import next_number, number_rows
 from spotwatt.operators.responses import failed_requests, sample_range
+from spotwatt.scaling.numbering import next_number, number_rows
 from spotwatt.sources.files import Location
 from spotwatt.sources.service import ServiceClient
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from spotwatt import schemas
 from spotwatt.operators.facts import constraint_rejects, merge_facts, to_facts
-from spotwatt.operators.joins import not_yet_in
-from spotwatt.operators.numbering import next_number
+from spotwatt.scaling.joins import not_yet_in
+from spotwatt.scaling.numbering import next_number
 from spotwatt.sources.tables import Layout, Table
 
 # Day folders and sorted files do the work of an index on the newest hour and the area.

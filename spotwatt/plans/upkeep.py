@@ -12,12 +12,9 @@ from spotwatt.operators.cleaning import latest_fetched_readings
 from spotwatt.operators.daily import add_tallies, tally
 from spotwatt.operators.readings import deduplicate
 from spotwatt.plans.hourly import set_refused_aside
+from spotwatt.sources.records import RecordTable
 from spotwatt.sources.tables import Layout, Progress, Table
 
-RECORD_HISTORY = Layout(schemas.MARKET_RECORDS, by_day_of="ingested_at", then_by=("ingested_at",))
-
-CURRENT_RECORDS = Layout(f"{schemas.MARKET_RECORDS}, n_copies bigint")
-
 BACKFILLED_READINGS = Layout(
     """
     source_topic string, price_area string, hour_utc timestamp, production_type string,
@@ -30,19 +27,22 @@ BACKFILLED_READINGS = Layout(
 DAILY_TALLIES = Layout(schemas.DAILY_TALLIES, by_day_of="date")
 
 
-def store_history(records: DataFrame, path: str) -> Table:
-    """Write all records as a table that is organised by ingest day."""
-    table = Table(records.sparkSession, path, RECORD_HISTORY)
-    table.replace(records)
-    return table
+def store_history(records: DataFrame, path: str) -> DataFrame:
+    """Write all records as a new table that is organised by ingest day, and read it back."""
+    table = RecordTable(records.sparkSession, path)
+    table.create(records)
+    return table.read()
 
 
-def store_current_records(records: DataFrame, path: str, refused_path: str) -> Table:
-    """Write the latest record of each reading as a table, and list those that name no reading."""
-    table = Table(records.sparkSession, path, CURRENT_RECORDS)
+def store_current_records(records: DataFrame, path: str, refused_path: str) -> DataFrame:
+    """Write the latest record of each reading as a new Parquet table, and read it back.
+
+    Records that name no reading, for lack of an area or an hour, are listed at ``refused_path``.
+    """
+    current = deduplicate(schemas.conform(records, schemas.MARKET_RECORDS))
     set_refused_aside(records, refused_path)
-    table.replace(deduplicate(records))
-    return table
+    current.write.parquet(str(path))
+    return records.sparkSession.read.schema(current.schema).parquet(str(path))
 
 
 def backfill(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt.operators import cleaning, responses
+from spotwatt.operators import cleaning, repairs, responses
 from spotwatt.plans import end_to_end, fetch, publish, upkeep
 from spotwatt.queries import defaults, sql
 from spotwatt.sources.archive import Archive
@@ -168,3 +168,23 @@ SELECT area, {sql.DELIVERY_MONTH} AS month, count(*) AS n_prices,
        avg(price) AS avg_all, avg(price) FILTER (price >= 0) AS avg_kept
 FROM quotes WHERE hour_utc IS NOT NULL AND isfinite(price) GROUP BY ALL
 """
+
+
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """List the ranges of days that no answer delivered in full, as requests to send again."""
+    return repairs.refetch_requests(Archive(spark, folder).responses())
+
+
+REFETCH_PLAN_SQL = f"""
+WITH {sql.ANSWERS},
+sized AS (
+    SELECT *, len(elements) AS size, {sql.number("total")} AS total
+    FROM (SELECT *, envelope AS doc FROM answers)
+    WHERE topic IS NOT NULL AND range_start IS NOT NULL AND range_end IS NOT NULL)
+SELECT dataset, range_start, range_end,
+       max(greatest(row_limit, coalesce(total, if(size IS NULL, NULL, 2 * row_limit))))::INT
+       AS row_limit,
+       if(count(size) = 0, 'unanswered', 'cut_short') AS reason, count(*) AS n_attempts
+FROM sized GROUP BY dataset, range_start, range_end
+HAVING count(*) FILTER (if(total IS NULL, size < sized.row_limit, size >= total)) = 0
+"""

@@ -14,7 +14,9 @@ from spotwatt.streaming.monitors import FeedSilences, HourlyMatches, PriceBoard,
 from spotwatt.streaming.producer import Producer
 
 
-def stream_publish_feeds(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_publish_feeds(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Run the producer as a stream, and return what it fetched, sent and skipped per answer."""
     output = scratch_folder(spark, "producer")
     producer = Producer(spark, FolderBroker(f"{output}/topics"), f"{output}/ledger")

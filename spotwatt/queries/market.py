@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt.operators import coupling, daily, history, prices, production, signals, sketches
+from spotwatt.operators import (
+    coupling,
+    daily,
+    history,
+    prices,
+    production,
+    signals,
+    sketches,
+    trading,
+)
 from spotwatt.operators.readings import area_hours, both_readings, daily_prices, hourly_prices
 from spotwatt.queries import defaults, sql
 from spotwatt.sources.archive import Archive
@@ -145,6 +154,64 @@ QUALIFY n_history >= 6 AND min(price) OVER week < max(price) OVER week AND abs(z
 """
 
 
+def base_peak_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each area's monthly base, peak and off-peak price, as power contracts are settled."""
+    return trading.base_peak_prices(Archive(spark, folder).records())
+
+
+BASE_PEAK_PRICES_SQL = f"""
+WITH {sql.PRICES},
+timed AS (
+    SELECT *, hour_utc AT TIME ZONE 'Europe/Copenhagen' AS clock,
+           isodow(clock) <= 5 AND hour(clock) >= 8 AND hour(clock) < 20 AS peak
+    FROM prices)
+SELECT area, date_trunc('month', clock)::DATE AS month, count(*) AS n_hours,
+       count(*) FILTER (peak) AS n_peak_hours, avg(price) AS base_price,
+       avg(price) FILTER (peak) AS peak_price, avg(price) FILTER (NOT peak) AS off_peak_price
+FROM timed GROUP BY ALL
+"""
+
+
+def cheapest_hours(spark: SparkSession, folder: str, n_hours: int = 3) -> DataFrame:
+    """Find each area's cheapest run of hours on every local day, for loads that can be shifted."""
+    return trading.cheapest_hours(Archive(spark, folder).records(), n_hours)
+
+
+CHEAPEST_HOURS_SQL = f"""
+WITH {sql.ON_WHOLE_HOURS}, {sql.PRICES},
+runs AS (
+    SELECT area, date, hour_utc AS starts_at,
+           (price + lead(price) OVER by_hour + lead(price, 2) OVER by_hour) / 3 AS run_price,
+           avg(price) OVER (PARTITION BY area, date) AS day_price
+    FROM (SELECT *, (hour_utc AT TIME ZONE 'Europe/Copenhagen')::DATE AS date FROM prices)
+    WINDOW by_hour AS (PARTITION BY area, date ORDER BY hour_utc)
+    QUALIFY lead(hour_utc, 2) OVER by_hour = hour_utc + INTERVAL 2 HOURS)
+SELECT *, day_price - run_price AS saving FROM runs
+QUALIFY row_number() OVER (PARTITION BY area, date ORDER BY round(run_price, 9), starts_at) = 1
+"""
+
+
+def negative_price_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """List the runs of hours with a price below zero, and what producing through them cost."""
+    return trading.negative_price_spells(Archive(spark, folder).records())
+
+
+NEGATIVE_PRICE_SPELLS_SQL = f"""
+WITH {sql.ON_WHOLE_HOURS}, {sql.AREA_HOURS},
+marked AS (
+    SELECT *, lag(hour_utc) OVER (PARTITION BY area ORDER BY hour_utc)
+              IS DISTINCT FROM hour_utc - INTERVAL 1 HOUR AS opens
+    FROM hours WHERE price < 0),
+spells AS (
+    SELECT *, max(hour_utc) FILTER (opens) OVER (PARTITION BY area ORDER BY hour_utc) AS starts_at
+    FROM marked)
+SELECT area, starts_at, max(hour_utc) + INTERVAL 1 HOUR AS ends_at, count(*) AS n_hours,
+       min(price) AS min_price, sum(production) AS production_mwh,
+       -sum(price * production) AS cost_eur
+FROM spells GROUP BY area, starts_at
+"""
+
+
 def smoothed_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each area's price level and trend from day to day, and forecast the next day."""
     return prices.smooth_daily_prices(daily_prices(_hourly_prices(spark, folder)))

@@ -7,22 +7,16 @@ from spotwatt.plans import validate
 from spotwatt.queries import sql
 from spotwatt.schemas import MESSAGE_KEY
 from spotwatt.sources.archive import Archive
+from spotwatt.sources.records import RecordTable
 from spotwatt.sources.scratch import scratch_folder
-from spotwatt.streaming.consumer import (
-    Consumer,
-    GroupConsumer,
-    ReplaySafeConsumer,
-    quarantine_table,
-    record_table,
-)
+from spotwatt.streaming.consumer import Consumer, GroupConsumer, ReplaySafeConsumer
 
 
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both topics into the record table, and return that table without its payloads."""
     output = scratch_folder(spark, "ingest")
-    records = record_table(spark, f"{output}/records")
-    consumer = Consumer(records, quarantine_table(spark, f"{output}/quarantine"))
-    consumer.run(Archive(spark, folder).message_stream(), f"{output}/checkpoint")
+    records = RecordTable(spark, f"{output}/records")
+    Consumer(records).run(Archive(spark, folder).message_stream(), f"{output}/checkpoint")
     return records.read().select(
         "event_id",
         "ingested_at",

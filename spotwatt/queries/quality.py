@@ -1,13 +1,14 @@
 """Queries on how complete, punctual and consistent the record table is."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.operators import audits, gaps, sketches
-from spotwatt.queries import sql
+from spotwatt.operators import audits, gaps, repairs, revisions, sketches
+from spotwatt.queries import defaults, sql
 from spotwatt.sources.archive import Archive
 
-_WHOLE_HOUR = "to_timestamp(floor(epoch(hour_utc) / 3600) * 3600)"
-
 
 def stable_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Find the stable ids that records share, as repeats or as different production types."""
@@ -48,7 +49,7 @@ def missing_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 MISSING_HOURS_SQL = f"""
 WITH present AS (
-    SELECT DISTINCT source_topic, price_area AS area, {_WHOLE_HOUR} AS gap_end
+    SELECT DISTINCT source_topic, price_area AS area, {sql.WHOLE_HOUR} AS gap_end
     FROM market_records WHERE {sql.IS_PLACED} AND isfinite({sql.RECORD_AMOUNT})),
 spans AS (
     SELECT *, lag(gap_end) OVER (PARTITION BY source_topic, area ORDER BY gap_end)
@@ -67,7 +68,7 @@ def fill_price_gaps(spark: SparkSession, folder: str, longest_gap: int = 6) -> D
 
 FILL_PRICE_GAPS_SQL = f"""
 WITH known AS (
-    SELECT price_area AS area, {_WHOLE_HOUR} AS hour, spot_price_eur AS price
+    SELECT price_area AS area, {sql.WHOLE_HOUR} AS hour, spot_price_eur AS price
     FROM market_records WHERE {sql.IS_PLACED} AND isfinite(spot_price_eur)
     QUALIFY row_number() OVER (PARTITION BY area, hour {sql.LAST_FIRST}) = 1),
 spans AS (
@@ -114,6 +115,62 @@ FROM rates QUALIFY abs(rate - day_rate) > 0.01 * abs(day_rate)
 """
 
 
+def restored_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Work out the delivery hour of each record that lacks one from its payload's local hour."""
+    undated = Archive(spark, folder).records().where(F.col("hour_utc").isNull())
+    restored = repairs.restore_hours(undated)
+    return restored.select("event_id", "source_topic", "price_area", "hour_utc")
+
+
+RESTORED_HOURS_SQL = f"""
+WITH undated AS (
+    SELECT *, {sql.clock("HourDK")} AS clock
+    FROM (SELECT *, {sql.DOC} FROM market_records WHERE hour_utc IS NULL)),
+tried AS (
+    SELECT *, (clock - to_hours(unnest([1, 2]))) AT TIME ZONE 'UTC' AS instant FROM undated),
+judged AS (SELECT *, instant AT TIME ZONE 'Europe/Copenhagen' = clock AS fits FROM tried)
+SELECT event_id, source_topic, price_area,
+       CASE WHEN count(*) FILTER (fits) = 1 THEN min(instant) FILTER (fits) END AS hour_utc
+FROM judged GROUP BY event_id, source_topic, price_area
+"""
+
+
+def area_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the uncleaned area codes that the report takes for areas of their own."""
+    return repairs.area_spellings(Archive(spark, folder).records())
+
+
+AREA_SPELLINGS_SQL = f"""
+SELECT {sql.clean_area("price_area")} AS area, price_area AS spelling, count(*) AS n_records,
+       count(spot_price_eur) AS n_prices,
+       sum(production_mwh) FILTER (isfinite(production_mwh)) AS production_mwh,
+       max(ingested_at) AS last_ingested_at
+FROM market_records WHERE area <> spelling GROUP BY area, spelling
+"""
+
+
+def restated_days(spark: SparkSession, folder: str, known_on: date = defaults.AS_OF) -> DataFrame:
+    """Show how late and revised readings have changed the days that were reported on a date."""
+    return revisions.restated_days(Archive(spark, folder).records(), known_on)
+
+
+RESTATED_DAYS_SQL = f"""
+WITH amounts AS (
+    SELECT *, {sql.RECORD_AMOUNT} AS amount, {sql.DELIVERY_DAY} AS date FROM market_records
+    WHERE {sql.IS_PLACED} AND isfinite(amount) AND date < DATE '2022-04-30'),
+readings AS (
+    SELECT date, price_area AS area, source_topic = 'elspot_topic' AS is_price,
+           first(amount {sql.LAST_FIRST}) AS new,
+           first(amount {sql.LAST_FIRST}) FILTER ({sql.INGEST_DAY} < DATE '2022-04-30') AS old
+    FROM amounts GROUP BY date, source_topic, price_area, hour_utc, production_type)
+SELECT date, area, count(*) - count(old) AS n_added, count(*) FILTER (old <> new) AS n_revised,
+       sum(old) FILTER (NOT is_price) AS earlier_production,
+       sum(new) FILTER (NOT is_price) AS total_production,
+       avg(old) FILTER (is_price) AS earlier_price, avg(new) FILTER (is_price) AS avg_price
+FROM readings GROUP BY date, area HAVING n_added + n_revised > 0
+"""
+
+
 def approx_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many different readings each feed delivered per day and up to that day."""
     return sketches.distinct_readings(Archive(spark, folder).records())

@@ -38,6 +38,19 @@ def missing(key: str) -> str:
     return f"""(coalesce(json_extract(doc, '$.{key}')::VARCHAR, 'null') IN ('null', '""', '[]'))"""
 
 
+def clock(key: str) -> str:
+    """The time, without a zone, that the hour text at a key of ``doc`` names."""
+    pattern = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d"
+    well_formed = f"regexp_full_match({text(key)}, '{pattern}')"
+    return f"(CASE WHEN {well_formed} THEN TRY_CAST({text(key)} AS TIMESTAMP) END)"
+
+
+def clean_area(area: str) -> str:
+    """An area code in upper case, without surrounding white space."""
+    space = r"[\pZ\x09-\x0d\x1c-\x1f\x85]+"
+    return f"upper(regexp_replace({area}, '^{space}|{space}$', '', 'g'))"
+
+
 def decision(price: str, production: str, market_price: str, market_production: str) -> str:
     """The market signal."""
     return f"""
@@ -52,12 +65,9 @@ DOC = "CASE WHEN json_valid(payload) THEN payload::JSON END AS doc"
 
 IS_OBJECT = "coalesce(json_type(doc) = 'OBJECT', false)"
 
-HOUR = rf"""(
-    CASE WHEN regexp_full_match({text("HourUTC")}, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d')
-         THEN TRY_CAST({text("HourUTC")} AS TIMESTAMP) AT TIME ZONE 'UTC' END)"""
+HOUR = f"({clock('HourUTC')} AT TIME ZONE 'UTC')"
 
-_SPACE = r"[\pZ\x09-\x0d\x1c-\x1f\x85]+"
-CLEAN_AREA = f"upper(regexp_replace({text('PriceArea')}, '^{_SPACE}|{_SPACE}$', '', 'g'))"
+CLEAN_AREA = clean_area(text("PriceArea"))
 
 DROP_REASON = f"""(
     CASE WHEN doc IS NULL OR doc::VARCHAR IN ('null', '{{}}') THEN 'empty_record'
@@ -97,6 +107,7 @@ RECORD_AMOUNT = "if(source_topic = 'elspot_topic', spot_price_eur, production_mw
 
 INGEST_DAY = "(ingested_at AT TIME ZONE 'UTC')::DATE"
 DELIVERY_DAY = "(hour_utc AT TIME ZONE 'UTC')::DATE"
+WHOLE_HOUR = "to_timestamp(floor(epoch(hour_utc) / 3600) * 3600)"
 DELIVERY_MONTH = f"date_trunc('month', {DELIVERY_DAY})::DATE"
 
 IN_PERIOD = "ingested_at >= TIMESTAMPTZ '2022-02-28 00:00:00+00'"
@@ -106,7 +117,8 @@ ANSWERS = """
 answers AS (
     SELECT *, CASE WHEN json_type(envelope, '$.records') = 'ARRAY'
                    THEN json_extract(envelope, '$.records[*]') END AS elements
-    FROM (SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN body::JSON END AS envelope,
+    FROM (SELECT *,
+                 CASE WHEN http_status = 200 AND json_valid(body) THEN body::JSON END AS envelope,
                  CASE dataset WHEN 'DeclarationProduction' THEN 'declaration_topic'
                               WHEN 'Elspotprices' THEN 'elspot_topic' END AS topic
           FROM api_responses))"""
@@ -163,6 +175,11 @@ daily AS (
     FROM market_records WHERE price_area IS NOT NULL
     GROUP BY ALL HAVING total_production IS NOT NULL AND avg_price IS NOT NULL)"""
 
+# Stands in for the record table in the table expressions that follow it.
+ON_WHOLE_HOURS = f"""
+stored AS (SELECT * REPLACE ({WHOLE_HOUR} AS hour_utc) FROM market_records),
+market_records AS (SELECT * FROM stored)"""
+
 PRICES = f"""
 prices AS (
     SELECT price_area AS area, hour_utc, spot_price_eur AS price

@@ -111,8 +111,8 @@ FROM prices JOIN sources USING (price_area, hour_utc) GROUP BY price_area, hour_
 
 def store_record_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store all records by ingest day, and return control totals of what is read back."""
-    table = upkeep.store_history(Archive(spark, folder).records(), scratch_folder(spark, "history"))
-    return audits.record_inventory(table.read())
+    path = f"{scratch_folder(spark, 'history')}/records"
+    return audits.record_inventory(upkeep.store_history(Archive(spark, folder).records(), path))
 
 
 STORE_RECORD_HISTORY_SQL = f"""
@@ -151,9 +151,9 @@ def deduplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Store the latest record of each reading as a new table, and return it without payloads."""
     output = scratch_folder(spark, "deduplicate")
     records = Archive(spark, folder).records()
-    table = upkeep.store_current_records(records, f"{output}/current", f"{output}/refused")
+    current = upkeep.store_current_records(records, f"{output}/current", f"{output}/refused")
     measures = ("production_mwh", "co2_per_kwh", "spot_price_eur")
-    return table.read().select(*READING_KEY, "event_id", "ingested_at", *measures, "n_copies")
+    return current.select(*READING_KEY, "event_id", "ingested_at", *measures, "n_copies")
 
 
 DEDUPLICATE_RECORDS_SQL = f"""

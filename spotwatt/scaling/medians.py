@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotwatt.operators.joins import Lookup
+from spotwatt.scaling.joins import Lookup
 from spotwatt.sources.scratch import materialize
 
 # The most distinct values of one group that a single task may sort.

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.operators.shuffles import spread_by
+from spotwatt.scaling.shuffles import spread_by
 
 
 def count_blocks(areas: DataFrame, areas_per_block: int) -> int:

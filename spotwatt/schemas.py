@@ -1,5 +1,8 @@
 """Declared schemas and keys of the tables that several jobs share."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 API_RESPONSES = """
     response_id bigint NOT NULL, dataset string NOT NULL, row_limit int NOT NULL,
     range_start date, range_end date, fetched_at timestamp NOT NULL, http_status int, body string
@@ -10,6 +13,8 @@ TOPIC_MESSAGES = """
     sent_at timestamp NOT NULL, payload string
 """
 
+QUARANTINED_MESSAGES = f"{TOPIC_MESSAGES}, reason string"
+
 CONSUMER_OFFSETS = """
     group_name string NOT NULL, topic string NOT NULL, partition_no bigint NOT NULL,
     next_offset bigint NOT NULL, committed_at timestamp NOT NULL
@@ -32,9 +37,20 @@ DAILY_TALLIES = """
     price_sum double, n_prices bigint
 """
 
+# The folder column of a record table that is organised by the UTC day of ``ingested_at``.
+INGEST_DATE = "ingest_date"
+
 PARTITION_KEY = ("topic", "partition_no")
 MESSAGE_KEY = ("topic", "partition_no", "offset_no")
 
 # A reading can be stored many times; ARRIVAL_ORDER tells which of its rows is the latest.
 READING_KEY = ("source_topic", "price_area", "hour_utc", "production_type")
 ARRIVAL_ORDER = ("ingested_at", "event_id")
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of a schema, in its order and with its types."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(
+        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    )

@@ -19,8 +19,10 @@ def stream_parquet(
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not Location(spark, path).is_file():
+        return reader.parquet(path)
     # A file stream takes a plain path for a folder, whereas a pattern may also match one file.
-    parent, slash, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")).rpartition("/")
+    parent, slash, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

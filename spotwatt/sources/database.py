@@ -4,10 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from spotwatt import schemas
-from spotwatt.sources.tables import Progress
 
 
 @dataclass(frozen=True)
@@ -29,14 +27,9 @@ class DatabaseTable:
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def append(
-        self, rows: DataFrame, progress: Progress | None = None, shuffle: bool = False
-    ) -> None:
-        """Insert rows, in one transaction per task.
-
-        Tasks commit apart and ``progress`` is not stored, so a retried batch may be inserted twice.
-        """
-        declared = rows.select(StructType.fromDDL(self.schema).names)
+    def append(self, rows: DataFrame) -> None:
+        """Insert rows. Each task commits on its own, so a retry may insert some of them twice."""
+        declared = schemas.conform(rows, self.schema)
         declared.write.format("jdbc").options(**self._options()).mode("append").save()
 
     def read(self, spark: SparkSession, split_on: str = "ingested_at") -> DataFrame:

@@ -28,6 +28,10 @@ class Location:
         """Whether anything lies here."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file lies here, rather than a folder or nothing."""
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names of the folder's entries."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs can append to and correct while others read them.
+"""Parquet tables for the jobs that must correct rows, or write a retried micro-batch only once.
 
 Spark's overwrite modes delete before they commit, and its append mode stores a retried batch
 twice. Here every write goes to a new folder and is then published by one small file, which lists
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from spotwatt.functions.times import utc_date
+from spotwatt.schemas import conform
 from spotwatt.sources.files import Location
 from spotwatt.sources.scratch import cached
 
@@ -179,8 +180,7 @@ class Table:
     def _write(self, rows: DataFrame, shuffle: bool = True) -> dict[str, str]:
         """Write rows to a new folder, and return its name for each day that has rows."""
         layout, write = self.layout, f"write-{uuid.uuid4().hex}"
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        rows = rows.withColumn("day", self.day())
+        rows = conform(rows, layout.schema).withColumn("day", self.day())
         if shuffle and layout.by_day_of:
             # Unlike a repartition, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", "day")
@@ -212,12 +212,16 @@ class Table:
         _version_file(self.spark, self.path, version.number).create_text(listing)
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a :class:`Table` has been written at a path."""
+    return _version_file(spark, path, 1).exists()
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read whatever lies at a path: a :class:`Table` of any layout, or plain Parquet."""
-    version = _latest_version(spark, path)
-    if not version.number:
+    if not is_table(spark, path):
         return spark.read.parquet(path)
-    return Table(spark, path, Layout(version.schema)).read()
+    return Table(spark, path, Layout(_latest_version(spark, path).schema)).read()
 
 
 def retired_folders(spark: SparkSession, path: str) -> list[str]:

@@ -4,36 +4,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from spotwatt import schemas
 from spotwatt.feeds import AREA, TOPICS, Topics
-from spotwatt.operators.joins import not_yet_in
 from spotwatt.operators.messages import (
     add_record_columns,
     decode,
     is_accepted,
     on_topics,
-    to_records,
+    stamp,
     validate,
     without_redeliveries,
 )
 from spotwatt.operators.offsets import unread_messages
 from spotwatt.operators.parsing import PAYLOAD, parse
+from spotwatt.scaling.joins import not_yet_in
 from spotwatt.sources.database import DatabaseTable
+from spotwatt.sources.records import ORIGIN, RecordTable
 from spotwatt.sources.scratch import cached
 from spotwatt.sources.tables import Layout, Progress, Table
-from spotwatt.streaming.job import StreamJob
+from spotwatt.streaming.job import MicroBatchJob, StreamJob
 
-RECORDS = Layout(
-    f"{schemas.MARKET_RECORDS}, partition_no bigint, offset_no bigint", by_day_of="ingested_at"
-)
+RECORDS = Layout(f"{schemas.MARKET_RECORDS}, {ORIGIN}", by_day_of="ingested_at")
 
-QUARANTINE = Layout(
-    """
-    topic string, partition_no bigint, offset_no bigint, sent_at timestamp,
-    payload string, reason string
-    """
-)
+QUARANTINE = Layout(schemas.QUARANTINED_MESSAGES)
 
 RECEIPTS = Layout(
     """
@@ -52,16 +47,6 @@ READINGS = Layout(
 )
 
 
-def record_table(spark: SparkSession, path: str) -> Table:
-    """The consumer's record table at a path."""
-    return Table(spark, path, RECORDS)
-
-
-def quarantine_table(spark: SparkSession, path: str) -> Table:
-    """The table at a path that holds unfit messages, with their text and the reason."""
-    return Table(spark, path, QUARANTINE)
-
-
 @dataclass
 class Consumer(StreamJob):
     """Appends one record per delivered message, with its whole payload.
@@ -70,22 +55,39 @@ class Consumer(StreamJob):
     rows of a batch share their ingest day, so each task writes what it has read.
     """
 
-    records: Table | DatabaseTable
-    quarantine: Table
+    records: RecordTable
     topics: Topics = TOPICS
 
+    def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """Decode the two feeds' messages, and send each to the records or to their quarantine."""
+        return self.records.sink(stamp(decode(stream, self.topics)), checkpoint)
+
+
+class DatabaseConsumer(MicroBatchJob):
+    """A :class:`Consumer` for a record table in a SQL database, which it fills at least once."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        records: DatabaseTable,
+        quarantine_path: str,
+        topics: Topics = TOPICS,
+    ) -> None:
+        self.records, self.topics = records, topics
+        self.quarantine = Table(spark, quarantine_path, QUARANTINE)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """Decode the two feeds' messages."""
         return decode(stream, self.topics)
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
-        """Send each decoded message to the record table or to the quarantine."""
+        """The database goes last, because it alone cannot tell a repeated batch."""
         with cached(batch):
-            self.records.append(to_records(batch), progress, shuffle=False)
             self.quarantine.append(batch.where(~is_accepted()), progress)
+            self.records.append(stamp(batch.where(is_accepted())))
 
 
-class GroupConsumer(StreamJob):
+class GroupConsumer(MicroBatchJob):
     """Takes over from a consumer group, and consumes each message that it has not read, once.
 
     The group's ``commits`` say where to begin. From then on progress is kept as one receipt per
@@ -98,8 +100,8 @@ class GroupConsumer(StreamJob):
     ) -> None:
         spark = commits.sparkSession
         self.commits, self.group, self.topics = commits, group, topics
-        self.records = record_table(spark, f"{folder}/records")
-        self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
+        self.records = Table(spark, f"{folder}/records", RECORDS)
+        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
         self.receipts = Table(spark, f"{folder}/receipts", RECEIPTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -113,12 +115,12 @@ class GroupConsumer(StreamJob):
         on_receipt = {"readable": PAYLOAD.is_object(), "area_text": PAYLOAD.text(AREA)}
         decoded = add_record_columns(parse(fresh), self.topics).withColumns(on_receipt)
         with cached(decoded.drop(PAYLOAD.name)) as messages:
-            self.records.append(to_records(messages), progress, shuffle=False)
+            self.records.append(stamp(messages.where(is_accepted())), progress, shuffle=False)
             self.quarantine.append(messages.where(~is_accepted()), progress)
             self.receipts.append(messages.withColumn("price_area", F.col("area_text")), progress)
 
 
-class ReplaySafeConsumer(StreamJob):
+class ReplaySafeConsumer(MicroBatchJob):
     """Validates messages and stores each reading once, however often and however late it repeats.
 
     A watermark would forget old readings, so the stored table itself is the memory. A stable id
@@ -131,7 +133,7 @@ class ReplaySafeConsumer(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, topics: Topics = TOPICS) -> None:
         self.topics = topics
         self.readings = Table(spark, f"{folder}/readings", READINGS)
-        self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
+        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Give each message a stable id or a reason."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spotwatt import schemas
 from spotwatt.feeds import TOPICS, Topics
-from spotwatt.functions.times import DAY, day_start, micros, utc_date
+from spotwatt.functions.times import DAY, day_start, shifted, utc_date
 from spotwatt.operators.daily import add_tallies, in_period, paired_figures, period_start, tally
 from spotwatt.operators.messages import measurements
 from spotwatt.operators.signals import market_signals
@@ -75,7 +75,7 @@ class LiveSignals(LiveView):
         return recent.select("ingested_at", "price_area", "production_mwh", "spot_price_eur")
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
-        """Add the batch to its days, then judge all areas anew, as the market's means have moved."""
+        """Add the batch to its days, then judge all areas anew, as the market's means moved."""
         self.tallies.merge(tally(batch), add_tallies, progress)
         daily = paired_figures(self.tallies.read_days(period_start(self.as_of)))
         self.signals.replace(market_signals(daily), progress)
@@ -127,7 +127,7 @@ class ClosedDays(LiveView):
         return paired_figures(self.closed.read())
 
     def _closing_time(self, day: Column) -> Column:
-        return F.timestamp_micros(F.unix_micros(day_start(day)) + micros(DAY + self.grace))
+        return shifted(day_start(day), DAY + self.grace)
 
 
 def _latest(rows: DataFrame, name: str) -> Column:

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spotwatt.sources.tables import Layout, Progress, Table
 
@@ -14,21 +14,11 @@ POLL_SECONDS = 0.05
 
 
 class StreamJob(ABC):
-    """A streaming transformation, and a way to store its micro-batches.
-
-    Spark repeats the batch that was under way when a job stopped. :meth:`store` gets a
-    :class:`Progress` that is the same for such a repeat, by which each table recognises it.
-    """
-
-    output_mode = "append"
+    """A streaming query that can be stopped anywhere and started again from its checkpoint."""
 
     @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Declare what is computed on the stream."""
-
-    @abstractmethod
-    def store(self, batch: DataFrame, progress: Progress) -> None:
-        """Write one micro-batch of the transformed stream."""
+    def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """Declare what is computed on the stream and where it goes."""
 
     def start(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start in the background, resuming from the ``checkpoint`` folder if it exists.
@@ -36,20 +26,9 @@ class StreamJob(ABC):
         With an interval such as "30 seconds" the job keeps following the stream. Without one it
         works through what is there and ends.
         """
-
-        def store_batch(batch: DataFrame, number: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-            self.store(batch, Progress(query_id or str(checkpoint), number))
-
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", str(checkpoint))
-            .foreachBatch(store_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.writer(stream, str(checkpoint)).trigger(**trigger)
+        return writer.option("checkpointLocation", str(checkpoint)).start()
 
     def run(
         self,
@@ -68,7 +47,35 @@ class StreamJob(ABC):
             query.stop()
 
 
-class LiveView(StreamJob):
+class MicroBatchJob(StreamJob):
+    """A job that needs more than a file sink offers, such as several tables or corrections.
+
+    Spark repeats the batch that was under way when a job stopped. :meth:`store` gets a
+    :class:`Progress` that is the same for such a repeat, by which each table recognises it.
+    """
+
+    output_mode = "append"
+
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Declare what is computed on the stream."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, progress: Progress) -> None:
+        """Write one micro-batch of the transformed stream."""
+
+    def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """Hand each micro-batch of :meth:`transform` to :meth:`store`."""
+
+        def store_batch(batch: DataFrame, number: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+            self.store(batch, Progress(query_id or checkpoint, number))
+
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(store_batch)
+
+
+class LiveView(MicroBatchJob):
     """A job that keeps a result current, with its tables and its checkpoint in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -9,9 +9,9 @@ from spotwatt.feeds import AREA, TOPICS, Topics
 from spotwatt.functions.cleaning import clean_area
 from spotwatt.functions.times import HOUR, SECOND, elapsed, period_number
 from spotwatt.functions.validation import rejection_reason
-from spotwatt.operators.joins import not_yet_in
 from spotwatt.operators.messages import measurements, on_topics
 from spotwatt.operators.parsing import PAYLOAD, evaluate_once, parse
+from spotwatt.scaling.joins import not_yet_in
 from spotwatt.sources.scratch import cached
 from spotwatt.sources.tables import Layout, Progress, Table
 from spotwatt.streaming.job import LiveView

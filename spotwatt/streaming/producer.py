@@ -7,7 +7,7 @@ from spotwatt.operators.cleaning import clean_answers, count_outcomes, is_sent
 from spotwatt.sources.scratch import cached
 from spotwatt.sources.tables import Layout, Progress, Table
 from spotwatt.sources.topics import Broker
-from spotwatt.streaming.job import StreamJob
+from spotwatt.streaming.job import MicroBatchJob
 
 LEDGER = Layout(
     """
@@ -17,7 +17,7 @@ LEDGER = Layout(
 )
 
 
-class Producer(StreamJob):
+class Producer(MicroBatchJob):
     """Cleans and publishes each answer as it lands, and accounts for it in a ledger.
 
     The rate is bounded by the source's files per batch together with the job's interval.

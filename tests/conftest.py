@@ -8,6 +8,9 @@ import pytest
 from spotwatt.session import local_session
 from tests.odd_archive import write_odd_archive
 
+# Tests run many small jobs, for which the optimising compiler costs more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Marquesas",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

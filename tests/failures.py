@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +12,7 @@ from spotwatt.sources.files import Location
 
 @contextmanager
 def stopped_before_write(table: str) -> Iterator[None]:
-    """Expect the block to fail when the named table has its new files but has not published them."""
+    """Expect the block to fail once the named table has written but not published new files."""
     create_text = Location.create_text
 
     def fail_for_the_table(location: Location, text: str) -> None:
@@ -22,3 +23,10 @@ def stopped_before_write(table: str) -> Iterator[None]:
     with patch.object(Location, "create_text", fail_for_the_table):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+def forget_last_batch(log: Path) -> None:
+    """Put one of a test stream's batch logs back to where a crash before its last entry would."""
+    last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
+    (log / str(last)).unlink()
+    (log / f".{last}.crc").unlink(missing_ok=True)

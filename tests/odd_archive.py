@@ -1,7 +1,7 @@
-"""An archive of made-up, deliberately odd rows: nulls, NaN, ties, copies and one crowded reading."""
+"""An archive of made-up, odd rows: nulls, NaN, ties, copies and one crowded reading."""
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
@@ -15,7 +15,8 @@ KINDS = ["Wind", "Wind", "Gas", "WIND", "", None]
 # Around the start of the period, the change of clocks, the models' cut-off and the report's day.
 FIRST_DAYS = ["2022-02-26", "2022-03-25", "2022-04-21", "2022-04-28"]
 
-ODD_VALUES = [ABSENT, None, "", " ", [], {}, True, False, 7, -0.5, "12.5", "12,5", "nan", "1e3", "[]"]
+ODD_VALUES = [ABSENT, None, "", " ", [], {}, True, False, 7, -0.5]
+ODD_VALUES += ["12.5", "12,5", "nan", "1e3", "[]"]
 ODD_HOURS = ["2022-05-01 03:00:00", "2022-02-30T07:00:00", "2022-05-01T24:00:00", "2022-05-01"]
 ODD_TEXTS = [None, "", "{", '{"PriceArea": "QA1"} tail', "null", "[1]", '"text"', "{}"]
 
@@ -62,12 +63,13 @@ def _record(dice: Random) -> dict:
     eur = shared_price if area in ("XB2", "XC3") else round(dice.gauss(shared_price, 9), 3)
     payload = _payload(dice, is_price) | {"SpotPriceDKK": eur * dice.choice([7.43, 7.44, 7.46, 9])}
     both = dice.random() < 0.03
+    has_production = both or not is_price
     return make.record(
         area,
         None if dice.random() < 0.03 else hour,
         eur=_measure(dice, eur) if is_price or both else None,
-        mwh=_measure(dice, dice.choice([10.0, dice.random() * 99])) if both or not is_price else None,
-        kind=dice.choice(KINDS) if both or not is_price else None,
+        mwh=_measure(dice, dice.choice([10.0, dice.random() * 99])) if has_production else None,
+        kind=dice.choice(KINDS) if has_production else None,
         stored=_later(dice, hour),
         source_topic=TOPICS[is_price] if dice.random() < 0.98 else "other_topic",
         co2_per_kwh=dice.choice([None, NAN, 11.5, 420.0]),
@@ -77,7 +79,8 @@ def _record(dice: Random) -> dict:
 
 def _payload(dice: Random, is_price: bool) -> dict:
     amount = round(dice.uniform(-5, 300), 3)
-    payload = make.price(SpotPriceEUR=amount) if is_price else make.production(Production_MWh=amount)
+    price, production = make.price(SpotPriceEUR=amount), make.production(Production_MWh=amount)
+    payload = price if is_price else production
     payload["PriceArea"] = dice.choice([*AREAS, "\txb2 "])
     payload["HourUTC"] = dice.choice([f"{_hour(dice):%Y-%m-%dT%H:%M:%S}"] * 50 + ODD_HOURS)
     if dice.random() < 0.35:
@@ -97,7 +100,10 @@ def _response(dice: Random) -> dict:
     elements = [_element(dice, dataset == PRICE_DATASET) for _ in range(dice.choice([0, 10, 25]))]
     answer = make.response(elements, dataset, _hour(dice))
     odd_bodies = [*ODD_TEXTS, answer["body"][:-1], '{"records": null}', '{"records": {"a": 1}}']
+    first_day = date(2022, 1, 1) + timedelta(days=answer["response_id"] % 50)
     return answer | {
+        "range_start": first_day,
+        "range_end": first_day + timedelta(days=1) if first_day.weekday() else None,
         "body": dice.choice([answer["body"]] * 60 + odd_bodies),
         "http_status": dice.choice([200] * 20 + [None, 500]),
     }

@@ -18,7 +18,7 @@ def archive(data_dir):
 @pytest.fixture
 def run(spark, tmp_path, archive):
     def run_command(line: str) -> None:
-        args = cli.parser.parse_args(shlex.split(line.format(out=tmp_path, data=archive)))
+        args = cli.build_parser().parse_args(shlex.split(line.format(out=tmp_path, data=archive)))
         args.command(spark, args)
 
     return run_command
@@ -27,7 +27,7 @@ def run(spark, tmp_path, archive):
 def test_publish_consume_load_and_report(spark, tmp_path, archive, run):
     broker = "--broker {out}/topics --topics made,priced"
     run("publish --answers {data}/api_responses.parquet --output {out}/journal --run one " + broker)
-    run("consume --records {out}/records --output {out}/bad --checkpoint {out}/progress " + broker)
+    run("consume --records {out}/records --checkpoint {out}/progress " + broker)
     run("upsert-hourly --records {out}/records --facts {out}/facts --refused {out}/refused")
     run("report --records {out}/records --output {out}/report --as-of 2022-04-30 --clock hour_utc")
     assert {path.name for path in (tmp_path / "topics").iterdir()} == {"made", "priced"}
@@ -48,8 +48,10 @@ def test_streams_from_an_archive(spark, tmp_path, archive, run):
     assert assert_matches_sql(receipts, messages.RESUME_INGEST_SQL, archive)
 
 
-def test_query_writes_its_result(spark, tmp_path, archive, run):
-    run("query --name latest_prices --archive {data} --output {out}/result")
+def test_query_takes_options_from_the_environment(spark, tmp_path, archive, run, monkeypatch):
+    monkeypatch.setenv("SPOTWATT_ARCHIVE", str(archive))
+    monkeypatch.setenv("SPOTWATT_OUTPUT", str(tmp_path / "overruled"))
+    run("query --name latest_prices --output {out}/result")
     result = spark.read.parquet(f"{tmp_path}/result")
     assert assert_matches_sql(result, report.LATEST_PRICES_SQL, archive) == 20
 
@@ -59,9 +61,10 @@ def test_query_writes_its_result(spark, tmp_path, archive, run):
     [
         "fetch --base-url http://market.test --answers {out} --start 2022-05-01",
         "watch --view silences --output {out}",
+        "consume --records jdbc:none --checkpoint {out} --broker {out}",
         "query --name unknown --archive {data}",
     ],
 )
 def test_inconsistent_arguments_are_refused(run, line):
-    with pytest.raises(SystemExit):
+    with pytest.raises((SystemExit, cli.UsageError)):
         run(line)

@@ -77,7 +77,8 @@ def test_setting_a_key_keeps_all_other_content(spark, objects):
 
 
 def test_hours_are_parsed_strictly_and_as_utc(spark):
-    good = {"2022-05-01T23:00:00": at("2022-05-01 23:00"), "2024-02-29 00:30:00": at("2024-02-29 00:30")}
+    readable = ["2022-05-01T23:00:00", "2024-02-29 00:30:00", "1500-03-01T00:00:59"]
+    good = {text: at(text) for text in readable}
     bad = ["2022-02-30T07:00:00", "2022-05-01T24:00:00", "2022-05-01", "2022-5-1T1:00:00", "", None]
     bad += ["2022-05-01T23:00:00Z", " 2022-05-01T23:00:00", "2022-05-01T23:00:00\n", "to be set"]
     texts = frame(spark, "text string", [(text,) for text in [*good, *bad]])
@@ -85,9 +86,25 @@ def test_hours_are_parsed_strictly_and_as_utc(spark):
     assert_same_rows(texts.select("text", times.parse_hour("text")), expected.items())
 
 
+def test_local_hours_that_clocks_skip_or_repeat_name_no_instant(spark):
+    instants = {
+        "2022-03-27T01:00:00": at("2022-03-27 00:00"),
+        "2022-03-27T02:00:00": None,
+        "2022-03-27T03:00:00": at("2022-03-27 01:00"),
+        "2022-10-30T01:00:00": at("2022-10-29 23:00"),
+        "2022-10-30T02:00:00": None,
+        "2022-10-30T03:00:00": at("2022-10-30 02:00"),
+        "soon": None,
+    }
+    texts = frame(spark, "text string", [(text,) for text in instants])
+    parsed_hour = times.parse_local_hour("text", "Europe/Copenhagen")
+    assert_same_rows(texts.select("text", parsed_hour), instants.items())
+
+
 def test_calendar_is_utc_also_before_1970(spark):
     instants = frame(spark, "t timestamp", [(at("2022-05-01"),), (at("1969-12-31 23:59:59.5"),)])
-    parts = (times.utc_date, times.week_start, times.month_start, times.whole_hour, times.hour_of_day)
+    parts = [times.utc_date, times.week_start, times.month_start]
+    parts += [times.whole_hour, times.hour_of_day]
     assert rows(instants.select(*(part("t") for part in parts))) == [
         (date(2022, 5, 1), date(2022, 4, 25), date(2022, 5, 1), at("2022-05-01"), 0),
         (date(1969, 12, 31), date(1969, 12, 29), date(1969, 12, 1), at("1969-12-31 23:00"), 23),

@@ -14,12 +14,13 @@ from spotwatt.plans.fetch import inspect_range
 from spotwatt.plans.publish import publish_feeds
 from spotwatt.plans.validate import validate_messages
 from spotwatt.sources.archive import Archive
+from spotwatt.sources.records import RecordTable
 from spotwatt.sources.tables import read_table
 from spotwatt.sources.topics import FolderBroker
 from tests import builders as make
 from tests.builders import NAN, at, fact, price, production, record, response
 from tests.comparing import assert_same_rows, rows
-from tests.failures import stopped_before_write
+from tests.failures import forget_last_batch, stopped_before_write
 
 
 def test_producer_accounts_for_every_answer_and_record(spark, tmp_path, caplog):
@@ -49,8 +50,9 @@ def test_producer_accounts_for_every_answer_and_record(spark, tmp_path, caplog):
 
 
 def test_inspection_reports_failed_requests(spark, caplog):
-    hours = ["2022-04-30T23:00:00", "2022-05-01T00:00:00", "2022-05-01 23:00:00", "2022-05-02T00:00:00"]
-    answers = [response([price(HourUTC=hour) for hour in hours]), response([price()], http_status=None)]
+    hours = ["2022-04-30T23", "2022-05-01T00", "2022-05-01 23", "2022-05-02T00"]
+    fetched = [price(HourUTC=f"{hour}:00:00") for hour in hours]
+    answers = [response(fetched), response([price()], http_status=None)]
     sample = inspect_range(make.responses(spark, answers), date(2022, 5, 1), date(2022, 5, 2), 1)
     assert rows(sample.records, "position", "n_in_range") == [(2, 2)]
     assert rows(sample.failed, "response_id") == [(answers[1]["response_id"],)]
@@ -60,7 +62,8 @@ def test_inspection_reports_failed_requests(spark, caplog):
 def test_validator_writes_valid_and_rejected_apart(spark, tmp_path):
     good, bad = make.message(price()), make.message("[]")
     validate_messages(make.messages(spark, [good, good, bad]), str(tmp_path / "out"))
-    valid, rejected = (spark.read.parquet(f"{tmp_path}/out/verdict={v}") for v in ("valid", "rejected"))
+    valid = spark.read.parquet(f"{tmp_path}/out/verdict=valid")
+    rejected = spark.read.parquet(f"{tmp_path}/out/verdict=rejected")
     ((event_id, payload),) = rows(valid, "event_id", "payload")
     assert json.loads(payload) == price(event_id=event_id)
     assert rows(rejected, "reason", "payload") == [("Malformed payload", "[]")]
@@ -131,13 +134,14 @@ def test_stopped_upsert_leaves_the_old_table(spark, tmp_path, stored_facts):
 
 def test_history_round_trip_loses_nothing(spark, tmp_path, odd_archive):
     records = Archive(spark, str(odd_archive)).records()
-    assert_same_rows(upkeep.store_history(records, tmp_path).read(), rows(records))
+    stored = upkeep.store_history(records, tmp_path / "history")
+    assert_same_rows(stored.select(records.columns), rows(records))
 
 
 def test_deduplicating_the_winners_removes_nothing(spark, tmp_path, odd_archive):
     records, refused = Archive(spark, str(odd_archive)).records(), str(tmp_path / "refused")
-    once = upkeep.store_current_records(records, tmp_path / "once", refused).read()
-    twice = upkeep.store_current_records(once, tmp_path / "twice", refused).read()
+    once = upkeep.store_current_records(records, tmp_path / "once", refused)
+    twice = upkeep.store_current_records(once, tmp_path / "twice", refused)
     assert_same_rows(twice.select(records.columns), rows(once, *records.columns))
     n_copies = sum(n for (n,) in rows(once, "n_copies"))
     assert n_copies + read_table(spark, refused).count() == records.count()
@@ -158,7 +162,8 @@ def test_backfill_replaces_only_its_range(spark, tmp_path):
 
 def test_refresh_rewrites_only_touched_days_and_counts_once(spark, tmp_path):
     early = [record("A", "2022-05-01", eur=1), record("A", "2022-05-02", eur=2, mwh=2)]
-    everything = make.records(spark, [*early, record("A", "2022-05-01", mwh=5, stored="2022-06-01")])
+    late = record("A", "2022-05-01", mwh=5, stored="2022-06-01")
+    everything = make.records(spark, [*early, late])
     table = upkeep.refresh_daily_tallies(make.records(spark, early), tmp_path)
     untouched = table.read_days(date(2022, 5, 2)).inputFiles()
     for _ in range(2):
@@ -169,10 +174,13 @@ def test_refresh_rewrites_only_touched_days_and_counts_once(spark, tmp_path):
 
 def test_resumed_run_from_feeds_to_signals_counts_once(spark, tmp_path):
     prices = [price(SpotPriceEUR=10), price(PriceArea=" dk2", SpotPriceEUR=30), price(HourUTC=1)]
-    made = [production(), production(PriceArea="DK2", Production_MWh="1"), production(CO2PerkWh="?")]
+    made = [production(), production(PriceArea="DK2", Production_MWh="1")]
+    made.append(production(CO2PerkWh="?"))
     answers = make.responses(spark, [response(prices), response(made, PRODUCTION_DATASET)])
-    with stopped_before_write("quarantine"):
+    with stopped_before_write("run"):
         feeds_to_signals(answers, tmp_path, "run", date(2022, 5, 1))
+    feeds_to_signals(answers, tmp_path, "run", date(2022, 5, 1))
+    forget_last_batch(tmp_path / "checkpoint" / "commits")
     signals = feeds_to_signals(answers, tmp_path, "run", date(2022, 5, 1))
     assert_same_rows(signals, [("DK1", 1, 10.0, 120.5, "BUY"), ("DK2", 1, 30.0, 1.0, "AVOID")])
-    assert read_table(spark, f"{tmp_path}/quarantine").count() == 1
+    assert RecordTable(spark, tmp_path / "records").quarantine().count() == 1

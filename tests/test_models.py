@@ -70,8 +70,8 @@ def test_distinct_readings_are_within_five_percent(spark, archive):
                list(json_array(price_area, epoch_us(hour_utc), production_type)::VARCHAR)
         FROM market_records WHERE {sql.IS_PLACED} GROUP BY ALL ORDER BY 1, 2"""
     estimated = sorted(rows(quality.approx_distinct_readings(spark, str(archive))))
-    seen = {}
-    for (topic, day, readings), got in zip(rows(run_sql(statement, archive)), estimated, strict=True):
+    exact, seen = rows(run_sql(statement, archive)), {}
+    for (topic, day, readings), got in zip(exact, estimated, strict=True):
         seen.setdefault(topic, set()).update(readings)
         assert got[:3] == (topic, day, len(readings))
         assert got[3:] == pytest.approx((len(set(readings)), len(seen[topic])), rel=0.05, abs=2)
@@ -101,7 +101,11 @@ def least_huber_loss(x, y):
 
 def assert_least_huber_loss(lines, observed):
     lines = lines.toPandas().set_index("area")
-    series = {a: s for a, s in observed.groupby("area") if len(s) >= 10 and s.production.nunique() > 1}
+    series = {
+        area: hours
+        for area, hours in observed.groupby("area")
+        if len(hours) >= 10 and hours.production.nunique() > 1
+    }
     assert sorted(lines.index) == sorted(series)
     for area, hours in series.items():
         line, x, y = lines.loc[area], hours.production.to_numpy(), hours.price.to_numpy()
@@ -171,7 +175,8 @@ def held_out_sql(series, key, value):
 
 
 def error_ratio(tested):
-    return (tested.predicted - tested.actual).abs().sum() / (tested.baseline - tested.actual).abs().sum()
+    errors = tested[["predicted", "baseline"]].sub(tested.actual, axis=0).abs().sum()
+    return errors.predicted / errors.baseline
 
 
 def test_price_forecast_beats_the_mean(spark, archive):
@@ -242,8 +247,10 @@ class TestEveryForecast:
         day = TEST_FROM + timedelta(days=4)
         table = Archive(spark, str(data_dir / "sf0.01")).records()
         table = table.withColumn("ingested_at", F.col("hour_utc"))
-        factor = F.when(F.col("hour_utc") >= F.lit(midnight(day)), F.hash("event_id") % 9).otherwise(1)
-        altered = table.withColumns({m: F.col(m) * factor for m in ("spot_price_eur", "production_mwh")})
+        is_altered = F.col("hour_utc") >= F.lit(midnight(day))
+        factor = F.when(is_altered, F.hash("event_id") % 9).otherwise(1)
+        measures = ("spot_price_eur", "production_mwh")
+        altered = table.withColumns({name: F.col(name) * factor for name in measures})
 
         def predictions_through_the_day(some_records):
             result = predict(prepare(some_records), TEST_FROM).drop("actual")
@@ -300,7 +307,7 @@ def test_planted_anomalies_are_found_and_ranked(spark):
         record("A", "2022-03-20 01:00", mwh=600, kind="Solar", event_id="sun at night"),
     ]
     ranked = anomalies.anomalous_readings(records(spark, ordinary + planted)).orderBy("place")
-    assert rows(ranked, "place", "event_id") == [(n + 1, r["event_id"]) for n, r in enumerate(planted)]
+    assert rows(ranked, "place", "event_id") == list(enumerate((r["event_id"] for r in planted), 1))
 
 
 def test_anomalies_are_few_and_come_worst_first(spark, archive):

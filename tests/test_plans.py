@@ -1,10 +1,14 @@
 """Physical plans: what reaches the scan, how often text is parsed, and what is shuffled."""
 
 import re
+from datetime import date
 
 import pytest
 
+from spotwatt.operators.daily import in_period
+from spotwatt.plans.upkeep import store_history
 from spotwatt.queries import catalog
+from tests.builders import record, records
 
 QUERIES = catalog()
 
@@ -29,6 +33,14 @@ def test_daily_table_takes_one_pruned_scan_and_no_join(plan):
     assert "payload" not in text and "event_id" not in text
 
 
+def test_period_skips_the_folders_of_earlier_days(spark, tmp_path):
+    days = records(spark, [record("A", day, eur=1) for day in ("2022-02-27", "2022-02-28")])
+    stored = store_history(days, tmp_path / "records")
+    for path in tmp_path.glob("records/ingest_date=2022-02-27/*.parquet"):
+        path.write_text("Corrupted for the test, so that opening this file would fail.")
+    assert in_period(stored, date(2022, 4, 30)).count() == 1
+
+
 def test_area_filter_reaches_the_scan(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(price_area,QA1\)", plan("area_series"))
 

@@ -84,7 +84,8 @@ def test_series_and_coverage(written):
 
 
 def test_latest_rows_ignore_the_period(written):
-    assert [p for (p,) in written("latest_prices", "spot_price")] == [50, 50, 5, 90, 40, 30, 10, 999]
+    prices = [price for (price,) in written("latest_prices", "spot_price")]
+    assert prices == [50, 50, 5, 90, 40, 30, 10, 999]
     amounts = [mwh for (mwh,) in written("production_by_type", "production_mwh")]
     assert amounts == [999, 200, 500, 100, 700, 400]
 
@@ -113,7 +114,8 @@ def test_delivery_clock_puts_records_on_their_own_day(spark):
 
 
 def test_areas_with_the_same_figures_all_tie(spark):
-    same = [record(a, f"2022-05-0{d}", eur=0.1 * d, mwh=0.7 / d) for a in "ABC" for d in range(1, 8)]
+    days = range(1, 8)
+    same = [record(area, f"2022-05-0{d}", eur=0.1 * d, mwh=0.7 / d) for area in "ABC" for d in days]
     decisions = signals.market_signals(daily.daily_table(records(spark, same)))
     assert rows(decisions, "decision") == [("MONITOR",)] * 3
 
@@ -135,7 +137,8 @@ def test_headings_and_views(spark, table):
     with MarketReport(table, AS_OF) as report:
         tables = report.tables(headings=True)
         report.create_views()
-        assert rows(spark.sql("SELECT area FROM report_signals WHERE decision = 'BUY'")) == [("DK1",)]
+        to_buy = spark.sql("SELECT area FROM report_signals WHERE decision = 'BUY'")
+        assert rows(to_buy) == [("DK1",)]
     assert tables["daily"].columns[2:] == ["Total Production (MWh)", "Average Spot Price (EUR)"]
     assert tables["signals"].columns[:3] == ["Area", "Avg Spot Price (EUR)", "Avg Production (MWh)"]
 

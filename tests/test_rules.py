@@ -11,7 +11,17 @@ from spotwatt.functions.validation import stable_key
 from spotwatt.operators.cleaning import clean_answers
 from spotwatt.operators.messages import decode, validate
 from spotwatt.operators.parsing import PAYLOAD, parse
-from tests.builders import ABSENT, NAN, at, message, messages, price, production, response, responses
+from tests.builders import (
+    ABSENT,
+    NAN,
+    at,
+    message,
+    messages,
+    price,
+    production,
+    response,
+    responses,
+)
 from tests.comparing import assert_same_rows, rows
 
 
@@ -65,7 +75,8 @@ def test_cleaner_can_keep_negative_prices(spark):
 
 
 def test_datasets_go_to_the_configured_topics(spark):
-    answers = [response([price()]), response([production()], PRODUCTION_DATASET), response([1], "X")]
+    answers = [response([price()]), response([production()], PRODUCTION_DATASET)]
+    answers.append(response([1], "X"))
     routed = clean_answers(responses(spark, answers), Topics("made", "priced"))
     assert_same_rows(routed.select("topic"), [("made",), ("priced",)])
 
@@ -116,7 +127,10 @@ def test_stable_id_hashes_topic_area_and_hours(spark):
     cases = [
         (price(), "elspot_topic|DK1|2022-05-01T00:00:00|2022-05-01T02:00:00"),
         (price(PriceArea=" ø", HourDK=ABSENT), "elspot_topic| ø|2022-05-01T00:00:00|None"),
-        (production(PriceArea=7, HourUTC=[1, "a"], HourDK=None), 'declaration_topic|7|[1,"a"]|None'),
+        (
+            production(PriceArea=7, HourUTC=[1, "a"], HourDK=None),
+            'declaration_topic|7|[1,"a"]|None',
+        ),
     ]
     ids = validated(spark, *(message(payload) for payload, _ in cases), columns=("event_id",))
     assert ids == [(sha256(key.encode()).hexdigest(),) for _, key in cases]

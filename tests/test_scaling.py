@@ -1,21 +1,22 @@
-"""The ways in which operators cope with large groups, forced on small rows and checked by brute force."""
+"""How operators cope with large groups, forced on small rows and checked by brute force."""
 
 import statistics
 from datetime import date, timedelta
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from spotwatt.operators import coupling
-from spotwatt.operators.components import smallest_connected
-from spotwatt.operators.joins import Lookup
-from spotwatt.operators.medians import exact_medians
-from spotwatt.operators.numbering import number_rows
 from spotwatt.operators.readings import daily_prices, hourly_prices
 from spotwatt.operators.revisions import revision_history
-from spotwatt.operators.windows import Lookback
 from spotwatt.queries import market, tables
+from spotwatt.scaling.components import smallest_connected
+from spotwatt.scaling.joins import Lookup
+from spotwatt.scaling.medians import exact_medians
+from spotwatt.scaling.numbering import number_rows
+from spotwatt.scaling.windows import add_previous, add_trailing_moments
 from spotwatt.sources.archive import Archive
 from tests.builders import at, frame, record, records
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
@@ -37,7 +38,8 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
 
 
 def test_numbers_follow_the_order_across_partitions(spark):
-    ordered = spark.range(500).repartitionByRange(7, F.desc("id")).sortWithinPartitions(F.desc("id"))
+    downwards = F.desc("id")
+    ordered = spark.range(500).repartitionByRange(7, downwards).sortWithinPartitions(downwards)
     assert_same_rows(number_rows(ordered, "n", start=11), [(i, 510 - i) for i in range(500)])
 
 
@@ -73,13 +75,27 @@ def test_version_that_spans_many_slices_stays_one(spark):
     ]
 
 
-def test_lookback_sees_across_stretches(spark):
-    numbers = sorted(Random(5).sample(range(9000), 900))
+def test_previous_row_is_seen_across_stretches_but_not_beyond_reach(spark):
+    numbers = sorted(Random(5).sample(range(-9000, 9000), 900))
     prices = frame(spark, HOURLY_PRICES, [("A", hour(n), float(n)) for n in numbers])
-    week = Lookback(("area",), timedelta(weeks=1))
-    counted = week.add_columns(prices, n=F.count("*").over(week.history))
-    expected = [(float(n), sum(n - 168 <= other < n for other in numbers)) for n in numbers]
-    assert_same_rows(counted.select("price", "n"), expected)
+    paired = add_previous(prices, ["area"], "hour_utc", "price", timedelta(hours=50))
+    previous = {n: float(before) for before, n in pairwise(numbers) if n - before <= 50}
+    expected = [(float(n), previous.get(n)) for n in numbers]
+    assert_same_rows(paired.select("price", F.col("previous.price").alias("before")), expected)
+
+
+def test_trailing_moments_equal_those_of_each_history(spark):
+    dice = Random(5)
+    numbers = sorted(dice.sample(range(-460_000, -451_000), 900))
+    series = {n: 0.1 if n % 2000 < 700 else dice.gauss(1e6, 1) for n in numbers} | {0: 1.0}
+    prices = frame(spark, HOURLY_PRICES, [("A", hour(n), price) for n, price in series.items()])
+    described = add_trailing_moments(prices, ["area"], "hour_utc", "price", timedelta(weeks=1))
+    found = rows(described.orderBy("hour_utc"), "n", "mean", "stddev")
+    for number, (n, mean, stddev) in zip(series, found, strict=True):
+        history = [price for other, price in series.items() if number - 168 <= other < number]
+        assert n == len(history)
+        assert mean == (pytest.approx(statistics.mean(history), rel=1e-12) if n else None)
+        assert stddev == (pytest.approx(statistics.stdev(history), 1e-8, 0) if n > 1 else None)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
@@ -112,7 +128,8 @@ def test_zones_need_both_enough_hours_and_half_of_the_common_ones(spark):
     crowd = [f"K{number:02}" for number in range(60)]
     prices += [(area, hour(n), 5.5) for area in crowd for n in range(12)]
     zones = coupling.price_zones(frame(spark, HOURLY_PRICES, prices), areas_per_block=16)
-    expected = [("A", "A", 3, 1), ("B", "A", 3, 1), ("C", "A", 3, 2), ("D", "D", 1, 0), ("E", "E", 1, 0)]
+    expected = [("A", "A", 3, 1), ("B", "A", 3, 1), ("C", "A", 3, 2)]
+    expected += [("D", "D", 1, 0), ("E", "E", 1, 0)]
     assert_same_rows(zones, expected + [(area, "K00", 60, 59) for area in crowd])
 
 
@@ -121,6 +138,7 @@ def test_correlation_ties_go_by_code_point_and_constant_series_have_none(spark):
     series = dict.fromkeys(["a", "B", "\U0001d11e", "￮", "Z"], rising)
     series |= {"flat where it overlaps": [0.1] * 5 + [9.0], "short": rising[:4]}
     days = [(a, date(2022, 5, d + 1), p) for a, ps in series.items() for d, p in enumerate(ps)]
-    best = coupling.most_correlated_areas(frame(spark, "area string, date date, avg_price double", days))
+    daily = frame(spark, "area string, date date, avg_price double", days)
+    best = coupling.most_correlated_areas(daily)
     assert rows(best.where("area = 'B'").orderBy("place"), "partner") == [("Z",), ("a",), ("￮",)]
     assert best.count() == 15

@@ -22,7 +22,7 @@ from spotwatt.sources.database import DatabaseTable
 from spotwatt.sources.scratch import scratch_folder, shared_folder
 from spotwatt.sources.tables import Layout, Progress, Table, read_table, retired_folders
 from spotwatt.sources.topics import FolderBroker, KafkaBroker, from_kafka, to_kafka
-from spotwatt.streaming.consumer import Consumer, quarantine_table
+from spotwatt.streaming.consumer import DatabaseConsumer
 from tests.builders import Inbox, at, frame, message, messages, price, production
 from tests.comparing import assert_same_rows, rows
 
@@ -120,9 +120,8 @@ def test_folder_broker_delivers_json_lines_once(spark, tmp_path):
 
 def test_kafka_rows_round_trip(spark):
     sent = messages(spark, [message('{"Ø": "æ"}'), message(None)])
-    on_broker = to_kafka(sent).withColumns(
-        {"partition": F.lit(3), "offset": F.lit(7).cast("long"), "timestamp": F.lit(at("2022-05-01"))}
-    )
+    place = {"partition": F.lit(3), "offset": F.lit(7).cast("long")}
+    on_broker = to_kafka(sent).withColumns({**place, "timestamp": F.lit(at("2022-05-01"))})
     received = from_kafka(on_broker)
     assert to_kafka(sent).dtypes == [("topic", "string"), ("value", "binary")]
     assert received.dtypes == sent.dtypes
@@ -141,16 +140,17 @@ def test_kafka_subscription_starts_at_the_earliest_message():
 def test_consumer_writes_to_a_database(spark, tmp_path):
     # Derby runs inside the session's own process and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = DatabaseTable("jdbc:derby:memory:market;create=true", "market_records", connections=2)
+    database = DatabaseTable("jdbc:derby:memory:market;create=true", "records", connections=2)
     inbox = Inbox(tmp_path / "inbox")
     inbox.deliver(message(price()), message(production()))
-    inbox.deliver(message(price(SpotPriceEUR=1)))
-    consumer = Consumer(database, quarantine_table(spark, tmp_path / "quarantine"))
+    inbox.deliver(message(price(SpotPriceEUR=1)), message(None))
+    consumer = DatabaseConsumer(spark, database, tmp_path / "quarantine")
     consumer.run(inbox.stream(spark), tmp_path / "checkpoint")
     stored = database.read(spark)
     measures = [(200.0, None), (None, 120.5), (1.0, None)]
     assert_same_rows(stored.select("spot_price_eur", "production_mwh"), measures)
     assert stored.rdd.getNumPartitions() == 2
+    assert rows(consumer.quarantine.read(), "reason") == [("Malformed payload",)]
 
 
 def scripted_client(*statuses):

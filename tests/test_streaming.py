@@ -12,12 +12,13 @@ from spotwatt.feeds import TOPICS
 from spotwatt.queries import live
 from spotwatt.queries import messages as message_queries
 from spotwatt.sources.archive import Archive
+from spotwatt.sources.records import RecordTable
 from spotwatt.sources.topics import FolderBroker
 from spotwatt.streaming import consumer, daily, monitors
 from spotwatt.streaming.producer import Producer
 from tests.builders import SCHEMAS, Inbox, at, commit, frame, message, price, production
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
-from tests.failures import stopped_before_write
+from tests.failures import forget_last_batch, stopped_before_write
 
 
 @pytest.fixture
@@ -62,27 +63,54 @@ def test_view_does_not_depend_on_batches_or_crashes(
     assert_matches_sql(view.result(), statement, odd_archive)
 
 
-def test_signals_survive_a_crash_between_their_tables(spark, tmp_path, odd_archive, play_with_a_crash):
+def test_signals_survive_a_crash_between_tables(spark, tmp_path, odd_archive, play_with_a_crash):
     view = daily.LiveSignals(spark, tmp_path, date(2022, 4, 30))
     play_with_a_crash(view, "signals", "market_records")
     assert_matches_sql(view.result(), live.STREAM_MARKET_SIGNALS_SQL, odd_archive)
 
 
-def test_consumer_stores_every_delivery_once(spark, tmp_path, odd_archive, play_with_a_crash):
-    job = consumer.Consumer(
-        consumer.record_table(spark, tmp_path / "records"),
-        consumer.quarantine_table(spark, tmp_path / "quarantine"),
-    )
-    play_with_a_crash(job, "quarantine")
+@pytest.mark.parametrize("unfinished_logs", [["commits"], ["commits", "_spark_metadata"]])
+def test_consumer_stores_every_delivery_once(spark, tmp_path, odd_archive, unfinished_logs):
+    job = consumer.Consumer(RecordTable(spark, tmp_path / "records"))
+    archive = Archive(spark, str(odd_archive))
+    job.run(archive.message_stream(files_per_batch=1), tmp_path / "checkpoint")
+    for log in unfinished_logs:
+        forget_last_batch(next(tmp_path.glob(f"*/{log}")))
+    job.run(archive.message_stream(files_per_batch=1), tmp_path / "checkpoint")
+
     stored = job.records.read()
     n_rows = assert_matches_sql(stored, message_queries.INGEST_MESSAGES_SQL, odd_archive)
     assert len({uuid.UUID(event_id) for (event_id,) in rows(stored, "event_id")}) == n_rows
-    delivered = Archive(spark, str(odd_archive)).messages()
+    delivered = archive.messages()
     delivered = delivered.where(delivered.topic.isin(*TOPICS)).select("offset_no", "payload")
-    kept = [rows(table, *delivered.columns) for table in (stored, job.quarantine.read())]
+    kept = [rows(table, *delivered.columns) for table in (stored, job.records.quarantine())]
     assert_same_rows(delivered, kept[0] + kept[1])
 
 
+def test_consumer_refuses_a_table_that_another_checkpoint_wrote(spark, tmp_path, inbox):
+    job = consumer.Consumer(RecordTable(spark, tmp_path / "records"))
+    inbox.deliver(message(price()))
+    job.run(inbox.stream(spark), tmp_path / "checkpoint")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job.run(inbox.stream(spark), tmp_path / "new checkpoint")
+
+
+def test_signals_follow_the_consumers_record_table(spark, tmp_path, inbox):
+    job = consumer.Consumer(RecordTable(spark, tmp_path / "records"))
+    view = daily.LiveSignals(spark, tmp_path / "view")
+
+    def decisions_after(*payloads):
+        inbox.deliver(*map(message, payloads))
+        job.run(inbox.stream(spark), tmp_path / "checkpoint")
+        return sorted(rows(view.catch_up(job.records.follow()), "area", "decision"))
+
+    assert decisions_after(price(), production()) == [("DK1", "MONITOR")]
+    dear = price(PriceArea="DK2", SpotPriceEUR=900)
+    scarce = production(PriceArea="DK2", Production_MWh=1)
+    unfit = production(PriceArea="DK2", Production_MWh=9000, CO2PerkWh="low")
+    assert decisions_after(dear, scarce, unfit) == [("DK1", "BUY"), ("DK2", "AVOID")]
+
+
 def test_group_consumer_survives_a_crash(spark, tmp_path, odd_archive, play_with_a_crash):
     commits = Archive(spark, str(odd_archive)).commits()
     job = consumer.GroupConsumer(commits, "record-loader", tmp_path)
@@ -165,7 +193,9 @@ def test_late_message_splits_or_removes_a_silence(spark, tmp_path, inbox):
 
 def test_closed_day_is_final_and_later_messages_are_set_aside(spark, tmp_path, inbox):
     view = daily.ClosedDays(spark, tmp_path)
-    inbox.deliver(message(price(), sent_at="2022-04-30"), message(production(), sent_at="2022-05-02"))
+    inbox.deliver(
+        message(price(), sent_at="2022-04-30"), message(production(), sent_at="2022-05-02")
+    )
     assert view.catch_up(inbox.stream(spark)).isEmpty()
 
     inbox.deliver(
@@ -183,8 +213,8 @@ def test_closed_day_is_final_and_later_messages_are_set_aside(spark, tmp_path, i
 
 def test_running_consumer_follows_a_folder_broker(spark, tmp_path):
     broker = FolderBroker(str(tmp_path / "topics"))
-    records = consumer.record_table(spark, tmp_path / "records")
-    job = consumer.Consumer(records, consumer.quarantine_table(spark, tmp_path / "quarantine"))
+    records = RecordTable(spark, tmp_path / "records")
+    job = consumer.Consumer(records)
     query = job.start(broker.subscribe(spark), tmp_path / "checkpoint", every="100 milliseconds")
     try:
         for number, payload in enumerate([price(), production()]):
