@@ -19,7 +19,7 @@ from spotwatt import schemas
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.operators import repairs
 from spotwatt.plans import end_to_end, hourly, upkeep
-from spotwatt.plans.fetch import fetch_feeds, inspect_range
+from spotwatt.plans.fetch import FetchError, fetch_feeds, inspect_range
 from spotwatt.plans.publish import publish_feeds
 from spotwatt.plans.report import MarketReport
 from spotwatt.plans.validate import validate_messages
@@ -50,6 +50,15 @@ VIEWS = {
     "reject-rates": monitors.RejectRates,
 }
 
+
+def topic_pair(text: str) -> Topics:
+    """Read the production topic and the price topic from text such as "made,priced"."""
+    names = text.split(",")
+    if len(names) != 2 or "" in names or names[0] == names[1]:
+        raise argparse.ArgumentTypeError("expected two different names with a comma between them")
+    return Topics(*names)
+
+
 OPTIONS = {
     "answers": {"help": "Parquet folder of the service's saved answers"},
     "archive": {"help": "folder that holds the tables as <table>.parquet"},
@@ -83,7 +92,7 @@ OPTIONS = {
     "start": {"type": date.fromisoformat, "help": "first day of the range"},
     "table": {"help": "folder of a table that one of the jobs keeps"},
     "topics": {
-        "type": lambda names: Topics(*names.split(",")),
+        "type": topic_pair,
         "default": TOPICS,
         "metavar": "PRODUCTION,PRICE",
         "help": f"names of the two topics (default: {','.join(TOPICS)})",
@@ -120,13 +129,13 @@ def command(required: str, optional: str = "") -> Callable[[Command], Command]:
 @command("base-url answers", "limit start end")
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch both datasets' newest records, or a range of days, and save the answers."""
-    if (args.start is None) != (args.end is None):
-        raise UsageError("--start and --end go together")
-    if args.start is None:
-        requests = service.latest_requests(spark, args.limit)
-    else:
-        requests = service.range_requests(spark, args.start, args.end, args.limit)
-    fetch_feeds(service.address_requests(requests, args.base_url), args.answers)
+    fetch_feeds(_requests(spark, args), args.answers)
+
+
+@command("base-url answers broker output run", "limit start end topics keep-negative-prices")
+def produce(spark: SparkSession, args: Namespace) -> None:
+    """Fetch both datasets, publish the clean records of just those answers, and exit."""
+    _publish(fetch_feeds(_requests(spark, args), args.answers), args)
 
 
 @command("base-url answers")
@@ -145,11 +154,8 @@ def inspect(spark: SparkSession, args: Namespace) -> None:
 
 @command("answers broker output run", "topics keep-negative-prices")
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Clean the saved answers' records, publish them, and exit once all are delivered."""
-    answers = read_table(spark, args.answers)
-    publish_feeds(
-        answers, _broker(args), args.output, args.run, args.topics, args.keep_negative_prices
-    )
+    """Clean the records of all saved answers, publish them, and exit once they are delivered."""
+    _publish(read_table(spark, args.answers), args)
 
 
 @command("answers broker output checkpoint", "topics keep-negative-prices every batch-size")
@@ -183,6 +189,8 @@ def consume_once(spark: SparkSession, args: Namespace) -> None:
 @command("commits group output checkpoint", "broker messages topics every batch-size")
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Consume what a stopped consumer group has not read."""
+    if args.broker is not None and not args.broker.startswith(KAFKA_SCHEME):
+        raise UsageError("a folder of topics has no offsets to resume from")
     commits = read_table(spark, args.commits)
     job = consumer.GroupConsumer(commits, args.group, args.output, args.topics)
     job.run(_messages(spark, args), args.checkpoint, args.every)
@@ -304,6 +312,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(spark, args)
     except UsageError as error:
         parser.error(str(error))
+    except FetchError as error:
+        raise SystemExit(f"{error}. All answers were saved.") from None
     except KeyboardInterrupt:
         log.info("Stopped. The same command continues from here.")
         raise SystemExit(128 + signal.SIGINT) from None
@@ -316,6 +326,21 @@ def _default_from_environment(option: str) -> dict[str, str]:
     return {} if value is None or "action" in OPTIONS[option] else {"default": value}
 
 
+def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    if (args.start is None) != (args.end is None):
+        raise UsageError("--start and --end go together")
+    if args.start is None:
+        requests = service.latest_requests(spark, args.limit)
+    else:
+        requests = service.range_requests(spark, args.start, args.end, args.limit)
+    return service.address_requests(requests, args.base_url)
+
+
+def _publish(answers: DataFrame, args: Namespace) -> None:
+    broker = _broker(args)
+    publish_feeds(answers, broker, args.output, args.run, args.topics, args.keep_negative_prices)
+
+
 def _database(args: Namespace) -> DatabaseTable:
     variables = {"user": "SPOTWATT_DB_USER", "password": "SPOTWATT_DB_PASSWORD"}
     login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}

@@ -13,12 +13,14 @@ from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 
 SERIES_KEY = ("source_topic", "price_area", "production_type")
 
+NEGATIVE_PRODUCTION = "negative_production"
+
 # This share of normal data lies within this many standard deviations. Going by the median
 # deviation instead would give no spread at all to a source that idles half of the time.
 USUAL_SHARE = 0.9
 USUAL_SIGMAS = 1.645
 
-# The fewest readings that a quantile is taken of, and that a series needs in order to be judged.
+# The fewest readings that a quantile is taken of, and that a series needs in order to be scored.
 MIN_FOR_QUANTILE = 5
 MIN_FOR_SERIES = 12
 
@@ -29,12 +31,15 @@ MIN_RELATIVE_SPREAD = 0.05
 def anomalous_readings(
     records: DataFrame, threshold: float = 6.0, topics: Topics = TOPICS
 ) -> DataFrame:
-    """Rank the readings with a value more than ``threshold`` spreads from what was to be expected.
+    """Rank the readings with a value ``threshold`` spreads or more from what was to be expected.
 
     Each series learns its shape over the hours of the day, each day's shift from that shape, and
     its spread. All are quantiles of the readings' current values, so neither outliers nor repeats
     set the norm. A reading is then scored by the stored value that lies furthest off, even a
     superseded one, since the report counts those too; ``event_id`` names its record.
+
+    ``reason`` is "too_high" or "too_low". Production below zero is "negative_production", and
+    scores at least the threshold even where the series is too short or erratic for it to stand out.
     """
     value = F.struct(feed_amount(topics).alias("amount"), "event_id")
     readings = (
@@ -47,9 +52,16 @@ def anomalous_readings(
         )
     )
     expected, lowest, highest = F.col("expected"), F.col("lowest"), F.col("highest")
-    is_high = highest["amount"] - expected >= expected - lowest["amount"]
-    furthest = F.when(is_high, highest).otherwise(lowest)
-    scored = _add_norms(readings).select(
+    is_impossible = (F.col("source_topic") != topics.price) & (lowest["amount"] < 0)
+    reason = (
+        F.when(is_impossible, NEGATIVE_PRODUCTION)
+        .when(highest["amount"] - expected >= expected - lowest["amount"], "too_high")
+        .otherwise("too_low")
+    )
+    furthest = F.when(F.col("reason") == "too_high", highest).otherwise(lowest)
+    distance = F.try_divide(F.abs(furthest["amount"] - expected), F.col("spread"))
+    judged = _add_norms(readings).withColumn("reason", reason)
+    scored = judged.select(
         furthest["event_id"].alias("event_id"),
         "source_topic",
         F.col("price_area").alias("area"),
@@ -57,9 +69,10 @@ def anomalous_readings(
         "hour_utc",
         furthest["amount"].alias("amount"),
         expected,
-        F.try_divide(F.abs(furthest["amount"] - expected), F.col("spread")).alias("score"),
+        F.greatest(distance, F.when(is_impossible, threshold)).alias("score"),
+        "reason",
     )
-    worst_first = scored.where(F.col("score") > threshold).orderBy(F.desc("score"), "event_id")
+    worst_first = scored.where(F.col("score") >= threshold).orderBy(F.desc("score"), "event_id")
     return number_rows(worst_first, "place").select("place", *scored.columns)
 
 
@@ -84,14 +97,14 @@ def _add_norms(readings: DataFrame) -> DataFrame:
         F.col("day_shift").isNull(), _quantile(F.abs(off_shape), USUAL_SHARE, series)
     ).otherwise(_quantile(F.abs(off_shape - shift), USUAL_SHARE, series))
     spread = unit * F.greatest(deviation / USUAL_SIGMAS, F.lit(MIN_RELATIVE_SPREAD))
+    is_known = F.col("n_readings") >= MIN_FOR_SERIES
     return (
         spread_by(readings, *SERIES_KEY)
         .withColumns({"hour": hour_of_day("hour_utc"), "date": utc_date("hour_utc")})
         .withColumns(of_hour)
         .withColumns(of_series)
-        .where(F.col("n_readings") >= MIN_FOR_SERIES)
         .withColumn("day_shift", _quantile(off_shape, 0.5, same_day))
-        .withColumns({"expected": shape + unit * shift, "spread": spread})
+        .withColumns({"expected": shape + unit * shift, "spread": F.when(is_known, spread)})
     )
 
 

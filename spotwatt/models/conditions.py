@@ -1,23 +1,35 @@
-"""Kinds of market day, learned from the data instead of set by rules."""
+"""Kinds of market day, learned from the data instead of set by rules.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+Price spikes make k-means fragile: a start that puts a centre on one freak day wastes that centre.
+Many starts are needed, and each would cost dozens of passes over the table. One pass therefore sums
+the days up in a grid of bounded size, and all starts run on its weighted cells.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import all_present
-from spotwatt.functions.numbers import steady_mean
+from spotwatt.functions.numbers import clip, steady_mean
 from spotwatt.functions.times import utc_date
 from spotwatt.sources.scratch import materialize
 
 TRAITS = ("avg_price", "price_range", "avg_production")
 
+# Cells are a sixth of a standard deviation wide at the mean and widen outwards, up to a last one
+# that holds everything beyond GRID_REACH deviations. That makes at most 51 cells per trait.
+CELLS_PER_DEVIATION = 6
+GRID_REACH = 32.0
+
+STARTS = 24
+MAX_STEPS = 100
+
 
 def cluster_market_days(hours: DataFrame, n_clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Group each area's days of ``area_hours`` by price, price swing and production, by k-means.
+    """Group each area's days of ``area_hours`` by price, price swing and production.
 
     Only hours with both measures count. The three traits are standardised, so that none wins by
-    its unit.
+    its unit. Clusters are numbered from the cheapest to the dearest.
     """
     days = materialize(
         hours.where(all_present("price", "production"))
@@ -29,11 +41,46 @@ def cluster_market_days(hours: DataFrame, n_clusters: int = 4, seed: int = 1) ->
         )
     )
     moments = days.agg(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS)).first()
-    standardised = [
-        (F.col(trait) - mean) / spread for trait, (mean, spread) in zip(TRAITS, moments) if spread
-    ]
-    if not standardised:
+    scores = [(F.col(trait) - mean) / dev for trait, (mean, dev) in zip(TRAITS, moments) if dev]
+    if not scores:
         return days.withColumn("cluster", F.lit(0))
-    points = days.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=n_clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+
+    points, weights = _grid_cells(days, scores)
+    dice = np.random.default_rng(seed)
+    _, centres = min(_k_means(points, weights, n_clusters, dice) for _ in range(STARTS))
+    distances = F.array(*(sum((z - c) ** 2 for z, c in zip(scores, centre)) for centre in centres))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return days.withColumn("cluster", nearest.cast("int"))
+
+
+def _grid_cells(days: DataFrame, scores: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of the days in each occupied cell."""
+    cell = F.array(*(F.round(F.asinh(clip(z, GRID_REACH)) * CELLS_PER_DEVIATION) for z in scores))
+    cells = days.groupBy(cell).agg(F.array(*map(F.avg, scores)), F.count("*")).collect()
+    _, means, counts = zip(*sorted(cells))
+    return np.array(means), np.array(counts, dtype=float)
+
+
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, dice: np.random.Generator
+) -> tuple[float, list[list[float]]]:
+    """Lloyd's algorithm from one k-means++ start: its cost and its sorted centres."""
+
+    def squared_distances(centres: list[np.ndarray]) -> np.ndarray:
+        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+    centres, odds = [], weights
+    while len(centres) < k and odds.sum() > 0:
+        centres.append(dice.choice(points, p=odds / odds.sum()))
+        odds = weights * squared_distances(centres).min(axis=0)
+
+    cost = np.inf
+    for _ in range(MAX_STEPS):
+        distances = squared_distances(centres)
+        previous_cost, cost = cost, weights @ distances.min(axis=0)
+        if cost >= previous_cost:
+            break
+        labels = distances.argmin(axis=0)
+        members = (labels == label for label in np.unique(labels))
+        centres = [np.average(points[own], axis=0, weights=weights[own]) for own in members]
+    return cost, sorted(centre.tolist() for centre in centres)

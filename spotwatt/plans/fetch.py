@@ -19,7 +19,9 @@ class FetchError(RuntimeError):
     """Some requests failed. ``failed`` lists them, so that they can be sent again."""
 
     def __init__(self, failed: DataFrame, n_failed: int) -> None:
-        super().__init__(f"{n_failed} requests failed, for example {failed.first().asDict()}")
+        dataset, status = failed.select("dataset", "http_status").first()
+        outcome = "got no answer" if status is None else f"ended with HTTP status {status}"
+        super().__init__(f"{n_failed} requests failed; one for {dataset} {outcome}")
         self.failed = failed
 
 

@@ -10,24 +10,49 @@ from pyspark.sql import DataFrame
 
 from spotwatt.operators import daily, latest, signals
 
-# Column headings for readers. The signal table has its own for the two means.
+# The columns that readers see in each table, with their headings.
 HEADINGS = {
-    "date": "Date",
-    "area": "Area",
-    "spot_price": "Spot Price (EUR)",
-    "source": "Source",
-    "production_type": "Production Type",
-    "production_mwh": "Production (MWh)",
-    "total_production": "Total Production (MWh)",
-    "avg_price": "Average Spot Price (EUR)",
-}
-SIGNAL_HEADINGS = {
-    "area": "Area",
-    "avg_price": "Avg Spot Price (EUR)",
-    "avg_production": "Avg Production (MWh)",
-    "decision": "Decision",
-    "interpretation": "Market Interpretation",
-    "pattern": "Observed Pattern",
+    "latest_prices": {
+        "date": "Date",
+        "area": "Area",
+        "spot_price": "Spot Price (EUR)",
+        "source": "Source",
+    },
+    "production_by_type": {
+        "date": "Date",
+        "area": "Area",
+        "production_type": "Production Type",
+        "production_mwh": "Production (MWh)",
+    },
+    "daily": {
+        "date": "Date",
+        "area": "Area",
+        "total_production": "Total Production (MWh)",
+        "avg_price": "Average Spot Price (EUR)",
+    },
+    "area_totals": {"area": "area", "total_production": "Total Production (MWh)"},
+    "signals": {
+        "area": "Area",
+        "avg_price": "Avg Spot Price (EUR)",
+        "avg_production": "Avg Production (MWh)",
+        "decision": "Decision",
+        "interpretation": "Market Interpretation",
+        "pattern": "Observed Pattern",
+    },
+    "area_series": {
+        "area": "Area",
+        "date": "Date",
+        "avg_price": "Average Spot Price (EUR)",
+        "total_production": "Total Production (MWh)",
+    },
+    "coverage": {
+        "area": "Area",
+        "n_days": "Days",
+        "limited_range": "Limited Range",
+        "single_day": "Single Day",
+        "period_start": "Period Start",
+        "period_end": "Period End",
+    },
 }
 
 
@@ -76,7 +101,7 @@ class MarketReport:
         if not headings:
             return tables
         return {
-            name: table.withColumnsRenamed(SIGNAL_HEADINGS if name == "signals" else HEADINGS)
+            name: table.select(*HEADINGS[name]).withColumnsRenamed(HEADINGS[name])
             for name, table in tables.items()
         }
 

@@ -24,7 +24,7 @@ BACKFILLED_READINGS = Layout(
     then_by=("price_area", "hour_utc"),
 )
 
-DAILY_TALLIES = Layout(schemas.DAILY_TALLIES, by_day_of="date")
+DAILY_TALLIES = Layout(schemas.DAILY_TALLIES, by_day_of="date", small_days=True)
 
 
 def store_history(records: DataFrame, path: str) -> DataFrame:

@@ -86,7 +86,7 @@ WHERE topic IN {sql.FEED_TOPICS} AND (next_offset IS NULL OR offset_no >= next_o
 def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Run the validator, and return each message's rejection reason, or its id and DKK price."""
     output = f"{scratch_folder(spark, 'validate')}/verdicts"
-    verdicts = validate.validate_messages(Archive(spark, folder).messages_to_parse(), output)
+    verdicts = validate.validate_messages(Archive(spark, folder).messages(), output)
     return verdicts.select(*MESSAGE_KEY, "reason", "event_id", "spot_price_dkk")
 
 
@@ -151,7 +151,7 @@ FROM deliveries WHERE topic IN {sql.FEED_TOPICS} GROUP BY ALL
 
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the keys and JSON types in each topic's payloads, to catch changes of schema."""
-    return audits.payload_key_profile(Archive(spark, folder).messages_to_parse())
+    return audits.payload_key_profile(Archive(spark, folder).messages())
 
 
 PAYLOAD_KEY_PROFILE_SQL = f"""

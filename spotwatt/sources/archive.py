@@ -39,7 +39,7 @@ class Archive:
 
     def records_to_parse(self) -> DataFrame:
         """The record table, for jobs that parse its payloads."""
-        return self._spread(self.records(), "market_records", "event_id")
+        return self._spread(self.records(), "market_records")
 
     def hourly_facts(self) -> DataFrame:
         """The hourly fact table."""
@@ -55,12 +55,12 @@ class Archive:
 
     def messages_to_parse(self) -> DataFrame:
         """The messages, for jobs that parse their payloads."""
-        return self._spread(self.messages(), "topic_messages", *schemas.MESSAGE_KEY)
+        return self._spread(self.messages(), "topic_messages")
 
     def responses(self) -> DataFrame:
         """The saved answers of the web service."""
         responses = self._read("api_responses", schemas.API_RESPONSES)
-        return self._spread(responses, "api_responses", "response_id")
+        return self._spread(responses, "api_responses")
 
     def record_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`records` as a stream."""
@@ -69,12 +69,12 @@ class Archive:
     def message_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`messages` as a stream."""
         messages = self._stream("topic_messages", schemas.TOPIC_MESSAGES, files_per_batch)
-        return self._spread(messages, "topic_messages", *schemas.MESSAGE_KEY)
+        return self._spread(messages, "topic_messages")
 
     def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`responses` as a stream."""
         responses = self._stream("api_responses", schemas.API_RESPONSES, files_per_batch)
-        return self._spread(responses, "api_responses", "response_id")
+        return self._spread(responses, "api_responses")
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -85,12 +85,12 @@ class Archive:
     def _stream(self, table: str, schema: str, files_per_batch: int | None) -> DataFrame:
         return stream_parquet(self.spark, self._path(table), schema, files_per_batch)
 
-    def _spread(self, rows: DataFrame, table: str, *key: str) -> DataFrame:
+    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
         """Deal out a table that is too small to be split for all cores; leave others alone.
 
         JSON compresses tenfold and is costly to parse, so a few megabytes keep one core busy.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if Location(self.spark, self._path(table)).size() >= cores * SMALLEST_SPLIT_BYTES:
-            return rows
-        return rows.repartition(cores, *key)
+        n_files, n_bytes = Location(self.spark, self._path(table)).usage()
+        n_splits = max(n_files, n_bytes // SMALLEST_SPLIT_BYTES)
+        return rows if n_splits >= cores else rows.repartition(cores)

@@ -36,9 +36,10 @@ class Location:
         """The names of the folder's entries."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """How many files lie at or below this location, and how many bytes they hold."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from spotwatt.functions.times import utc_date
+from spotwatt.scaling.shuffles import spread_by
 from spotwatt.schemas import conform
 from spotwatt.sources.files import Location
 from spotwatt.sources.scratch import cached
@@ -42,12 +43,14 @@ class Layout:
         by_day_of: The date or timestamp column whose UTC day decides a row's folder.
         newest_first: A column by which files are sorted, descending.
         then_by: Further sort columns, ascending.
+        small_days: Whether a day is a summary that always fits in one task and one file.
     """
 
     schema: str
     by_day_of: str | None = None
     newest_first: str | None = None
     then_by: tuple[str, ...] = ()
+    small_days: bool = False
 
 
 class Progress(NamedTuple):
@@ -181,7 +184,9 @@ class Table:
         """Write rows to a new folder, and return its name for each day that has rows."""
         layout, write = self.layout, f"write-{uuid.uuid4().hex}"
         rows = conform(rows, layout.schema).withColumn("day", self.day())
-        if shuffle and layout.by_day_of:
+        if shuffle and layout.small_days:
+            rows = spread_by(rows, "day")
+        elif shuffle and layout.by_day_of:
             # Unlike a repartition, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", "day")
         newest_first = [F.desc(layout.newest_first)] if layout.newest_first else []

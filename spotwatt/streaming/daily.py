@@ -16,12 +16,11 @@ from spotwatt.functions.times import DAY, day_start, shifted, utc_date
 from spotwatt.operators.daily import add_tallies, in_period, paired_figures, period_start, tally
 from spotwatt.operators.messages import measurements
 from spotwatt.operators.signals import market_signals
+from spotwatt.plans.upkeep import DAILY_TALLIES
 from spotwatt.sources.scratch import cached
 from spotwatt.sources.tables import Layout, Progress
 from spotwatt.streaming.job import LiveView
 
-TALLIES_BY_DAY = Layout(schemas.DAILY_TALLIES, by_day_of="date")
-
 OPEN_TALLIES = Layout(f"{schemas.DAILY_TALLIES}, stream_time timestamp")
 
 LATE_MESSAGES = Layout(
@@ -42,7 +41,7 @@ class LiveDailyTable(LiveView):
     def __init__(self, spark: SparkSession, folder: str, topics: Topics = TOPICS) -> None:
         super().__init__(spark, folder)
         self.topics = topics
-        self.tallies = self._table("tallies", TALLIES_BY_DAY)
+        self.tallies = self._table("tallies", DAILY_TALLIES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Read the messages' measures."""
@@ -66,7 +65,7 @@ class LiveSignals(LiveView):
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None) -> None:
         super().__init__(spark, folder)
         self.as_of = as_of
-        self.tallies = self._table("tallies", TALLIES_BY_DAY)
+        self.tallies = self._table("tallies", DAILY_TALLIES)
         self.signals = self._table("signals", SIGNALS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ class ClosedDays(LiveView):
         super().__init__(spark, folder)
         self.topics, self.grace = topics, grace
         self.open = self._table("open", OPEN_TALLIES)
-        self.closed = self._table("closed", TALLIES_BY_DAY)
+        self.closed = self._table("closed", DAILY_TALLIES)
         self.late = self._table("late", LATE_MESSAGES)
 
     def transform(self, stream: DataFrame) -> DataFrame:

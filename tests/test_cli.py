@@ -1,12 +1,15 @@
 """The commands, chained as an operator would chain them."""
 
+import json
 import shlex
 
 import pytest
 
 from spotwatt import cli
+from spotwatt.feeds import DATASETS
 from spotwatt.queries import feeds, live, messages, report
 from spotwatt.sources.tables import read_table
+from tests.builders import price, production
 from tests.comparing import assert_matches_sql
 
 
@@ -36,6 +39,17 @@ def test_publish_consume_load_and_report(spark, tmp_path, archive, run):
     assert assert_matches_sql(read_table(spark, f"{tmp_path}/report/signals"), decisions, archive)
 
 
+def test_each_run_of_the_producer_publishes_only_its_own_answers(tmp_path, run):
+    # Files stand in for the web service, with made-up answers.
+    for dataset, payload in zip(DATASETS, (production(), price())):
+        (tmp_path / f"{dataset}?limit=10").write_text(json.dumps({"records": [payload, {}]}))
+    places = "--base-url file://{out} --answers {out}/answers --broker {out}/topics --output {out}"
+    for name in ("first", "second"):
+        run(f"produce {places} --run {name}")
+    sent = [line for f in tmp_path.glob("topics/*/*/*.txt") for line in f.read_text().splitlines()]
+    assert sorted(map(json.loads, sent), key=len) == [price()] * 2 + [production()] * 2
+
+
 def test_streams_from_an_archive(spark, tmp_path, archive, run):
     source = "--messages {data}/topic_messages.parquet --output {out}"
     run(f"watch --view price-board {source}")
@@ -62,6 +76,8 @@ def test_query_takes_options_from_the_environment(spark, tmp_path, archive, run,
         "fetch --base-url http://market.test --answers {out} --start 2022-05-01",
         "watch --view silences --output {out}",
         "consume --records jdbc:none --checkpoint {out} --broker {out}",
+        "resume --commits {data} --group g --output {out} --checkpoint {out} --broker {out}",
+        "validate --messages {data} --output {out} --topics only_one",
         "query --name unknown --archive {data}",
     ],
 )

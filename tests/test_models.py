@@ -291,6 +291,27 @@ def test_equal_days_share_a_cluster(spark):
         assert len(set(rows(clustered, "cluster"))) == n_clusters
 
 
+def test_freak_days_do_not_use_up_the_clusters(spark):
+    dice = np.random.default_rng(6)
+    kinds = {"cheap": (20, 900), "usual": (60, 500), "scarce": (90, 100), "dear": (150, 900)}
+    hours = [
+        (f"{kind} {n}", at("2022-05-01"), eur + dice.normal(0, 2), mwh + dice.normal(0, 20))
+        for kind, (eur, mwh) in kinds.items()
+        for n in range(500)
+    ]
+    hours.append(("dear freak", at("2022-05-01"), 800, 900))
+    hours.append(("cheap freak", at("2022-05-01"), -600, 900))
+    clustered = conditions.cluster_market_days(frame(spark, AREA_HOURS, hours))
+    found = {(cluster, area.split()[0]) for cluster, area in rows(clustered, "cluster", "area")}
+    assert found == set(enumerate(kinds))
+
+
+def test_negative_production_is_listed_without_a_history(spark):
+    lone = [record("A", "2022-05-01", mwh=-1), record("A", "2022-05-01", eur=-1)]
+    found = anomalies.anomalous_readings(records(spark, lone))
+    assert rows(found, "event_id", "reason") == [(lone[0]["event_id"], "negative_production")]
+
+
 def test_planted_anomalies_are_found_and_ranked(spark):
     dice = np.random.default_rng(8)
     ordinary = []

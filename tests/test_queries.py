@@ -1,43 +1,68 @@
 """Every ready-made query against its SQL, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spotwatt.queries import catalog, equivalent_sql
 from tests.builders import write_archive
-from tests.comparing import assert_matches_sql, rows, run_sql
+from tests.comparing import assert_same_rows, rows, run_sql
 
 QUERIES = catalog()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
 @pytest.fixture(scope="module")
-def empty_archive(spark, tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("empty"))
+def archives(spark, data_dir, odd_archive, tmp_path_factory):
+    return {
+        "small": data_dir / "sf0.001",
+        "medium": data_dir / "sf0.01",
+        "odd": odd_archive,
+        "empty": write_archive(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_equals_its_sql(spark, data_dir, name):
-    query, folder = QUERIES[name], data_dir / "sf0.001"
-    assert assert_matches_sql(query(spark, str(folder)), equivalent_sql(query), folder) > 0
+@pytest.fixture(scope="module")
+def runs(request, spark, archives):
+    """The queries of all selected tests, run side by side, as none of them fills the machine."""
+
+    def run(name, archive):
+        return QUERIES[name](spark, str(archives[archive])).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["archive"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(runs, name, archive):
+    return runs[name, archive].result()
+
+
+@pytest.fixture
+def expected(archives, name, archive):
+    return run_sql(equivalent_sql(QUERIES[name]), archives[archive])
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_equals_its_sql_on_odd_rows(spark, odd_archive, name):
-    query = QUERIES[name]
-    result = query(spark, str(odd_archive))
-    assert assert_matches_sql(result, equivalent_sql(query), odd_archive) > 0
+@pytest.mark.parametrize("archive", ["small", "odd"])
+def test_equals_its_sql(result, expected):
+    assert expected.num_rows > 0
+    assert_same_rows(rows(result, *expected.column_names), rows(expected))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_archive, name):
-    assert QUERIES[name](spark, str(empty_archive)).collect() == []
+@pytest.mark.parametrize("archive", ["empty"])
+def test_empty_tables_give_no_rows(result):
+    assert result.num_rows == 0
 
 
 @pytest.mark.parametrize(
     "name", ["daily_price_production", "production_by_area", "area_series", "market_report"]
 )
-def test_report_tables_come_in_order(spark, data_dir, name):
-    query, folder = QUERIES[name], data_dir / "sf0.01"
-    expected = run_sql(equivalent_sql(query), folder)
+@pytest.mark.parametrize("archive", ["medium"])
+def test_report_tables_come_in_order(result, expected):
     first = expected.column_names[0]
-    assert rows(query(spark, str(folder)).toArrow(), first) == rows(expected, first)
+    assert rows(result, first) == rows(expected, first)

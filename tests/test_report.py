@@ -139,6 +139,7 @@ def test_headings_and_views(spark, table):
         report.create_views()
         to_buy = spark.sql("SELECT area FROM report_signals WHERE decision = 'BUY'")
         assert rows(to_buy) == [("DK1",)]
+    assert tables["latest_prices"].columns == ["Date", "Area", "Spot Price (EUR)", "Source"]
     assert tables["daily"].columns[2:] == ["Total Production (MWh)", "Average Spot Price (EUR)"]
     assert tables["signals"].columns[:3] == ["Area", "Avg Spot Price (EUR)", "Avg Production (MWh)"]
 

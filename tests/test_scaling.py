@@ -18,7 +18,7 @@ from spotwatt.scaling.medians import exact_medians
 from spotwatt.scaling.numbering import number_rows
 from spotwatt.scaling.windows import add_previous, add_trailing_moments
 from spotwatt.sources.archive import Archive
-from tests.builders import at, frame, record, records
+from tests.builders import at, frame, message, record, records, write_archive
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 
 HOURLY_PRICES = "area string, hour_utc timestamp, price double"
@@ -37,6 +37,12 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     assert_same_rows(lookup.attach_to(facts, how), rows(facts.join(summary, "key", how)))
 
 
+def test_copies_of_one_message_are_dealt_to_all_cores(spark, tmp_path):
+    archive = write_archive(tmp_path, topic_messages=[message("{}")] * 800)
+    dealt = Archive(spark, str(archive)).messages_to_parse()
+    assert rows(dealt.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 8
+
+
 def test_numbers_follow_the_order_across_partitions(spark):
     downwards = F.desc("id")
     ordered = spark.range(500).repartitionByRange(7, downwards).sortWithinPartitions(downwards)
