@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotwatt import schemas
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.operators import repairs
+from spotwatt.operators.daily import in_days
 from spotwatt.plans import end_to_end, hourly, upkeep
 from spotwatt.plans.fetch import FetchError, fetch_feeds, inspect_range
 from spotwatt.plans.publish import publish_feeds
@@ -29,7 +30,7 @@ from spotwatt.sources import service
 from spotwatt.sources.archive import stream_parquet
 from spotwatt.sources.database import DatabaseTable
 from spotwatt.sources.records import RecordTable
-from spotwatt.sources.tables import is_table, read_table, retired_folders
+from spotwatt.sources.tables import is_table, open_table, read_table, retired_folders
 from spotwatt.sources.topics import Broker, FolderBroker, KafkaBroker
 from spotwatt.streaming import consumer, daily, monitors
 from spotwatt.streaming.producer import Producer
@@ -97,6 +98,7 @@ OPTIONS = {
         "metavar": "PRODUCTION,PRICE",
         "help": f"names of the two topics (default: {','.join(TOPICS)})",
     },
+    "touched-days-only": {"action": "store_true", "help": "do not search other days for repeats"},
     "view": {"choices": sorted(VIEWS)},
 }
 
@@ -216,16 +218,16 @@ def watch_signals(spark: SparkSession, args: Namespace) -> None:
     view.run(RecordTable(spark, args.records).follow(args.batch_size), view.checkpoint, args.every)
 
 
-@command("records facts refused", "restore-hours jdbc-table")
+@command("records facts refused", "start end restore-hours jdbc-table")
 def load_hourly(spark: SparkSession, args: Namespace) -> None:
-    """Append the records to the hourly fact table."""
+    """Append the records, or those ingested on a range of days, to the hourly fact table."""
     hourly.load_facts(_records(spark, args), args.facts, args.refused)
 
 
-@command("records facts refused", "restore-hours jdbc-table")
+@command("records facts refused", "start end touched-days-only restore-hours jdbc-table")
 def upsert_hourly(spark: SparkSession, args: Namespace) -> None:
     """Merge the records into the hourly fact table, leaving one row per reading."""
-    hourly.upsert_facts(_records(spark, args), args.facts, args.refused)
+    hourly.upsert_facts(_records(spark, args), args.facts, args.refused, not args.touched_days_only)
 
 
 @command("records output", "restore-hours jdbc-table")
@@ -277,6 +279,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
 
 
+@command("table")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that a stream has left in a table. Stop that stream first."""
+    open_table(spark, args.table).compact()
+
+
 @command("table")
 def list_retired(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer uses. Nothing is removed."""
@@ -354,6 +362,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
         records = read_table(spark, args.records)
     else:
         records = RecordTable(spark, args.records).read()
+    records = in_days(records, getattr(args, "start", None), getattr(args, "end", None))
     return repairs.restore_hours(records) if getattr(args, "restore_hours", False) else records
 
 

@@ -25,13 +25,14 @@ def drop_reason(record: Document, keep_negative_prices: bool = False) -> Column:
         .when(~record.is_object(), "not_object")
         .otherwise("no_area")
     )
-    reason = (
+    price_passes = price.isNotNull() if keep_negative_prices else price >= 0
+    return (
         F.when(F.coalesce(record.text(AREA), F.lit("")) == "", without_area)
         .when(record.text(HOUR_UTC).isNull() & record.has(HOUR_UTC), "bad_hour")
-        .when(~record.has(PRICE_EUR), None)
+        .when(~record.has(PRICE_EUR) | price_passes, None)
         .when(price.isNull(), "bad_price")
+        .otherwise("negative_price")
     )
-    return reason if keep_negative_prices else reason.when(price < 0, "negative_price")
 
 
 def clean_area(area: ColumnOrName) -> Column:

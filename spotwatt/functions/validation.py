@@ -34,16 +34,16 @@ def envelope_fault(topic: ColumnOrName, payload: Document, topics: Topics = TOPI
 def rejection_reason(
     topic: ColumnOrName,
     payload: Document,
+    price: Column,
     topics: Topics = TOPICS,
     price_range: tuple[float, float] = PRICE_RANGE_DKK,
 ) -> Column:
     """The first validation rule that a message breaks, in words, or null if it is valid.
 
-    Both feeds need an area and an hour. Prices also need a DKK value within ``price_range``;
-    NaN lies outside no range. Production values are not checked.
+    Both feeds need an area and an hour. Price messages also need their ``price``, which is their
+    :func:`price_dkk`, within ``price_range``; NaN passes. Production values are not checked.
     """
     is_price = column(topic) == topics.price
-    price = price_dkk(payload)
     out_of_range = F.concat(F.lit(f"{PRICE_DKK} out of range: "), price.cast("string"))
     return (
         envelope_fault(topic, payload, topics)

@@ -41,7 +41,11 @@ def cluster_market_days(hours: DataFrame, n_clusters: int = 4, seed: int = 1) ->
         )
     )
     moments = days.agg(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS)).first()
-    scores = [(F.col(trait) - mean) / dev for trait, (mean, dev) in zip(TRAITS, moments) if dev]
+    scores = [
+        (F.col(trait) - mean) / deviation
+        for trait, (mean, deviation) in zip(TRAITS, moments)
+        if deviation and np.isfinite(deviation)
+    ]
     if not scores:
         return days.withColumn("cluster", F.lit(0))
 

@@ -8,8 +8,13 @@ from spotwatt.functions.cleaning import drop_reason
 from spotwatt.functions.documents import json_type
 from spotwatt.functions.numbers import is_finite
 from spotwatt.functions.times import parse_hour, utc_date
-from spotwatt.functions.validation import rejection_reason, stable_id, stable_key
-from spotwatt.operators.messages import on_topics, without_redeliveries
+from spotwatt.functions.validation import stable_id, stable_key
+from spotwatt.operators.messages import (
+    add_rejection_reason,
+    is_accepted,
+    on_topics,
+    without_redeliveries,
+)
 from spotwatt.operators.parsing import PAYLOAD, evaluate_once, parse
 from spotwatt.operators.readings import is_placed
 from spotwatt.scaling.joins import Lookup
@@ -88,10 +93,10 @@ def reconcile(messages: DataFrame, records: DataFrame, topics: Topics = TOPICS)
 def rule_agreement(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
     """How many messages per topic the cleaner would keep and the validator would accept."""
     parsed = parse(on_topics(messages, topics).select("topic", "payload"))
-    return parsed.groupBy(
+    return add_rejection_reason(parsed, topics).groupBy(
         "topic",
         drop_reason(PAYLOAD).isNull().alias("cleaner_keeps"),
-        rejection_reason("topic", PAYLOAD, topics).isNull().alias("validator_accepts"),
+        is_accepted().alias("validator_accepts"),
     ).agg(F.count("*").alias("n_messages"))
 
 

@@ -24,6 +24,7 @@ from spotwatt.operators.responses import (
     feed_topic,
     fetched_records,
     is_feed,
+    may_hold_days,
     open_answers,
     unpack_records,
 )
@@ -105,7 +106,8 @@ def latest_fetched_readings(
     fetch_order = ("fetched_at", "response_id", "position")
     is_price = F.col("dataset") == PRICE_DATASET
     amount = F.when(is_price, RECORD.number(PRICE_EUR)).otherwise(RECORD.number(PRODUCTION_MWH))
-    records = fetched_records(responses.where(is_feed()), "dataset", "fetched_at", "response_id")
+    relevant = responses.where(is_feed() & may_hold_days(start, end))
+    records = fetched_records(relevant, "dataset", "fetched_at", "response_id")
     readings = records.where(drop_reason(RECORD, keep_negative_prices).isNull()).select(
         feed_topic(topics).alias("source_topic"),
         clean_area(RECORD.text(AREA)).alias("price_area"),

@@ -7,6 +7,7 @@ as daily aggregates. One grouping computes both sides, which needs one scan and
 or ``hour_utc`` for when the power was delivered.
 """
 
+import operator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -38,11 +39,22 @@ def in_period(
     clock: str = "ingested_at",
 ) -> DataFrame:
     """The records from the start of the period on. Those after ``as_of`` count as well."""
-    start = period_start(as_of, months)
-    if clock == "ingested_at" and INGEST_DATE in records.columns:
-        # Spark skips a day's folder only for a filter on the folder column itself.
-        records = records.where(F.coalesce(INGEST_DATE, F.lit(start)) >= start)
-    return records.where(F.col(clock) >= F.lit(midnight(start)))
+    return in_days(records, period_start(as_of, months), clock=clock)
+
+
+def in_days(
+    records: DataFrame, start: date | None, end: date | None = None, clock: str = "ingested_at"
+) -> DataFrame:
+    """The records of the days from ``start`` up to but excluding ``end``; either may be open."""
+    for day, compare in ((start, operator.ge), (end, operator.lt)):
+        if day is None:
+            continue
+        records = records.where(compare(F.col(clock), F.lit(midnight(day))))
+        if clock == "ingested_at" and INGEST_DATE in records.columns:
+            # Spark skips a day's folder only for a filter on the folder column itself.
+            folder = F.col(INGEST_DATE)
+            records = records.where(folder.isNull() | compare(folder, F.lit(day)))
+    return records
 
 
 def tally(records: DataFrame, clock: str = "ingested_at", area: str = "price_area") -> DataFrame:
@@ -154,12 +166,12 @@ def area_coverage(daily: DataFrame, enough_days: int = ENOUGH_DAYS) -> DataFrame
         F.count("*").alias("n_days"), F.min("date").alias("first"), F.max("date").alias("last")
     )
     areas = number_rows(spans.orderBy("area"), "place")
-    return areas.select(
+    period = F.struct(F.min("first").alias("period_start"), F.max("last").alias("period_end"))
+    return areas.withColumn("period", areas.agg(period).scalar()).select(
         "area",
         F.col("place").cast("int"),
         "n_days",
         (F.col("n_days") < enough_days).alias("limited_range"),
         (F.col("n_days") == 1).alias("single_day"),
-        areas.agg(F.min("first")).scalar().alias("period_start"),
-        areas.agg(F.max("last")).scalar().alias("period_end"),
+        "period.*",
     )

@@ -9,7 +9,7 @@ from spotwatt.functions.numbers import is_finite
 from spotwatt.operators.parsing import PAYLOAD, parse
 from spotwatt.operators.readings import is_placed
 from spotwatt.scaling.joins import Lookup
-from spotwatt.scaling.numbering import next_number, number_rows
+from spotwatt.scaling.numbering import number_rows
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 
 MEASURES = ("production_mwh", "price_eur")
@@ -36,8 +36,8 @@ def constraint_rejects(records: DataFrame) -> DataFrame:
     return explained.drop("payload", PAYLOAD.name)
 
 
-def merge_facts(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """One current fact per reading, from the stored facts and the records.
+def merge_facts(stored: DataFrame, records: DataFrame, first_id: int) -> DataFrame:
+    """One current fact per reading of either side; new ones get ids from ``first_id`` on.
 
     A reading's latest record replaces the measures of its latest fact, whose id it keeps.
     ``action`` says what happened ("inserted", "updated", "unchanged", or "kept" without a record),
@@ -69,7 +69,7 @@ def merge_facts(stored: DataFrame, records: DataFrame) -> DataFrame:
         created_at.alias("created_at"),
         "n_stored",
     )
-    numbered = number_rows(merged, "fact_id", next_number(stored, "fact_id"))
+    numbered = number_rows(merged, "fact_id", first_id)
     return numbered.withColumn("fact_id", F.coalesce("stored_fact_id", "fact_id"))
 
 

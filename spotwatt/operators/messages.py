@@ -81,6 +81,15 @@ def stamp(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns({"event_id": F.expr("uuid()"), "ingested_at": F.current_timestamp()})
 
 
+def add_rejection_reason(
+    parsed: DataFrame, topics: Topics = TOPICS, price_range: tuple[float, float] = PRICE_RANGE_DKK
+) -> DataFrame:
+    """Add the validator's ``reason`` to parsed messages, and the ``spot_price_dkk`` that it saw."""
+    price = F.when(F.col("topic") == topics.price, price_dkk(PAYLOAD))
+    reason = rejection_reason("topic", PAYLOAD, F.col("spot_price_dkk"), topics, price_range)
+    return parsed.withColumn("spot_price_dkk", price).withColumn("reason", reason)
+
+
 def validate(
     messages: DataFrame, topics: Topics = TOPICS, price_range: tuple[float, float] = PRICE_RANGE_DKK
 ) -> DataFrame:
@@ -90,13 +99,12 @@ def validate(
     Their payload gains the id and holds the price as a number (JSON has none for NaN, which stays
     text). Rejected messages keep their text.
     """
-    reason = rejection_reason("topic", PAYLOAD, topics, price_range)
-    judged = evaluate_once(parse(messages).withColumn("reason", reason))
+    judged = evaluate_once(add_rejection_reason(parse(messages), topics, price_range))
     is_production, is_price = (is_accepted() & (F.col("topic") == topic) for topic in topics)
     identified = judged.withColumns(
         {
             "event_id": F.when(is_accepted(), stable_id(stable_key("topic", PAYLOAD))),
-            "spot_price_dkk": F.when(is_price, price_dkk(PAYLOAD)),
+            "spot_price_dkk": F.when(is_price, F.col("spot_price_dkk")),
             "production_type": F.when(is_production, PAYLOAD.text(PRODUCTION_TYPE)),
             "hour_utc": F.when(is_accepted(), parse_hour(PAYLOAD.text(HOUR_UTC))),
         }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
-from spotwatt.operators.messages import on_topics, without_redeliveries
+from spotwatt.operators.messages import on_topics
 from spotwatt.scaling.joins import Lookup
 from spotwatt.schemas import MESSAGE_KEY, PARTITION_KEY
 
@@ -31,23 +31,29 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, topics: Topics = TOPIC
 
     Offsets have gaps, so messages are counted rather than offsets subtracted. They are counted
     once, per stretch between neighbouring committed offsets, however many groups there are; each
-    group then adds up the stretches from its own offset on.
+    group then adds up the stretches from its own offset on. Messages that every group has read need
+    no counting, and leave each task as one row.
     """
     positions = committed_offsets(commits)
-    cuts = positions.groupBy(*PARTITION_KEY).agg(F.collect_set("committed_offset").alias("cuts"))
-    distinct = without_redeliveries(on_topics(messages, topics).select(*MESSAGE_KEY, "sent_at"))
+    groups = commits.agg(F.collect_set("group_name")).scalar()
+    cuts = positions.groupBy(*PARTITION_KEY).agg(F.collect_list("committed_offset").alias("cuts"))
+    delivered = on_topics(messages, topics).select(*MESSAGE_KEY, "sent_at")
     last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset_no")))
+    read_by_all = F.col("cut").isNull() & (F.array_size("cuts") == F.array_size(groups))
     stretches = (
         Lookup(cuts, PARTITION_KEY)
-        .attach_to(distinct, "left")
-        .groupBy(*PARTITION_KEY, last_cut.alias("cut"))
+        .attach_to(delivered, "left")
+        .withColumn("cut", last_cut)
+        .withColumn("message", F.when(read_by_all, None).otherwise(F.col("offset_no")))
+        .groupBy(*PARTITION_KEY, "cut", "message")
+        .agg(F.max("offset_no").alias("offset_no"), F.min("sent_at").alias("sent_at"))
+        .groupBy(*PARTITION_KEY, "cut")
         .agg(
             F.count("*").alias("n_messages"),
             F.max("offset_no").alias("last_offset"),
             F.min("sent_at").alias("first_sent_at"),
         )
     )
-    groups = commits.agg(F.collect_set("group_name")).scalar()
     unread = F.col("last_offset") >= F.coalesce("committed_offset", "last_offset")
     return (
         stretches.withColumn("groups", groups)

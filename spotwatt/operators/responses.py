@@ -1,6 +1,9 @@
 """From the web service's saved answers to the records inside them."""
 
+import re
 from datetime import date
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +20,15 @@ from spotwatt.feeds import (
     Topics,
 )
 from spotwatt.functions.documents import Document
-from spotwatt.functions.times import parse_hour, utc_date, within_days
+from spotwatt.functions.times import days_between, parse_hour, utc_date, within_days
 from spotwatt.operators.parsing import BODY, evaluate_once, parse
 from spotwatt.sources.scratch import materialize
 
 HTTP_OK = 200
 
+# How JSON's escapes for a hyphen and for the digits begin.
+ESCAPES_IN_DATES = (r"\u002", r"\u003")
+
 RECORD = Document("record")
 
 
@@ -43,6 +49,17 @@ def feed_topic(topics: Topics = TOPICS) -> Column:
     return topic.when(dataset == PRICE_DATASET, topics.price)
 
 
+def may_hold_days(start: date, end: date) -> Column:
+    """Whether an answer can have a record for the days from ``start`` up to ``end``.
+
+    Such a record spells out its date, unless JSON escapes hide it. Searching the whole body for
+    either costs a fraction of parsing it, and rules out most of an archive.
+    """
+    months = groupby(map(str, days_between(start, end)), key=lambda day: day.rpartition("-")[0])
+    texts = [*(commonprefix(list(days)) for _, days in months), *ESCAPES_IN_DATES]
+    return F.col("body").rlike("|".join(map(re.escape, texts)))
+
+
 def failed_requests(responses: DataFrame) -> DataFrame:
     """The requests that ended in an HTTP error or got no answer, without their bodies."""
     return responses.where(~succeeded()).drop("body")
@@ -115,7 +132,8 @@ def feed_counts(responses: DataFrame) -> DataFrame:
 
 def sample_range(responses: DataFrame, start: date, end: date, limit: int = 5) -> DataFrame:
     """Each feed's newest records from ``start`` up to ``end``, and how many the range holds."""
-    records = fetched_records(responses.where(is_feed()), "dataset", "response_id").select(
+    relevant = responses.where(is_feed() & may_hold_days(start, end))
+    records = fetched_records(relevant, "dataset", "response_id").select(
         "dataset",
         "response_id",
         "position",

@@ -36,14 +36,19 @@ def load_facts(records: DataFrame, facts_path: str, refused_path: str) -> DataFr
     return facts
 
 
-def upsert_facts(records: DataFrame, facts_path: str, refused_path: str) -> DataFrame:
+def upsert_facts(
+    records: DataFrame, facts_path: str, refused_path: str, whole_table: bool = True
+) -> DataFrame:
     """Merge records into the table, leaving one fact per reading, and return ``merge_facts``.
 
     Only days on which something changes are rewritten, and they are published together. Merging the
-    same records again therefore writes no facts.
+    same records again therefore writes no facts. A table that is known to hold no repeats need not
+    be searched for them: without ``whole_table``, only the records' delivery days are compared.
     """
     table = fact_table(records.sparkSession, facts_path)
-    merged = merge_facts(table.read(), records)
+    stored = table.read()
+    compared = stored if whole_table else table.read_days_of(records)
+    merged = merge_facts(compared, records, next_number(stored, "fact_id"))
     set_refused_aside(records, refused_path)
     differs = F.col("action").isin("inserted", "updated") | (F.col("n_stored") > 1)
     if days := table.days_of(merged.where(differs)):

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from spotwatt.functions.columns import all_present
 from spotwatt.operators import daily, latest, signals
 
 # The columns that readers see in each table, with their headings.
@@ -88,9 +89,11 @@ class MarketReport:
 
     def tables(self, headings: bool = False) -> dict[str, DataFrame]:
         """The report's tables by name, in reading order, optionally with headings for readers."""
-        newest_production = latest.latest_production(self._records, clock=self.clock)
+        prices = self._holding_newest("spot_price_eur", latest.PRICE_ROWS)
+        production = self._holding_newest("production_mwh", latest.PRODUCTION_ROWS)
+        newest_production = latest.latest_production(production, clock=self.clock)
         tables = {
-            "latest_prices": latest.latest_prices(self._records, clock=self.clock),
+            "latest_prices": latest.latest_prices(prices, clock=self.clock),
             "production_by_type": latest.production_by_type(newest_production),
             "daily": self._daily.orderBy("date", "area"),
             "area_totals": daily.production_by_area(self._daily).orderBy("area"),
@@ -124,5 +127,10 @@ class MarketReport:
 
     def _load(self, records: DataFrame) -> None:
         self._records = records
-        recent = daily.in_period(records, self.as_of, clock=self.clock)
-        self._daily = daily.daily_table(recent, self.clock).persist()
+        self._recent = daily.in_period(records, self.as_of, clock=self.clock)
+        self._daily = daily.daily_table(self._recent, self.clock).persist()
+
+    def _holding_newest(self, measure: str, n_rows: int) -> DataFrame:
+        """The period's records if enough of them have the measure, which spares all older days."""
+        found = self._recent.select(measure).where(all_present(measure)).take(n_rows)
+        return self._recent if len(found) == n_rows else self._records

@@ -31,7 +31,8 @@ class Lookup:
         """Join a batch or streaming frame, as the left side, with the summary."""
         if self.is_small:
             return frame.join(F.broadcast(self.rows), self.key, how)
-        salted = frame.withColumn("salt", F.pmod(F.hash(*frame.columns), F.lit(SALTS)))
+        # Unlike a hash of the row, this salt also parts exact copies, and a retry repeats it.
+        salted = frame.withColumn("salt", F.spark_partition_id() % SALTS)
         copies = self.rows.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
         return salted.join(copies, [*self.key, "salt"], how).drop("salt")
 

@@ -1,6 +1,7 @@
 """Number the rows of a frame without moving them into one task."""
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +18,16 @@ def number_rows(frame: DataFrame, name: str, start: int = 1) -> DataFrame:
 
     Each partition counts its own rows and is shifted by the size of those before it. The rows are
     checkpointed first, so a recomputed task cannot hand out a number twice. Only one row per
-    partition is collected and broadcast.
+    partition is collected.
     """
     counted = materialize(
         frame.withColumns({"part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     sizes = counted.groupBy("part").agg(F.min(name), F.count("*")).collect()
-    parts, shifts = [], []
+    shifts = [0] * (1 + max((row.part for row in sizes), default=0))
     for part, first, size in sorted(sizes):
-        parts.append(part)
-        shifts.append(start - first)
+        shifts[part] = start - first
         start += size
-    by_part = pa.table({"part": pa.array(parts, pa.int32()), "shift": pa.array(shifts, pa.int64())})
-    shifted = counted.join(F.broadcast(frame.sparkSession.createDataFrame(by_part)), "part")
-    return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("part", "shift")
+    # As text, the list reaches Spark in one call however many partitions there are.
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("part")]
+    return counted.withColumn(name, F.col(name) + shift).drop("part")

@@ -67,7 +67,7 @@ class Progress(NamedTuple):
 @dataclass
 class _Version:
     number: int = 0
-    schema: str = ""
+    layout: dict = field(default_factory=dict)
     writes_by_day: dict[str, list[str]] = field(default_factory=dict)
     positions: dict[str, int] = field(default_factory=dict)
 
@@ -163,10 +163,16 @@ class Table:
             stored = self._scan(version, days).select(changes.columns)
             self._publish(version, self._write(combine(stored.union(changes))), days, progress)
 
+    def compact(self) -> None:
+        """Rewrite each day that many small appends have scattered over several folders."""
+        version = self._current()
+        if days := [day for day, writes in version.writes_by_day.items() if len(writes) > 1]:
+            self._publish(version, self._write(self._scan(version, days)), days, None)
+
     def _current(self) -> _Version:
         version = _latest_version(self.spark, self.path)
-        if version.number and version.schema != self.schema.toDDL():
-            raise ValueError(f"{self.path} holds a table with other columns: {version.schema}")
+        if version.number and version.layout["schema"] != self.schema.toDDL():
+            raise ValueError(f"{self.path} has other columns: {version.layout['schema']}")
         return version
 
     def _scan(self, version: _Version, days: Iterable[str]) -> DataFrame:
@@ -212,7 +218,8 @@ class Table:
         for day, write in written.items():
             writes_by_day[day] = [*writes_by_day.get(day, ()), write]
         positions = base.positions | ({progress.source: progress.position} if progress else {})
-        version = _Version(base.number + 1, self.schema.toDDL(), writes_by_day, positions)
+        layout = asdict(self.layout) | {"schema": self.schema.toDDL()}
+        version = _Version(base.number + 1, layout, writes_by_day, positions)
         listing = json.dumps(asdict(version), sort_keys=True)
         _version_file(self.spark, self.path, version.number).create_text(listing)
 
@@ -222,11 +229,17 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return _version_file(spark, path, 1).exists()
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The :class:`Table` at a path, with the layout that it was written in."""
+    version = _latest_version(spark, path)
+    if not version.number:
+        raise FileNotFoundError(f"No table has been written at {path}")
+    return Table(spark, path, Layout(**version.layout))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read whatever lies at a path: a :class:`Table` of any layout, or plain Parquet."""
-    if not is_table(spark, path):
-        return spark.read.parquet(path)
-    return Table(spark, path, Layout(_latest_version(spark, path).schema)).read()
+    return open_table(spark, path).read() if is_table(spark, path) else spark.read.parquet(path)
 
 
 def retired_folders(spark: SparkSession, path: str) -> list[str]:

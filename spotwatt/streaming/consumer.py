@@ -15,7 +15,6 @@ from spotwatt.operators.messages import (
     on_topics,
     stamp,
     validate,
-    without_redeliveries,
 )
 from spotwatt.operators.offsets import unread_messages
 from spotwatt.operators.parsing import PAYLOAD, parse
@@ -110,8 +109,7 @@ class GroupConsumer(MicroBatchJob):
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
         """Store the messages that have no receipt. Receipts go last, so a retry sees the same."""
-        known = self.receipts.read_days_of(batch)
-        fresh = not_yet_in(without_redeliveries(batch), known, schemas.MESSAGE_KEY)
+        fresh = _new_rows(batch, self.receipts.read_days_of(batch), schemas.MESSAGE_KEY)
         on_receipt = {"readable": PAYLOAD.is_object(), "area_text": PAYLOAD.text(AREA)}
         decoded = add_record_columns(parse(fresh), self.topics).withColumns(on_receipt)
         with cached(decoded.drop(PAYLOAD.name)) as messages:
@@ -129,6 +127,8 @@ class ReplaySafeConsumer(MicroBatchJob):
     """
 
     KEY = ("event_id", "production_type")
+    # Messages from a folder of topics have no offset, and differ by their text alone.
+    QUARANTINE_KEY = (*schemas.MESSAGE_KEY, "payload")
 
     def __init__(self, spark: SparkSession, folder: str, topics: Topics = TOPICS) -> None:
         self.topics = topics
@@ -141,12 +141,16 @@ class ReplaySafeConsumer(MicroBatchJob):
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
         """Append the readings and the invalid messages that are not stored yet."""
+        valid, invalid = batch.where(is_accepted()), batch.where(~is_accepted())
+        # A copy has the time of its original, so nothing older than the batch can match it.
+        could_match = F.col("sent_at") >= invalid.agg(F.min("sent_at")).scalar()
         with cached(batch):
-            _append_new(self.readings, batch.where(is_accepted()), self.KEY, progress)
-            message_key = (*schemas.MESSAGE_KEY, "payload")
-            _append_new(self.quarantine, batch.where(~is_accepted()), message_key, progress)
+            stored = self.readings.read_days_of(valid)
+            self.readings.append(_new_rows(valid, stored, self.KEY), progress)
+            set_aside = self.quarantine.read().where(could_match)
+            self.quarantine.append(_new_rows(invalid, set_aside, self.QUARANTINE_KEY), progress)
 
 
-def _append_new(table: Table, rows: DataFrame, key: tuple[str, ...], progress: Progress) -> None:
-    distinct = rows.dropDuplicates(list(key))
-    table.append(not_yet_in(distinct, table.read_days_of(rows), key), progress)
+def _new_rows(rows: DataFrame, known: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """One row for each key that is not known yet."""
+    return not_yet_in(rows.dropDuplicates(list(key)), known, key)

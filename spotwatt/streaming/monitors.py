@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from spotwatt.feeds import AREA, TOPICS, Topics
 from spotwatt.functions.cleaning import clean_area
 from spotwatt.functions.times import HOUR, SECOND, elapsed, period_number
-from spotwatt.functions.validation import rejection_reason
-from spotwatt.operators.messages import measurements, on_topics
+from spotwatt.operators.messages import add_rejection_reason, is_accepted, measurements, on_topics
 from spotwatt.operators.parsing import PAYLOAD, evaluate_once, parse
 from spotwatt.scaling.joins import not_yet_in
 from spotwatt.sources.scratch import cached
@@ -95,9 +94,9 @@ class RejectRates(LiveView):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Judge each message once, then count it in every window that it falls in."""
-        rejected = rejection_reason("topic", PAYLOAD, self.topics).isNotNull().alias("rejected")
         parsed = parse(stream.select("topic", "sent_at", "payload"))
-        verdicts = evaluate_once(parsed.select("topic", "sent_at", rejected))
+        judged = add_rejection_reason(parsed, self.topics).withColumn("rejected", ~is_accepted())
+        verdicts = evaluate_once(judged.select("topic", "sent_at", "rejected"))
         if self.forget_after is not None:
             verdicts = verdicts.withWatermark("sent_at", self.forget_after)
         n_messages, n_rejected = F.col("n_messages"), F.col("n_rejected")

@@ -59,6 +59,15 @@ def test_inspection_reports_failed_requests(spark, caplog):
     assert "HTTP status None" in caplog.text
 
 
+@pytest.mark.parametrize("spelling", ["2022-05-01", r"2022\u002D05-01", r"2022-0\u0035-01"])
+def test_a_day_is_found_however_json_spells_it(spark, spelling):
+    answer = response([price(HourDK=None)])
+    answer["body"] = answer["body"].replace("2022-05-01", spelling)
+    for start in (date(2022, 5, 1), date(2020, 12, 30)):
+        sample = inspect_range(make.responses(spark, [answer]), start, date(2022, 5, 2))
+        assert rows(sample.records, "hour_utc") == [(at("2022-05-01"),)]
+
+
 def test_validator_writes_valid_and_rejected_apart(spark, tmp_path):
     good, bad = make.message(price()), make.message("[]")
     validate_messages(make.messages(spark, [good, good, bad]), str(tmp_path / "out"))
@@ -124,6 +133,15 @@ def test_upsert_leaves_one_fact_per_reading_and_can_be_repeated(spark, tmp_path,
     assert sorted(stored_facts.read().inputFiles()) == sorted(after.inputFiles())
 
 
+def test_upsert_of_touched_days_still_takes_unused_ids(spark, tmp_path, stored_facts):
+    undated = record("D", None, stored="2022-05-02")
+    offered = make.records(spark, [record("D", "2022-05-02", mwh=1), undated])
+    merged = hourly.upsert_facts(offered, stored_facts.path, tmp_path / "bad", whole_table=False)
+    assert_same_rows(merged.select("price_area", "action"), [("B", "kept"), ("D", "inserted")])
+    *known, new = sorted(fact_id for (fact_id,) in rows(stored_facts.read(), "fact_id"))
+    assert known == [3, 4, 5, 6, 9] and new > 9
+
+
 def test_stopped_upsert_leaves_the_old_table(spark, tmp_path, stored_facts):
     before = rows(stored_facts.read())
     offered = make.records(spark, [record("A", "2022-05-01", eur=5)])

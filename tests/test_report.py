@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.operators import daily, latest, signals
 from spotwatt.plans.report import MarketReport
+from spotwatt.sources.archive import Archive
 from tests.builders import NAN, record, records
 from tests.comparing import assert_same_rows, rows
 
@@ -90,6 +91,19 @@ def test_latest_rows_ignore_the_period(written):
     assert amounts == [999, 200, 500, 100, 700, 400]
 
 
+def test_latest_rows_of_a_busy_period_are_those_of_the_whole_table(spark, odd_archive):
+    busy = Archive(spark, str(odd_archive)).records()
+    with MarketReport(busy, date(2022, 6, 1)) as report:
+        assert rows(report.tables()["latest_prices"], "event_id") == rows(
+            latest.latest_prices(busy), "event_id"
+        )
+
+
+def test_range_of_days_excludes_its_end(table):
+    leap_day = daily.in_days(table, date(2024, 2, 29), date(2024, 3, 1))
+    assert (leap_day.count(), daily.in_days(table, None, date(2024, 2, 29)).count()) == (4, 2)
+
+
 def test_rows_without_a_key_use_up_places_among_the_latest(table):
     by_type = latest.production_by_type(latest.latest_production(table, limit=2))
     assert rows(by_type) == [(date(2024, 5, 1), "DE", "Biomass", 400)]

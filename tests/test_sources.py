@@ -20,7 +20,14 @@ from spotwatt.plans.fetch import FetchError, fetch_feeds
 from spotwatt.sources import service
 from spotwatt.sources.database import DatabaseTable
 from spotwatt.sources.scratch import scratch_folder, shared_folder
-from spotwatt.sources.tables import Layout, Progress, Table, read_table, retired_folders
+from spotwatt.sources.tables import (
+    Layout,
+    Progress,
+    Table,
+    open_table,
+    read_table,
+    retired_folders,
+)
 from spotwatt.sources.topics import FolderBroker, KafkaBroker, from_kafka, to_kafka
 from spotwatt.streaming.consumer import DatabaseConsumer
 from tests.builders import Inbox, at, frame, message, messages, price, production
@@ -71,6 +78,16 @@ def test_merge_leaves_other_days_and_earlier_readers_alone(table):
     assert retired.endswith("day=2022-05-01") and Path(retired).exists()
 
 
+def test_compaction_keeps_rows_and_progress(table):
+    table.append(amounts(table, (MAY_1, 10)), Progress("a", 0))
+    before, untouched = rows(table.read()), table.read_days(MAY_2).inputFiles()
+    open_table(table.spark, table.path).compact()
+    table.append(amounts(table, (MAY_1, 10)), Progress("a", 0))
+    assert_same_rows(table.read(), before)
+    assert len(table.read_days(MAY_1, MAY_2).inputFiles()) == 1
+    assert table.read_days(MAY_2).inputFiles() == untouched
+
+
 def test_replacing_days_can_empty_them_but_not_spill_over(table):
     table.replace_days(amounts(table, (MAY_3, 4)), [MAY_2, MAY_3])
     with pytest.raises(ValueError, match="2022-05-01"):
