@@ -147,10 +147,11 @@ def refetch(spark: SparkSession, args: Namespace) -> None:
     fetch_feeds(service.address_requests(requests, args.base_url), args.answers)
 
 
-@command("answers start end", "limit")
+@command("answers start end", "limit output")
 def inspect(spark: SparkSession, args: Namespace) -> None:
-    """Show the newest saved records of a range of days, and the requests that failed."""
-    for table in inspect_range(read_table(spark, args.answers), args.start, args.end, args.limit):
+    """Show the newest saved records of a range of days, and list failed requests at --output."""
+    answers = read_table(spark, args.answers)
+    for table in inspect_range(answers, args.start, args.end, args.limit, args.output):
         table.show(max(2 * args.limit, 20), truncate=False)
 
 

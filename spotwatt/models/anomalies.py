@@ -11,7 +11,8 @@ from spotwatt.scaling.numbering import number_rows
 from spotwatt.scaling.shuffles import spread_by
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 
-SERIES_KEY = ("source_topic", "price_area", "production_type")
+# Plants and markets change, so each year has its own norms. That also bounds what one task holds.
+SERIES_KEY = ("source_topic", "price_area", "production_type", "year")
 
 NEGATIVE_PRODUCTION = "negative_production"
 
@@ -99,7 +100,7 @@ def _add_norms(readings: DataFrame) -> DataFrame:
     spread = unit * F.greatest(deviation / USUAL_SIGMAS, F.lit(MIN_RELATIVE_SPREAD))
     is_known = F.col("n_readings") >= MIN_FOR_SERIES
     return (
-        spread_by(readings, *SERIES_KEY)
+        spread_by(readings.withColumn("year", F.year(utc_date("hour_utc"))), *SERIES_KEY)
         .withColumns({"hour": hour_of_day("hour_utc"), "date": utc_date("hour_utc")})
         .withColumns(of_hour)
         .withColumns(of_series)

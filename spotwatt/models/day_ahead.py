@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spotwatt.functions.columns import ColumnOrName
 from spotwatt.functions.numbers import clip
 from spotwatt.functions.times import DAY, elapsed, hour_of_day, is_weekend, period_number, utc_date
 from spotwatt.models.regression import LinearModel
 from spotwatt.scaling.shuffles import spread_by
+from spotwatt.sources.scratch import materialize
 
 # The usual value of an hour is its trimmed mean over this many days.
 USUAL_DAYS = 7
@@ -36,14 +38,10 @@ def add_evidence(series: DataFrame, key: Sequence[str]) -> DataFrame:
     """Describe each ``actual`` by what was known of its series at the end of the day before.
 
     Adds ``baseline`` (the mean of all earlier days), ``usual``, ``scale``, ``n_usual`` and the
-    evidence. The first day of a series has no past, and is left out. All windows share one shuffle
-    by series, and a series has one row per hour however often that hour was stored.
+    evidence. The first day of a series has no past, and is left out. No task holds a whole series:
+    one window follows a single hour of the day, and the other the days' summaries.
     """
     lately = Window.partitionBy(*key, "hour").orderBy("day").rangeBetween(-USUAL_DAYS, -1)
-    by_day = Window.partitionBy(*key).orderBy("day")
-    same_day = by_day.rangeBetween(0, 0)
-    earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
-
     calendar = {
         "day": period_number("hour_utc", DAY),
         "hour": hour_of_day("hour_utc"),
@@ -55,29 +53,11 @@ def add_evidence(series: DataFrame, key: Sequence[str]) -> DataFrame:
         "hour_last": F.last("actual").over(lately),
         "n_usual": F.count("actual").over(lately),
     }
-    of_day = F.struct(
-        "hour_utc",
-        "actual",
-        "surprise",
-        "weekend",
-        _trimmed_mean("actual", same_day).alias("day_level"),
-        _trimmed_mean("surprise", same_day).alias("day_surprise"),
-    )
-    of_past = {
-        "closing": F.max("this_hour").over(earlier_days),
-        "baseline": F.avg("actual").over(earlier_days),
-        "magnitude": F.avg(F.abs("actual")).over(earlier_days),
-    }
-    usual = F.coalesce("hour_usual", "closing.day_level")
+    hours = materialize(spread_by(series.withColumns(calendar), *key, "hour").withColumns(of_hour))
+    usual = F.coalesce("hour_usual", "last_day.level")
     scale = (F.abs(usual) + F.col("magnitude")) / 2
     return (
-        spread_by(series, *key)
-        .withColumns(calendar)
-        .withColumns(of_hour)
-        .withColumn("surprise", F.col("actual") - F.col("hour_usual"))
-        .withColumn("this_hour", of_day)
-        .withColumns(of_past)
-        .where(F.col("baseline").isNotNull())
+        hours.join(_earlier_days(hours, key), [*key, "day"])
         .withColumns({"usual": usual, "scale": F.when(scale > 0, scale).otherwise(1.0)})
         .select(*series.columns, "baseline", "usual", "scale", "n_usual", *_evidence())
     )
@@ -111,23 +91,52 @@ def scaled_error() -> Column:
     return (F.col("actual") - F.col("predicted")) / F.col("scale")
 
 
-def _trimmed_mean(value: str, window: WindowSpec) -> Column:
-    """The mean over a window, without its lowest and highest value if it has three or more."""
-    total, n, low, high = (f(value).over(window) for f in (F.sum, F.count, F.min, F.max))
+def _earlier_days(hours: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each day of a series but its first: the means so far, and how the ``last_day`` went."""
+    surprise = F.col("actual") - F.col("hour_usual")
+    summary = F.struct(
+        _trimmed_mean("actual").alias("level"),
+        _trimmed_mean(surprise).alias("surprise"),
+        F.max("hour_utc").alias("closed_at"),
+        F.max_by("actual", "hour_utc").alias("closing"),
+        F.max_by(surprise, "hour_utc").alias("closing_surprise"),
+        F.max("weekend").alias("weekend"),
+    )
+    days = hours.groupBy(*key, "day").agg(
+        summary.alias("summary"),
+        F.count("*").alias("n"),
+        F.sum("actual").alias("total"),
+        F.sum(F.abs("actual")).alias("size"),
+    )
+    in_order = Window.partitionBy(*key).orderBy("day")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        *key,
+        "day",
+        F.lag("summary").over(in_order).alias("last_day"),
+        (F.sum("total").over(before) / F.sum("n").over(before)).alias("baseline"),
+        (F.sum("size").over(before) / F.sum("n").over(before)).alias("magnitude"),
+    ).where(F.col("baseline").isNotNull())
+
+
+def _trimmed_mean(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """The mean of a group or window, without its lowest and highest value if it has over two."""
+    parts = [aggregate(value) for aggregate in (F.sum, F.count, F.min, F.max)]
+    total, n, low, high = parts if window is None else (part.over(window) for part in parts)
     return F.when(n > 2, (total - low - high) / (n - 2)).otherwise((low + high) / 2)
 
 
 def _evidence() -> list[Column]:
     """How far each alternative guess lies from the usual value; zero where there is no guess."""
-    usual, closing, weekend = F.col("usual"), F.col("closing"), F.col("weekend")
-    fading = F.exp(-elapsed(closing["hour_utc"], "hour_utc", DAY) / FADING_DAYS)
+    usual, last_day, weekend = F.col("usual"), F.col("last_day"), F.col("weekend")
+    fading = F.exp(-elapsed(last_day["closed_at"], "hour_utc", DAY) / FADING_DAYS)
     shifts = {
         "last_at_hour": F.col("hour_last") - usual,
         "baseline": F.col("baseline") - usual,
-        "closing": (closing["actual"] - usual) * fading,
-        "closing_surprise": closing["surprise"] * fading,
-        "day_surprise": closing["day_surprise"] * fading,
-        "weekend_change": (weekend - closing["weekend"]) * usual,
+        "closing": (last_day["closing"] - usual) * fading,
+        "closing_surprise": last_day["closing_surprise"] * fading,
+        "last_surprise": last_day["surprise"] * fading,
+        "weekend_change": (weekend - last_day["weekend"]) * usual,
         "weekend": (weekend - F.col("hour_weekends")) * usual,
     }
     return [

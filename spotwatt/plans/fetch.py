@@ -54,9 +54,16 @@ def fetch_feeds(
     return answers
 
 
-def inspect_range(responses: DataFrame, start: date, end: date, limit: int = 5) -> RangeSample:
-    """Show what the saved answers hold for some days, and warn if requests failed."""
+def inspect_range(
+    responses: DataFrame, start: date, end: date, limit: int = 5, failed_path: str | None = None
+) -> RangeSample:
+    """Show what the saved answers hold for some days, and warn if requests failed.
+
+    With a ``failed_path``, every failed request is also listed there, as JSON lines.
+    """
     failed = failed_requests(responses)
+    if failed_path is not None:
+        failed.write.json(str(failed_path))
     for status, n_answers in failed.groupBy("http_status").count().collect():
         log.warning("%d requests ended with HTTP status %s", n_answers, status)
     return RangeSample(sample_range(responses, start, end, limit), failed)

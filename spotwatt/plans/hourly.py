@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt import schemas
-from spotwatt.operators.facts import constraint_rejects, merge_facts, to_facts
+from spotwatt.operators.facts import merge_facts, to_facts
+from spotwatt.operators.readings import is_placed
 from spotwatt.scaling.joins import not_yet_in
 from spotwatt.scaling.numbering import next_number
 from spotwatt.sources.tables import Layout, Table
@@ -14,9 +15,7 @@ FACTS = Layout(
     schemas.HOURLY_FACTS, by_day_of="hour_utc", newest_first="hour_utc", then_by=("price_area",)
 )
 
-REFUSED = Layout(
-    "event_id string, source_topic string, no_hour boolean, no_area boolean, hour_text string"
-)
+REFUSED = Layout(schemas.MARKET_RECORDS)
 
 
 def fact_table(spark: SparkSession, path: str) -> Table:
@@ -27,7 +26,7 @@ def fact_table(spark: SparkSession, path: str) -> Table:
 def load_facts(records: DataFrame, facts_path: str, refused_path: str) -> DataFrame:
     """Append one fact per record, and return the new facts with their records' ``event_id``.
 
-    Stored facts are not touched. Records without an area or an hour are listed at ``refused_path``.
+    Stored facts are not touched. Records without an area or an hour are put at ``refused_path``.
     """
     table = fact_table(records.sparkSession, facts_path)
     facts = to_facts(records, next_number(table.read(), "fact_id"))
@@ -57,6 +56,9 @@ def upsert_facts(
 
 
 def set_refused_aside(records: DataFrame, refused_path: str) -> None:
-    """List the records that lack an area or an hour, each once however often it is offered."""
+    """Keep the records that lack an area or an hour, each once however often it is offered.
+
+    They are kept whole, so they can be repaired and loaded from there.
+    """
     table = Table(records.sparkSession, refused_path, REFUSED)
-    table.append(not_yet_in(constraint_rejects(records), table.read(), ["event_id"]))
+    table.append(not_yet_in(records.where(~is_placed()), table.read(), ["event_id"]))

@@ -37,7 +37,7 @@ def store_history(records: DataFrame, path: str) -> DataFrame:
 def store_current_records(records: DataFrame, path: str, refused_path: str) -> DataFrame:
     """Write the latest record of each reading as a new Parquet table, and read it back.
 
-    Records that name no reading, for lack of an area or an hour, are listed at ``refused_path``.
+    Records that name no reading, for lack of an area or an hour, are put at ``refused_path``.
     """
     current = deduplicate(schemas.conform(records, schemas.MARKET_RECORDS))
     set_refused_aside(records, refused_path)

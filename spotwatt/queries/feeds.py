@@ -61,8 +61,9 @@ def sample_feed_range(
     end: date = defaults.SAMPLE_END,
     limit: int = 5,
 ) -> DataFrame:
-    """Preview each dataset's newest records in a range of days, and warn of failed requests."""
-    return fetch.inspect_range(Archive(spark, folder).responses(), start, end, limit).records
+    """Preview each dataset's newest records in a range of days, and report the failed requests."""
+    answers, output = Archive(spark, folder).responses(), scratch_folder(spark, "inspect")
+    return fetch.inspect_range(answers, start, end, limit, f"{output}/failed").records
 
 
 SAMPLE_FEED_RANGE_SQL = f"""

@@ -61,7 +61,7 @@ def resume_ingest(spark: SparkSession, folder: str, group: str = "record-loader"
     half_the_files = (len(archive.messages().inputFiles()) + 1) // 2
     stream = archive.message_stream(files_per_batch=max(half_the_files, 1))
     consumer = GroupConsumer(archive.commits(), group, output)
-    consumer.run(stream, f"{output}/checkpoint", stop_after_batch=0)
+    consumer.run_one_batch(stream, f"{output}/checkpoint")
     consumer.run(stream, f"{output}/checkpoint")
     return consumer.receipts.read().drop("sent_at")
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: starting, stopping, and writing each micro-batch once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +13,9 @@ QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 POLL_SECONDS = 0.05
 
+# A stream runs its first batch at once, and only then waits for its interval.
+NEVER_AGAIN = "100000 days"
+
 
 class StreamJob(ABC):
     """A streaming query that can be stopped anywhere and started again from its checkpoint."""
@@ -30,21 +34,14 @@ class StreamJob(ABC):
         writer = self.writer(stream, str(checkpoint)).trigger(**trigger)
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
-    def run(
-        self,
-        stream: DataFrame,
-        checkpoint: str,
-        every: str | None = None,
-        stop_after_batch: int | None = None,
-    ) -> None:
-        """Run until the job ends, is interrupted, or has stored the batch with the given number."""
-        query = self.start(stream, checkpoint, every)
-        try:
-            while not query.awaitTermination(POLL_SECONDS):
-                if stop_after_batch is not None and _last_batch(query) >= stop_after_batch:
-                    break
-        finally:
-            query.stop()
+    def run(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> None:
+        """Run until the job ends or is interrupted."""
+        _wait_and_stop(self.start(stream, checkpoint, every))
+
+    def run_one_batch(self, stream: DataFrame, checkpoint: str) -> None:
+        """Store the next micro-batch, if there is one, and stop before the one after it."""
+        query = self.start(stream, checkpoint, every=NEVER_AGAIN)
+        _wait_and_stop(query, is_done=lambda: query.lastProgress is not None)
 
 
 class MicroBatchJob(StreamJob):
@@ -95,6 +92,9 @@ class LiveView(MicroBatchJob):
         return Table(self._spark, f"{self._folder}/{name}", layout)
 
 
-def _last_batch(query: StreamingQuery) -> int:
-    progress = query.lastProgress
-    return -1 if progress is None else progress.batchId
+def _wait_and_stop(query: StreamingQuery, is_done: Callable[[], bool] = lambda: False) -> None:
+    try:
+        while not (query.awaitTermination(POLL_SECONDS) or is_done()):
+            pass
+    finally:
+        query.stop()

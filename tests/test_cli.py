@@ -50,6 +50,17 @@ def test_each_run_of_the_producer_publishes_only_its_own_answers(tmp_path, run):
     assert sorted(map(json.loads, sent), key=len) == [price()] * 2 + [production()] * 2
 
 
+def test_refused_records_can_be_repaired_and_loaded(spark, tmp_path, archive, run):
+    load = "load-hourly --facts {out}/facts"
+    run(load + " --records {data}/market_records.parquet --refused {out}/refused")
+    run(load + " --records {out}/refused --refused {out}/hopeless --restore-hours")
+    n_facts, n_refused, n_hopeless = (
+        read_table(spark, f"{tmp_path}/{name}").count() for name in ("facts", "refused", "hopeless")
+    )
+    assert n_hopeless < n_refused
+    assert n_facts + n_hopeless == read_table(spark, f"{archive}/market_records.parquet").count()
+
+
 def test_streams_from_an_archive(spark, tmp_path, archive, run):
     source = "--messages {data}/topic_messages.parquet --output {out}"
     run(f"watch --view price-board {source}")

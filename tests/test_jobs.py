@@ -49,11 +49,14 @@ def test_producer_accounts_for_every_answer_and_record(spark, tmp_path, caplog):
     assert "Elspotprices: 3 records fetched, 1 sent, 2 skipped" in caplog.text
 
 
-def test_inspection_reports_failed_requests(spark, caplog):
+def test_inspection_reports_failed_requests(spark, tmp_path, caplog):
     hours = ["2022-04-30T23", "2022-05-01T00", "2022-05-01 23", "2022-05-02T00"]
     fetched = [price(HourUTC=f"{hour}:00:00") for hour in hours]
     answers = [response(fetched), response([price()], http_status=None)]
-    sample = inspect_range(make.responses(spark, answers), date(2022, 5, 1), date(2022, 5, 2), 1)
+    day = (date(2022, 5, 1), date(2022, 5, 2))
+    sample = inspect_range(make.responses(spark, answers), *day, 1, tmp_path / "failed")
+    listed = spark.read.json(f"{tmp_path}/failed")
+    assert rows(listed, "response_id") == rows(sample.failed, "response_id")
     assert rows(sample.records, "position", "n_in_range") == [(2, 2)]
     assert rows(sample.failed, "response_id") == [(answers[1]["response_id"],)]
     assert "HTTP status None" in caplog.text

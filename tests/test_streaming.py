@@ -126,8 +126,8 @@ def test_group_consumer_rewinds_stops_and_resumes(spark, tmp_path, inbox):
         inbox.deliver(*(message(price(), offset_no=offset) for offset in offsets))
     inbox.deliver(message(None, partition_no=1, offset_no=0))
 
-    job.run(inbox.stream(spark), tmp_path / "checkpoint", stop_after_batch=0)
-    assert 1 <= job.receipts.read().count() < 4
+    job.run_one_batch(inbox.stream(spark), tmp_path / "checkpoint")
+    assert rows(job.receipts.read(), "offset_no") == [(8,)]
     job.run(inbox.stream(spark), tmp_path / "checkpoint")
     receipts = job.receipts.read().select("offset_no", "resumed_from", "readable")
     assert_same_rows(receipts, [(8, 3, True), (4, 3, True), (3, 3, True), (0, None, False)])
@@ -135,6 +135,7 @@ def test_group_consumer_rewinds_stops_and_resumes(spark, tmp_path, inbox):
 
     files = sorted(tmp_path.glob("*/write-*"))
     job.run(inbox.stream(spark), tmp_path / "checkpoint")
+    job.run_one_batch(inbox.stream(spark), tmp_path / "checkpoint")
     assert sorted(tmp_path.glob("*/write-*")) == files
 
 
