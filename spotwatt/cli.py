@@ -11,6 +11,7 @@ import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from spotwatt.plans.fetch import FetchError, fetch_feeds, inspect_range
 from spotwatt.plans.publish import publish_feeds
 from spotwatt.plans.report import MarketReport
 from spotwatt.plans.validate import validate_messages
-from spotwatt.queries import catalog
+from spotwatt.queries import Query, catalog
 from spotwatt.session import build_session
 from spotwatt.sources import service
 from spotwatt.sources.archive import stream_parquet
@@ -90,6 +91,7 @@ OPTIONS = {
     "refused": {"help": "table for the records that lack an area or an hour"},
     "restore-hours": {"action": "store_true", "help": "take a missing hour from the local one"},
     "run": {"help": "name of this run; repeat it to finish a run that stopped"},
+    "set": {"action": "append", "metavar": "NAME=VALUE", "help": "set a parameter of the query"},
     "start": {"type": date.fromisoformat, "help": "first day of the range"},
     "table": {"help": "folder of a table that one of the jobs keeps"},
     "topics": {
@@ -270,10 +272,11 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
     signals.orderBy("area").show(truncate=False)
 
 
-@command("name archive", "output")
+@command("name archive", "set output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and write its result as Parquet or show its first rows."""
-    result = catalog()[args.name](spark, args.archive)
+    chosen = catalog()[args.name]
+    result = chosen(spark, args.archive, **_query_arguments(chosen, args.set or ()))
     if args.output is None:
         result.show(truncate=False)
     else:
@@ -335,6 +338,21 @@ def _default_from_environment(option: str) -> dict[str, str]:
     return {} if value is None or "action" in OPTIONS[option] else {"default": value}
 
 
+def _query_arguments(chosen: Query, settings: Sequence[str]) -> dict[str, object]:
+    """Read NAME=VALUE texts as the types that the query declares for its optional parameters."""
+    parameters = signature(chosen).parameters.values()
+    types = {p.name: p.annotation for p in parameters if p.default is not p.empty}
+    arguments = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in types:
+            raise UsageError(f"{chosen.__name__} takes {', '.join(types) or 'no parameters'}")
+        try:
+            arguments[name] = date.fromisoformat(text) if types[name] is date else types[name](text)
+        except ValueError as error:
+            raise UsageError(f"{name}: {error}") from None
+    return arguments
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     if (args.start is None) != (args.end is None):
         raise UsageError("--start and --end go together")

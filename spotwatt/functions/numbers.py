@@ -10,6 +10,9 @@ from spotwatt.functions.columns import ColumnOrName, column
 # Sums of doubles depend on their order. Means that agree this closely are the same mean.
 ROUNDING_NOISE = 1e-13
 
+# In a ranking, computed figures that agree to this many decimals are tied.
+RANKING_DECIMALS = 9
+
 
 def is_finite(value: ColumnOrName) -> Column:
     """Whether the value is an ordinary number. Spark orders NaN above infinity."""

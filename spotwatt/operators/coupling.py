@@ -1,10 +1,10 @@
-"""Which areas' prices move together, and which are one market."""
+"""Which areas clear at one price, and so are one market."""
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import HOUR, micros, period_number
@@ -12,38 +12,9 @@ from spotwatt.scaling.components import smallest_connected
 from spotwatt.scaling.tiles import Tile, block_of_area, count_blocks, map_tiles
 from spotwatt.sources.scratch import materialize
 
-# Correlations that agree to this many decimals are tied.
-RANKING_DECIMALS = 9
-
 HOURS_PER_MASK = 64
 
 
-def most_correlated_areas(
-    daily: DataFrame, top: int = 3, min_days: int = 5, areas_per_block: int = 1024
-) -> DataFrame:
-    """For each area of ``daily_prices``, the partners that correlate best on their common days.
-
-    The search is exact. An area's best partners overall are among its best in each tile, so tiles
-    return only those.
-    """
-    day_prices = F.collect_list(F.struct(F.unix_date("date").alias("day"), "avg_price"))
-    series = materialize(daily.groupBy("area").agg(day_prices.alias("prices")))
-    series = series.where(F.size("prices") >= min_days)
-    n_blocks = count_blocks(series, areas_per_block)
-    dealt = series.withColumn("block", block_of_area(n_blocks)).withColumn(
-        "other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    )
-    candidates = map_tiles(
-        dealt,
-        partial(_best_partners, top=top, min_days=min_days),
-        "area string, partner string, correlation double, n_days bigint, score double",
-    )
-    best_first = Window.partitionBy("area").orderBy(F.desc("score"), "partner")
-    return candidates.select(
-        "area", F.row_number().over(best_first).alias("place"), "partner", "correlation", "n_days"
-    ).where(F.col("place") <= top)
-
-
 def price_zones(
     prices: DataFrame, min_hours: int = 10, min_share: float = 0.5, areas_per_block: int = 128
 ) -> DataFrame:
@@ -106,9 +77,7 @@ def _links(tile: Tile, min_hours: int, min_share: float) -> pa.Table:
     prices = tile.matrix("prices", np.nan)
     hours = tile.matrix("hours", 0).view(np.uint64)
     linked = np.zeros((len(tile), len(tile)), dtype=bool)
-    for row in range(len(tile)):
-        partners = tile.partners(row)
-        partners = partners[partners > row]
+    for row, partners in enumerate(map(np.flatnonzero, np.triu(tile.pairs()))):
         n_equal = (prices[partners] == prices[row]).sum(axis=1)
         n_common = np.bitwise_count(hours[partners] & hours[row]).sum(axis=1)
         linked[row, partners] = (n_equal >= min_hours) & (n_equal >= min_share * n_common)
@@ -131,38 +100,3 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
         if np.array_equal(lowered, first):
             return first
         first = lowered[lowered]
-
-
-def _best_partners(tile: Tile, top: int, min_days: int) -> pa.Table:
-    prices = tile.matrix("prices", np.nan)
-    found = []
-    for row in range(len(tile)):
-        partners = tile.partners(row)
-        correlation, n_days = _pearson(prices[row], prices[partners])
-        score = correlation.round(RANKING_DECIMALS)
-        comparable = np.flatnonzero((n_days >= min_days) & np.isfinite(correlation))
-        best = comparable[np.argsort(-score[comparable], kind="stable")[:top]]
-        own = np.full(len(best), row)
-        found.append((own, partners[best], correlation[best], n_days[best], score[best]))
-    rows, partners, *figures = map(np.concatenate, zip(*found))
-    return pa.table(
-        [tile.areas.take(rows), tile.areas.take(partners), *figures],
-        names=["area", "partner", "correlation", "n_days", "score"],
-    )
-
-
-def _pearson(series: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The correlation of a series with each other one where both have values, and how often."""
-    common = ~np.isnan(series) & ~np.isnan(others)
-    counts = common.sum(axis=1)
-    first_common = common.argmax(axis=1, keepdims=True)
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        # Subtracting a member first makes a constant series exactly zero, and its result NaN.
-        shifted = np.where(common, values - np.take_along_axis(values, first_common, axis=1), 0)
-        return (shifted - shifted.sum(axis=1, keepdims=True) / counts[:, None]) * common
-
-    with np.errstate(divide="ignore", invalid="ignore"):
-        own, other = centred(np.broadcast_to(series, others.shape)), centred(others)
-        spreads = np.sqrt(np.vecdot(own, own)) * np.sqrt(np.vecdot(other, other))
-        return np.clip(np.vecdot(own, other) / spreads, -1, 1), counts

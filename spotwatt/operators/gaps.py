@@ -12,13 +12,14 @@ from spotwatt.functions.times import (
     HOUR,
     elapsed,
     hour_of_day,
+    micros,
     period_number,
     period_start_time,
 )
-from spotwatt.operators.parsing import evaluate_once
 from spotwatt.operators.readings import feed_amount, hourly_prices, is_placed, on_whole_hours
 from spotwatt.scaling.joins import Lookup
-from spotwatt.scaling.windows import add_previous
+from spotwatt.scaling.windows import add_earlier_maximum, add_previous
+from spotwatt.sources.scratch import materialize
 
 HOURS_PER_DAY = DAY // HOUR
 
@@ -81,55 +82,24 @@ def fill_price_gaps(records: DataFrame, longest_gap: int = 6) -> DataFrame:
 def late_arrivals(records: DataFrame, allowed: timedelta = DAY) -> DataFrame:
     """The records whose hour lay more than ``allowed`` behind the newest that their feed had seen.
 
-    A running maximum over a feed would sort half the table in one task. But that maximum only
-    rises when an hour is seen for the first time, so it is computed on one row per feed and hour,
-    and the records look it up without being shuffled.
+    A running maximum over a feed would sort half the table in one task. But it only depends on when
+    each hour was first seen. That gives every hour a deadline, which the records look up without
+    being shuffled; only those that miss it go on to learn which hour was the newest.
     """
     dated = records.where(F.col("hour_utc").isNotNull()).select(
-        "event_id",
-        "source_topic",
-        F.col("price_area").alias("area"),
-        "hour_utc",
-        "ingested_at",
-        period_number("ingested_at", DAY).alias("ingest_day"),
+        "event_id", "source_topic", F.col("price_area").alias("area"), "hour_utc", "ingested_at"
     )
-
-    def is_behind(newest: str) -> Column:
-        return elapsed("hour_utc", newest, HOUR) > allowed / HOUR
-
-    seen = F.filter("steps", lambda step: step["seen_at"] < F.col("ingested_at"))
-    suspects = (
-        Lookup(_newest_hours_by_day(dated), ["source_topic", "ingest_day"])
-        .attach_to(dated)
-        .where(is_behind("newest_by_midnight"))
-        .select(*dated.columns, F.array_max(seen)["newest_seen"].alias("newest_seen"))
-        .drop("ingested_at", "ingest_day")
-    )
-    late = evaluate_once(suspects).where(is_behind("newest_seen"))
-    return late.withColumn("hours_behind", elapsed("hour_utc", "newest_seen", HOUR))
-
-
-def _newest_hours_by_day(dated: DataFrame) -> DataFrame:
-    """Per feed and ingest day, the ``steps``: each hour that was the newest, and since when."""
-    hours = dated.groupBy("source_topic", F.col("hour_utc").alias("newest_seen")).agg(
-        F.min("ingested_at").alias("seen_at"), F.max("ingested_at").alias("last_at")
-    )
-    by_arrival = Window.partitionBy("source_topic").orderBy("seen_at")
-    whole_feed = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rises = hours.withColumns(
-        {
-            "is_newest": F.col("newest_seen") == F.max("newest_seen").over(by_arrival),
-            "last_at": F.max("last_at").over(whole_feed),
-        }
-    ).where("is_newest")
-    holds_until = F.coalesce(F.lead("seen_at").over(by_arrival), "last_at").alias("holds_until")
-    days = F.sequence(period_number("seen_at", DAY), period_number("holds_until", DAY))
+    feed_hour = ["source_topic", "hour_utc"]
+    hours = materialize(dated.groupBy(feed_hour).agg(F.min("ingested_at").alias("ingested_at")))
+    newest_first = Window.partitionBy("source_topic").orderBy(F.unix_micros("hour_utc").desc())
+    far_ahead = newest_first.rangeBetween(Window.unboundedPreceding, -micros(allowed) - 1)
+    deadlines = hours.select(*feed_hour, F.min("ingested_at").over(far_ahead).alias("deadline"))
+
+    timed = Lookup(deadlines, feed_hour).attach_to(dated)
+    late = timed.where(F.col("ingested_at") > F.col("deadline")).select(dated.columns)
+    sightings = hours.withColumnRenamed("hour_utc", "newest_seen")
     return (
-        rises.select("source_topic", "newest_seen", "seen_at", holds_until)
-        .withColumn("ingest_day", F.explode(days))
-        .groupBy("source_topic", "ingest_day")
-        .agg(
-            F.collect_list(F.struct("newest_seen", "seen_at")).alias("steps"),
-            F.max("newest_seen").alias("newest_by_midnight"),
-        )
+        add_earlier_maximum(late, sightings, ["source_topic"], "ingested_at", "newest_seen")
+        .drop("ingested_at")
+        .withColumn("hours_behind", elapsed("hour_utc", "newest_seen", HOUR))
     )

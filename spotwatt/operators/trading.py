@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import MARKET_ZONE
+from spotwatt.functions.numbers import RANKING_DECIMALS
 from spotwatt.functions.times import (
     HOUR,
     hour_of_day,
@@ -19,9 +20,6 @@ from spotwatt.operators.readings import area_hours, hourly_prices, on_whole_hour
 # Peak load is traded for these local hours, first and last, from Monday to Friday.
 PEAK_HOURS = (8, 19)
 
-# Mean prices that agree to this many decimals are tied.
-RANKING_DECIMALS = 9
-
 
 def base_peak_prices(records: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """The mean hourly price per area and local month: over all, peak and off-peak hours."""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.operators import (
+    correlation,
     coupling,
     daily,
     history,
@@ -261,7 +262,7 @@ FROM fits
 
 def area_price_correlation(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
     """Find for each area the other areas whose daily prices move most like its own."""
-    return coupling.most_correlated_areas(daily_prices(_hourly_prices(spark, folder)), top)
+    return correlation.most_correlated_areas(daily_prices(_hourly_prices(spark, folder)), top)
 
 
 AREA_PRICE_CORRELATION_SQL = f"""

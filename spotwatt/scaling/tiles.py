@@ -56,10 +56,11 @@ class Tile:
     def __len__(self) -> int:
         return len(self.areas)
 
-    def partners(self, row: int) -> np.ndarray:
-        """The rows that a row is compared with in this tile, in area order."""
-        opposite = np.flatnonzero(self._blocks == self._other_blocks[row])
-        return opposite[opposite != row]
+    def pairs(self) -> np.ndarray:
+        """A mask of the rows that each row is compared with in this tile."""
+        opposite = self._other_blocks[:, None] == self._blocks
+        np.fill_diagonal(opposite, False)
+        return opposite
 
     def matrix(self, column: str, missing: float) -> np.ndarray:
         """Spread a column of (time, value) lists into one row per area and one column per time."""

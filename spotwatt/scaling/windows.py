@@ -1,7 +1,7 @@
-"""Look back a fixed time along a series, without sorting its whole history in one task.
+"""Look back along a series, without sorting its whole history in one task.
 
-A series is cut into stretches of time that are sorted apart. Rows are lent to the following
-stretch as its history, and dropped from it again afterwards.
+A series is cut into parts that are sorted apart. Each part is lent the rows that it needs as its
+history, and these are dropped from it again afterwards.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import micros
+from spotwatt.scaling.shuffles import shuffle_width
 
 STRETCH = timedelta(weeks=10)
 
@@ -63,6 +64,29 @@ def add_trailing_moments(
     return halves.select(*rows.columns, n.alias("n"), mean.alias("mean"), stddev.alias("stddev"))
 
 
+def add_earlier_maximum(
+    rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, value: str
+) -> DataFrame:
+    """Add to distinct rows the greatest ``value`` of the strictly earlier ``marks`` of their key.
+
+    This is an as-of join with a far smaller side. The rows are dealt out evenly whatever their key
+    or time, and every share gets a copy of the marks that raise the maximum.
+    """
+    n_shares = shuffle_width(rows)
+    so_far = F.max(value).over(Window.partitionBy(*key).orderBy(time))
+    rises = marks.withColumn("rises", F.col(value) == so_far).where("rises")
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))).alias("share")
+    in_order = Window.partitionBy(*key, "share").orderBy(F.unix_micros(time))
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("share", F.pmod(F.xxhash64(*rows.columns), F.lit(n_shares)))
+        .unionByName(rises.select(*key, time, value, every_share), allowMissingColumns=True)
+        .withColumn("greatest", F.max(value).over(earlier))
+        .where(F.col(value).isNull())
+        .select(*rows.columns, F.col("greatest").alias(value))
+    )
+
+
 def _stretch_of(instant: Column, length: int) -> Column:
     """The start of the stretch that holds an instant, in microseconds."""
     return instant - F.pmod(instant, F.lit(length))

@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from datetime import date
 
 import pytest
 
@@ -9,8 +10,8 @@ from spotwatt import cli
 from spotwatt.feeds import DATASETS
 from spotwatt.queries import feeds, live, messages, report
 from spotwatt.sources.tables import read_table
-from tests.builders import price, production
-from tests.comparing import assert_matches_sql
+from tests.builders import price, production, record, write_archive
+from tests.comparing import assert_matches_sql, rows
 
 
 @pytest.fixture
@@ -81,6 +82,14 @@ def test_query_takes_options_from_the_environment(spark, tmp_path, archive, run,
     assert assert_matches_sql(result, report.LATEST_PRICES_SQL, archive) == 20
 
 
+def test_query_takes_parameters(spark, tmp_path, run):
+    days = ("2030-01-01", "2030-03-01")
+    write_archive(tmp_path, market_records=[record(a, d, eur=1, mwh=2) for a in "AB" for d in days])
+    parameters = "--set area=B --set as_of=2030-04-01"
+    run("query --name area_series --archive {out} --output {out}/result " + parameters)
+    assert rows(spark.read.parquet(f"{tmp_path}/result")) == [(date(2030, 3, 1), 1, 2)]
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -89,6 +98,8 @@ def test_query_takes_options_from_the_environment(spark, tmp_path, archive, run,
         "consume --records jdbc:none --checkpoint {out} --broker {out}",
         "resume --commits {data} --group g --output {out} --checkpoint {out} --broker {out}",
         "validate --messages {data} --output {out} --topics only_one",
+        "query --name latest_prices --archive {data} --set area=A",
+        "query --name latest_prices --archive {data} --set limit=many",
         "query --name unknown --archive {data}",
     ],
 )

@@ -70,12 +70,18 @@ def test_json_is_parsed_once_and_without_python(plan, name):
     assert "Python" not in text
 
 
-@pytest.mark.parametrize("name", ["late_arrivals", "newest_hourly_facts"])
-def test_lookups_do_not_shuffle_the_table(plan, name):
-    text = plan(name)
+def test_newest_facts_are_found_without_shuffling_the_table(plan):
+    text = plan("newest_hourly_facts")
     assert count_nodes(text, "BroadcastHashJoin") == 1 and count_nodes(text, "Exchange") == 0
 
 
+def test_punctual_records_are_dropped_before_any_shuffle(plan):
+    before_shuffle, after = re.split(r"\n\(\d+\) Exchange", plan("late_arrivals"), maxsplit=1)
+    assert count_nodes(before_shuffle, "BroadcastHashJoin") == 1
+    assert re.search(r"Join condition: \(ingested_at#\d+ > deadline", before_shuffle)
+    assert count_nodes(after, "Scan parquet") == 0
+
+
 @pytest.mark.parametrize(
     "name", ["capture_prices", "delivery_day_table", "hourly_price_production", "monthly_history"]
 )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotwatt.operators import coupling
+from spotwatt.operators.correlation import most_correlated_areas
 from spotwatt.operators.readings import daily_prices, hourly_prices
 from spotwatt.operators.revisions import revision_history
 from spotwatt.queries import market, tables
@@ -118,7 +119,7 @@ def test_block_size_does_not_change_pairwise_results(spark, data_dir, areas_per_
     folder = data_dir / "sf0.01"
     prices = hourly_prices(Archive(spark, str(folder)).records())
     zones = coupling.price_zones(prices, areas_per_block=areas_per_block)
-    partners = coupling.most_correlated_areas(daily_prices(prices), areas_per_block=areas_per_block)
+    partners = most_correlated_areas(daily_prices(prices), areas_per_block=areas_per_block)
     assert_matches_sql(zones, market.COUPLED_PRICE_ZONES_SQL, folder)
     assert_matches_sql(partners, market.AREA_PRICE_CORRELATION_SQL, folder)
 
@@ -145,6 +146,19 @@ def test_correlation_ties_go_by_code_point_and_constant_series_have_none(spark):
     series |= {"flat where it overlaps": [0.1] * 5 + [9.0], "short": rising[:4]}
     days = [(a, date(2022, 5, d + 1), p) for a, ps in series.items() for d, p in enumerate(ps)]
     daily = frame(spark, "area string, date date, avg_price double", days)
-    best = coupling.most_correlated_areas(daily)
+    best = most_correlated_areas(daily)
     assert rows(best.where("area = 'B'").orderBy("place"), "partner") == [("Z",), ("a",), ("￮",)]
     assert best.count() == 15
+
+
+def test_best_partner_is_found_where_a_series_hardly_moves(spark):
+    dice = Random(9)
+    shape = [dice.gauss(0, 1) for _ in range(8)]
+    series = {f"rival {n}": [x + dice.gauss(0, 0.1) for x in shape] for n in range(200)}
+    series |= {"own": shape, "faint": [50 + x * 1e-7 for x in shape] + [9000.0]}
+    days = [(a, date(2022, 5, d + 1), p) for a, ps in series.items() for d, p in enumerate(ps)]
+    best = most_correlated_areas(frame(spark, "area string, date date, avg_price double", days))
+    own = series.pop("own")
+    exact = sorted(series, key=lambda area: -statistics.correlation(own, series[area][:8]))[:3]
+    assert exact[0] == "faint"
+    assert rows(best.where("area = 'own'").orderBy("place"), "partner") == [(a,) for a in exact]
