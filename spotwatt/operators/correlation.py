@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import RANKING_DECIMALS
-from spotwatt.scaling.tiles import Tile, block_of_area, count_blocks, map_tiles
+from spotwatt.scaling.joins import Lookup
+from spotwatt.scaling.tiles import Tile, block_of_area, count_blocks, fingerprint, map_tiles
 from spotwatt.sources.scratch import materialize
 
 # A variance that keeps this share of its sum of squares has lost few digits. Correlations from such
@@ -23,13 +24,28 @@ def most_correlated_areas(
     """For each area of ``daily_prices``, the partners that correlate best on their common days.
 
     The search is exact. An area's best partners overall are among its best in each tile, so tiles
-    return only those.
+    return only those. Of areas with the same series only the first few can be anyone's partner, and
+    all further ones have the same partners as the last of those few.
     """
     day_prices = F.collect_list(F.struct(F.unix_date("date").alias("day"), "avg_price"))
-    series = materialize(daily.groupBy("area").agg(day_prices.alias("prices")))
-    series = series.where(F.size("prices") >= min_days)
-    n_blocks = count_blocks(series, areas_per_block)
-    dealt = series.withColumn("block", block_of_area(n_blocks)).withColumn(
+    areas = materialize(
+        daily.groupBy("area")
+        .agg(day_prices.alias("prices"), fingerprint("date", "avg_price").alias("series"))
+        .where(F.size("prices") >= min_days)
+    )
+    twin_no = F.row_number().over(Window.partitionBy("series").orderBy("area"))
+    compared = materialize(areas.withColumn("twin_no", twin_no).where(F.col("twin_no") <= top + 1))
+    best = materialize(_search(compared.select("area", "prices"), top, min_days, areas_per_block))
+
+    last_twins = compared.where(F.col("twin_no") == top + 1).select("area", "series")
+    shared = best.join(last_twins, "area").withColumnRenamed("area", "last_twin")
+    twins = Lookup(shared, ["series"]).attach_to(areas.select("area", "series"))
+    return best.union(twins.where(F.col("area") > F.col("last_twin")).select(best.columns))
+
+
+def _search(areas: DataFrame, top: int, min_days: int, areas_per_block: int) -> DataFrame:
+    n_blocks = count_blocks(areas, areas_per_block)
+    dealt = areas.withColumn("block", block_of_area(n_blocks)).withColumn(
         "other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     )
     candidates = map_tiles(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.times import HOUR, micros, period_number
 from spotwatt.scaling.components import smallest_connected
-from spotwatt.scaling.tiles import Tile, block_of_area, count_blocks, map_tiles
+from spotwatt.scaling.joins import Lookup
+from spotwatt.scaling.tiles import Tile, block_of_area, count_blocks, fingerprint, map_tiles
 from spotwatt.sources.scratch import materialize
 
 HOURS_PER_MASK = 64
@@ -22,30 +23,52 @@ def price_zones(
 
     Two areas are linked if their prices are equal in ``min_hours`` hours, and in ``min_share`` of
     the hours in which both have one. A zone is all that chains of links connect, named after its
-    smallest area. Links are never listed: a tile returns each area's number of links and one area
-    that stands for all that it reaches within the tile.
+    smallest area. Areas with the very same prices are all linked, and the smallest stands for them.
     """
     prices = materialize(prices)
-    areas = materialize(_hours_with_a_price(prices))
-    blocked = prices.withColumn("block", block_of_area(count_blocks(areas, areas_per_block)))
-    shared = _prices_shared_with_blocks(blocked).where(F.size("prices") >= min_hours)
-    linked = materialize(
-        map_tiles(
-            shared.join(areas, "area"),
-            partial(_links, min_hours=min_hours, min_share=min_share),
-            "area string, reaches string, n_links bigint",
-        )
+    series = fingerprint("hour_utc", "price").alias("series")
+    areas = materialize(prices.groupBy("area").agg(series, F.count("*").alias("n_hours")))
+    leaders = materialize(
+        areas.where(F.col("n_hours") >= min_hours)
+        .groupBy("series")
+        .agg(F.min("area").alias("area"), F.count("*").alias("n_twins"))
     )
-    roots = smallest_connected(linked.select("area", "reaches"))
+    linked = materialize(_link(prices, leaders, min_hours, min_share, areas_per_block))
+    roots = smallest_connected(linked.select("area", "zone")).toDF("area", "zone")
     zoned = (
-        areas.select("area", F.col("area").alias("zone"), F.lit(0).alias("n_links"))
-        .union(linked)
-        .union(roots.withColumn("n_links", F.lit(0)))
+        leaders.withColumns({"zone": F.col("area"), "n_links": F.col("n_twins") - 1})
+        .unionByName(linked, allowMissingColumns=True)
+        .unionByName(roots, allowMissingColumns=True)
         .groupBy("area")
-        .agg(F.min("zone").alias("zone"), F.sum("n_links").alias("n_links"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("series", "n_twins", "zone")),
+            F.sum("n_links").alias("n_links"),
+        )
+    )
+    sizes = zoned.groupBy("zone").agg(F.sum("n_twins").alias("zone_size"))
+    return (
+        Lookup(zoned.drop("area").join(sizes, "zone"), ["series"])
+        .attach_to(areas, "left")
+        .select("area", F.coalesce("zone", "area").alias("zone"), "zone_size", "n_links")
+        .fillna({"zone_size": 1, "n_links": 0})
+    )
+
+
+def _link(
+    prices: DataFrame, leaders: DataFrame, min_hours: int, min_share: float, areas_per_block: int
+) -> DataFrame:
+    """Per tile and leader, its ``n_links`` there and the smallest area that it reaches, ``zone``.
+
+    The links themselves are never listed, as a zone can have quadratically many.
+    """
+    block = block_of_area(count_blocks(leaders, areas_per_block)).alias("block")
+    blocked = Lookup(leaders.select("area", "n_twins", block), ["area"]).attach_to(prices)
+    shared = _prices_shared_with_blocks(blocked).where(F.size("prices") >= min_hours)
+    return map_tiles(
+        shared.join(_hours_with_a_price(blocked), "area"),
+        partial(_link_tile, min_hours=min_hours, min_share=min_share),
+        "area string, zone string, n_links bigint",
     )
-    sizes = zoned.groupBy("zone").agg(F.count("*").alias("zone_size"))
-    return zoned.join(sizes, "zone").select("area", "zone", "zone_size", "n_links")
 
 
 def _hours_with_a_price(prices: DataFrame) -> DataFrame:
@@ -68,12 +91,12 @@ def _prices_shared_with_blocks(prices: DataFrame) -> DataFrame:
     return (
         prices.join(meetings, ["hour_utc", "price"])
         .withColumn("other_block", F.explode("blocks"))
-        .groupBy("area", "block", "other_block")
+        .groupBy("area", "n_twins", "block", "other_block")
         .agg(F.collect_list(hour_price).alias("prices"))
     )
 
 
-def _links(tile: Tile, min_hours: int, min_share: float) -> pa.Table:
+def _link_tile(tile: Tile, min_hours: int, min_share: float) -> pa.Table:
     prices = tile.matrix("prices", np.nan)
     hours = tile.matrix("hours", 0).view(np.uint64)
     linked = np.zeros((len(tile), len(tile)), dtype=bool)
@@ -86,8 +109,8 @@ def _links(tile: Tile, min_hours: int, min_share: float) -> pa.Table:
     return pa.table(
         {
             "area": tile.areas.take(rows),
-            "reaches": tile.areas.take(_first_reachable(linked)[rows]),
-            "n_links": linked[rows].sum(axis=1),
+            "zone": tile.areas.take(_first_reachable(linked)[rows]),
+            "n_links": linked[rows] @ tile.values("n_twins"),
         }
     )
 

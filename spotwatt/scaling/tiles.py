@@ -2,7 +2,7 @@
 
 Areas are hashed into blocks of bounded size. A tile is two blocks, or one block with itself, and
 every pair of areas falls in exactly one tile. A task compares the series of its tile as matrices,
-and returns only a summary per area.
+and returns only a summary per area. Areas with the same series need to be compared only once.
 """
 
 import math
@@ -14,7 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.scaling.shuffles import spread_by
+from spotwatt.functions.columns import ColumnOrName
+from spotwatt.scaling.shuffles import shuffle_width
+
+
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """Aggregate: 128 bits that tell whether two groups hold the same distinct rows."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("low", "high"))
+    return F.struct(*halves)
 
 
 def count_blocks(areas: DataFrame, areas_per_block: int) -> int:
@@ -38,10 +45,11 @@ def map_tiles(series: DataFrame, compare: Callable[["Tile"], pa.Table], schema:
     def compare_rows(rows: pa.Table) -> pa.Table:
         return compare(Tile(rows))
 
-    blocks = ("block", "other_block")
-    tile = {"low_block": F.least(*blocks), "high_block": F.greatest(*blocks)}
-    tiled = spread_by(series.withColumns(tile), *tile)
-    return tiled.groupBy(*tile).applyInArrow(compare_rows, schema)
+    low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
+    # Tiles are few and heavy, so they are numbered and dealt out in turn rather than hashed.
+    tiled = series.withColumn("tile", (high / 2 * (high + 1) + low).cast("int"))
+    dealt = tiled.repartitionById(shuffle_width(series), F.col("tile"))
+    return dealt.groupBy("tile").applyInArrow(compare_rows, schema)
 
 
 class Tile:
@@ -49,16 +57,18 @@ class Tile:
 
     def __init__(self, rows: pa.Table) -> None:
         self._rows = rows.sort_by("area")
-        self._blocks = self._rows["block"].to_numpy()
-        self._other_blocks = self._rows["other_block"].to_numpy()
         self.areas = self._rows["area"]
 
     def __len__(self) -> int:
         return len(self.areas)
 
+    def values(self, column: str) -> np.ndarray:
+        """A numeric column."""
+        return self._rows[column].to_numpy()
+
     def pairs(self) -> np.ndarray:
         """A mask of the rows that each row is compared with in this tile."""
-        opposite = self._other_blocks[:, None] == self._blocks
+        opposite = self.values("other_block")[:, None] == self.values("block")
         np.fill_diagonal(opposite, False)
         return opposite
 

@@ -12,7 +12,7 @@ from spotwatt.operators import coupling
 from spotwatt.operators.correlation import most_correlated_areas
 from spotwatt.operators.readings import daily_prices, hourly_prices
 from spotwatt.operators.revisions import revision_history
-from spotwatt.queries import market, tables
+from spotwatt.queries import equivalent_sql, market, tables
 from spotwatt.scaling.components import smallest_connected
 from spotwatt.scaling.joins import Lookup
 from spotwatt.scaling.medians import exact_medians
@@ -124,6 +124,20 @@ def test_block_size_does_not_change_pairwise_results(spark, data_dir, areas_per_
     assert_matches_sql(partners, market.AREA_PRICE_CORRELATION_SQL, folder)
 
 
+def test_areas_with_the_same_prices_get_the_results_of_all_pairs(spark, tmp_path):
+    dice = Random(7)
+    table = []
+    for number in range(25):
+        days = dice.sample(range(16), dice.choice([4, 9, 14, 16]))
+        series = {day: day % 5 + number % 3 + (dice.random() < 0.15) for day in days}
+        for twin in range(dice.choice([1, 2, 4, 5, 9])):
+            area = f"{dice.choice('ABC')}{number}-{twin}"
+            table += [record(area, hour(24 * day), eur=eur) for day, eur in series.items()]
+    folder = write_archive(tmp_path, market_records=table)
+    for query in (market.coupled_price_zones, market.area_price_correlation):
+        assert assert_matches_sql(query(spark, str(folder)), equivalent_sql(query), folder) > 50
+
+
 def test_zones_need_both_enough_hours_and_half_of_the_common_ones(spark):
     def pair(left, right, first_hour, n_equal, n_common):
         for n in range(n_common):
@@ -134,6 +148,7 @@ def test_zones_need_both_enough_hours_and_half_of_the_common_ones(spark):
     prices += [*pair("C", "D", 200, 9, 9), *pair("C", "E", 300, 10, 21)]
     crowd = [f"K{number:02}" for number in range(60)]
     prices += [(area, hour(n), 5.5) for area in crowd for n in range(12)]
+    prices += [(area, hour(12), float(number)) for number, area in enumerate(crowd[:40])]
     zones = coupling.price_zones(frame(spark, HOURLY_PRICES, prices), areas_per_block=16)
     expected = [("A", "A", 3, 1), ("B", "A", 3, 1), ("C", "A", 3, 2)]
     expected += [("D", "D", 1, 0), ("E", "E", 1, 0)]
