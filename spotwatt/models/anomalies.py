@@ -10,6 +10,7 @@ from spotwatt.operators.readings import feed_amount, is_placed
 from spotwatt.scaling.numbering import number_rows
 from spotwatt.scaling.shuffles import spread_by
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
+from spotwatt.sources.scratch import materialize
 
 # Plants and markets change, so each year has its own norms. That also bounds what one task holds.
 SERIES_KEY = ("source_topic", "price_area", "production_type", "year")
@@ -73,7 +74,9 @@ def anomalous_readings(
         F.greatest(distance, F.when(is_impossible, threshold)).alias("score"),
         "reason",
     )
-    worst_first = scored.where(F.col("score") >= threshold).orderBy(F.desc("score"), "event_id")
+    # Sorting first samples its input, which would compute all norms a second time.
+    found = materialize(scored.where(F.col("score") >= threshold))
+    worst_first = found.orderBy(F.desc("score"), "event_id")
     return number_rows(worst_first, "place").select("place", *scored.columns)
 
 

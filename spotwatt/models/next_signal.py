@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotwatt.functions.numbers import finite
 from spotwatt.functions.signals import AVOID, BUY, MONITOR, decision
 from spotwatt.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ def _judge_days(daily: DataFrame) -> DataFrame:
 
     def standing(value: str, mean: str, spread: str) -> Column:
         distance = F.try_divide(F.col(value) - F.col(mean), F.col(spread))
-        return F.tanh(2 * F.coalesce(distance, F.lit(0.0)))
+        return F.tanh(2 * F.coalesce(finite(distance), F.lit(0.0)))
 
     return daily.join(market, "date").select(
         "area",

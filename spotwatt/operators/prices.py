@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotwatt.functions.numbers import nan_as_null
 from spotwatt.functions.times import HOUR, micros, utc_date
 from spotwatt.scaling.windows import add_trailing_moments
 
@@ -46,7 +47,8 @@ def price_spikes(
         F.try_divide(F.col("price") - F.col("mean"), F.col("stddev")).alias("z_score"),
         F.col("n").alias("n_history"),
     )
-    return compared.where((F.col("n_history") >= min_history) & (F.abs("z_score") > threshold))
+    stands_out = F.abs(nan_as_null("z_score")) > threshold
+    return compared.where((F.col("n_history") >= min_history) & stands_out)
 
 
 def smooth_daily_prices(

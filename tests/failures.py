@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from spotwatt.sources.files import Location
 
@@ -30,3 +31,11 @@ def forget_last_batch(log: Path) -> None:
     last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
     (log / str(last)).unlink()
     (log / f".{last}.crc").unlink(missing_ok=True)
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as if its executors were lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

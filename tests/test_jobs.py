@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import cache
 
 import pytest
 
@@ -13,6 +14,7 @@ from spotwatt.plans.end_to_end import feeds_to_signals
 from spotwatt.plans.fetch import inspect_range
 from spotwatt.plans.publish import publish_feeds
 from spotwatt.plans.validate import validate_messages
+from spotwatt.queries import feeds
 from spotwatt.sources.archive import Archive
 from spotwatt.sources.records import RecordTable
 from spotwatt.sources.tables import read_table
@@ -20,7 +22,7 @@ from spotwatt.sources.topics import FolderBroker
 from tests import builders as make
 from tests.builders import NAN, at, fact, price, production, record, response
 from tests.comparing import assert_same_rows, rows
-from tests.failures import forget_last_batch, stopped_before_write
+from tests.failures import forget_last_batch, lose_executor_data, stopped_before_write
 
 
 def test_producer_accounts_for_every_answer_and_record(spark, tmp_path, caplog):
@@ -49,6 +51,25 @@ def test_producer_accounts_for_every_answer_and_record(spark, tmp_path, caplog):
     assert "Elspotprices: 3 records fetched, 1 sent, 2 skipped" in caplog.text
 
 
+@pytest.mark.parametrize("scale", ["sf0.1", None], ids=["ordinary", "odd"])
+def test_payloads_say_what_the_answers_said(spark, data_dir, odd_archive, scale):
+    folder = str(data_dir / scale if scale else odd_archive)
+    bodies = dict(rows(Archive(spark, folder).responses(), "response_id", "body"))
+    elements_of = cache(lambda response_id: json.loads(bodies[response_id])["records"])
+    landed = {}
+    for row in feeds.explode_responses(spark, folder).toArrow().to_pylist():
+        element = elements_of(row["response_id"])[row["position"]]
+        fetched = element["fields"] if row["wrapped"] else element
+        assert json.loads(row["payload"]) == fetched
+        landed[row["response_id"], row["position"]] = fetched
+
+    sent = rows(feeds.publish_feeds(spark, folder).drop("topic"))
+    assert 0 < len(sent) < len(landed)
+    for response_id, position, area, hour, payload in sent:
+        tidied = {"PriceArea": area} | ({} if hour is None else {"HourUTC": hour})
+        assert json.loads(payload) == landed[response_id, position] | tidied
+
+
 def test_inspection_reports_failed_requests(spark, tmp_path, caplog):
     hours = ["2022-04-30T23", "2022-05-01T00", "2022-05-01 23", "2022-05-02T00"]
     fetched = [price(HourUTC=f"{hour}:00:00") for hour in hours]
@@ -97,6 +118,16 @@ def test_loads_append_facts_under_rising_ids(spark, tmp_path):
     assert rows(read_table(spark, str(paths[1])), "event_id") == [("no area",)]
 
 
+def test_fact_ids_outlive_the_executors(spark, tmp_path, odd_archive):
+    in_any_order = Archive(spark, str(odd_archive)).records().repartition(5).distinct()
+    facts = hourly.load_facts(in_any_order, tmp_path / "facts", tmp_path / "refused")
+    numbered = rows(facts, "fact_id", "event_id")
+    lose_executor_data(spark)
+    assert_same_rows(facts.select("fact_id", "event_id"), numbered)
+    stored = hourly.fact_table(spark, tmp_path / "facts").read()
+    assert_same_rows(stored, rows(facts, *stored.columns))
+
+
 @pytest.fixture
 def stored_facts(spark, tmp_path):
     table = hourly.fact_table(spark, tmp_path / "facts")

@@ -262,6 +262,16 @@ class TestEveryForecast:
         assert len(original) > 20
         assert_same_rows(predictions_through_the_day(altered), original)
 
+    def test_an_absurd_value_spoils_no_prediction(self, spark, prepare, predict):
+        table = [
+            record(area, f"2022-04-{day}", eur=eur + day, mwh=100 - eur, kind="Wind")
+            for area, eur in (("A", 10), ("B", 50), ("C", 60))
+            for day in range(18, 27)
+        ]
+        table.append(record("C", "2022-04-21", eur=1e300, mwh=1e300, kind="Wind"))
+        predicted = rows(predict(prepare(records(spark, table)), TEST_FROM))
+        assert len(predicted) == 9 and all(math.isfinite(row[-1]) for row in predicted)
+
     def test_series_are_served_without_any_training(self, spark, prepare, predict):
         new = [record("A", f"2022-05-0{day}", eur=0, mwh=-1, kind="Tidal") for day in (1, 2, 9)]
         predicted = rows(predict(prepare(records(spark, new)), TEST_FROM))
