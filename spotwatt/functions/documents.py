@@ -44,7 +44,11 @@ class Document:
 
     def is_object(self) -> Column:
         """Whether the document is a JSON object; false for text that could not be parsed."""
-        return self._as("struct<>").isNotNull()
+        casts_to_struct = self._as("struct<>").isNotNull()
+        if self.source is None:
+            return casts_to_struct
+        # The cast walks all members, whereas the first character nearly always tells.
+        return F.col(self.name).isNotNull() & (F.col(self.source).startswith("{") | casts_to_struct)
 
     def members(self) -> Column:
         """An object as a map of variants; null for any other value."""
@@ -86,8 +90,8 @@ class Document:
         return F.when(numeric, self.member(key, "double"))
 
     def to_json(self) -> Column:
-        """The document as compact JSON text."""
-        return F.to_json(self._as("variant"))
+        """The document as compact JSON text. Spark prints a map far faster than a variant."""
+        return F.coalesce(F.to_json(self.members()), F.to_json(self._as("variant")))
 
     def to_json_with(self, updates: Mapping[str, Column]) -> Column:
         """An object as JSON text with some keys set. A null update leaves its key as it is."""
@@ -100,7 +104,7 @@ class Document:
     def source_with(self, key: str, json_value: Column) -> Column:
         """The source text of a non-empty object, with a key that it lacks put first.
 
-        This is many times cheaper than :meth:`to_json_with`, which prints every member again.
+        This is much cheaper than :meth:`to_json_with`, which prints every member again.
         """
         members = F.substr(self.source, F.instr(self.source, "{") + 1)
         return F.concat(F.lit(f'{{"{key}": '), json_value, F.lit(", "), members)

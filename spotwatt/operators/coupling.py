@@ -99,11 +99,15 @@ def _prices_shared_with_blocks(prices: DataFrame) -> DataFrame:
 def _link_tile(tile: Tile, min_hours: int, min_share: float) -> pa.Table:
     prices = tile.matrix("prices", np.nan)
     hours = tile.matrix("hours", 0).view(np.uint64)
+    n_shared = np.isfinite(prices).sum(axis=1)
     linked = np.zeros((len(tile), len(tile)), dtype=bool)
     for row, partners in enumerate(map(np.flatnonzero, np.triu(tile.pairs()))):
-        n_equal = (prices[partners] == prices[row]).sum(axis=1)
         n_common = np.bitwise_count(hours[partners] & hours[row]).sum(axis=1)
-        linked[row, partners] = (n_equal >= min_hours) & (n_equal >= min_share * n_common)
+        needed = np.maximum(min_hours, min_share * n_common)
+        # Most prices meet by chance, and far too seldom for a link.
+        hopeful = np.minimum(np.minimum(n_shared[partners], n_shared[row]), n_common) >= needed
+        n_equal = (prices[partners[hopeful]] == prices[row]).sum(axis=1)
+        linked[row, partners[hopeful]] = n_equal >= needed[hopeful]
     linked |= linked.T
     rows = np.flatnonzero(linked.any(axis=1))
     return pa.table(

@@ -1,7 +1,8 @@
 """From the web service's saved answers to the records inside them."""
 
-import re
+import operator
 from datetime import date
+from functools import reduce
 from itertools import groupby
 from os.path import commonprefix
 
@@ -29,6 +30,9 @@ HTTP_OK = 200
 # How JSON's escapes for a hyphen and for the digits begin.
 ESCAPES_IN_DATES = (r"\u002", r"\u003")
 
+# Searching a body for more texts than this costs about as much as parsing it.
+MOST_SEARCHES = 8
+
 RECORD = Document("record")
 
 
@@ -57,7 +61,9 @@ def may_hold_days(start: date, end: date) -> Column:
     """
     months = groupby(map(str, days_between(start, end)), key=lambda day: day.rpartition("-")[0])
     texts = [*(commonprefix(list(days)) for _, days in months), *ESCAPES_IN_DATES]
-    return F.col("body").rlike("|".join(map(re.escape, texts)))
+    if len(texts) > MOST_SEARCHES:
+        return F.lit(True)
+    return reduce(operator.or_, (F.col("body").contains(text) for text in texts))
 
 
 def failed_requests(responses: DataFrame) -> DataFrame:
