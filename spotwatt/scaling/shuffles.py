@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# A Parquet file is split between row groups only, and these are commonly this large.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def shuffle_width(frame: DataFrame) -> int:
     """The number of partitions that the frame's session gives a shuffle."""
@@ -14,3 +17,16 @@ def spread_by(frame: DataFrame, *key: str) -> DataFrame:
     Adaptive execution goes by bytes alone, and would merge such partitions into a few long tasks.
     """
     return frame.repartition(shuffle_width(frame), *key)
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a file scan has too few splits for all cores, by the listing that Spark holds."""
+    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return n_bytes // ROW_GROUP_BYTES < cores and len(scan.inputFiles()) < cores
+
+
+def spread_small_scan(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to be split for all cores; leave others alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if leaves_cores_idle(scan) else scan
