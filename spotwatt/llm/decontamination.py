@@ -140,7 +140,9 @@ def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
             F.slice("template", "start", width).alias("item_template"),
             F.slice("tokens", "start", width).alias("item_tokens"),
         )
-        .where(n_literals >= max(rules.min_literals, 1))
+        .withColumn("n_literals", once(n_literals))
+        .where(F.col("n_literals") >= max(rules.min_literals, 1))
+        .drop("n_literals")
     )
     return settle(windows.distinct().withColumn("window_hash", F.xxhash64("item_template")))
 
