@@ -19,11 +19,15 @@ def spread_by(frame: DataFrame, *key: str) -> DataFrame:
     return frame.repartition(shuffle_width(frame), *key)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for a scan is that of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a file scan has too few splits for all cores, by the listing that Spark holds."""
-    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return n_bytes // ROW_GROUP_BYTES < cores and len(scan.inputFiles()) < cores
+    return estimated_bytes(scan) // ROW_GROUP_BYTES < cores and len(scan.inputFiles()) < cores
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:

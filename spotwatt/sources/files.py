@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self._text}/{name}")
 
+    def address(self) -> str:
+        """The full URI, with the scheme and the folder that the session takes by default."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._fs.exists(self._path)
