@@ -23,6 +23,15 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once, as bytes, with its ``digest``, ``n_rows`` and smallest ``first_id``."""
+    return docs.groupBy(text_digest().alias("digest")).agg(
+        F.count("*").alias("n_rows"),
+        F.min("doc_id").alias("first_id"),
+        F.first(whole_text().cast("binary")).alias("text"),
+    )
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -60,7 +69,8 @@ class Carried:
         return F.col(self.rows.columns[self._names.index(name)])
 
     def restore(self, rows: DataFrame, *results: str) -> DataFrame:
-        """The input columns under their own names, followed by the result columns."""
-        pairs = zip(self.rows.columns, self._names)
+        """The remaining input columns under their own names, followed by the result columns."""
+        present = set(rows.columns)
+        pairs = (pair for pair in zip(self.rows.columns, self._names) if pair[0] in present)
         kept = (F.col(alias).alias(name) for alias, name in pairs if name.lower() not in results)
         return rows.select(*kept, *results)

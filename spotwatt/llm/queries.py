@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.llm.corpus import read_table, whole_text
+from spotwatt.llm.chunk_dedup import remove_seen_passages
+from spotwatt.llm.corpus import in_fold, read_table, whole_text
 from spotwatt.llm.decontamination import flag_contamination
+from spotwatt.llm.jaccard_join import near_duplicate_groups
+from spotwatt.llm.lm_scoring import LanguageModel
+from spotwatt.llm.packing import cut_into_pieces, pack_pieces
 from spotwatt.llm.quality import apply_quality_rules
 from spotwatt.llm.sharding import assign_shards, regular_tree, shard_of
+from spotwatt.llm.suffix_dedup import remove_repeats
+from spotwatt.llm.warc import WarcArchive
+from spotwatt.sources.scratch import scratch_folder
 
 N_SHARDS = 16
 
@@ -23,6 +30,42 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contamination(_texts(spark, folder), benchmark).drop("text")
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all 200-byte strings that occur twice are cut out."""
+    cut = remove_repeats(_texts(spark, folder))
+    kept_sha256 = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", kept_sha256, "spans")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts whose five-word shingles agree by 75 percent or more."""
+    return near_duplicate_groups(_texts(spark, folder)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a model trained on six sevenths of them."""
+    docs = _texts(spark, folder).withColumn("held_out", in_fold(2, 7))
+    return LanguageModel.train(docs.where(~F.col("held_out"))).score(docs)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's pieces lie in sequences of 4096 tokens, with a checksum of their ids."""
+    pieces = cut_into_pieces(_texts(spark, folder))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def seen_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that came before it, and where they were."""
+    return remove_seen_passages(_texts(spark, folder)).drop("text")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a WARC archive in the shared folder, and list the records read from it."""
+    archive = WarcArchive(spark, scratch_folder(spark, "warc"))
+    archive.write(read_table(spark, folder, "pages"))
+    return archive.read().drop("payload")
+
+
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard out of 16 and its slot there, and its shard if a 17th were added."""
     sized = _texts(spark, folder).select(

@@ -21,6 +21,14 @@ def settle(frame: DataFrame) -> DataFrame:
     return settled
 
 
+def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
+    """Sort each partition ahead of a step that combines neighbouring rows before a shuffle.
+
+    A task that is run again after a loss must send every row where its first attempt sent it.
+    """
+    return rows.sortWithinPartitions(*key)
+
+
 def attach(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
