@@ -1 +1,108 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
+
+Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
+result is written as Parquet and read again, so a lost executor costs no more than part of a stage.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+"""
+
+import argparse
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spotwatt.llm.chunk_dedup import remove_seen_passages
+from spotwatt.llm.corpus import WORD, Carried, read_table
+from spotwatt.llm.decontamination import flag_contamination
+from spotwatt.llm.jaccard_join import drop_near_duplicates
+from spotwatt.llm.packing import cut_into_pieces, pack_pieces
+from spotwatt.llm.quality import apply_quality_rules
+from spotwatt.session import build_session
+from spotwatt.sources.files import Location
+from spotwatt.sources.scratch import scratch_folder
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Strip each source's boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are too short.
+    """
+    carried = Carried(docs, "doc_id", "text", "source", "n_chars")
+    return _with_clean_text(carried, apply_quality_rules(carried.rows).where("kept"))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of every group of exact or near copies, keep one row, with the smallest id.
+
+    Texts without words are copies of nothing.
+    """
+    return drop_near_duplicates(docs)
+
+
+def cut_seen_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep only the first occurrence of long passages, and drop documents left without a word.
+
+    Texts that lose nothing stay as they are, even null and empty ones.
+    """
+    carried = Carried(docs, "doc_id", "text", "n_chars")
+    survives = (F.col("n_removed") == 0) | F.col("clean_text").rlike(WORD)
+    return _with_clean_text(carried, remove_seen_passages(carried.rows).where(survives))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold an item of the folder's benchmark. Null texts hold none."""
+    carried = Carried(docs, "doc_id", "text")
+    flagged = flag_contamination(carried.rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return carried.restore(flagged.where(~F.col("contaminated")))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenize, and give each piece with its ids a place in a sequence of 4096 tokens.
+
+    A null or empty text is a piece of the end token alone.
+    """
+    return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+
+
+STAGES = [
+    ("quality_rules", keep_good_documents),
+    ("near_duplicates", keep_one_of_each_group),
+    ("substring_dedup", cut_seen_passages),
+    ("decontamination", drop_contaminated),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the packed pieces.
+
+    Each stage leaves ``<stage>.parquet`` in ``output``, by default a new folder in the shared one.
+    Given the output of a run that broke off, it takes the finished stages from there.
+    """
+    output = output or scratch_folder(spark, "corpus")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = Location(spark, output) / f"{name}.parquet"
+        if not table.exists():
+            with Location(spark, output).working_folder("_draft") as draft:
+                stage(spark, docs, sf_dir).write.parquet(str(draft / name))
+                (draft / name).move_to(table)
+        docs = spark.read.parquet(str(table))
+    return docs
+
+
+def _with_clean_text(carried: Carried, rows: DataFrame) -> DataFrame:
+    """The input's columns, with the cleaned text and, where that differs, its length."""
+    if "n_chars" in rows.columns:
+        length = F.length("clean_text").cast(rows.schema["n_chars"].dataType)
+        changed = F.col("clean_text") != F.col("text")
+        rows = rows.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+    return carried.restore(rows.withColumn("text", F.col("clean_text")))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
