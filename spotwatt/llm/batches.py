@@ -128,12 +128,17 @@ def runs_within(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return starts, np.flatnonzero(inside & ~joined[1:]) + 1 - starts
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """A copy with A to Z in lower case."""
+    return data | ((data - ord("A") < 26).view(np.uint8) << 5)
+
+
 class Words:
     """The words of some texts: runs between ASCII white space, with A to Z in lower case."""
 
     def __init__(self, texts: pa.Array) -> None:
         data, text_offsets = flat_bytes(texts)
-        self.data = data | ((data - ord("A") < 26).view(np.uint8) << 5)
+        self.data = lower_ascii(data)
         self.starts, self.lengths = runs_within((data != 0x20) & (data - 0x09 > 4), text_offsets)
         self.offsets = np.searchsorted(self.starts, text_offsets)
         self.hashes = hash_spans(self.data, self.starts, self.lengths)

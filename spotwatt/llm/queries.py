@@ -12,6 +12,7 @@ from spotwatt.llm.packing import cut_into_pieces, pack_pieces
 from spotwatt.llm.quality import apply_quality_rules
 from spotwatt.llm.sharding import assign_shards, regular_tree, shard_of
 from spotwatt.llm.suffix_dedup import remove_repeats
+from spotwatt.llm.toxicity import ToxicityModel
 from spotwatt.llm.warc import WarcArchive
 from spotwatt.sources.scratch import scratch_folder
 
@@ -30,6 +31,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contamination(_texts(spark, folder), benchmark).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, learnt from three quarters of the labels."""
+    docs, held_out = _texts(spark, folder), in_fold(2, 4)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    return ToxicityModel.fit(docs, labels).score(docs.withColumn("held_out", held_out)).drop("text")
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when all 200-byte strings that occur twice are cut out."""
     cut = remove_repeats(_texts(spark, folder))
