@@ -87,9 +87,8 @@ def suffix_array(
     for base, modulus in hashes or ((base, MERSENNE_31) for base in count(FIRST_BASE)):
         order = HashedSuffixes(symbols, base, modulus).mergesort(groups)
         steps = np.diff(symbols[order], axis=0)
-        differs = steps != 0
-        differs[:, -1] = True
-        shared = np.r_[-1, differs.argmax(axis=1)]
+        parts = (steps != 0) | (symbols[order[1:]] == 0)
+        shared = np.r_[-1, parts.argmax(axis=1)]
         shared[groups[:-1]] = -1
         if (steps[np.arange(len(steps)), shared[1:]] >= 0).all():
             return order, shared
