@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt import schemas
 from spotwatt.cli import options
-from spotwatt.cli.options import JDBC_SCHEME, KAFKA_SCHEME, VIEWS, UsageError
+from spotwatt.cli.options import KAFKA_SCHEME, VIEWS, UsageError
 from spotwatt.operators import repairs
 from spotwatt.plans import end_to_end, hourly, upkeep
 from spotwatt.plans.fetch import fetch_feeds, inspect_range
@@ -16,11 +16,10 @@ from spotwatt.plans.publish import publish_feeds
 from spotwatt.plans.report import MarketReport
 from spotwatt.plans.validate import validate_messages
 from spotwatt.queries import catalog
-from spotwatt.sources import service
 from spotwatt.sources.archive import stream_parquet
 from spotwatt.sources.records import RecordTable
-from spotwatt.sources.tables import open_table, read_table, retired_folders
-from spotwatt.streaming import consumer, daily
+from spotwatt.sources.tables import read_table, retired_folders
+from spotwatt.streaming import consumer, daily, groups
 from spotwatt.streaming.producer import Producer
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -50,20 +49,20 @@ def command(required: str, optional: str = "") -> Callable[[Command], Command]:
 @command("base-url answers", "limit start end")
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch both datasets' newest records, or a range of days, and save the answers."""
-    fetch_feeds(options.requests(spark, args), args.answers)
+    fetch_feeds(options.requests(spark, args), args.base_url, args.answers)
 
 
 @command("base-url answers broker output run", "limit start end topics keep-negative-prices")
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Fetch both datasets, publish the clean records of just those answers, and exit."""
-    _publish(fetch_feeds(options.requests(spark, args), args.answers), args)
+    _publish(fetch_feeds(options.requests(spark, args), args.base_url, args.answers), args)
 
 
 @command("base-url answers")
 def refetch(spark: SparkSession, args: Namespace) -> None:
     """Ask again for the ranges of days whose answers failed or were cut short."""
     requests = repairs.refetch_requests(read_table(spark, args.answers))
-    fetch_feeds(service.address_requests(requests, args.base_url), args.answers)
+    fetch_feeds(requests, args.base_url, args.answers)
 
 
 @command("answers start end", "limit output")
@@ -89,14 +88,17 @@ def keep_publishing(spark: SparkSession, args: Namespace) -> None:
     producer.run(answers, args.checkpoint, args.every)
 
 
-@command("records checkpoint", "broker messages topics every batch-size jdbc-table quarantine")
+@command(
+    "records checkpoint",
+    "broker messages topics every batch-size columns jdbc-table quarantine keep-send-time",
+)
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Stream both topics into the record table, and quarantine the unreadable messages."""
-    is_database = args.records.startswith(JDBC_SCHEME)
-    if is_database != (args.quarantine is not None):
-        raise UsageError("--quarantine and a database in --records go together")
-    if is_database:
-        job = consumer.DatabaseConsumer(spark, options.database(args), args.quarantine, args.topics)
+    table = options.existing_table(spark, args)
+    if bool(table) != (args.quarantine is not None) or (args.keep_send_time and not table):
+        raise UsageError("--quarantine and --keep-send-time go with a database or with --columns")
+    if table:
+        job = consumer.TableConsumer(spark, table, args.quarantine, args.topics, args.keep_send_time)
     else:
         job = consumer.Consumer(RecordTable(spark, args.records), args.topics)
     job.run(options.messages(spark, args), args.checkpoint, args.every)
@@ -111,11 +113,10 @@ def consume_once(spark: SparkSession, args: Namespace) -> None:
 
 @command("commits group output checkpoint", "broker messages topics every batch-size")
 def resume(spark: SparkSession, args: Namespace) -> None:
-    """Consume what a stopped consumer group has not read."""
+    """Consume what a stopped consumer group has not read, and commit its progress."""
     if args.broker is not None and not args.broker.startswith(KAFKA_SCHEME):
         raise UsageError("a folder of topics has no offsets to resume from")
-    commits = read_table(spark, args.commits)
-    job = consumer.GroupConsumer(commits, args.group, args.output, args.topics)
+    job = groups.GroupConsumer(spark, args.commits, args.group, args.output, args.topics)
     job.run(options.messages(spark, args), args.checkpoint, args.every)
 
 
@@ -139,44 +140,51 @@ def watch_signals(spark: SparkSession, args: Namespace) -> None:
     view.run(RecordTable(spark, args.records).follow(args.batch_size), view.checkpoint, args.every)
 
 
-@command("records facts refused", "start end restore-hours jdbc-table")
+@command("records facts refused", "start end restore-hours columns jdbc-table")
 def load_hourly(spark: SparkSession, args: Namespace) -> None:
     """Append the records, or those ingested on a range of days, to the hourly fact table."""
     hourly.load_facts(options.records(spark, args), args.facts, args.refused)
 
 
-@command("records facts refused", "start end touched-days-only restore-hours jdbc-table")
+@command("records facts refused", "start end touched-days-only restore-hours columns jdbc-table")
 def upsert_hourly(spark: SparkSession, args: Namespace) -> None:
     """Merge the records into the hourly fact table, leaving one row per reading."""
     records = options.records(spark, args)
     hourly.upsert_facts(records, args.facts, args.refused, whole_table=not args.touched_days_only)
 
 
-@command("records output", "restore-hours jdbc-table")
+@command("records output", "restore-hours columns jdbc-table")
 def store_history(spark: SparkSession, args: Namespace) -> None:
     """Copy the records into a table that is organised by ingest day."""
     upkeep.store_history(options.records(spark, args), args.output)
 
 
-@command("records output refused", "restore-hours jdbc-table")
+@command("records output refused", "restore-hours columns jdbc-table")
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Write the latest record of each reading as a new table."""
     upkeep.store_current_records(options.records(spark, args), args.output, args.refused)
 
 
+@command("records output", "add topics columns jdbc-table")
+def reprocess(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the records from their payloads as a new table, cleaned and with further columns."""
+    records = options.records(spark, args)
+    upkeep.store_reprocessed_records(records, args.output, args.add or (), args.topics)
+
+
 @command("answers start end output", "topics")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a range of delivery days from saved answers, replacing those days."""
     upkeep.backfill(read_table(spark, args.answers), args.start, args.end, args.output, args.topics)
 
 
-@command("records output", "restore-hours jdbc-table")
+@command("records output", "restore-hours columns jdbc-table")
 def refresh_daily(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored daily tallies up to date with new and late records."""
     upkeep.refresh_daily_tallies(options.records(spark, args), args.output)
 
 
-@command("records output", "as-of clock headings jdbc-table")
+@command("records output", "as-of clock headings columns jdbc-table")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write all tables of the market report to a new folder."""
     with MarketReport(options.records(spark, args), args.as_of, args.clock) as market_report:
@@ -202,12 +210,6 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
 
 
-@command("table")
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that a stream has left in a table. Stop that stream first."""
-    open_table(spark, args.table).compact()
-
-
 @command("table")
 def list_retired(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer uses. Nothing is removed."""

@@ -13,10 +13,12 @@ from spotwatt import schemas
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.operators import repairs
 from spotwatt.operators.daily import in_days
+from spotwatt.operators.reprocessing import Field
 from spotwatt.queries import Query, catalog
 from spotwatt.sources import service
 from spotwatt.sources.archive import stream_parquet
 from spotwatt.sources.database import DatabaseTable
+from spotwatt.sources.existing import ExistingTable, ParquetFolder
 from spotwatt.sources.records import RecordTable
 from spotwatt.sources.tables import is_table, read_table
 from spotwatt.sources.topics import Broker, FolderBroker, KafkaBroker
@@ -43,12 +45,28 @@ def topic_pair(text: str) -> Topics:
     return Topics(*names)
 
 
+def column_names(text: str) -> dict[str, str | None]:
+    """Read a table's own names from text such as "ingested_at=timestamp,hour_utc="."""
+    return {ours: theirs or None for ours, theirs in (pair.split("=") for pair in text.split(","))}
+
+
+def payload_field(text: str) -> Field:
+    """Read a column to be filled from payloads, from text such as "stage:Stage:made:string"."""
+    return Field(*text.split(":"))
+
+
 OPTIONS = {
+    "add": {
+        "action": "append",
+        "type": payload_field,
+        "metavar": "COLUMN:KEY:TOPIC:TYPE",
+        "help": "further column to fill from the payloads; its type is string or double",
+    },
     "answers": {"help": "Parquet folder of the service's saved answers"},
     "archive": {"help": "folder that holds the tables as <table>.parquet"},
     "as-of": {"type": date.fromisoformat, "help": "day that the period ends on (default: today)"},
     "base-url": {"help": "address below which the service offers its datasets"},
-    "batch-size": {"type": int, "help": "most files, or Kafka messages, per micro-batch"},
+    "batch-size": {"type": int, "help": "most files, or Kafka messages, per batch (default: 64 MB a core)"},
     "broker": {"help": f"folder of topics, or {KAFKA_SCHEME}host:port[,host:port]"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "clock": {
@@ -56,7 +74,12 @@ OPTIONS = {
         "default": "ingested_at",
         "help": "count days by the time of storing (default) or of delivery",
     },
-    "commits": {"help": "Parquet log of the consumer groups' offsets"},
+    "columns": {
+        "type": column_names,
+        "metavar": "NAME=THEIRS,...",
+        "help": "names in an existing --records table; leave THEIRS out for a column that it lacks",
+    },
+    "commits": {"help": "Parquet folder with the consumer groups' offsets, to read and add to"},
     "end": {"type": date.fromisoformat, "help": "first day after the range"},
     "every": {"help": 'keep running at this interval, such as "30 seconds"'},
     "facts": {"help": "hourly fact table"},
@@ -64,11 +87,12 @@ OPTIONS = {
     "headings": {"action": "store_true", "help": "name the columns for readers"},
     "jdbc-table": {"default": "market_records", "help": "table to use if --records is a database"},
     "keep-negative-prices": {"action": "store_true", "help": "publish prices below zero too"},
-    "limit": {"type": int, "default": 10, "help": "most records per request or dataset"},
+    "keep-send-time": {"action": "store_true", "help": "date records by when they were sent"},
+    "limit": {"type": int, "default": 10, "help": "most newest records; a range is fetched whole"},
     "messages": {"help": "Parquet folder of delivered messages"},
     "name": {"choices": sorted(catalog()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "output": {"help": "folder to write to"},
-    "quarantine": {"help": "table for unfit messages; needed only if --records is a database"},
+    "quarantine": {"help": "table for unfit messages; needed only for an existing table"},
     "records": {"help": "record table: a path or a JDBC address"},
     "refused": {"help": "table for the records that lack an area or an hour"},
     "restore-hours": {"action": "store_true", "help": "take a missing hour from the local one"},
@@ -117,23 +141,26 @@ def requests(spark: SparkSession, args: Namespace) -> DataFrame:
     if (args.start is None) != (args.end is None):
         raise UsageError("--start and --end go together")
     if args.start is None:
-        requests = service.latest_requests(spark, args.limit)
-    else:
-        requests = service.range_requests(spark, args.start, args.end, args.limit)
-    return service.address_requests(requests, args.base_url)
+        return service.latest_requests(spark, args.limit)
+    return service.range_requests(spark, args.start, args.end, args.limit)
 
 
-def database(args: Namespace) -> DatabaseTable:
-    """The database table at --records, with the login from the environment."""
+def existing_table(spark: SparkSession, args: Namespace) -> ExistingTable | None:
+    """The table at --records, if it is in a database or has its own --columns."""
+    if not args.records.startswith(JDBC_SCHEME):
+        return args.columns and ExistingTable(ParquetFolder(spark, args.records), args.columns)
     variables = {"user": "SPOTWATT_DB_USER", "password": "SPOTWATT_DB_PASSWORD"}
     login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-    return DatabaseTable(args.records, args.jdbc_table, options=login)
+    names = args.columns or {}
+    split_on = names.get("ingested_at", "ingested_at")
+    database = DatabaseTable(spark, args.records, args.jdbc_table, split_on, options=login)
+    return ExistingTable(database, names)
 
 
 def records(spark: SparkSession, args: Namespace) -> DataFrame:
     """The table at --records, narrowed and repaired as far as the command's options ask."""
-    if args.records.startswith(JDBC_SCHEME):
-        records = database(args).read(spark)
+    if table := existing_table(spark, args):
+        records = table.read()
     elif is_table(spark, args.records):
         records = read_table(spark, args.records)
     else:

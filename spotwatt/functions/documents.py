@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 # Text that stands for a number: a decimal with optional sign, point and exponent, or "nan".
 NUMERIC_TEXT = r"\A(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|nan)\z"
 
+# A variant holds decimals of up to 38 digits exactly, and any other number only as a double.
+MAY_HOLD_INEXACT_NUMBER = r"\d(?:[eE]|[\d.]{37})"
+INEXACT_NUMBER = r"-?+(?=[\d.]{38}|[\d.]++[eE])\d++(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+NEXT_INEXACT_NUMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{INEXACT_NUMBER})[\d.-]++)*+)({INEXACT_NUMBER})'
+)
+# How JSON spells the start of a text that stands in for such a number, escaped for patterns.
+NUMBER_MARK = r"\\u0000number "
+
 # What Spark calls the JSON types other than numbers.
 JSON_TYPES = {
     "STRING": "string",
@@ -38,6 +47,10 @@ class Document:
     root: str = "$"
     source: str | None = None
 
+    def value(self) -> Column:
+        """The document as a variant."""
+        return self._as("variant")
+
     def is_null(self) -> Column:
         """Whether the document is the JSON value ``null``."""
         return F.is_variant_null(self._as("variant"))
@@ -115,6 +128,17 @@ class Document:
         return F.try_variant_get(self.name, self.root, data_type)
 
 
+def quote_inexact_numbers(json_text: Column) -> Column:
+    """JSON in which marked texts stand for the numbers that parsing would change, if it may have any."""
+    quoted = F.regexp_replace(json_text, NEXT_INEXACT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    return F.when(json_text.rlike(MAY_HOLD_INEXACT_NUMBER), quoted)
+
+
+def unquote_numbers(json_text: Column) -> Column:
+    """JSON with the numbers of :func:`quote_inexact_numbers` put back as they were written."""
+    return F.regexp_replace(json_text, f'"{NUMBER_MARK}({INEXACT_NUMBER})"', "$1")
+
+
 def json_type(value: Column) -> Column:
     """The JSON name of a variant's type."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)

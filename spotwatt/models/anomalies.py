@@ -1,19 +1,20 @@
 """Find values that pass the fixed validation rules but do not fit their own series."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.functions.numbers import is_finite
 from spotwatt.functions.times import hour_of_day, utc_date
 from spotwatt.operators.readings import feed_amount, is_placed
+from spotwatt.scaling.joins import Lookup
 from spotwatt.scaling.numbering import number_rows
-from spotwatt.scaling.shuffles import spread_by
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
 from spotwatt.sources.scratch import materialize
 
-# Plants and markets change, so each year has its own norms. That also bounds what one task holds.
-SERIES_KEY = ("source_topic", "price_area", "production_type", "year")
+# ``kind`` is the production type inside a struct, under which a null type matches in joins.
+POOL_KEY = ("source_topic", "kind")
+SERIES_KEY = (*POOL_KEY, "price_area")
 
 NEGATIVE_PRODUCTION = "negative_production"
 
@@ -22,13 +23,16 @@ NEGATIVE_PRODUCTION = "negative_production"
 USUAL_SHARE = 0.9
 USUAL_SIGMAS = 1.645
 
-# The fewest readings that a quantile is taken of, and that a series needs in order to be scored.
+# The fewest readings that a quantile is taken of, and that make a norm of a series or a pool.
 MIN_FOR_QUANTILE = 5
 MIN_FOR_SERIES = 12
 
 # However steady a series is, its spread counts as at least this share of its ordinary size.
 MIN_RELATIVE_SPREAD = 0.05
 
+# The least spread of a pool, in MWh or EUR, for when all of its series idle.
+MIN_POOLED_SPREAD = 1.0
+
 
 def anomalous_readings(
     records: DataFrame, threshold: float = 6.0, topics: Topics = TOPICS
@@ -40,6 +44,9 @@ def anomalous_readings(
     set the norm. A reading is then scored by the stored value that lies furthest off, even a
     superseded one, since the report counts those too; ``event_id`` names its record.
 
+    A series that is too short for that, or mostly zero, borrows the spread of its production type
+    in all areas, or of its whole feed. ``norm`` is then "pooled" instead of "series".
+
     ``reason`` is "too_high" or "too_low". Production below zero is "negative_production", and
     scores at least the threshold even where the series is too short or erratic for it to stand out.
     """
@@ -62,7 +69,8 @@ def anomalous_readings(
     )
     furthest = F.when(F.col("reason") == "too_high", highest).otherwise(lowest)
     distance = F.try_divide(F.abs(furthest["amount"] - expected), F.col("spread"))
-    judged = _add_norms(readings).withColumn("reason", reason)
+    judged = _add_norms(readings.withColumn("kind", F.struct("production_type")))
+    judged = judged.withColumn("reason", reason)
     scored = judged.select(
         furthest["event_id"].alias("event_id"),
         "source_topic",
@@ -73,6 +81,7 @@ def anomalous_readings(
         expected,
         F.greatest(distance, F.when(is_impossible, threshold)).alias("score"),
         "reason",
+        "norm",
     )
     # Sorting first samples its input, which would compute all norms a second time.
     found = materialize(scored.where(F.col("score") >= threshold))
@@ -81,38 +90,69 @@ def anomalous_readings(
 
 
 def _add_norms(readings: DataFrame) -> DataFrame:
-    """Add ``expected`` and ``spread``. The windows share one shuffle, of one row per reading."""
-    series = Window.partitionBy(*SERIES_KEY)
-    same_hour = Window.partitionBy(*SERIES_KEY, "hour")
-    same_day = Window.partitionBy(*SERIES_KEY, "date")
-    current, shape = F.col("current"), F.col("shape")
-    of_hour = {"shape": _quantile(current, 0.5, same_hour)}
-    of_series = {
-        "n_readings": F.count("*").over(series),
-        "shape": F.coalesce(shape, _quantile(current, 0.5, series)),
-        "size": F.avg(F.abs(shape)).over(series),
-    }
-    # Noise grows with output, so deviations are measured against the size of their hour.
-    unit = F.greatest(F.abs(shape), F.col("size") / 2)
-    off_shape = F.try_divide(current - shape, unit)
+    """Add ``expected``, ``spread`` and ``norm``. Only a single day's readings meet in one task."""
+    readings = materialize(readings.withColumn("hour", hour_of_day("hour_utc")))
+    shape, unit = F.col("shape"), F.col("unit")
+    off_shape = F.try_divide(F.col("current") - shape, unit)
+    same_day = Window.partitionBy(*SERIES_KEY, utc_date("hour_utc"))
+    shows_shift = F.count("*").over(same_day) >= MIN_FOR_QUANTILE
+    shaped = Lookup(_shapes(readings), [*SERIES_KEY, "hour"]).attach_to(readings)
+    shaped = shaped.withColumn("day_shift", F.when(shows_shift, F.median(off_shape).over(same_day)))
+
     shift = F.coalesce("day_shift", F.lit(0.0))
+    deviations = shaped.groupBy(*SERIES_KEY).agg(
+        _quantile(F.abs(off_shape), USUAL_SHARE).alias("with_shift"),
+        _quantile(F.abs(off_shape - shift), USUAL_SHARE).alias("without_shift"),
+    )
     # A day that is too short to show its shift is judged by the wider spread that includes it.
-    deviation = F.when(
-        F.col("day_shift").isNull(), _quantile(F.abs(off_shape), USUAL_SHARE, series)
-    ).otherwise(_quantile(F.abs(off_shape - shift), USUAL_SHARE, series))
+    deviation = F.nvl2("day_shift", "without_shift", "with_shift")
     spread = unit * F.greatest(deviation / USUAL_SIGMAS, F.lit(MIN_RELATIVE_SPREAD))
-    is_known = F.col("n_readings") >= MIN_FOR_SERIES
+    norms = {
+        "expected": shape + F.coalesce(unit * shift, F.lit(0.0)),
+        "spread": F.coalesce(spread, "pooled_spread"),
+        "norm": F.nvl2(unit, F.lit("series"), F.lit("pooled")),
+    }
+    return Lookup(deviations, SERIES_KEY).attach_to(shaped).withColumns(norms)
+
+
+def _shapes(readings: DataFrame) -> DataFrame:
+    """Each series' ``shape`` by hour, with the ``unit`` of its deviations if it has its own norm."""
+    feeds, pools, series = (
+        readings.groupBy(*key).agg(_summary().alias(name))
+        for name, key in (("feed", POOL_KEY[:1]), ("pool", POOL_KEY), ("series", SERIES_KEY))
+    )
+    wider = F.when(F.col("pool.n") >= MIN_FOR_SERIES, F.col("pool")).otherwise(F.col("feed"))
+    pools = pools.join(feeds, "source_topic").select(*POOL_KEY, wider.alias("pool"))
+    hours = readings.groupBy(*SERIES_KEY, "hour").agg(_summary().alias("own"))
+    shape = (
+        F.when(F.col("own.n") >= MIN_FOR_QUANTILE, F.col("own.median"))
+        .when(F.col("series.n") >= MIN_FOR_QUANTILE, F.col("series.median"))
+        .otherwise(F.col("pool.median"))
+    )
+    size = F.sum(F.abs("shape") * F.col("own.n")).over(Window.partitionBy(*SERIES_KEY))
+    # Noise grows with output, so deviations are measured against the size of their hour.
+    unit = F.greatest(F.abs("shape"), size / F.col("series.n") / 2)
     return (
-        spread_by(readings.withColumn("year", F.year(utc_date("hour_utc"))), *SERIES_KEY)
-        .withColumns({"hour": hour_of_day("hour_utc"), "date": utc_date("hour_utc")})
-        .withColumns(of_hour)
-        .withColumns(of_series)
-        .withColumn("day_shift", _quantile(off_shape, 0.5, same_day))
-        .withColumns({"expected": shape + unit * shift, "spread": F.when(is_known, spread)})
+        hours.join(Lookup(pools, POOL_KEY).attach_to(series), list(SERIES_KEY))
+        .withColumn("shape", shape)
+        .select(
+            *SERIES_KEY,
+            "hour",
+            "shape",
+            F.when((F.col("series.n") >= MIN_FOR_SERIES) & (unit > 0), unit).alias("unit"),
+            F.greatest("pool.spread", F.lit(MIN_POOLED_SPREAD)).alias("pooled_spread"),
+        )
     )
 
 
-def _quantile(value: Column, fraction: float, window: WindowSpec) -> Column:
-    """A quantile over a window; null if the window has too few rows for it to mean much."""
-    enough = F.count("*").over(window) >= MIN_FOR_QUANTILE
-    return F.when(enough, F.percentile(value, fraction).over(window))
+def _summary() -> Column:
+    """Aggregate: the number ``n`` of current values, their ``median`` and their ``spread``."""
+    tail = (1 - USUAL_SHARE) / 2
+    low, median, high = (_quantile(F.col("current"), [tail, 0.5, 1 - tail])[i] for i in range(3))
+    spread = F.greatest(high - median, median - low) / USUAL_SIGMAS
+    return F.struct(F.count("*").alias("n"), median.alias("median"), spread.alias("spread"))
+
+
+def _quantile(value: Column, fraction: float | list[float]) -> Column:
+    """Aggregate: a quantile from a sketch, whose size does not grow with the series."""
+    return F.percentile_approx(value, fraction)

@@ -1,28 +1,26 @@
 """Kinds of market day, learned from the data instead of set by rules.
 
 Price spikes make k-means fragile: a start that puts a centre on one freak day wastes that centre.
-Many starts are needed, and each would cost dozens of passes over the table. One pass therefore sums
-the days up in a grid of bounded size, and all starts run on its weighted cells.
+Many starts are therefore run side by side, and each pass over the days advances all of them.
 """
 
+import json
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import all_present
-from spotwatt.functions.numbers import clip, steady_mean
+from spotwatt.functions.numbers import steady_mean
 from spotwatt.functions.times import utc_date
 from spotwatt.sources.scratch import materialize
 
 TRAITS = ("avg_price", "price_range", "avg_production")
 
-# Cells are a sixth of a standard deviation wide at the mean and widen outwards, up to a last one
-# that holds everything beyond GRID_REACH deviations. That makes at most 51 cells per trait.
-CELLS_PER_DEVIATION = 6
-GRID_REACH = 32.0
-
 STARTS = 24
-MAX_STEPS = 100
+# Lloyd's algorithm ends when no start lowers its cost by more than this share.
+CONVERGED = 1e-3
 
 
 def cluster_market_days(hours: DataFrame, n_clusters: int = 4, seed: int = 1) -> DataFrame:
@@ -40,51 +38,59 @@ def cluster_market_days(hours: DataFrame, n_clusters: int = 4, seed: int = 1) ->
             steady_mean("production").alias("avg_production"),
         )
     )
-    moments = days.agg(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS)).first()
-    scores = [
-        (F.col(trait) - mean) / deviation
-        for trait, (mean, deviation) in zip(TRAITS, moments)
-        if deviation and np.isfinite(deviation)
-    ]
-    if not scores:
+    # Distances do not depend on the mean, and subtracting an extreme one would only lose digits.
+    deviations = zip(TRAITS, days.agg(*map(F.stddev_pop, TRAITS)).first())
+    point = [F.col(trait) / size for trait, size in deviations if size and math.isfinite(size)]
+    if not point:
         return days.withColumn("cluster", F.lit(0))
 
-    points, weights = _grid_cells(days, scores)
-    dice = np.random.default_rng(seed)
-    _, centres = min(_k_means(points, weights, n_clusters, dice) for _ in range(STARTS))
-    distances = F.array(*(sum((z - c) ** 2 for z, c in zip(scores, centre)) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return days.withColumn("cluster", nearest.cast("int"))
-
-
-def _grid_cells(days: DataFrame, scores: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the days in each occupied cell."""
-    cell = F.array(*(F.round(F.asinh(clip(z, GRID_REACH)) * CELLS_PER_DEVIATION) for z in scores))
-    cells = days.groupBy(cell).agg(F.array(*map(F.avg, scores)), F.count("*")).collect()
-    _, means, counts = zip(*sorted(cells))
-    return np.array(means), np.array(counts, dtype=float)
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, dice: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """Lloyd's algorithm from one k-means++ start: its cost and its sorted centres."""
-
-    def squared_distances(centres: list[np.ndarray]) -> np.ndarray:
-        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    centres, odds = [], weights
-    while len(centres) < k and odds.sum() > 0:
-        centres.append(dice.choice(points, p=odds / odds.sum()))
-        odds = weights * squared_distances(centres).min(axis=0)
-
-    cost = np.inf
-    for _ in range(MAX_STEPS):
-        distances = squared_distances(centres)
-        previous_cost, cost = cost, weights @ distances.min(axis=0)
-        if cost >= previous_cost:
-            break
-        labels = distances.argmin(axis=0)
-        members = (labels == label for label in np.unique(labels))
-        centres = [np.average(points[own], axis=0, weights=weights[own]) for own in members]
-    return cost, sorted(centre.tolist() for centre in centres)
+    centres, costs = _seed_centres(days, point, n_clusters, seed), np.full(STARTS, np.inf)
+    improving = np.arange(STARTS)
+    while len(improving):
+        previous = costs[improving]
+        centres[improving], costs[improving] = _lloyd_step(days, point, centres[improving])
+        improving = improving[costs[improving] < previous * (1 - CONVERGED)]
+    best = np.unique(centres[costs.argmin()], axis=0)
+    return _nearest(days, point, best[None]).select(*days.columns, "cluster")
+
+
+def _nearest(days: DataFrame, point: list[Column], centres: np.ndarray) -> DataFrame:
+    """Each day once per ``start``, with its nearest ``cluster`` and the squared ``distance``."""
+    starts = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    offsets = (
+        [value - F.col("centres")[cluster][axis] for axis, value in enumerate(point)]
+        for cluster in range(centres.shape[1])
+    )
+    distances = F.array(*(sum(part * part for part in offset) for offset in offsets))
+    return (
+        days.select("*", F.posexplode(starts).alias("start", "centres"))
+        .withColumn("distances", distances)
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
+    )
+
+
+def _seed_centres(days: DataFrame, point: list[Column], n_clusters: int, seed: int) -> np.ndarray:
+    """k-means++ for all starts: a pass draws a day for each, with its squared distance as odds."""
+    centres = np.zeros((STARTS, n_clusters, len(point)))
+    for known in range(n_clusters):
+        bits = F.xxhash64("area", "date", "start", F.lit(known), F.lit(seed))
+        wait = -F.log((F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52)
+        odds = F.col("distance") if known else F.lit(1.0)
+        by_start = _nearest(days, point, centres[:, : max(known, 1)]).groupBy("start")
+        for start, drawn in by_start.agg(F.max_by(F.array(*point), odds / wait)).collect():
+            centres[start, known] = drawn
+    return centres
+
+
+def _lloyd_step(
+    days: DataFrame, point: list[Column], centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move every centre to the mean of its days, and tell what each start cost before."""
+    moved, costs = centres.copy(), np.zeros(len(centres))
+    clusters = _nearest(days, point, centres).groupBy("start", "cluster")
+    summaries = clusters.agg(F.array(*map(F.avg, point)), F.sum("distance")).collect()
+    for start, cluster, mean, cost in sorted(summaries):
+        moved[start, cluster] = mean
+        costs[start] += cost
+    return moved, costs

@@ -2,27 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import date
+from statistics import NormalDist
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions.numbers import clip
 from spotwatt.functions.times import midnight
 from spotwatt.models.day_ahead import add_evidence, fit, predict, scaled_error
 from spotwatt.sources.scratch import materialize
 
-# Errors are counted in steps of this size, and capped at this size, in units of scale.
-ERROR_STEP = 0.001
-ERROR_LIMIT = 10.0
-
-# A band is learned apart for thin histories once this many training rows have one.
-MIN_CALIBRATION_ROWS = 50
 THIN_HISTORY_DAYS = 3
 
-# The reach of a band, in units of scale, if there is nothing to learn it from.
-UNTRAINED_REACH = 0.25
+# The band of thin or of full histories leans on that of all rows as if those were this many.
+POOLING_ROWS = 50
+
+# The quantiles of the errors are off by at most one rank in this many.
+QUANTILE_ACCURACY = 100_000
+
+# The errors, in units of scale, that are assumed if there is nothing at all to learn from.
+UNTRAINED_ERRORS = NormalDist(0, 0.2)
 
 
 def forecast_prices(prices: DataFrame, test_from: date) -> DataFrame:
@@ -49,15 +47,20 @@ def forecast_price_bands(prices: DataFrame, test_from: date, coverage: float = 0
     The band reaches from the point forecast as far as the model's errors did in training. Hours
     that the area has hardly reported in the last week are harder to predict, and get their own.
     """
+    if not 0 < coverage < 1:
+        raise ValueError("The coverage must lie between 0 and 1")
     training, testing = _split(_as_series(prices), ["area"], test_from)
     model = fit(training)
     is_thin = F.col("n_usual") < THIN_HISTORY_DAYS
-    # A histogram has a fixed size, and unlike a sketch does not depend on the order of the rows.
-    step = F.round(clip(scaled_error(), ERROR_LIMIT) / ERROR_STEP).alias("step")
-    errors = predict(model, training).groupBy(is_thin.alias("thin"), step).count().toPandas()
-    overall = _reach(errors, coverage) or (-UNTRAINED_REACH, UNTRAINED_REACH)
-    thin = _reach(errors[errors["thin"]], coverage) or overall
-    full = _reach(errors[~errors["thin"]], coverage) or overall
+    ends = [(1 - coverage) / 2, (1 + coverage) / 2]
+    errors = predict(model, training).withColumn("thin", is_thin).rollup("thin")
+    reach = F.percentile_approx(scaled_error(), ends, QUANTILE_ACCURACY)
+    learned = {thin: (n, own) for thin, n, own in errors.agg(F.count("*"), reach).collect()}
+    _, overall = learned.get(None, (0, [UNTRAINED_ERRORS.inv_cdf(end) for end in ends]))
+    thin, full = (
+        [(n * own + POOLING_ROWS * pooled) / (n + POOLING_ROWS) for own, pooled in zip(band, overall)]
+        for n, band in (learned.get(kind, (0, overall)) for kind in (True, False))
+    )
     low, high = (
         F.col("predicted") + F.col("scale") * F.when(is_thin, if_thin).otherwise(if_full)
         for if_thin, if_full in zip(thin, full)
@@ -75,12 +78,3 @@ def _split(series: DataFrame, key: Sequence[str], test_from: date) -> tuple[Data
     rows = materialize(add_evidence(series, key))
     is_past = F.col("hour_utc") < F.lit(midnight(test_from))
     return rows.where(is_past), rows.where(~is_past)
-
-
-def _reach(errors: pd.DataFrame, coverage: float) -> tuple[float, float] | None:
-    """The central range that holds a share of a histogram's errors; None if they are too few."""
-    if errors["count"].sum() < MIN_CALIBRATION_ROWS:
-        return None
-    ends = [(1 - coverage) / 2, (1 + coverage) / 2]
-    low, high = np.quantile(errors["step"], ends, weights=errors["count"], method="inverted_cdf")
-    return float(low - 0.5) * ERROR_STEP, float(high + 0.5) * ERROR_STEP

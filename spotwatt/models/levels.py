@@ -2,98 +2,86 @@
 
 The model is ``price = area level + day effect``, fitted by least squares. Given the day effects,
 a level is a plain mean, so the levels drop out of the normal equations. What remains has one
-unknown per calendar day however many areas there are, and Spark sums it up over the areas.
-
-The equations leave a constant open in every connected set of areas and days. Both solvers return
-the solution of least norm, in which the effects of each such set average zero.
+unknown per calendar day however many areas there are, and is solved by preconditioned conjugate
+gradients. Prices are gathered by area once; a step then reads only the different sets of days that
+areas cover, and shuffles a number per day and task.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotwatt.scaling.components import smallest_connected
 from spotwatt.sources.scratch import materialize
 
-# Up to this many days, the equations are solved at once, as a matrix of at most 32 MB.
-DENSE_DAYS = 2048
-
-# The iterative solver stops at this error, relative to the days' total prices.
+# The solver stops at this error, relative to the days' total prices.
 TOLERANCE = 1e-13
 
 
-def adjusted_prices(daily: DataFrame, dense_days: int = DENSE_DAYS) -> DataFrame:
-    """Each area's mean of ``daily_prices``, as it is and without the effects of its days."""
-    cells = materialize(daily.select("area", F.unix_date("date").alias("day"), "avg_price"))
-    totals = _day_totals(cells, F.col("avg_price"))
-    days, targets = totals["day"].to_numpy(), totals["centred"].to_numpy()
-    if len(days) <= dense_days:
-        effects = np.linalg.lstsq(_normal_matrix(cells, days), targets, rcond=1e-12)[0]
-    else:
-        tolerance = TOLERANCE * np.linalg.norm(totals["magnitude"].to_numpy())
-        effects = _conjugate_gradients(cells, days, targets, tolerance)
-    return (
-        _with_effects(cells, days, effects)
-        .groupBy("area")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.avg("avg_price").alias("raw_price"),
-            F.avg(F.col("avg_price") - F.col("effect")).alias("adjusted_price"),
-        )
+def adjusted_prices(daily: DataFrame) -> DataFrame:
+    """Each area's mean of ``daily_prices``, as it is and without the effects of its days.
+
+    The effects average zero within every set of days that areas connect.
+    """
+    cells = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "avg_price")))
+    areas = daily.groupBy("area").agg(cells.alias("cells"), F.avg("avg_price").alias("raw_price"))
+    areas = materialize(areas)
+    coverage = materialize(areas.groupBy(F.col("cells.day").alias("days")).count())
+    links = coverage.select(F.explode("days").alias("day"), F.array_min("days").alias("first"))
+    price = F.col("avg_price")
+    by_day = (
+        areas.select("raw_price", F.inline("cells"))
+        .groupBy("day")
+        .agg(F.count("*"), F.sum(price - F.col("raw_price")), F.sum(F.abs(price)))
+        .join(smallest_connected(links).toDF("day", "root"), "day", "left")
+        .withColumn("root", F.coalesce("root", "day"))
+    )
+    days, n_areas, targets, sizes, roots = map(np.asarray, by_day.toArrow().sort_by("day").columns)
+    connected = np.unique(roots, return_inverse=True)[1]
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - (np.bincount(connected, values) / np.bincount(connected))[connected]
+
+    def mean_over(own_days: Column, values: np.ndarray) -> Column:
+        first = int(days[0]) if len(days) else 0
+        calendar = json.dumps(np.bincount(days - first, values).tolist())
+        of_day = F.from_json(F.lit(calendar), "array<double>")
+        total = F.aggregate(own_days, F.lit(0.0), lambda so_far, day: so_far + of_day[day - first])
+        return total / F.size(own_days)
+
+    def respond(effects: np.ndarray) -> np.ndarray:
+        shares = coverage.withColumn("share", F.col("count") * mean_over(F.col("days"), effects))
+        absorbed = shares.select(F.explode("days").alias("day"), "share").groupBy("day").sum("share")
+        return n_areas * effects - absorbed.toArrow().sort_by("day")[1].to_numpy()
+
+    unit = sizes.max(initial=0) or 1.0
+    effects = unit * _conjugate_gradients(respond, targets / unit, n_areas, centred)
+    return areas.select(
+        "area",
+        F.size("cells").cast("bigint").alias("n_days"),
+        "raw_price",
+        (F.col("raw_price") - mean_over(F.col("cells.day"), effects)).alias("adjusted_price"),
     )
-
-
-def _day_totals(cells: DataFrame, value: Column) -> pa.Table:
-    """Per day, the sum of a value's deviations from its area's mean, and of its magnitudes."""
-    centred = value - F.avg(value).over(Window.partitionBy("area"))
-    by_day = cells.withColumn("centred", centred).groupBy("day")
-    totals = by_day.agg(F.sum("centred").alias("centred"), F.sum(F.abs(value)).alias("magnitude"))
-    return totals.toArrow().sort_by("day")
-
-
-def _with_effects(cells: DataFrame, days: np.ndarray, effects: np.ndarray) -> DataFrame:
-    """Attach one number per calendar day, which bounds the broadcast at 4 kB a year."""
-    by_day = cells.sparkSession.createDataFrame(pa.table({"day": days, "effect": effects}))
-    return cells.join(F.broadcast(by_day), "day")
-
-
-def _normal_matrix(cells: DataFrame, days: np.ndarray) -> np.ndarray:
-    """The matrix that maps day effects to their :func:`_day_totals`. Each task adds its areas."""
-
-    def add_areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.zeros((len(days), len(days)))
-        for batch in batches:
-            covers = np.zeros((batch.num_rows, len(days)))
-            areas = pc.list_parent_indices(batch["days"]).to_numpy()
-            covers[areas, np.searchsorted(days, batch["days"].flatten().to_numpy())] = 1
-            averages = covers / covers.sum(axis=1, keepdims=True)
-            share += np.diag(covers.sum(axis=0)) - covers.T @ averages
-        entries = np.flatnonzero(share)
-        yield pa.record_batch({"entry": entries, "weight": share.flat[entries]})
-
-    coverage = cells.groupBy("area").agg(F.collect_list("day").alias("days")).select("days")
-    shares = coverage.mapInArrow(add_areas, "entry bigint, weight double")
-    summed = shares.groupBy("entry").agg(F.sum("weight").alias("weight")).toArrow()
-    matrix = np.zeros((len(days), len(days)))
-    matrix.flat[summed["entry"].to_numpy()] = summed["weight"].to_numpy()
-    return matrix
 
 
 def _conjugate_gradients(
-    cells: DataFrame, days: np.ndarray, targets: np.ndarray, tolerance: float
+    respond: Callable[[np.ndarray], np.ndarray],
+    targets: np.ndarray,
+    diagonal: np.ndarray,
+    centred: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
-    """Solve the equations without their matrix, by one pass over the prices for each step."""
-    effects, residual, direction = np.zeros(len(days)), targets, targets
-    for _ in range(10 * len(days)):
-        if np.linalg.norm(residual) <= tolerance:
-            return effects
-        moved = _day_totals(_with_effects(cells, days, direction), F.col("effect"))
-        response = moved["centred"].to_numpy()
-        error = residual @ residual
+    """The centred solution of ``respond(x) = targets``, with ``diagonal`` as the preconditioner."""
+    solution, direction = np.zeros((2, len(targets)))
+    residual, previous_error = centred(targets), 1.0
+    while np.linalg.norm(residual) > TOLERANCE:
+        scaled = centred(residual / diagonal)
+        error = residual @ scaled
+        direction = scaled + error / previous_error * direction
+        response = respond(direction)
         step = error / (direction @ response)
-        effects, residual = effects + step * direction, residual - step * response
-        direction = residual + (residual @ residual) / error * direction
-    raise ArithmeticError("The day effects did not converge")
+        solution += step * direction
+        residual, previous_error = centred(residual - step * response), error
+    return solution

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How many of the commonest kinds of row get coefficients of their own.
-OWN_KINDS = 32
+from spotwatt.scaling.joins import Lookup
+from spotwatt.sources.scratch import materialize
 
 # The pull of shared coefficients towards zero, and of a kind's own towards the shared ones.
 SHRINKAGE = 1.0
@@ -18,14 +19,14 @@ SHRINKAGE = 1.0
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Coefficients for feature columns: one shared set, and one set for each common kind of row.
+    """Coefficients for feature columns: a table with a set for each kind of row seen in training.
 
-    Rare and unseen kinds use the shared set, so the model's size does not grow with the data.
+    Kinds that were not seen use the ``shared`` set, which is fitted to all rows.
     """
 
     features: Sequence[str]
     shared: np.ndarray
-    by_kind: Mapping[str, np.ndarray] = field(default_factory=dict)
+    by_kind: Lookup | None = None
 
     @classmethod
     def untrained(cls, features: Sequence[str]) -> LinearModel:
@@ -36,34 +37,38 @@ class LinearModel:
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> LinearModel:
         """Fit the ``label`` of rows that also have a ``weight`` and a non-null ``kind``."""
         terms = [*features, "label"]
-        upper = np.triu_indices(len(terms))
-        sums = {f"s_{i}_{j}": f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*upper)}
-        by_kind = rows.groupBy("kind").agg(
-            F.count("*").alias("n_rows"), *(F.expr(f"{sums[name]} AS {name}") for name in sums)
-        )
-        totals = by_kind.rollup("kind").sum("n_rows", *sums).toDF(*by_kind.columns)
-        commonest = totals.orderBy(F.desc("n_rows"), "kind").take(1 + OWN_KINDS)
-        if not commonest:
+        pairs = zip(*np.triu_indices(len(terms)))
+        sums = {f"s_{i}_{j}": f"sum(weight * {terms[i]} * {terms[j]})" for i, j in pairs}
+        by_kind = materialize(rows.groupBy("kind").agg(*(F.expr(f"{sums[s]} {s}") for s in sums)))
+        totals = by_kind.groupBy().sum(*sums).first()
+        if totals[0] is None:
             return cls.untrained(features)
+        [shared] = _solve(np.array([totals]), np.zeros(len(features)))
 
-        def solve(total: Row, prior: np.ndarray) -> np.ndarray:
-            moments = np.zeros((len(terms), len(terms)))
-            moments[upper] = moments.T[upper] = [total[name] for name in sums]
-            gram = moments[:-1, :-1] + SHRINKAGE * np.eye(len(features))
-            return np.linalg.solve(gram, moments[:-1, -1] + SHRINKAGE * prior)
+        def solve_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = _solve(np.column_stack(batch.columns[1:]), shared)
+                yield pa.record_batch({"kind": batch["kind"], "coefficients": own.tolist()})
 
-        overall, *own = commonest
-        shared = solve(overall, np.zeros(len(features)))
-        return cls(features, shared, {row.kind: solve(row, shared) for row in own})
+        solved = by_kind.mapInArrow(solve_kinds, "kind string, coefficients array<double>")
+        return cls(features, shared, Lookup(solved, ["kind"]))
 
     def add_estimate(self, rows: DataFrame) -> DataFrame:
         """Add the model's ``estimate`` of the label."""
+        coefficients = F.lit(self.shared)
+        if self.by_kind is not None:
+            rows = self.by_kind.attach_to(rows, "left")
+            coefficients = F.coalesce("coefficients", coefficients)
         products = (f"coefficients[{i}] * {name}" for i, name in enumerate(self.features))
-        chosen = rows.withColumn("coefficients", self._coefficients())
+        chosen = rows.withColumn("coefficients", coefficients)
         return chosen.withColumn("estimate", F.expr(" + ".join(products))).drop("coefficients")
 
-    def _coefficients(self) -> Column:
-        chosen = F.lit(self.shared)
-        for kind, own in self.by_kind.items():
-            chosen = F.when(F.col("kind") == kind, F.lit(own)).otherwise(chosen)
-        return chosen
+
+def _solve(sums: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Coefficients for each row of sums, which is the upper triangle of a matrix of moments."""
+    n_features = len(prior)
+    row, column = np.triu_indices(n_features + 1)
+    moments = np.zeros((len(sums), n_features + 1, n_features + 1))
+    moments[:, row, column] = moments[:, column, row] = sums
+    gram = moments[:, :-1, :-1] + SHRINKAGE * np.eye(n_features)
+    return np.linalg.solve(gram, moments[:, :-1, -1:] + SHRINKAGE * prior[:, None])[..., 0]

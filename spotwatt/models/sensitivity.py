@@ -8,15 +8,8 @@ loss, which is convex, so the repeats end at its minimum.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import all_present
-from spotwatt.functions.numbers import varies
-from spotwatt.scaling.joins import Lookup
-from spotwatt.sources.scratch import materialize
-
-# The longest series that is fitted inside one task: a century of hours, or 16 MB.
-HOURS_PER_TASK = 1_000_000
 
 # A fit has converged when a repeat lowers its loss by no more than this share.
 CONVERGED = 1e-10
@@ -24,37 +17,22 @@ CONVERGED = 1e-10
 LINES = "area string, n_hours bigint, intercept double, slope double, loss double"
 
 
-def price_sensitivity(
-    hours: DataFrame,
-    threshold: float = 10.0,
-    min_hours: int = 10,
-    hours_per_task: int = HOURS_PER_TASK,
-) -> DataFrame:
+def price_sensitivity(hours: DataFrame, threshold: float = 10.0, min_hours: int = 10) -> DataFrame:
     """Fit price on production for each area of ``area_hours`` whose production varies.
 
     Residuals beyond ``threshold`` EUR count linearly. An area has one observation per hour however
-    many records it has, so it is normally fitted inside a task. Areas with more than
-    ``hours_per_task`` observations are fitted by distributed passes instead.
+    many records it has, which is 140 kB a year, so it is fitted inside a task.
     """
-    observed = hours.where(all_present("price", "production")).select("area", "production", "price")
-    observed = materialize(observed)
-    areas = materialize(
-        observed.groupBy("area")
-        .agg(F.count("*").alias("n_hours"), varies("production").alias("varies"))
-        .where((F.col("n_hours") >= min_hours) & F.col("varies"))
-    )
-    is_long = F.col("n_hours") > hours_per_task
 
     def fit(series: pa.Table) -> pa.Table:
-        line = huber_line(series["production"].to_numpy(), series["price"].to_numpy(), threshold)
+        x, y = series["production"].to_numpy(), series["price"].to_numpy()
+        if len(series) < min_hours or x.min() == x.max():
+            return pa.table({})
+        line = huber_line(x, y, threshold)
         return pa.Table.from_pylist([{"area": series["area"][0], "n_hours": len(series), **line}])
 
-    short = observed.join(areas.where(~is_long), "area", "left_semi")
-    lines = short.groupBy("area").applyInArrow(fit, LINES)
-    if areas.where(is_long).isEmpty():
-        return lines
-    long = Lookup(areas.where(is_long), ["area"]).attach_to(observed, "left_semi")
-    return lines.unionByName(_fit_in_passes(long, threshold))
+    observed = hours.where(all_present("price", "production")).select("area", "production", "price")
+    return observed.groupBy("area").applyInArrow(fit, LINES)
 
 
 def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> dict[str, float]:
@@ -70,34 +48,3 @@ def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> dict[str, floa
         if not loss < previous_loss * (1 - CONVERGED):
             return {"intercept": y_mean - slope * x_mean, "slope": slope, "loss": loss}
         weights, previous_loss = threshold / np.maximum(distance, threshold), loss
-
-
-def _fit_in_passes(observed: DataFrame, threshold: float) -> DataFrame:
-    """:func:`huber_line` for all areas at once, with one aggregation for each repeat."""
-    lines = observed.groupBy("area").agg(
-        F.avg("production").alias("centre"),
-        F.avg("price").alias("level"),
-        F.lit(0.0).alias("slope"),
-        F.lit(np.inf).alias("previous_loss"),
-    )
-    x, y = F.col("production") - F.col("centre"), F.col("price")
-    distance = F.abs(y - F.col("level") - F.col("slope") * x)
-    inner = F.least(distance, F.lit(threshold))
-    weight = threshold / F.greatest(distance, F.lit(threshold))
-    x_mean, y_mean, xx, xy = (F.sum(weight * term) / F.sum(weight) for term in (x, y, x * x, x * y))
-    slope = (xy - x_mean * y_mean) / (xx - x_mean * x_mean)
-    while True:
-        fitted = Lookup(lines, ["area"]).attach_to(observed).groupBy(*lines.columns)
-        fitted = materialize(
-            fitted.agg(
-                F.count("*").alias("n_hours"),
-                F.avg(inner * (distance - inner / 2)).alias("loss"),
-                (y_mean - slope * x_mean).alias("next_level"),
-                slope.alias("next_slope"),
-            )
-        )
-        if fitted.where(F.col("loss") < F.col("previous_loss") * (1 - CONVERGED)).isEmpty():
-            intercept = F.col("level") - F.col("slope") * F.col("centre")
-            return fitted.select("area", "n_hours", intercept.alias("intercept"), "slope", "loss")
-        improved = fitted.select("area", "centre", "next_level", "next_slope", "loss")
-        lines = improved.toDF(*lines.columns)

@@ -16,10 +16,12 @@ from spotwatt.feeds import (
     Topics,
 )
 from spotwatt.functions.cleaning import clean_area, clean_hour, drop_reason
+from spotwatt.functions.documents import unquote_numbers
 from spotwatt.functions.numbers import finite, is_finite
 from spotwatt.functions.times import month_start, parse_hour, within_days
 from spotwatt.operators.parsing import evaluate_once
 from spotwatt.operators.responses import (
+    PRINTABLE,
     RECORD,
     feed_topic,
     fetched_records,
@@ -41,7 +43,7 @@ def clean_answers(
     ``fault`` unless it was merely empty.
     """
     carried = ("response_id", "dataset", "http_status")
-    answers = open_answers(responses.where(is_feed()), *carried)
+    answers = open_answers(responses.where(is_feed()), *carried, printable=True)
     is_record = F.col("position").isNotNull()
     judged = unpack_records(answers, keep_empty=True).withColumns(
         {
@@ -55,7 +57,8 @@ def clean_answers(
     )
     area, hour = F.col("price_area"), F.col("hour_text")
     altered = (area != F.col("fetched_area")) | (hour != F.col("fetched_hour"))
-    rewritten = RECORD.to_json_with({AREA: area, HOUR_UTC: hour})
+    rewritten = PRINTABLE.to_json_with({AREA: area, HOUR_UTC: hour})
+    printed = F.when(is_sent() & altered, rewritten).otherwise(PRINTABLE.to_json())
     return evaluate_once(tidied).select(
         *carried,
         "fault",
@@ -64,7 +67,7 @@ def clean_answers(
         feed_topic(topics).alias("topic"),
         area,
         hour,
-        F.when(is_sent() & altered, rewritten).otherwise(RECORD.to_json()).alias("payload"),
+        unquote_numbers(printed).alias("payload"),
     )
 
 

@@ -1,15 +1,16 @@
 """Which areas' daily prices move together."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import RANKING_DECIMALS
 from spotwatt.scaling.joins import Lookup
-from spotwatt.scaling.tiles import Tile, block_of_area, count_blocks, fingerprint, map_tiles
+from spotwatt.scaling.tiles import Tile, deal_into_blocks, fingerprint, map_tiles, packed
 from spotwatt.sources.scratch import materialize
 
 # A variance that keeps this share of its sum of squares has lost few digits. Correlations from such
@@ -17,9 +18,12 @@ from spotwatt.sources.scratch import materialize
 WELL_CONDITIONED = 1e-4
 SCREENING_MARGIN = 1e-6
 
+# A tile is screened in strips of this many areas, so its size costs little memory.
+STRIP_AREAS = 256
+
 
 def most_correlated_areas(
-    daily: DataFrame, top: int = 3, min_days: int = 5, areas_per_block: int = 768
+    daily: DataFrame, top: int = 3, min_days: int = 5, areas_per_block: int = 4096
 ) -> DataFrame:
     """For each area of ``daily_prices``, the partners that correlate best on their common days.
 
@@ -27,11 +31,12 @@ def most_correlated_areas(
     return only those. Of areas with the same series only the first few can be anyone's partner, and
     all further ones have the same partners as the last of those few.
     """
-    day_prices = F.collect_list(F.struct(F.unix_date("date").alias("day"), "avg_price"))
+    day_price = F.struct(F.unix_date("date").alias("time"), F.col("avg_price").alias("value"))
+    day_prices = packed(F.collect_list(day_price))
     areas = materialize(
         daily.groupBy("area")
         .agg(day_prices.alias("prices"), fingerprint("date", "avg_price").alias("series"))
-        .where(F.size("prices") >= min_days)
+        .where(F.size("prices.times") >= min_days)
     )
     twin_no = F.row_number().over(Window.partitionBy("series").orderBy("area"))
     compared = materialize(areas.withColumn("twin_no", twin_no).where(F.col("twin_no") <= top + 1))
@@ -44,9 +49,18 @@ def most_correlated_areas(
 
 
 def _search(areas: DataFrame, top: int, min_days: int, areas_per_block: int) -> DataFrame:
-    n_blocks = count_blocks(areas, areas_per_block)
-    dealt = areas.withColumn("block", block_of_area(n_blocks)).withColumn(
-        "other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    """Blocks hold areas of similar spans of days, and an area skips those that it hardly overlaps."""
+    span = {"first": F.array_min("prices.times"), "last": F.array_max("prices.times")}
+    blocked = deal_into_blocks(areas.withColumns(span), areas_per_block, *span)
+    spans = blocked.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    def overlaps(other: Column) -> Column:
+        return F.least("last", other["last"]) - F.greatest("first", other["first"]) + 1 >= min_days
+
+    dealt = (
+        blocked.withColumn("spans", spans.agg(F.collect_list(F.struct("*"))).scalar())
+        .withColumn("other_block", F.explode(F.filter("spans", overlaps)["block"]))
+        .select("area", "prices", "block", "other_block")
     )
     candidates = map_tiles(
         dealt,
@@ -61,7 +75,7 @@ def _search(areas: DataFrame, top: int, min_days: int, areas_per_block: int) ->
 
 def _best_partners(tile: Tile, top: int, min_days: int) -> pa.Table:
     prices = tile.matrix("prices", np.nan)
-    contenders = _screen(prices, tile.pairs(), top, min_days)
+    contenders = _screen(prices, tile, top, min_days)
     found = []
     for row, partners in enumerate(map(np.flatnonzero, contenders)):
         correlation, n_days = _pearson(prices[row], prices[partners])
@@ -77,8 +91,8 @@ def _best_partners(tile: Tile, top: int, min_days: int) -> pa.Table:
     )
 
 
-def _screen(prices: np.ndarray, pairs: np.ndarray, top: int, min_days: int) -> np.ndarray:
-    """Rule out the pairs with too few common days, and those that ``top`` others surely beat.
+def _screen(prices: np.ndarray, tile: Tile, top: int, min_days: int) -> Iterator[np.ndarray]:
+    """For each row, rule out partners with too few common days or that ``top`` others surely beat.
 
     Matrix products give all correlations at once, but lose precision where a series is nearly
     constant. Such pairs stay in, as do near ties, for :func:`_pearson` to decide.
@@ -86,14 +100,20 @@ def _screen(prices: np.ndarray, pairs: np.ndarray, top: int, min_days: int) -> n
     present = np.isfinite(prices).astype(float)
     with np.errstate(all="ignore"):
         values = np.nan_to_num(prices - np.nanmean(prices, axis=1, keepdims=True))
-        n_days, sums, squares = (terms @ present.T for terms in (present, values, values**2))
-        variance = squares - sums**2 / n_days
-        estimate = (values @ values.T - sums * sums.T / n_days) / np.sqrt(variance * variance.T)
-    eligible = pairs & (n_days >= min_days)
-    precise = variance > WELL_CONDITIONED * squares
-    trusted = eligible & precise & precise.T & np.isfinite(estimate)
-    leaders = np.sort(np.where(trusted, estimate, -np.inf), axis=1)[:, -top:]
-    return eligible & ~(trusted & (estimate < leaders[:, :1] - SCREENING_MARGIN))
+        squared = values**2
+    for rows in (slice(first, first + STRIP_AREAS) for first in range(0, len(tile), STRIP_AREAS)):
+        with np.errstate(all="ignore"):
+            n_days = present[rows] @ present.T
+            sums = np.array([values[rows] @ present.T, present[rows] @ values.T])
+            squares = np.array([squared[rows] @ present.T, present[rows] @ squared.T])
+            variances = squares - sums**2 / n_days
+            covariance = values[rows] @ values.T - sums.prod(axis=0) / n_days
+            estimate = covariance / np.sqrt(variances.prod(axis=0))
+        eligible = tile.pairs(rows) & (n_days >= min_days)
+        precise = (variances > WELL_CONDITIONED * squares).all(axis=0)
+        trusted = eligible & precise & np.isfinite(estimate)
+        leaders = np.sort(np.where(trusted, estimate, -np.inf), axis=1)[:, -top:]
+        yield from eligible & ~(trusted & (estimate < leaders[:, :1] - SCREENING_MARGIN))
 
 
 def _pearson(series: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

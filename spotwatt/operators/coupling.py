@@ -1,20 +1,31 @@
-"""Which areas clear at one price, and so are one market."""
+"""Which areas clear at one price, and so are one market.
 
+Areas are compared block against block, and an area goes only to the blocks in which it can have a
+link. Its *rare* prices, which few blocks had in the same hour, name those blocks. Its *common*
+prices, such as 0 on a windy night, are never paired up: they are counted as if every block had
+them, which tells whether they alone could make a link.
+"""
+
+import json
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import HOUR, micros, period_number
 from spotwatt.scaling.components import smallest_connected
 from spotwatt.scaling.joins import Lookup
-from spotwatt.scaling.tiles import Tile, block_of_area, count_blocks, fingerprint, map_tiles
+from spotwatt.scaling.tiles import Tile, deal_into_blocks, fingerprint, map_tiles, packed
 from spotwatt.sources.scratch import materialize
 
 HOURS_PER_MASK = 64
 
+# A price is common if, in one hour, more than this many blocks and this share of all had it.
+RARE_BLOCKS = 4
+RARE_SHARE = 0.25
+
 
 def price_zones(
     prices: DataFrame, min_hours: int = 10, min_share: float = 0.5, areas_per_block: int = 128
@@ -27,10 +38,12 @@ def price_zones(
     """
     prices = materialize(prices)
     series = fingerprint("hour_utc", "price").alias("series")
-    areas = materialize(prices.groupBy("area").agg(series, F.count("*").alias("n_hours")))
+    # Areas of one zone often agree in this hash, so sorting by it keeps a zone in few blocks.
+    likeness = F.min(F.xxhash64("hour_utc", "price")).alias("likeness")
+    areas = materialize(prices.groupBy("area").agg(series, likeness, F.count("*").alias("n_hours")))
     leaders = materialize(
         areas.where(F.col("n_hours") >= min_hours)
-        .groupBy("series")
+        .groupBy("series", "n_hours", "likeness")
         .agg(F.min("area").alias("area"), F.count("*").alias("n_twins"))
     )
     linked = materialize(_link(prices, leaders, min_hours, min_share, areas_per_block))
@@ -61,9 +74,9 @@ def _link(
 
     The links themselves are never listed, as a zone can have quadratically many.
     """
-    block = block_of_area(count_blocks(leaders, areas_per_block)).alias("block")
-    blocked = Lookup(leaders.select("area", "n_twins", block), ["area"]).attach_to(prices)
-    shared = _prices_shared_with_blocks(blocked).where(F.size("prices") >= min_hours)
+    dealt = deal_into_blocks(leaders, areas_per_block, "n_hours", "likeness")
+    blocked = Lookup(dealt.select("area", "n_twins", "n_hours", "block"), ["area"]).attach_to(prices)
+    shared = _prices_shared_with_blocks(blocked, dealt, min_hours, min_share)
     return map_tiles(
         shared.join(_hours_with_a_price(blocked), "area"),
         partial(_link_tile, min_hours=min_hours, min_share=min_share),
@@ -76,23 +89,54 @@ def _hours_with_a_price(prices: DataFrame) -> DataFrame:
     bit = F.pmod(period_number("hour_utc", HOUR), F.lit(HOURS_PER_MASK))
     start = F.unix_micros("hour_utc") - bit * micros(HOUR)
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
-    masks = prices.groupBy("area", start.alias("start")).agg(F.bit_or(flag).alias("mask"))
-    return masks.groupBy("area").agg(F.collect_list(F.struct("start", "mask")).alias("hours"))
+    masks = prices.groupBy("area", start.alias("time")).agg(F.bit_or(flag).alias("value"))
+    listed = F.collect_list(F.struct("time", "value"))
+    return masks.groupBy("area").agg(packed(listed).alias("hours"))
+
+
+def _prices_shared_with_blocks(
+    prices: DataFrame, dealt: DataFrame, min_hours: int, min_share: float
+) -> DataFrame:
+    """Per area and block in which it may have a link, the ``prices`` that they may share.
+
+    Two areas have at least ``n + m - all hours`` hours in common if they have ``n`` and ``m``. So a
+    number of equal prices suffices only with partners that have few enough hours, and blocks are
+    sorted by that.
+    """
+    ends = dict(dealt.groupBy("n_hours").agg(F.max("block")).collect())
+    last_blocks = np.maximum.accumulate([ends.get(n, -1) for n in range(max(ends, default=0) + 1)])
+    [all_hours] = prices.agg(F.count_distinct("hour_utc")).first()
 
+    def last_block_in_reach(n_equal: Column) -> Column:
+        most_hours = F.ceil(F.try_divide(n_equal, F.lit(min_share))) + all_hours - F.col("n_hours")
+        by_hours = F.from_json(F.lit(json.dumps(last_blocks.tolist())), "array<int>")
+        return F.when(n_equal >= min_hours, by_hours[F.least(most_hours, F.size(by_hours) - 1)])
 
-def _prices_shared_with_blocks(prices: DataFrame) -> DataFrame:
-    """Per area and other block, those of the area's prices that the block had in the same hour."""
+    most_blocks = max(RARE_BLOCKS, RARE_SHARE * int(last_blocks[-1]))
     meetings = (
         prices.groupBy("hour_utc", "price")
         .agg(F.count("*").alias("n_areas"), F.collect_set("block").alias("blocks"))
         .where(F.col("n_areas") > 1)
+        .select("hour_utc", "price", F.when(F.size("blocks") <= most_blocks, F.col("blocks")))
+        .toDF("hour_utc", "price", "blocks")
+    )
+    met = Lookup(meetings, ["hour_utc", "price"]).attach_to(prices)
+    entries = F.collect_list(F.struct(F.unix_micros("hour_utc").alias("time"), F.col("price").alias("value")))
+    area = ["area", "n_twins", "n_hours", "block"]
+    common = met.where(F.col("blocks").isNull()).groupBy(*area).agg(entries.alias("common"))
+    rare = met.withColumn("other_block", F.explode("blocks")).groupBy(*area, "other_block")
+    on_common_alone = (
+        common.withColumn("last", last_block_in_reach(F.size("common")))
+        .where(F.col("last") >= 0)
+        .select(*area, F.explode(F.sequence(F.lit(0), "last")).alias("other_block"))
     )
-    hour_price = F.struct(F.unix_micros("hour_utc").alias("hour"), "price")
     return (
-        prices.join(meetings, ["hour_utc", "price"])
-        .withColumn("other_block", F.explode("blocks"))
-        .groupBy("area", "n_twins", "block", "other_block")
-        .agg(F.collect_list(hour_price).alias("prices"))
+        rare.agg(entries.alias("rare"))
+        .join(on_common_alone, [*area, "other_block"], "full")
+        .join(common.select("area", "common"), "area", "left")
+        .withColumn("both", F.flatten(F.array_compact(F.array("rare", "common"))))
+        .where(F.col("other_block") <= last_block_in_reach(F.size("both")))
+        .select(*area, "other_block", packed("both").alias("prices"))
     )
 
 

@@ -75,9 +75,10 @@ def tally(records: DataFrame, clock: str = "ingested_at", area: str = "price_are
     )
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
+def add_tallies(some: DataFrame, more: DataFrame) -> DataFrame:
     """Add up tallies that share a day and area."""
-    return tallies.groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in TALLIES))
+    both = some.unionByName(more)
+    return both.groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in TALLIES))
 
 
 def figures(tallies: DataFrame) -> DataFrame:
@@ -114,6 +115,16 @@ def daily_table(records: DataFrame, clock: str = "ingested_at") -> DataFrame:
     return paired_figures(tally(records, clock)).drop("n_production", "n_prices")
 
 
+def counted_daily_table(records: DataFrame, clock: str = "ingested_at") -> DataFrame:
+    """The :func:`daily_table` with each row's ``n_records``, counting those without a measure."""
+    days = records.groupBy(utc_date(clock).alias("date"), F.col("price_area").alias("area")).agg(
+        F.sum("production_mwh").alias("total_production"),
+        F.avg("spot_price_eur").alias("avg_price"),
+        F.count("*").alias("n_records"),
+    )
+    return days.where(all_present(*days.columns))
+
+
 def finite_daily_table(records: DataFrame, clock: str = "ingested_at") -> DataFrame:
     """The :func:`daily_table` of the finite measures, so that one NaN does not spoil a day."""
     measures = {name: finite(name) for name in ("production_mwh", "spot_price_eur")}

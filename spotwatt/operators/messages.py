@@ -27,7 +27,6 @@ from spotwatt.functions.validation import (
     stable_key,
 )
 from spotwatt.operators.parsing import PAYLOAD, evaluate_once, parse
-from spotwatt.schemas import MESSAGE_KEY
 
 
 def on_topics(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
@@ -36,8 +35,8 @@ def on_topics(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per message, however often the broker delivered it."""
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    """One row per message, however often the broker delivered it. A redelivery is an equal row."""
+    return messages.distinct()
 
 
 def is_accepted() -> Column:

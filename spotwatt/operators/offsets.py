@@ -1,6 +1,6 @@
 """Consumer groups' committed offsets, and the messages that lie beyond them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
@@ -12,18 +12,40 @@ from spotwatt.schemas import MESSAGE_KEY, PARTITION_KEY
 def committed_offsets(commits: DataFrame) -> DataFrame:
     """Where each group stands on each partition: its latest commit, even if that is a rewind."""
     latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]
-    return commits.groupBy("group_name", *PARTITION_KEY).agg(latest.alias("committed_offset"))
+    return commits.groupBy("group_name", *PARTITION_KEY).agg(
+        latest.alias("committed_offset"), F.max("committed_at").alias("committed_at")
+    )
+
+
+def start_positions(commits: DataFrame, group: str) -> DataFrame:
+    """The offset that a group is ``resumed_from`` on each partition where it has committed."""
+    own = committed_offsets(commits.where(F.col("group_name") == group))
+    return own.select(*PARTITION_KEY, F.col("committed_offset").alias("resumed_from"))
+
 
+def is_unread() -> Column:
+    """Whether a message is at or past ``resumed_from``; without one, a partition is read whole."""
+    return F.col("offset_no") >= F.coalesce("resumed_from", "offset_no")
 
-def unread_messages(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """The messages that a group has yet to read, with the offset that it ``resumed_from``.
 
-    A partition on which the group never committed is read from its earliest message.
+def new_commits(consumed: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """The commits that move a group past some messages, wherever it is not past them yet.
+
+    None is dated before the commit that it follows, so it wins even over one from a wrong clock.
     """
     own = committed_offsets(commits.where(F.col("group_name") == group))
-    positions = own.select(*PARTITION_KEY, F.col("committed_offset").alias("resumed_from"))
-    placed = Lookup(positions, PARTITION_KEY).attach_to(messages, "left")
-    return placed.where(F.col("offset_no") >= F.coalesce("resumed_from", "offset_no"))
+    return (
+        consumed.groupBy(*PARTITION_KEY)
+        .agg((F.max("offset_no") + 1).alias("next_offset"))
+        .join(own, list(PARTITION_KEY), "left")
+        .where(F.coalesce(F.col("next_offset") > F.col("committed_offset"), F.lit(True)))
+        .select(
+            F.lit(group).alias("group_name"),
+            *PARTITION_KEY,
+            "next_offset",
+            F.greatest(F.current_timestamp(), "committed_at").alias("committed_at"),
+        )
+    )
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame, topics: Topics = TOPICS) -> DataFrame:

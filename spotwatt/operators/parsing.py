@@ -1,6 +1,6 @@
 """Parse JSON columns exactly once per row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.documents import Document
@@ -8,6 +8,8 @@ from spotwatt.functions.documents import Document
 PAYLOAD = Document("parsed_payload", root="$[0]", source="payload")
 BODY = Document("parsed_body", root="$[0]", source="body")
 
+SECOND_BODY = Document(BODY.name, root="$[2]")
+
 END_MARK = "end of the parsed text"
 
 
@@ -21,14 +23,18 @@ def evaluate_once(frame: DataFrame) -> DataFrame:
     return frame.select(F.inline(F.array(F.struct(*frame.columns))))
 
 
-def parse(frame: DataFrame, document: Document = PAYLOAD) -> DataFrame:
+def parse(
+    frame: DataFrame, document: Document = PAYLOAD, second: Column | None = None
+) -> DataFrame:
     """Add the variant column behind ``document``; it is null where the text is not valid JSON.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first element of an array, and counts only if the second element is the mark placed after it.
-    Filter and narrow the frame first, since neither reaches the scan afterwards.
+    Filter and narrow the frame first, since neither reaches the scan afterwards. Where a
+    ``second`` spelling of the text is not null, it is parsed along as the third element.
     """
-    marked = F.concat(F.lit("["), document.source, F.lit(f',{{"{END_MARK}":0}}]'))
+    ending = F.concat_ws(",", F.lit(f',{{"{END_MARK}":0}}'), F.lit(second))
+    marked = F.concat(F.lit("["), document.source, ending, F.lit("]"))
     parsed = evaluate_once(frame.withColumn(document.name, F.try_parse_json(marked)))
     complete = Document(document.name, root="$[1]").has(END_MARK)
     return evaluate_once(parsed.withColumn(document.name, F.when(complete, F.col(document.name))))

@@ -44,14 +44,16 @@ def carbon_intensity(records: DataFrame) -> DataFrame:
 
 def capture_prices(records: DataFrame) -> DataFrame:
     """The output-weighted price that each source earns per month, beside its area's plain mean."""
-    hour_price = F.max("price").over(Window.partitionBy("area", "hour_utc"))
+    hour_price = F.max("price").over(Window.partitionBy("area", "month", "hour_utc"))
     production = F.col("production_mwh")
     sold = F.when((production > 0) & F.col("hour_price").isNotNull(), production)
     revenue = F.sum(sold * F.col("hour_price"))
     by_type = (
         both_readings(records)
+        .withColumn("month", month_start("hour_utc"))
+        .repartition("area", "month")
         .withColumn("hour_price", hour_price)
-        .groupBy("area", month_start("hour_utc").alias("month"), "production_type")
+        .groupBy("area", "month", "production_type")
         .agg(
             F.sum(sold).alias("production_mwh"),
             revenue.alias("revenue_eur"),

@@ -20,9 +20,9 @@ from spotwatt.feeds import (
     WRAPPER,
     Topics,
 )
-from spotwatt.functions.documents import Document
+from spotwatt.functions.documents import Document, quote_inexact_numbers, unquote_numbers
 from spotwatt.functions.times import days_between, parse_hour, utc_date, within_days
-from spotwatt.operators.parsing import BODY, evaluate_once, parse
+from spotwatt.operators.parsing import BODY, SECOND_BODY, evaluate_once, parse
 from spotwatt.sources.scratch import materialize
 
 HTTP_OK = 200
@@ -34,6 +34,8 @@ ESCAPES_IN_DATES = (r"\u002", r"\u003")
 MOST_SEARCHES = 8
 
 RECORD = Document("record")
+# The same record, with its extreme numbers quoted so that they can be printed as they came.
+PRINTABLE = Document("printable")
 
 
 def succeeded() -> Column:
@@ -71,18 +73,23 @@ def failed_requests(responses: DataFrame) -> DataFrame:
     return responses.where(~succeeded()).drop("body")
 
 
-def open_answers(responses: DataFrame, *carried: str) -> DataFrame:
+def open_answers(responses: DataFrame, *carried: str, printable: bool = False) -> DataFrame:
     """One row per answer: the ``carried`` columns, its ``elements`` and its ``fault``.
 
     The fault is "failed" without HTTP success, "unreadable" if the body is not a JSON object, and
     "no_records" if that has no array of records. Only an answer without a fault has elements.
+    With ``printable``, :func:`unpack_records` can go on to give :data:`PRINTABLE` records as well.
     """
     bodies = responses.select(
         *carried, succeeded().alias("succeeded"), F.when(succeeded(), F.col("body")).alias("body")
     )
     fault = F.when(~F.col("succeeded"), "failed").when(~BODY.is_object(), "unreadable")
-    opened = parse(bodies, BODY).select(
-        *carried, fault.alias("fault"), BODY.member(RECORDS, "array<variant>").alias("elements")
+    arrays = {"elements": BODY} | ({"quoted": SECOND_BODY} if printable else {})
+    second = quote_inexact_numbers(F.col("body")) if printable else None
+    opened = parse(bodies, BODY, second).select(
+        *carried,
+        fault.alias("fault"),
+        *(body.member(RECORDS, "array<variant>").alias(name) for name, body in arrays.items()),
     )
     without_array = F.when(F.col("elements").isNull(), "no_records")
     return evaluate_once(opened).withColumn("fault", F.coalesce("fault", without_array))
@@ -98,7 +105,12 @@ def unpack_records(answers: DataFrame, keep_empty: bool = False) -> DataFrame:
     elements = answers.select("*", explode("elements").alias("position", "element"))
     inner = Document("element").member(WRAPPER)
     unwrapped = {"wrapped": inner.isNotNull(), RECORD.name: F.coalesce(inner, "element")}
-    return evaluate_once(elements.withColumns(unwrapped).drop("elements", "element"))
+    if "quoted" in answers.columns:
+        elements = elements.withColumn("quoted", F.get("quoted", "position"))
+        unwrapped[PRINTABLE.name] = F.coalesce(
+            Document("quoted").member(WRAPPER), "quoted", unwrapped[RECORD.name]
+        )
+    return evaluate_once(elements.withColumns(unwrapped).drop("elements", "element", "quoted"))
 
 
 def fetched_records(responses: DataFrame, *carried: str) -> DataFrame:
@@ -108,7 +120,8 @@ def fetched_records(responses: DataFrame, *carried: str) -> DataFrame:
 
 def raw_records(responses: DataFrame) -> DataFrame:
     """Every fetched record as uncleaned JSON, traceable to its answer and its place in it."""
-    return fetched_records(responses, "response_id", "dataset").select(
+    answers = open_answers(responses.where(succeeded()), "response_id", "dataset", printable=True)
+    return unpack_records(answers.drop("fault")).select(
         "response_id",
         "position",
         "dataset",
@@ -116,7 +129,7 @@ def raw_records(responses: DataFrame) -> DataFrame:
         F.array_size(F.map_keys(RECORD.members())).alias("n_keys"),
         RECORD.text(AREA).alias("price_area"),
         RECORD.text(HOUR_UTC).alias("hour_text"),
-        RECORD.to_json().alias("payload"),
+        unquote_numbers(PRINTABLE.to_json()).alias("payload"),
     )
 
 

@@ -35,6 +35,26 @@ def base_peak_prices(records: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     )
 
 
+def typical_days(records: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+    """Each area's usual price and production by local hour, on weekdays and on weekends.
+
+    A group holds one hour of each day, so the calendar bounds what its exact median keeps.
+    """
+    clock = F.from_utc_timestamp("hour_utc", zone)
+    when = is_weekend(utc_date(clock)).alias("weekend"), hour_of_day(clock).alias("local_hour")
+    return (
+        area_hours(records)
+        .groupBy("area", *when)
+        .agg(
+            F.count("price").alias("n_price_hours"),
+            F.count("production").alias("n_production_hours"),
+            F.avg("price").alias("avg_price"),
+            F.median("price").alias("median_price"),
+            F.avg("production").alias("avg_production"),
+        )
+    )
+
+
 def cheapest_hours(records: DataFrame, n_hours: int = 3, zone: str = MARKET_ZONE) -> DataFrame:
     """When to run a load that takes ``n_hours`` in a row, for each area and local day.
 

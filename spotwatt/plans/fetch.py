@@ -7,21 +7,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from spotwatt import schemas
+from spotwatt.operators.repairs import REQUEST_KEY, refetch_requests
 from spotwatt.operators.responses import failed_requests, sample_range
+from spotwatt.scaling.joins import not_yet_in
 from spotwatt.scaling.numbering import next_number, number_rows
 from spotwatt.sources.files import Location
-from spotwatt.sources.service import ServiceClient
+from spotwatt.sources.service import ServiceClient, address_requests
 
 log = logging.getLogger(__name__)
 
+# How often a range is asked for in all. Its limit doubles each time if its size is not told.
+MOST_PASSES = 24
+
 
 class FetchError(RuntimeError):
-    """Some requests failed. ``failed`` lists them, so that they can be sent again."""
+    """Some requests failed or stayed incomplete. ``failed`` lists them, to be sent again."""
 
-    def __init__(self, failed: DataFrame, n_failed: int) -> None:
-        dataset, status = failed.select("dataset", "http_status").first()
-        outcome = "got no answer" if status is None else f"ended with HTTP status {status}"
-        super().__init__(f"{n_failed} requests failed; one for {dataset} {outcome}")
+    def __init__(self, message: str, failed: DataFrame) -> None:
+        super().__init__(message)
         self.failed = failed
 
 
@@ -33,24 +36,43 @@ class RangeSample(NamedTuple):
 
 
 def fetch_feeds(
-    requests: DataFrame, answers_path: str, client: ServiceClient = ServiceClient()
+    requests: DataFrame, base_url: str, answers_path: str, client: ServiceClient = ServiceClient()
 ) -> DataFrame:
-    """Send requests that have a ``url``, add the answers to a Parquet folder, and return them.
+    """Send requests, add all answers to a Parquet folder, and return the last one to each request.
 
-    All answers are saved, failures included, so one bad request does not cost the others.
+    A range of days whose answer was cut short is asked for again, with a limit that fits. Failures
+    are saved too, so one bad request does not cost the others.
 
     Raises:
-        FetchError: If a request still ends in an HTTP error or without an answer after its retries.
+        FetchError: If a request ends in an HTTP error or without an answer after its retries, or
+            if a range's answer is unreadable or does not grow with its limit.
     """
+    latest = answers = _fetch_and_save(requests, base_url, answers_path, client)
+    for _ in range(MOST_PASSES):
+        failed, incomplete = failed_requests(latest), refetch_requests(latest)
+        if n_failed := failed.count():
+            dataset, status = failed.select("dataset", "http_status").first()
+            outcome = "got no answer" if status is None else f"ended with HTTP status {status}"
+            raise FetchError(f"{n_failed} requests failed; one for {dataset} {outcome}", failed)
+        if incomplete.isEmpty():
+            return answers
+        if not incomplete.join(latest, [*REQUEST_KEY, "row_limit"], "left_semi").isEmpty():
+            break
+        latest = _fetch_and_save(incomplete, base_url, answers_path, client)
+        answers = not_yet_in(answers, latest, REQUEST_KEY).union(latest)
+    raise FetchError(f"{incomplete.count()} ranges were not answered in full", incomplete)
+
+
+def _fetch_and_save(
+    requests: DataFrame, base_url: str, answers_path: str, client: ServiceClient
+) -> DataFrame:
     spark = requests.sparkSession
     Location(spark, answers_path).make_folder()
     saved = spark.read.schema(schemas.API_RESPONSES).parquet(answers_path)
-    answers = number_rows(client.fetch(requests), "response_id", next_number(saved, "response_id"))
+    fetched = client.fetch(address_requests(requests, base_url))
+    answers = number_rows(fetched, "response_id", next_number(saved, "response_id"))
     answers = answers.select(saved.columns)
     answers.write.mode("append").parquet(answers_path)
-    failed = failed_requests(answers)
-    if n_failed := failed.count():
-        raise FetchError(failed, n_failed)
     return answers
 
 

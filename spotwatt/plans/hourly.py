@@ -1,5 +1,7 @@
 """Jobs that fill the hourly fact table from the record table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from spotwatt.operators.facts import merge_facts, to_facts
 from spotwatt.operators.readings import is_placed
 from spotwatt.scaling.joins import not_yet_in
 from spotwatt.scaling.numbering import next_number
-from spotwatt.sources.tables import Layout, Table
+from spotwatt.sources.batches import BatchFolder
+from spotwatt.sources.layout import Layout
+from spotwatt.sources.tables import Table
 
 # Day folders and sorted files do the work of an index on the newest hour and the area.
 FACTS = Layout(
@@ -46,12 +50,12 @@ def upsert_facts(
     """
     table = fact_table(records.sparkSession, facts_path)
     stored = table.read()
-    compared = stored if whole_table else table.read_days_of(records)
+    compared = stored if whole_table else table.read(set(FACTS.parts_of(records)).__contains__)
     merged = merge_facts(compared, records, next_number(stored, "fact_id"))
     set_refused_aside(records, refused_path)
     differs = F.col("action").isin("inserted", "updated") | (F.col("n_stored") > 1)
-    if days := table.days_of(merged.where(differs)):
-        table.replace_days(merged.where(table.day().isin(days)), days)
+    if days := FACTS.parts_of(merged.where(differs)):
+        table.replace_parts(merged.where(FACTS.part().isin(days)), days)
     return merged
 
 
@@ -60,5 +64,5 @@ def set_refused_aside(records: DataFrame, refused_path: str) -> None:
 
     They are kept whole, so they can be repaired and loaded from there.
     """
-    table = Table(records.sparkSession, refused_path, REFUSED)
-    table.append(not_yet_in(records.where(~is_placed()), table.read(), ["event_id"]))
+    table = BatchFolder(records.sparkSession, refused_path, REFUSED)
+    table.append(not_yet_in(records.where(~is_placed()), table.read(), ["event_id"]), uuid.uuid4())

@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.operators.cleaning import clean_answers, count_outcomes, is_sent
-from spotwatt.sources.tables import Layout, Progress, Table
+from spotwatt.sources.files import Location
 from spotwatt.sources.topics import Broker
 
 log = logging.getLogger(__name__)
 
-JOURNAL = Layout(
-    """
-    response_id bigint, position int, dataset string, http_status int, fault string,
-    drop_reason string, topic string, price_area string, hour_text string, payload string
-    """
-)
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -62,9 +55,13 @@ def publish_feeds(
     are sent. Bad answers and records stay in the journal and stop nothing. Repeating a ``run``
     finishes it from its journal; a new set of answers needs a new name.
     """
-    journal = Table(responses.sparkSession, f"{journal_folder}/{run}", JOURNAL)
-    journal.append(clean_answers(responses, topics, keep_negative_prices), Progress(run, 1))
-    publication = Publication(journal.read())
+    spark, cleaned = responses.sparkSession, clean_answers(responses, topics, keep_negative_prices)
+    journal = Location(spark, journal_folder) / run
+    if not journal.exists():
+        with Location(spark, journal_folder).working_folder("_draft") as draft:
+            cleaned.write.parquet(str(draft / run))
+            (draft / run).move_to(journal)
+    publication = Publication(spark.read.schema(cleaned.schema).parquet(str(journal)))
     broker.publish(publication.sent(), delivery=run)
     for counts in publication.counts().collect():
         log.info(

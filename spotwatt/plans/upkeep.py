@@ -1,5 +1,6 @@
 """Jobs that reorganise, repair and refresh stored tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,13 +8,17 @@ from pyspark.sql import functions as F
 
 from spotwatt import schemas
 from spotwatt.feeds import TOPICS, Topics
-from spotwatt.functions.times import days_between
+from spotwatt.functions.times import DAY, days_between, period_number, period_start_time
 from spotwatt.operators.cleaning import latest_fetched_readings
-from spotwatt.operators.daily import add_tallies, tally
+from spotwatt.operators.daily import DAY_KEY, tally
 from spotwatt.operators.readings import deduplicate
+from spotwatt.operators.reprocessing import Field, reprocess
 from spotwatt.plans.hourly import set_refused_aside
+from spotwatt.scaling.joins import not_yet_in
+from spotwatt.sources.layout import Layout
 from spotwatt.sources.records import RecordTable
-from spotwatt.sources.tables import Layout, Progress, Table
+from spotwatt.sources.scratch import cached
+from spotwatt.sources.tables import Progress, Table
 
 BACKFILLED_READINGS = Layout(
     """
@@ -24,7 +29,7 @@ BACKFILLED_READINGS = Layout(
     then_by=("price_area", "hour_utc"),
 )
 
-DAILY_TALLIES = Layout(schemas.DAILY_TALLIES, by_day_of="date", small_days=True)
+DAILY_TALLIES = Layout(schemas.DAILY_TALLIES, by_day_of="date", small_parts=True)
 
 
 def store_history(records: DataFrame, path: str) -> DataFrame:
@@ -45,6 +50,15 @@ def store_current_records(records: DataFrame, path: str, refused_path: str) -> D
     return records.sparkSession.read.schema(current.schema).parquet(str(path))
 
 
+def store_reprocessed_records(
+    records: DataFrame, path: str, added: Sequence[Field], topics: Topics = TOPICS
+) -> DataFrame:
+    """Rebuild all records from their payloads as a new, wider Parquet table, and read it back."""
+    rebuilt = reprocess(records, added, topics)
+    rebuilt.write.parquet(str(path))
+    return records.sparkSession.read.schema(rebuilt.schema).parquet(str(path))
+
+
 def backfill(
     responses: DataFrame, start: date, end: date, path: str, topics: Topics = TOPICS
 ) -> Table:
@@ -55,23 +69,32 @@ def backfill(
     """
     table = Table(responses.sparkSession, path, BACKFILLED_READINGS)
     readings = latest_fetched_readings(responses, start, end, topics)
-    table.replace_days(readings, days_between(start, end))
+    table.replace_parts(readings, days_between(start, end))
     return table
 
 
 def refresh_daily_tallies(records: DataFrame, path: str) -> Table:
-    """Add the records that were ingested since the last refresh to the tallies of their days.
+    """Count again the delivery days that have had new records since the last refresh.
 
-    The table remembers the newest ingest time that it has counted. Only later records are read and
-    only their delivery days are rewritten, so refreshing twice changes nothing. This relies on
-    records becoming visible in ingest order, as those of one consumer do. One-sided days are stored
-    too, since a late record may complete them; ``paired_figures`` gives the daily table.
+    The table remembers the newest ingest time that it has seen. Records of that very time may have
+    come since, so they mark their days as well. Of those days, only the ones whose counts differ
+    are rewritten, and refreshing twice changes nothing. One-sided days are stored too, since a late
+    record may complete them; ``paired_figures`` gives the daily table.
     """
     table = Table(records.sparkSession, path, DAILY_TALLIES)
-    counted_until = table.position("ingested_at")
-    if counted_until is not None:
-        records = records.where(F.col("ingested_at") > F.timestamp_micros(F.lit(counted_until)))
-    newest = records.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-    if newest is not None:
-        table.merge(tally(records, "hour_utc"), add_tallies, Progress("ingested_at", newest))
+    seen_until, recent = table.position("ingested_at"), records
+    if seen_until is not None:
+        recent = records.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(seen_until)))
+    day = period_number("hour_utc", DAY)
+    newest, days = recent.agg(F.unix_micros(F.max("ingested_at")), F.collect_set(day)).first()
+    if not days:
+        return table
+    # Unlike the list of days, this bound reaches the scan.
+    not_earlier = F.col("hour_utc") >= period_start_time(F.lit(min(days)), DAY)
+    with cached(tally(records.where(not_earlier & day.isin(days)), "hour_utc")) as counted:
+        stored = table.read(set(DAILY_TALLIES.parts_of(counted)).__contains__)
+        differing = not_yet_in(counted, stored, [*DAY_KEY, "n_production", "n_prices"])
+        if changed := DAILY_TALLIES.parts_of(differing):
+            rows = counted.where(DAILY_TALLIES.part().isin(changed))
+            table.replace_parts(rows, changed, Progress("ingested_at", newest))
     return table

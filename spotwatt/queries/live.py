@@ -14,13 +14,11 @@ from spotwatt.streaming.monitors import FeedSilences, HourlyMatches, PriceBoard,
 from spotwatt.streaming.producer import Producer
 
 
-def stream_publish_feeds(
-    spark: SparkSession, folder: str, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_publish_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Run the producer as a stream, and return what it fetched, sent and skipped per answer."""
     output = scratch_folder(spark, "producer")
     producer = Producer(spark, FolderBroker(f"{output}/topics"), f"{output}/ledger")
-    producer.run(Archive(spark, folder).response_stream(files_per_batch), f"{output}/checkpoint")
+    producer.run(Archive(spark, folder).response_stream(), f"{output}/checkpoint")
     usable = producer.ledger.read().where(F.col("fault").isNull())
     return usable.drop("fault")
 
@@ -62,7 +60,9 @@ WITH {sql.MEASURED},
 on_time AS (
     SELECT *, (sent_at AT TIME ZONE 'UTC')::DATE AS sent_on FROM measured
     WHERE sent_on <= {sql.DELIVERY_DAY} + 1)
-SELECT {_DAILY_FIGURES} FROM on_time WHERE date + 2 <= (SELECT max(sent_on) FROM on_time)
+SELECT {_DAILY_FIGURES} FROM on_time
+WHERE date + 2 <= (
+    SELECT max(sent_at) AT TIME ZONE 'UTC' FROM topic_messages WHERE topic IN {sql.FEED_TOPICS})
 GROUP BY ALL HAVING n_production > 0 AND n_prices > 0
 """
 

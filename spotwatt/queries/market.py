@@ -173,6 +173,20 @@ FROM timed GROUP BY ALL
 """
 
 
+def typical_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Show each area's usual weekday and weekend by local hour, price beside production."""
+    return trading.typical_days(Archive(spark, folder).records())
+
+
+TYPICAL_DAY_PROFILE_SQL = f"""
+WITH {sql.AREA_HOURS}
+SELECT area, isodow(clock) > 5 AS weekend, hour(clock)::INT AS local_hour,
+       count(price) AS n_price_hours, count(production) AS n_production_hours,
+       avg(price) AS avg_price, median(price) AS median_price, avg(production) AS avg_production
+FROM (SELECT *, hour_utc AT TIME ZONE 'Europe/Copenhagen' AS clock FROM hours) GROUP BY ALL
+"""
+
+
 def cheapest_hours(spark: SparkSession, folder: str, n_hours: int = 3) -> DataFrame:
     """Find each area's cheapest run of hours on every local day, for loads that can be shifted."""
     return trading.cheapest_hours(Archive(spark, folder).records(), n_hours)

@@ -9,7 +9,8 @@ from spotwatt.schemas import MESSAGE_KEY
 from spotwatt.sources.archive import Archive
 from spotwatt.sources.records import RecordTable
 from spotwatt.sources.scratch import scratch_folder
-from spotwatt.streaming.consumer import Consumer, GroupConsumer, ReplaySafeConsumer
+from spotwatt.streaming.consumer import Consumer, ReplaySafeConsumer
+from spotwatt.streaming.groups import GroupConsumer
 
 
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,12 +59,11 @@ def resume_ingest(spark: SparkSession, folder: str, group: str = "record-loader"
     The backlog is taken in two halves, with a stop and a restart after the first.
     """
     archive, output = Archive(spark, folder), scratch_folder(spark, "resume")
-    half_the_files = (len(archive.messages().inputFiles()) + 1) // 2
-    stream = archive.message_stream(files_per_batch=max(half_the_files, 1))
-    consumer = GroupConsumer(archive.commits(), group, output)
+    stream = archive.message_stream_in_halves(f"{output}/messages")
+    consumer = _group_on_a_copy_of_the_log(archive, group, output)
     consumer.run_one_batch(stream, f"{output}/checkpoint")
     consumer.run(stream, f"{output}/checkpoint")
-    return consumer.receipts.read().drop("sent_at")
+    return consumer.receipts()
 
 
 _COMMITTED = """
@@ -83,6 +83,29 @@ WHERE topic IN {sql.FEED_TOPICS} AND (next_offset IS NULL OR offset_no >= next_o
 """
 
 
+def commit_group_offsets(
+    spark: SparkSession, folder: str, group: str = "record-loader"
+) -> DataFrame:
+    """Drain a group's backlog, commit to a copy of the log, and show how far each offset moved."""
+    archive, output = Archive(spark, folder), scratch_folder(spark, "commit")
+    consumer = _group_on_a_copy_of_the_log(archive, group, output)
+    consumer.run(archive.message_stream(), f"{output}/checkpoint")
+    return consumer.outcomes()
+
+
+COMMIT_GROUP_OFFSETS_SQL = f"""
+WITH {_COMMITTED},
+consumed AS (
+    SELECT 'record-loader' AS group_name, topic, partition_no, max(offset_no) + 1 AS reached,
+           count(*) FILTER (readable) AS stored, count(*) FILTER (NOT readable) AS quarantined
+    FROM ({RESUME_INGEST_SQL}) GROUP BY ALL)
+SELECT group_name, topic, partition_no, next_offset AS old_offset,
+       coalesce(reached, next_offset) AS new_offset,
+       coalesce(stored, 0) AS n_stored, coalesce(quarantined, 0) AS n_quarantined
+FROM committed FULL JOIN consumed USING (group_name, topic, partition_no)
+"""
+
+
 def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Run the validator, and return each message's rejection reason, or its id and DKK price."""
     output = f"{scratch_folder(spark, 'validate')}/verdicts"
@@ -194,3 +217,8 @@ SELECT topic, area, {sql.DELIVERY_DAY} AS date, count(*) FILTER (seen = 3) AS n_
        count(*) FILTER (seen = 1) AS n_only_published, count(*) FILTER (seen = 2) AS n_only_stored
 FROM readings GROUP BY ALL
 """
+
+
+def _group_on_a_copy_of_the_log(archive: Archive, group: str, output: str) -> GroupConsumer:
+    archive.commits().write.parquet(f"{output}/commits")
+    return GroupConsumer(archive.spark, f"{output}/commits", group, output)

@@ -5,14 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotwatt.feeds import PRICE_DKK, TOPICS
 from spotwatt.functions.times import midnight
 from spotwatt.operators import audits, daily, facts, revisions
+from spotwatt.operators.reprocessing import Field
 from spotwatt.plans import hourly, upkeep
 from spotwatt.queries import defaults, sql
 from spotwatt.schemas import READING_KEY
 from spotwatt.sources.archive import Archive
 from spotwatt.sources.scratch import scratch_folder
 
+# Keys that payloads carry but the consumer does not extract.
+UNEXTRACTED = (
+    Field("stage", "Stage", TOPICS.production, "string"),
+    Field("spot_price_dkk", PRICE_DKK, TOPICS.price, "double"),
+)
+
 _READING = ", ".join(READING_KEY)
 
 
@@ -164,6 +172,39 @@ QUALIFY row_number() OVER (PARTITION BY {_READING} {sql.LAST_FIRST}) = 1
 """
 
 
+def reprocess_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the record table from its payloads, cleaned and wider, and show what changed."""
+    records, path = Archive(spark, folder).records_to_parse(), scratch_folder(spark, "reprocess")
+    rebuilt = upkeep.store_reprocessed_records(records, f"{path}/records", UNEXTRACTED)
+    measures = ("production_mwh", "co2_per_kwh", "spot_price_eur", "spot_price_dkk")
+    return rebuilt.select("event_id", *READING_KEY, "stage", *measures, "changed")
+
+
+def _finite_for(condition: str, key: str) -> str:
+    return f"CASE WHEN {condition} AND isfinite({sql.number(key)}) THEN {sql.number(key)} END"
+
+
+_CONSUMED = "price_area, hour_utc, production_type, production_mwh, co2_per_kwh, spot_price_eur"
+
+REPROCESS_PAYLOADS_SQL = f"""
+WITH unwrapped AS (
+    SELECT event_id, source_topic, row({_CONSUMED}) AS stored,
+           source_topic = 'declaration_topic' AS declares, source_topic = 'elspot_topic' AS quotes,
+           if(json_exists(doc, '$.fields'), json_extract(doc, '$.fields'), doc) AS doc
+    FROM (SELECT *, {sql.DOC} FROM market_records)),
+rebuilt AS (
+    SELECT event_id, source_topic, stored, {sql.CLEAN_AREA} AS price_area, {sql.HOUR} AS hour_utc,
+           CASE WHEN declares THEN {sql.text("ProductionType")} END AS production_type,
+           CASE WHEN declares THEN {sql.text("Stage")} END AS stage,
+           {_finite_for("declares", "Production_MWh")} AS production_mwh,
+           {_finite_for("declares", "CO2PerkWh")} AS co2_per_kwh,
+           {_finite_for("quotes", "SpotPriceEUR")} AS spot_price_eur,
+           {_finite_for("quotes", "SpotPriceDKK")} AS spot_price_dkk
+    FROM unwrapped)
+SELECT * EXCLUDE (stored), stored IS DISTINCT FROM row({_CONSUMED}) AS changed FROM rebuilt
+"""
+
+
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """List the successive values of each reading, with the time during which each was valid."""
     return revisions.revision_history(Archive(spark, folder).records())

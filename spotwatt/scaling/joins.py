@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import same_key
+from spotwatt.scaling.shuffles import shuffle_width
 from spotwatt.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
 
 
 class Lookup:
     """A summary, such as one row per area or day, to be attached to the rows of a larger frame.
 
     It is computed once and measured. Up to ``broadcast_bytes`` it is broadcast, so the larger
-    frame is not shuffled. Beyond that the join is salted, which spreads each key over many tasks.
+    frame is not shuffled. Beyond that, keys with more than a task's share of the rows are salted.
     """
 
     def __init__(
@@ -28,13 +28,22 @@ class Lookup:
         self.is_small = (size or 0) <= broadcast_bytes
 
     def attach_to(self, frame: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a batch or streaming frame, as the left side, with the summary."""
+        """Join a frame, as the left side, with the summary."""
         if self.is_small:
             return frame.join(F.broadcast(self.rows), self.key, how)
+        hot, n_salts = F.broadcast(self._hot_keys(frame)), F.coalesce("n_salts", F.lit(1))
         # Unlike a hash of the row, this salt also parts exact copies, and a retry repeats it.
-        salted = frame.withColumn("salt", F.spark_partition_id() % SALTS)
-        copies = self.rows.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
-        return salted.join(copies, [*self.key, "salt"], how).drop("salt")
+        salted = frame.join(hot, self.key, "left").withColumn("salt", F.spark_partition_id() % n_salts)
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        copies = self.rows.join(hot, self.key, "left").withColumn("salt", every_salt)
+        return salted.join(copies, [*self.key, "salt"], how).drop("salt", "n_salts")
+
+    def _hot_keys(self, frame: DataFrame) -> DataFrame:
+        """The keys that need several tasks. They are fewer than the shuffle's partitions."""
+        counts = frame.groupBy(*self.key).agg(F.count("*").alias("n_rows"))
+        share = counts.agg(F.sum("n_rows") / shuffle_width(frame)).scalar()
+        needs = counts.select(*self.key, F.ceil(F.col("n_rows") / share).alias("n_salts"))
+        return materialize(needs.where(F.col("n_salts") > 1))
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Compare areas' series with each other, without making a row for each pair.
 
-Areas are hashed into blocks of bounded size. A tile is two blocks, or one block with itself, and
+Areas are sorted into blocks of bounded size. A tile is two blocks, or one block with itself, and
 every pair of areas falls in exactly one tile. A task compares the series of its tile as matrices,
 and returns only a summary per area. Areas with the same series need to be compared only once.
 """
@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions.columns import ColumnOrName
+from spotwatt.functions.columns import ColumnOrName, column
+from spotwatt.scaling.numbering import number_rows
 from spotwatt.scaling.shuffles import shuffle_width
 
 
@@ -24,15 +25,17 @@ def fingerprint(*columns: ColumnOrName) -> Column:
     return F.struct(*halves)
 
 
-def count_blocks(areas: DataFrame, areas_per_block: int) -> int:
-    """How many blocks keep tiles small and all cores busy, for a frame with one row per area."""
+def deal_into_blocks(areas: DataFrame, areas_per_block: int, *order: ColumnOrName) -> DataFrame:
+    """Add each area's ``block``. Blocks follow an order, and are enough to keep all cores busy."""
     cores = areas.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(areas.count() / areas_per_block), math.isqrt(8 * cores))
+    size = min(areas_per_block, areas.count() // math.isqrt(8 * cores) + 1)
+    numbered = number_rows(areas.orderBy(*order, "area"), "block", start=0)
+    return numbered.withColumn("block", F.floor(F.col("block") / size).cast("int"))
 
 
-def block_of_area(n_blocks: int) -> Column:
-    """The block of a row's ``area``."""
-    return F.pmod(F.xxhash64("area"), F.lit(n_blocks)).cast("int")
+def packed(pairs: ColumnOrName) -> Column:
+    """A list of ``time`` and ``value`` pairs as two plain lists, which take half the room."""
+    return F.struct(column(pairs)["time"].alias("times"), column(pairs)["value"].alias("values"))
 
 
 def map_tiles(series: DataFrame, compare: Callable[["Tile"], pa.Table], schema: str) -> DataFrame:
@@ -62,21 +65,21 @@ class Tile:
     def __len__(self) -> int:
         return len(self.areas)
 
-    def values(self, column: str) -> np.ndarray:
+    def values(self, name: str) -> np.ndarray:
         """A numeric column."""
-        return self._rows[column].to_numpy()
+        return self._rows[name].to_numpy()
 
-    def pairs(self) -> np.ndarray:
-        """A mask of the rows that each row is compared with in this tile."""
-        opposite = self.values("other_block")[:, None] == self.values("block")
-        np.fill_diagonal(opposite, False)
+    def pairs(self, rows: slice = slice(None)) -> np.ndarray:
+        """A mask of the rows that each of some rows is compared with in this tile."""
+        opposite = self.values("other_block")[rows, None] == self.values("block")
+        opposite[np.arange(len(opposite)), np.arange(len(self))[rows]] = False
         return opposite
 
-    def matrix(self, column: str, missing: float) -> np.ndarray:
-        """Spread a column of (time, value) lists into one row per area and one column per time."""
-        lists = self._rows[column].combine_chunks()
-        times, values = (field.to_numpy() for field in lists.flatten().flatten())
-        axis, places = np.unique(times, return_inverse=True)
-        matrix = np.full((len(self), len(axis)), missing, dtype=values.dtype)
-        matrix[pc.list_parent_indices(lists).to_numpy(), places] = values
+    def matrix(self, name: str, missing: float) -> np.ndarray:
+        """Spread a :func:`packed` column into one row per area and one column per time."""
+        times, values = self._rows[name].combine_chunks().flatten()
+        axis, places = np.unique(times.flatten().to_numpy(), return_inverse=True)
+        flat = values.flatten().to_numpy()
+        matrix = np.full((len(self), len(axis)), missing, dtype=flat.dtype)
+        matrix[pc.list_parent_indices(times).to_numpy(), places] = flat
         return matrix

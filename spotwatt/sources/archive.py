@@ -4,21 +4,29 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from spotwatt import schemas
+from spotwatt.scaling.shuffles import leaves_cores_idle, spread_small_scan
 from spotwatt.sources.files import Location
 
-# Spark makes no file split smaller than this, unless told otherwise.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# By default a micro-batch takes this much for each core of the cluster, and leaves the rest.
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+
+
+def bounded_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of file streams that works through a backlog in batches of bounded size."""
+    if files_per_batch is not None:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    n_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", n_bytes)
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet file or folder from its oldest file, taking in new files as they land."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = bounded_reader(spark, files_per_batch).schema(schema)
     if not Location(spark, path).is_file():
         return reader.parquet(path)
     # A file stream takes a plain path for a folder, whereas a pattern may also match one file.
@@ -39,7 +47,7 @@ class Archive:
 
     def records_to_parse(self) -> DataFrame:
         """The record table, for jobs that parse its payloads."""
-        return self._spread(self.records(), "market_records")
+        return spread_small_scan(self.records())
 
     def hourly_facts(self) -> DataFrame:
         """The hourly fact table."""
@@ -55,12 +63,11 @@ class Archive:
 
     def messages_to_parse(self) -> DataFrame:
         """The messages, for jobs that parse their payloads."""
-        return self._spread(self.messages(), "topic_messages")
+        return spread_small_scan(self.messages())
 
     def responses(self) -> DataFrame:
         """The saved answers of the web service."""
-        responses = self._read("api_responses", schemas.API_RESPONSES)
-        return self._spread(responses, "api_responses")
+        return spread_small_scan(self._read("api_responses", schemas.API_RESPONSES))
 
     def record_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`records` as a stream."""
@@ -69,12 +76,23 @@ class Archive:
     def message_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`messages` as a stream."""
         messages = self._stream("topic_messages", schemas.TOPIC_MESSAGES, files_per_batch)
-        return self._spread(messages, "topic_messages")
+        return _spread(messages, self.messages())
+
+    def message_stream_in_halves(self, staging_path: str) -> DataFrame:
+        """:meth:`messages` as a stream of two batches, between which a job can stop.
+
+        A stream never splits a file, so a table of one file is first written as two.
+        """
+        messages = self.messages()
+        if (n_files := len(messages.inputFiles())) > 1:
+            return self.message_stream((n_files + 1) // 2)
+        messages.repartition(2).write.parquet(staging_path)
+        return stream_parquet(self.spark, staging_path, schemas.TOPIC_MESSAGES, 1)
 
     def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`responses` as a stream."""
         responses = self._stream("api_responses", schemas.API_RESPONSES, files_per_batch)
-        return self._spread(responses, "api_responses")
+        return _spread(responses, self._read("api_responses", schemas.API_RESPONSES))
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -85,12 +103,11 @@ class Archive:
     def _stream(self, table: str, schema: str, files_per_batch: int | None) -> DataFrame:
         return stream_parquet(self.spark, self._path(table), schema, files_per_batch)
 
-    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        """Deal out a table that is too small to be split for all cores; leave others alone.
 
-        JSON compresses tenfold and is costly to parse, so a few megabytes keep one core busy.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        n_files, n_bytes = Location(self.spark, self._path(table)).usage()
-        n_splits = max(n_files, n_bytes // SMALLEST_SPLIT_BYTES)
-        return rows if n_splits >= cores else rows.repartition(cores)
+def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Deal out the stream of a table that is too small to be split for all cores.
+
+    JSON compresses tenfold and is costly to parse, so a few megabytes keep one core busy.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if leaves_cores_idle(scan) else rows

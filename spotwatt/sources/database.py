@@ -5,43 +5,43 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt import schemas
-
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table that can stand in for a Parquet table as the consumer's destination.
+    """A database table that can stand in for a folder of Parquet files.
 
     Attributes:
         url: The JDBC address of the database.
         name: The table, which is created on the first write if it is missing.
-        schema: The columns to write, as DDL text.
+        split_on: The time or number column by whose ranges the table is read in parallel.
         connections: The most connections that Spark opens at a time.
-        options: Further JDBC options, such as ``user`` and ``password``. PostgreSQL takes text
-            for ``uuid`` and ``jsonb`` columns if ``stringtype`` is ``unspecified``.
+        options: Further JDBC options, such as ``user`` and ``password``.
     """
 
+    spark: SparkSession
     url: str
     name: str
-    schema: str = schemas.MARKET_RECORDS
+    split_on: str = "ingested_at"
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def append(self, rows: DataFrame) -> None:
-        """Insert rows. Each task commits on its own, so a retry may insert some of them twice."""
-        declared = schemas.conform(rows, self.schema)
-        declared.write.format("jdbc").options(**self._options()).mode("append").save()
+    def append(self, rows: DataFrame, batch: object) -> None:
+        """Insert rows. Each task commits on its own, so a retried batch may insert some twice."""
+        rows.write.format("jdbc").options(**self._options()).mode("append").save()
 
-    def read(self, spark: SparkSession, split_on: str = "ingested_at") -> DataFrame:
-        """All rows, read in parallel as equal slices of a time or number column."""
-        reader = spark.read.format("jdbc").options(**self._options())
-        span = f'SELECT min("{split_on}") AS low, max("{split_on}") AS high FROM {self.name}'
+    def read(self) -> DataFrame:
+        """All rows."""
+        reader, column = self.spark.read.format("jdbc").options(**self._options()), self.split_on
+        span = f'SELECT min("{column}") AS low, max("{column}") AS high FROM {self.name}'
         ends = reader.load(dbtable=f"({span}) span")
         low, high = ends.select(*(ends[name].cast("string") for name in ends.columns)).first()
         if low is not None:
-            reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high)
+            reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high)
         return reader.load(dbtable=self.name)
 
     def _options(self) -> dict[str, str]:
         own = {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections)}
+        if self.url.startswith("jdbc:postgresql:"):
+            # Otherwise PostgreSQL takes no text for its uuid and jsonb columns.
+            own["stringtype"] = "unspecified"
         return {**own, **self.options}

@@ -37,14 +37,11 @@ class Location:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
     def names(self) -> list[str]:
-        """The names of the folder's entries."""
+        """The names of the folder's entries; none if it does not exist."""
+        if not self.exists():
+            return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def usage(self) -> tuple[int, int]:
-        """How many files lie at or below this location, and how many bytes they hold."""
-        summary = self._fs.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
@@ -62,7 +59,11 @@ class Location:
         try:
             yield made
         finally:
-            self._fs.delete(made._path, True)
+            made.remove()
+
+    def remove(self) -> None:
+        """Remove a file or folder that the caller has made itself in this run."""
+        self._fs.delete(self._path, True)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -1,277 +1,184 @@
-"""Parquet tables for the jobs that must correct rows, or write a retried micro-batch only once.
+"""Parquet tables in which several parts can be replaced at one stroke.
 
-Spark's overwrite modes delete before they commit, and its append mode stores a retried batch
-twice. Here every write goes to a new folder and is then published by one small file, which lists
-the folders that make up each day::
+Spark's overwrite modes delete before they commit. Here every write goes to a new folder and is then
+published by one small file, which lists the folders that make up each part::
 
-    <table>/write-<id>/day=2022-05-01/part-*.parquet
-    <table>/_versions/0000000007.json
+    <table>/write-<id>/part=2022-05-01/part-*.parquet
+    <table>/_versions/0000000007-<id>.json
 
-A job that stops halfway has published nothing, a frame that was read earlier stays valid, and
-nothing is ever deleted. A table takes one writer at a time.
+A job that stops halfway has published nothing, and a frame that was read earlier stays valid for
+the retention time. After that, a running job removes what it has itself written and replaced.
 """
 
-from __future__ import annotations
-
 import json
+import time
 import uuid
-from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt.functions.times import utc_date
-from spotwatt.scaling.shuffles import spread_by
-from spotwatt.schemas import conform
 from spotwatt.sources.files import Location
+from spotwatt.sources.layout import Layout
 from spotwatt.sources.scratch import cached
 
-UNDATED = "undated"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The columns of a table and how its files are organised.
-
-    Attributes:
-        schema: The columns, as DDL text.
-        by_day_of: The date or timestamp column whose UTC day decides a row's folder.
-        newest_first: A column by which files are sorted, descending.
-        then_by: Further sort columns, ascending.
-        small_days: Whether a day is a summary that always fits in one task and one file.
-    """
-
-    schema: str
-    by_day_of: str | None = None
-    newest_first: str | None = None
-    then_by: tuple[str, ...] = ()
-    small_days: bool = False
+RETENTION = timedelta(hours=1)
 
 
 class Progress(NamedTuple):
-    """How far a write takes a table through one of its inputs, such as a stream's batch number.
-
-    It is published together with the rows. A write that would take the table no further is
-    skipped, which makes retries harmless.
-    """
+    """How far a write takes a table through one of its inputs, such as a stream's batch number."""
 
     source: str
     position: int
 
+    def __str__(self) -> str:
+        return f"{self.source}-{self.position}"
+
 
 @dataclass
 class _Version:
     number: int = 0
     layout: dict = field(default_factory=dict)
-    writes_by_day: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
 
-    def covers(self, progress: Progress | None) -> bool:
-        if progress is None or progress.source not in self.positions:
-            return False
-        return self.positions[progress.source] >= progress.position
-
 
 class Table:
-    """A table at a path. It reads as empty until its first write creates it."""
+    """A table at a path, for one writer at a time. It reads as empty until it is first written."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.layout = layout
-        self.schema = StructType.fromDDL(layout.schema)
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, retention: timedelta = RETENTION
+    ) -> None:
+        self.spark, self.path, self.layout, self.retention = spark, str(path), layout, retention
+        self._root = Location(spark, path)
+        self._made: set[str] = set()
+        self._replaced: deque[tuple[float, str]] = deque()
 
-    def read(self) -> DataFrame:
-        """All rows as of now. Later writes do not change the returned frame."""
-        version = self._current()
-        return self._scan(version, version.writes_by_day)
+    def read(self, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
+        """The rows as of now, of all parts or of those with a ``wanted`` name."""
+        folders = (folder for folder in self._current().folders if wanted(_part(folder)))
+        return self.layout.scan(self.spark, [f"{self.path}/{folder}" for folder in folders])
 
     def read_days(self, start: date = date.min, end: date = date.max) -> DataFrame:
         """The rows of the days from ``start`` up to ``end``, without touching other days' files."""
-        version = self._current()
-        return self._scan(version, (d for d in version.writes_by_day if str(start) <= d < str(end)))
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which the given rows fall."""
-        version = self._current()
-        return self._scan(version, self.days_of(rows) if version.writes_by_day else ())
-
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days on which the given rows fall; the calendar bounds their number."""
-        if self.layout.by_day_of is None:
-            return [UNDATED]
-        return [row.day for row in rows.select(self.day()).distinct().collect()]
-
-    def day(self) -> Column:
-        """The day under which a row is stored, as text."""
-        name = self.layout.by_day_of
-        if name is None:
-            return F.lit(UNDATED).alias("day")
-        day = F.col(name) if isinstance(self.schema[name].dataType, DateType) else utc_date(name)
-        return F.coalesce(day.cast("string"), F.lit(UNDATED)).alias("day")
+        return self.read(lambda part: str(start) <= part < str(end))
 
     def position(self, source: str) -> int | None:
         """The last :class:`Progress` position that was published for a source."""
         return self._current().positions.get(source)
 
-    def append(
-        self, rows: DataFrame, progress: Progress | None = None, shuffle: bool = True
-    ) -> None:
-        """Add rows. Pass ``shuffle=False`` if each task holds few days as it is."""
-        version = self._current()
-        if not version.covers(progress):
-            self._publish(version, self._write(rows, shuffle), (), progress)
+    def covers(self, progress: Progress) -> bool:
+        """Whether the table has got this far, so that a write would be a retry."""
+        position = self.position(progress.source)
+        return position is not None and position >= progress.position
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Add all of the rows or, if the job stops, none."""
+        self._commit(self._current(), rows, lambda part: False, ())
+
+    def replace(self, rows: DataFrame, *progress: Progress) -> None:
         """Make the given rows the whole table."""
-        version = self._current()
-        if not version.covers(progress):
-            self._publish(version, self._write(rows), version.writes_by_day, progress)
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date | str]) -> None:
-        """Make the given rows the whole content of some days, and leave the other days alone."""
-        version, days = self._current(), {str(day) for day in days}
-        written = self._write(rows)
-        if strays := sorted(written.keys() - days):
-            raise ValueError(f"Rows fall outside the days to replace: {', '.join(strays)}")
-        self._publish(version, written, days, None)
+        self._commit(self._current(), rows, lambda part: True, progress)
+
+    def replace_parts(self, rows: DataFrame, parts: Iterable[object], *progress: Progress) -> None:
+        """Make the given rows the whole content of some parts, and leave the others alone."""
+        self._commit(self._current(), rows, set(map(str, parts)).__contains__, progress, strict=True)
 
     def merge(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        progress: Progress | None = None,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        *progress: Progress,
     ) -> None:
-        """Fold changes into the table, rewriting only the days that they touch.
-
-        ``combine`` receives the stored rows of those days together with the changes, and returns
-        the days' new rows.
-        """
-        version = self._current()
-        if version.covers(progress):
+        """Replace the parts that changes touch by ``combine(stored, changes)``; skip a retry."""
+        if any(map(self.covers, progress)):
             return
-        if not version.writes_by_day:
-            self._publish(version, self._write(combine(changes)), (), progress)
+        base = self._current()
+        if not base.folders:
+            self._commit(base, combine(self.read(), changes), lambda part: True, progress)
             return
         with cached(changes):
-            days = self.days_of(changes)
-            stored = self._scan(version, days).select(changes.columns)
-            self._publish(version, self._write(combine(stored.union(changes))), days, progress)
-
-    def compact(self) -> None:
-        """Rewrite each day that many small appends have scattered over several folders."""
-        version = self._current()
-        if days := [day for day, writes in version.writes_by_day.items() if len(writes) > 1]:
-            self._publish(version, self._write(self._scan(version, days)), days, None)
+            touched = set(self.layout.parts_of(changes)).__contains__
+            self._commit(base, combine(self.read(touched), changes), touched, progress)
 
     def _current(self) -> _Version:
-        version = _latest_version(self.spark, self.path)
-        if version.number and version.layout["schema"] != self.schema.toDDL():
-            raise ValueError(f"{self.path} has other columns: {version.layout['schema']}")
+        version = _latest_version(self._root)
+        if version.number and _spelled(version.layout) != _spelled(asdict(self.layout)):
+            raise ValueError(f"{self.path} has other columns or parts: {version.layout}")
         return version
 
-    def _scan(self, version: _Version, days: Iterable[str]) -> DataFrame:
-        folders = [
-            f"{self.path}/{write}/day={day}"
-            for day in days
-            for write in version.writes_by_day.get(day, ())
-        ]
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-        return self.spark.range(1).select(*nulls).where(F.lit(False))
-
-    def _write(self, rows: DataFrame, shuffle: bool = True) -> dict[str, str]:
-        """Write rows to a new folder, and return its name for each day that has rows."""
-        layout, write = self.layout, f"write-{uuid.uuid4().hex}"
-        rows = conform(rows, layout.schema).withColumn("day", self.day())
-        if shuffle and layout.small_days:
-            rows = spread_by(rows, "day")
-        elif shuffle and layout.by_day_of:
-            # Unlike a repartition, this splits a day that is too large for one task.
-            rows = rows.hint("rebalance", "day")
-        newest_first = [F.desc(layout.newest_first)] if layout.newest_first else []
-        if newest_first or layout.then_by:
-            rows = rows.sortWithinPartitions("day", *newest_first, *layout.then_by)
-        folder = Location(self.spark, f"{self.path}/{write}")
-        if layout.by_day_of is None:
-            rows.drop("day").write.parquet(f"{folder}/day={UNDATED}")
-            return {UNDATED: write}
-        rows.write.partitionBy("day").parquet(str(folder))
-        return {n.removeprefix("day="): write for n in folder.names() if n.startswith("day=")}
-
-    def _publish(
+    def _commit(
         self,
         base: _Version,
-        written: dict[str, str],
-        replaced_days: Iterable[str],
-        progress: Progress | None,
+        rows: DataFrame,
+        replaces: Callable[[str], bool],
+        progress: Iterable[Progress],
+        strict: bool = False,
     ) -> None:
-        """Publish the version after ``base``. This fails if another writer has done so."""
-        kept_days = base.writes_by_day.keys() - set(replaced_days)
-        writes_by_day = {day: base.writes_by_day[day] for day in kept_days}
-        for day, write in written.items():
-            writes_by_day[day] = [*writes_by_day.get(day, ()), write]
-        positions = base.positions | ({progress.source: progress.position} if progress else {})
-        layout = asdict(self.layout) | {"schema": self.schema.toDDL()}
-        version = _Version(base.number + 1, layout, writes_by_day, positions)
-        listing = json.dumps(asdict(version), sort_keys=True)
-        _version_file(self.spark, self.path, version.number).create_text(listing)
+        write = f"write-{uuid.uuid4().hex}"
+        self.layout.arrange(rows).write.partitionBy("part").parquet(str(self._root / write))
+        added = [f"{write}/{name}" for name in (self._root / write).names() if "=" in name]
+        if strict and (strays := [part for part in map(_part, added) if not replaces(part)]):
+            raise ValueError(f"Rows fall outside the parts to replace: {', '.join(strays)}")
+        folders = [folder for folder in base.folders if not replaces(_part(folder))] + added
+        version = _Version(base.number + 1, asdict(self.layout), folders, base.positions)
+        version.positions.update(progress)
+        listing = self._publish(version, write)
+
+        in_use = {listing, *folders, *(folder.partition("/")[0] for folder in folders)}
+        self._made |= {listing, write, *added}
+        self._replaced.extend((time.monotonic(), name) for name in self._made - in_use)
+        self._made &= in_use
+        expired = time.monotonic() - self.retention.total_seconds()
+        while self._replaced and self._replaced[0][0] <= expired:
+            (self._root / self._replaced.popleft()[1]).remove()
+
+    def _publish(self, version: _Version, write: str) -> str:
+        """Of two writers, the later one to list the versions sees the other, and withdraws."""
+        number = f"{version.number:010d}"
+        listing = f"_versions/{number}-{write}.json"
+        if not any(name >= number for name in _version_names(self._root)):
+            (self._root / listing).create_text(json.dumps(asdict(version)))
+            if sum(name >= number for name in _version_names(self._root)) == 1:
+                return listing
+            (self._root / listing).remove()
+        raise FileExistsError(f"Another job has written to {self.path} meanwhile")
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether a :class:`Table` has been written at a path."""
-    return _version_file(spark, path, 1).exists()
-
-
-def open_table(spark: SparkSession, path: str) -> Table:
-    """The :class:`Table` at a path, with the layout that it was written in."""
-    version = _latest_version(spark, path)
-    if not version.number:
-        raise FileNotFoundError(f"No table has been written at {path}")
-    return Table(spark, path, Layout(**version.layout))
+    return bool(_version_names(Location(spark, path)))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read whatever lies at a path: a :class:`Table` of any layout, or plain Parquet."""
-    return open_table(spark, path).read() if is_table(spark, path) else spark.read.parquet(path)
+    layout = _latest_version(Location(spark, path)).layout
+    return Table(spark, path, Layout(**layout)).read() if layout else spark.read.parquet(path)
 
 
 def retired_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a table that its current version does not use, for the owner to clear out.
-
-    They hold replaced rows and abandoned writes, or a write that is under way right now.
-    """
-    in_use = _latest_version(spark, path).writes_by_day
+    """The unused folders that ended jobs have left in a table, or that a job is writing just now."""
     root = Location(spark, path)
-    return [
-        f"{root}/{write}/{name}"
-        for write in root.names()
-        if write.startswith("write-")
-        for name in (root / write).names()
-        if name.startswith("day=") and write not in in_use.get(name.removeprefix("day="), ())
-    ]
+    writes = (write for write in root.names() if write.startswith("write-"))
+    found = {f"{write}/{name}" for write in writes for name in (root / write).names() if "=" in name}
+    return [f"{root}/{folder}" for folder in sorted(found - set(_latest_version(root).folders))]
+
+
+def _part(folder: str) -> str:
+    return folder.partition("=")[2]
 
 
-def _version_file(spark: SparkSession, path: str, number: int) -> Location:
-    return Location(spark, f"{path}/_versions/{number:010d}.json")
+def _spelled(layout: dict) -> str:
+    return json.dumps(layout | {"schema": layout["schema"].split()})
 
 
-def _latest_version(spark: SparkSession, path: str) -> _Version:
-    """Versions are numbered without gaps, so a binary search spares listing them all."""
+def _version_names(root: Location) -> list[str]:
+    return [name for name in (root / "_versions").names() if name.endswith(".json")]
 
-    def is_unused(number: int) -> bool:
-        return not _version_file(spark, path, number).exists()
 
-    beyond = 1
-    while not is_unused(beyond):
-        beyond *= 2
-    latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
-    if not latest:
-        return _Version()
-    return _Version(**json.loads(_version_file(spark, path, latest).read_text()))
+def _latest_version(root: Location) -> _Version:
+    latest = max(_version_names(root), default=None)
+    return _Version(**json.loads((root / "_versions" / latest).read_text())) if latest else _Version()

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import TOPICS, Topics
+from spotwatt.sources.archive import bounded_reader
 from spotwatt.sources.files import Location
 
+KAFKA_BATCH_MESSAGES = 10_000_000
+
 
 class Broker(Protocol):
     """Carries messages from the producer to the consumers."""
@@ -57,9 +60,7 @@ class FolderBroker:
     def _follow(self, spark: SparkSession, topic: str) -> DataFrame:
         folder = Location(spark, self.folder) / topic
         folder.make_folder()
-        reader = spark.readStream.option("recursiveFileLookup", True)
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = bounded_reader(spark, self.files_per_batch).option("recursiveFileLookup", True)
         return reader.text(str(folder)).select(
             F.lit(topic).alias("topic"),
             F.xxhash64("_metadata.file_path").alias("partition_no"),
@@ -96,9 +97,8 @@ class KafkaBroker:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch or KAFKA_BATCH_MESSAGES),
         }
-        if self.messages_per_batch is not None:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return {**options, **self.options}
 
 

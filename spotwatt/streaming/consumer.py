@@ -7,35 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spotwatt import schemas
-from spotwatt.feeds import AREA, TOPICS, Topics
-from spotwatt.operators.messages import (
-    add_record_columns,
-    decode,
-    is_accepted,
-    on_topics,
-    stamp,
-    validate,
-)
-from spotwatt.operators.offsets import unread_messages
-from spotwatt.operators.parsing import PAYLOAD, parse
+from spotwatt.feeds import TOPICS, Topics
+from spotwatt.operators.messages import decode, is_accepted, stamp, validate
 from spotwatt.scaling.joins import not_yet_in
-from spotwatt.sources.database import DatabaseTable
-from spotwatt.sources.records import ORIGIN, RecordTable
+from spotwatt.sources.batches import BatchFolder
+from spotwatt.sources.existing import ExistingTable
+from spotwatt.sources.layout import Layout
+from spotwatt.sources.records import RecordTable
 from spotwatt.sources.scratch import cached
-from spotwatt.sources.tables import Layout, Progress, Table
+from spotwatt.sources.tables import Progress
 from spotwatt.streaming.job import MicroBatchJob, StreamJob
 
-RECORDS = Layout(f"{schemas.MARKET_RECORDS}, {ORIGIN}", by_day_of="ingested_at")
-
-QUARANTINE = Layout(schemas.QUARANTINED_MESSAGES)
-
-RECEIPTS = Layout(
-    """
-    topic string, partition_no bigint, offset_no bigint, sent_at timestamp,
-    resumed_from bigint, readable boolean, price_area string
-    """,
-    by_day_of="sent_at",
-)
+QUARANTINE = Layout(schemas.QUARANTINED_MESSAGES, by_day_of="sent_at")
 
 READINGS = Layout(
     """
@@ -62,60 +45,35 @@ class Consumer(StreamJob):
         return self.records.sink(stamp(decode(stream, self.topics)), checkpoint)
 
 
-class DatabaseConsumer(MicroBatchJob):
-    """A :class:`Consumer` for a record table in a SQL database, which it fills at least once."""
+class TableConsumer(MicroBatchJob):
+    """A :class:`Consumer` for an existing table: exactly once in files, at least once in a database.
+
+    With ``keep_send_time``, a record is dated by its message's ``sent_at`` and not by its storing.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        records: DatabaseTable,
+        records: ExistingTable,
         quarantine_path: str,
         topics: Topics = TOPICS,
+        keep_send_time: bool = False,
     ) -> None:
-        self.records, self.topics = records, topics
-        self.quarantine = Table(spark, quarantine_path, QUARANTINE)
+        self.records, self.topics, self.keep_send_time = records, topics, keep_send_time
+        self.quarantine = BatchFolder(spark, quarantine_path, Layout(QUARANTINE.schema))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Decode the two feeds' messages."""
         return decode(stream, self.topics)
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
-        """The database goes last, because it alone cannot tell a repeated batch."""
+        """The records go last, because a database cannot tell a repeated batch."""
+        records = stamp(batch.where(is_accepted()))
+        if self.keep_send_time:
+            records = records.withColumn("ingested_at", F.col("sent_at"))
         with cached(batch):
             self.quarantine.append(batch.where(~is_accepted()), progress)
-            self.records.append(stamp(batch.where(is_accepted())))
-
-
-class GroupConsumer(MicroBatchJob):
-    """Takes over from a consumer group, and consumes each message that it has not read, once.
-
-    The group's ``commits`` say where to begin. From then on progress is kept as one receipt per
-    message rather than as an offset, because redeliveries may come in any order. A copy has the
-    ``sent_at`` of its original, so a batch is compared with the receipts of its own days only.
-    """
-
-    def __init__(
-        self, commits: DataFrame, group: str, folder: str, topics: Topics = TOPICS
-    ) -> None:
-        spark = commits.sparkSession
-        self.commits, self.group, self.topics = commits, group, topics
-        self.records = Table(spark, f"{folder}/records", RECORDS)
-        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
-        self.receipts = Table(spark, f"{folder}/receipts", RECEIPTS)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Keep the messages at or past the group's committed offsets."""
-        return unread_messages(on_topics(stream, self.topics), self.commits, self.group)
-
-    def store(self, batch: DataFrame, progress: Progress) -> None:
-        """Store the messages that have no receipt. Receipts go last, so a retry sees the same."""
-        fresh = _new_rows(batch, self.receipts.read_days_of(batch), schemas.MESSAGE_KEY)
-        on_receipt = {"readable": PAYLOAD.is_object(), "area_text": PAYLOAD.text(AREA)}
-        decoded = add_record_columns(parse(fresh), self.topics).withColumns(on_receipt)
-        with cached(decoded.drop(PAYLOAD.name)) as messages:
-            self.records.append(stamp(messages.where(is_accepted())), progress, shuffle=False)
-            self.quarantine.append(messages.where(~is_accepted()), progress)
-            self.receipts.append(messages.withColumn("price_area", F.col("area_text")), progress)
+            self.records.append(records, progress)
 
 
 class ReplaySafeConsumer(MicroBatchJob):
@@ -132,8 +90,8 @@ class ReplaySafeConsumer(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, topics: Topics = TOPICS) -> None:
         self.topics = topics
-        self.readings = Table(spark, f"{folder}/readings", READINGS)
-        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
+        self.readings = BatchFolder(spark, f"{folder}/readings", READINGS)
+        self.quarantine = BatchFolder(spark, f"{folder}/quarantine", QUARANTINE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Give each message a stable id or a reason."""
@@ -142,12 +100,10 @@ class ReplaySafeConsumer(MicroBatchJob):
     def store(self, batch: DataFrame, progress: Progress) -> None:
         """Append the readings and the invalid messages that are not stored yet."""
         valid, invalid = batch.where(is_accepted()), batch.where(~is_accepted())
-        # A copy has the time of its original, so nothing older than the batch can match it.
-        could_match = F.col("sent_at") >= invalid.agg(F.min("sent_at")).scalar()
         with cached(batch):
             stored = self.readings.read_days_of(valid)
             self.readings.append(_new_rows(valid, stored, self.KEY), progress)
-            set_aside = self.quarantine.read().where(could_match)
+            set_aside = self.quarantine.read_days_of(invalid)
             self.quarantine.append(_new_rows(invalid, set_aside, self.QUARANTINE_KEY), progress)
 
 

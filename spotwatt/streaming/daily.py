@@ -14,14 +14,17 @@ from spotwatt import schemas
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.functions.times import DAY, day_start, shifted, utc_date
 from spotwatt.operators.daily import add_tallies, in_period, paired_figures, period_start, tally
-from spotwatt.operators.messages import measurements
+from spotwatt.operators.messages import measurements, on_topics
 from spotwatt.operators.signals import market_signals
 from spotwatt.plans.upkeep import DAILY_TALLIES
+from spotwatt.sources.batches import BatchFolder
+from spotwatt.sources.layout import Layout
 from spotwatt.sources.scratch import cached
-from spotwatt.sources.tables import Layout, Progress
+from spotwatt.sources.tables import Progress
 from spotwatt.streaming.job import LiveView
 
-OPEN_TALLIES = Layout(f"{schemas.DAILY_TALLIES}, stream_time timestamp")
+OPEN_TALLIES = Layout(schemas.DAILY_TALLIES)
+STREAM_TIME = "sent_at"
 
 LATE_MESSAGES = Layout(
     """
@@ -87,8 +90,8 @@ class LiveSignals(LiveView):
 class ClosedDays(LiveView):
     """Publishes each delivery day once, as final, when the stream is ``grace`` past its end.
 
-    The stream's time is the greatest ``sent_at`` that it has counted; delivery hours would not do,
-    as prices run a day ahead of production. Only open days are kept as state. A message is late
+    The stream's time is the greatest ``sent_at`` of any message, late or not. Delivery hours
+    would not do, as prices run a day ahead of production. Only open days are kept as state. A message is late
     if it was sent after its day's closing time, or if it arrives once that day is closed. Where a
     watermark would drop it unseen, it is set aside, so every message is accounted for.
     """
@@ -99,27 +102,29 @@ class ClosedDays(LiveView):
         super().__init__(spark, folder)
         self.topics, self.grace = topics, grace
         self.open = self._table("open", OPEN_TALLIES)
-        self.closed = self._table("closed", DAILY_TALLIES)
-        self.late = self._table("late", LATE_MESSAGES)
+        self.closed = BatchFolder(spark, f"{folder}/closed", DAILY_TALLIES)
+        self.late = BatchFolder(spark, f"{folder}/late", LATE_MESSAGES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Read the messages' measures."""
-        return measurements(stream, *schemas.MESSAGE_KEY, "sent_at", topics=self.topics)
+        """Keep the two feeds' messages, since even those without a measure tell the time."""
+        return on_topics(stream, self.topics)
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
         """Sort the batch into open and late, and close days. The state goes last, for retries."""
-        open_days = self.open.read()
-        earlier_time = _latest(open_days, "stream_time")
+        if self.open.covers(progress):
+            return
+        earlier_time = _instant(self.open.position(STREAM_TIME))
+        [now] = batch.agg(F.unix_micros(F.greatest(F.max("sent_at"), earlier_time))).first()
+        if now is None:
+            return
+        measured = measurements(batch, *schemas.MESSAGE_KEY, "sent_at", topics=self.topics)
         is_late = self._closing_time(utc_date("hour_utc")) <= F.greatest("sent_at", earlier_time)
-        on_time = batch.where(~is_late)
-        both = tally(on_time, "hour_utc", "area").unionByName(open_days.drop("stream_time"))
-        with cached(batch), cached(add_tallies(both)) as days:
-            now = F.greatest(earlier_time, _latest(on_time, "sent_at"))
-            is_over = self._closing_time(F.col("date")) <= now
-            self.late.append(batch.where(is_late), progress)
+        days = add_tallies(self.open.read(), tally(measured.where(~is_late), "hour_utc", "area"))
+        is_over = self._closing_time(F.col("date")) <= _instant(now)
+        with cached(measured), cached(days):
+            self.late.append(measured.where(is_late), progress)
             self.closed.append(days.where(is_over), progress)
-            # The newest counted message leaves its own day open, so the time is never lost.
-            self.open.replace(days.where(~is_over).withColumn("stream_time", now), progress)
+            self.open.replace(days.where(~is_over), progress, Progress(STREAM_TIME, now))
 
     def result(self) -> DataFrame:
         """The closed days and areas that have both feeds."""
@@ -129,7 +134,5 @@ class ClosedDays(LiveView):
         return shifted(day_start(day), DAY + self.grace)
 
 
-def _latest(rows: DataFrame, name: str) -> Column:
-    """The greatest value of a timestamp column as a constant; null without rows."""
-    newest = rows.agg(F.unix_micros(F.max(name))).first()[0]
-    return F.timestamp_micros(F.lit(newest).cast("bigint"))
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

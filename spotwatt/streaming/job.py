@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spotwatt.sources.tables import Layout, Progress, Table
+from spotwatt.sources.layout import Layout
+from spotwatt.sources.tables import Progress, Table
 
 # Spark sets this on a stream's thread. It is the same after a restart from the same checkpoint.
 QUERY_ID_PROPERTY = "sql.streaming.queryId"

@@ -1,21 +1,27 @@
 """Live views of the two topics. None of them depends on arrival order or batch boundaries."""
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import AREA, TOPICS, Topics
 from spotwatt.functions.cleaning import clean_area
-from spotwatt.functions.times import HOUR, SECOND, elapsed, period_number
+from spotwatt.functions.times import HOUR, SECOND, elapsed, period_number, utc_date
 from spotwatt.operators.messages import add_rejection_reason, is_accepted, measurements, on_topics
 from spotwatt.operators.parsing import PAYLOAD, evaluate_once, parse
 from spotwatt.scaling.joins import not_yet_in
+from spotwatt.sources.layout import UNDATED, Layout
 from spotwatt.sources.scratch import cached
-from spotwatt.sources.tables import Layout, Progress, Table
+from spotwatt.sources.tables import Progress, Table
 from spotwatt.streaming.job import LiveView
 
-PRICE_BOARD = Layout("area string, hour_utc timestamp, spot_price double, sent_at timestamp")
+PRICE_BOARD = Layout(
+    "area string, hour_utc timestamp, spot_price double, sent_at timestamp",
+    by_hash_of="area",
+    small_parts=True,
+)
 
 REJECT_RATES = Layout(
     """
@@ -30,22 +36,28 @@ HOURLY_MATCHES = Layout(
     status string, wait_seconds double
     """,
     by_day_of="hour_utc",
+    by_hash_of="area",
 )
 
-SPELLS = Layout("topic string, area string, first_at timestamp, last_at timestamp")
-
-SILENCES = Layout("topic string, area string, silent_from timestamp, resumed_at timestamp")
+SILENCES = Layout(
+    "topic string, area string, silent_from timestamp, resumed_at timestamp", by_day_of="resumed_at"
+)
 
 
 class PriceBoard(LiveView):
-    """Keeps each area's price for its newest delivery hour. The state is one row per area."""
+    """Keeps each area's price for its newest delivery hour. The state is one row per area.
+
+    The board is stored in ``n_buckets`` of areas, and a batch rewrites only those that it touches.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, topics: Topics = TOPICS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, topics: Topics = TOPICS, n_buckets: int = 32
+    ) -> None:
         super().__init__(spark, folder)
         self.topics = topics
-        self.board = self._table("board", PRICE_BOARD)
+        self.board = self._table("board", replace(PRICE_BOARD, n_buckets=n_buckets))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Rank by delivery hour first, so that a late message cannot set the board back."""
@@ -126,13 +138,16 @@ class HourlyMatches(LiveView):
     """Pairs the first price and the first production of each area and hour.
 
     One side may wait for the other without limit, so a stream-to-stream join could never release
-    its state or show a one-sided hour. Waiting hours are rows of the stored table instead.
+    its state or show a one-sided hour. Waiting hours are rows of the stored table instead. Each
+    day has ``n_buckets`` of areas, and a late message rewrites only its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, topics: Topics = TOPICS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, topics: Topics = TOPICS, n_buckets: int = 4
+    ) -> None:
         super().__init__(spark, folder)
         self.topics = topics
-        self.matches = self._table("matches", HOURLY_MATCHES)
+        self.matches = self._table("matches", replace(HOURLY_MATCHES, n_buckets=n_buckets))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Put each message's time in the column of its side."""
@@ -155,8 +170,10 @@ class HourlyMatches(LiveView):
 class FeedSilences(LiveView):
     """Lists the times when an area's feed sent nothing for longer than ``patience``.
 
-    The state is each feed and area's spells of activity, so it grows with the silences and not
-    with the messages. A late message extends, joins or adds spells, which corrects the list.
+    The stored silences are the whole state. They include two for each feed and area that lack an
+    end: the time before its first message, and the time since its last. A message matters only if
+    it falls into a silence, which it splits. Silences are stored by the day on which they ended,
+    so a batch rewrites the open ones, and an ended one only if a late message falls into it.
     """
 
     def __init__(
@@ -168,7 +185,6 @@ class FeedSilences(LiveView):
     ) -> None:
         super().__init__(spark, folder)
         self.topics, self.patience = topics, patience
-        self.spells = self._table("spells", SPELLS)
         self.silences = self._table("silences", SILENCES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -178,47 +194,54 @@ class FeedSilences(LiveView):
         return evaluate_once(signs).where(F.col("area") != "")
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
-        """Add the batch's activity to the spells, and list the silences between them."""
+        """Replace the silences that the batch's messages fall into by what is left of them."""
         # No silence fits inside one period, so its first and last message stand for all of them.
-        activity = batch.groupBy(
-            "topic", "area", period_number("sent_at", self.patience).alias("period")
-        ).agg(F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at"))
-        self.spells.merge(activity.drop("period"), self._join_spells, progress)
-        self.silences.replace(self._between(self.spells.read()), progress)
+        periods = batch.groupBy("topic", "area", period_number("sent_at", self.patience))
+        ends = periods.agg(F.array(F.min("sent_at"), F.max("sent_at")).alias("ends"))
+        with cached(ends.select("topic", "area", F.explode("ends").alias("at"))) as signs:
+            [first_day] = signs.agg(utc_date(F.min("at")).cast("string")).first()
+            known = self.silences.read(lambda part: part >= (first_day or UNDATED))
+            self.silences.merge(self._splits(known, signs), _toggled, progress)
 
     def result(self) -> DataFrame:
         """All silences so far; ``resumed_at`` is null for those that still last."""
-        return self.silences.read()
+        now = self.silences.read(UNDATED.__eq__).agg(F.max("silent_from")).scalar()
+        return self.silences.read().where(elapsed("silent_from", now, self.patience) > 1)
+
+    def _splits(self, known: DataFrame, signs: DataFrame) -> DataFrame:
+        """The silences that signs of life fall into, together with the pieces that remain."""
+        start, end, at = F.col("silent_from"), F.col("resumed_at"), F.col("at")
+        edges = F.concat(F.array(start), F.sort_array(F.collect_set(at)), F.array(end))
 
-    def _join_spells(self, spells: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("topic", "area").orderBy("first_at", "last_at")
-        heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        def piece(edge: Column, index: Column) -> Column:
+            following = F.col("edges")[index + 1]
+            return F.struct(edge.alias("silent_from"), following.alias("resumed_at"))
+
+        pieces = F.transform(F.slice("edges", 1, F.size("edges") - 1), piece)
         return (
-            spells.withColumn("resumes", elapsed(heard_until, "first_at", self.patience) > 1)
-            .withColumn("spell_no", F.count_if("resumes").over(in_order))
-            .groupBy("topic", "area", "spell_no")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+            signs.join(known, ["topic", "area"], "left")
+            .where((start.isNull() | (start < at)) & (end.isNull() | (at < end)))
+            .groupBy(*known.columns)
+            .agg(edges.alias("edges"))
+            .select("topic", "area", F.inline(F.array_append(pieces, F.struct(start, end))))
+            .where((start.isNull() != end.isNull()) | (elapsed(start, end, self.patience) > 1))
         )
 
-    def _between(self, spells: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("topic", "area").orderBy("first_at")
-        now = spells.agg(F.max("last_at")).scalar()
-        return spells.select(
-            "topic",
-            "area",
-            F.col("last_at").alias("silent_from"),
-            F.lead("first_at").over(in_order).alias("resumed_at"),
-        ).where(elapsed("silent_from", now, self.patience) > 1)
+
+def _toggled(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Remove the changes that are stored, and add the others."""
+    return stored.union(changes).groupBy(*stored.columns).count().where(F.col("count") == 1)
 
 
-def _match(sides: DataFrame) -> DataFrame:
+def _match(stored: DataFrame, sides: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("production_at").isNull(), "price_only")
         .when(F.col("price_at").isNull(), "production_only")
         .otherwise("matched")
     )
     return (
-        sides.groupBy("area", "hour_utc")
+        sides.union(stored.select(sides.columns))
+        .groupBy("area", "hour_utc")
         .agg(F.min("price_at").alias("price_at"), F.min("production_at").alias("production_at"))
         .withColumn("status", status)
         .withColumn("wait_seconds", elapsed("price_at", "production_at", SECOND))
@@ -229,4 +252,4 @@ def _upsert(table: Table, updates: DataFrame, key: list[str], progress: Progress
     with cached(updates):
         # Spark saves a batch's state only when the batch is computed, so a repeat must be too.
         updates.count()
-        table.replace(updates.unionByName(not_yet_in(table.read(), updates, key)), progress)
+        table.merge(updates, lambda old, new: new.unionByName(not_yet_in(old, new, key)), progress)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.operators.cleaning import clean_answers, count_outcomes, is_sent
+from spotwatt.sources.batches import BatchFolder
+from spotwatt.sources.layout import Layout
 from spotwatt.sources.scratch import cached
-from spotwatt.sources.tables import Layout, Progress, Table
+from spotwatt.sources.tables import Progress
 from spotwatt.sources.topics import Broker
 from spotwatt.streaming.job import MicroBatchJob
 
@@ -20,7 +22,7 @@ LEDGER = Layout(
 class Producer(MicroBatchJob):
     """Cleans and publishes each answer as it lands, and accounts for it in a ledger.
 
-    The rate is bounded by the source's files per batch together with the job's interval.
+    The rate is bounded by the source's bytes or files per batch together with the job's interval.
     """
 
     def __init__(
@@ -32,7 +34,7 @@ class Producer(MicroBatchJob):
         keep_negative_prices: bool = False,
     ) -> None:
         self.broker, self.topics, self.keep_negative_prices = broker, topics, keep_negative_prices
-        self.ledger = Table(spark, ledger_path, LEDGER)
+        self.ledger = BatchFolder(spark, ledger_path, LEDGER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Unpack and clean the answers' records."""
@@ -41,5 +43,5 @@ class Producer(MicroBatchJob):
     def store(self, batch: DataFrame, progress: Progress) -> None:
         """Publish the clean records as one delivery, then enter their answers in the ledger."""
         with cached(batch):
-            self.broker.publish(batch.where(is_sent()), f"{progress.source}-{progress.position}")
+            self.broker.publish(batch.where(is_sent()), str(progress))
             self.ledger.append(count_outcomes(batch, "response_id", "topic", "fault"), progress)

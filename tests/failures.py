@@ -14,14 +14,14 @@ from spotwatt.sources.files import Location
 @contextmanager
 def stopped_before_write(table: str) -> Iterator[None]:
     """Expect the block to fail once the named table has written but not published new files."""
-    create_text = Location.create_text
+    move_to = Location.move_to
 
-    def fail_for_the_table(location: Location, text: str) -> None:
-        if f"/{table}/_versions/" in str(location):
+    def fail_for_the_table(location: Location, target: Location) -> None:
+        if f"/{table}/" in f"{target}/":
             raise RuntimeError("stopped for the test")
-        create_text(location, text)
+        move_to(location, target)
 
-    with patch.object(Location, "create_text", fail_for_the_table):
+    with patch.object(Location, "move_to", fail_for_the_table):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
 

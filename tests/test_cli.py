@@ -2,6 +2,7 @@
 
 import json
 import shlex
+import shutil
 from datetime import date
 
 import pytest
@@ -65,13 +66,24 @@ def test_refused_records_can_be_repaired_and_loaded(spark, tmp_path, archive, ru
 def test_streams_from_an_archive(spark, tmp_path, archive, run):
     source = "--messages {data}/topic_messages.parquet --output {out}"
     run(f"watch --view price-board {source}")
-    run(
-        f"resume {source} --checkpoint {{out}}/progress"
-        " --group record-loader --commits {data}/consumer_offsets.parquet"
-    )
-    board, receipts = (read_table(spark, f"{tmp_path}/{name}") for name in ("board", "receipts"))
+    (tmp_path / "log").mkdir()
+    shutil.copyfile(archive / "consumer_offsets.parquet", tmp_path / "log" / "earlier.parquet")
+    run(f"resume {source} --checkpoint {{out}}/progress --group record-loader --commits {{out}}/log")
+    board, stored = (read_table(spark, f"{tmp_path}/{name}") for name in ("board", "records"))
     assert assert_matches_sql(board, live.STREAM_LATEST_AREA_PRICES_SQL, archive)
-    assert assert_matches_sql(receipts, messages.RESUME_INGEST_SQL, archive)
+    readable = f"SELECT partition_no, offset_no FROM ({messages.RESUME_INGEST_SQL}) WHERE readable"
+    assert assert_matches_sql(stored, readable, archive)
+
+
+def test_an_older_table_is_filled_and_then_rebuilt(spark, tmp_path, archive, run):
+    older = read_table(spark, f"{archive}/market_records.parquet").drop("hour_utc")
+    older.withColumnRenamed("ingested_at", "timestamp").write.parquet(f"{tmp_path}/older")
+    table = "--records {out}/older --columns ingested_at=timestamp,hour_utc="
+    source = "--messages {data}/topic_messages.parquet --checkpoint {out}/progress"
+    run(f"consume {table} {source} --quarantine {{out}}/unfit --keep-send-time")
+    run(f"reprocess {table} --output {{out}}/newer --add local:HourDK:elspot_topic:string")
+    newer = read_table(spark, f"{tmp_path}/newer")
+    assert newer.count() > older.count() and newer.dropna(subset=["hour_utc", "local"]).count() > 0
 
 
 def test_query_takes_options_from_the_environment(spark, tmp_path, archive, run, monkeypatch):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 from functools import cache
 
 import pytest
@@ -70,6 +71,21 @@ def test_payloads_say_what_the_answers_said(spark, data_dir, odd_archive, scale)
         assert json.loads(payload) == landed[response_id, position] | tidied
 
 
+def test_extreme_numbers_keep_their_values(spark, tmp_path):
+    numbers = f'[1e999, -1.5E-999, {"9" * 43}, 0.{"1" * 60}, 12.5], "text": "1e999 \\" 2e999"'
+    fetched = [f'{{"PriceArea": "{area}", "SpotPriceEUR": 1e999, "n": {numbers}}}' for area in "Ab"]
+    body = f'{{"total": 2e0, "records": [{fetched[0]}, {{"fields": {fetched[1]}}}]}}'
+    folder = str(make.write_archive(tmp_path, api_responses=[response(body=body)]))
+
+    def payloads(query):
+        found = rows(query(spark, folder).orderBy("position"), "payload")
+        return [json.loads(payload, parse_float=Decimal) for (payload,) in found]
+
+    first, second = (json.loads(text, parse_float=Decimal) for text in fetched)
+    assert payloads(feeds.explode_responses) == [first, second]
+    assert payloads(feeds.publish_feeds) == [first, second | {"PriceArea": "B"}]
+
+
 def test_inspection_reports_failed_requests(spark, tmp_path, caplog):
     hours = ["2022-04-30T23", "2022-05-01T00", "2022-05-01 23", "2022-05-02T00"]
     fetched = [price(HourUTC=f"{hour}:00:00") for hour in hours]
@@ -224,6 +240,15 @@ def test_refresh_rewrites_only_touched_days_and_counts_once(spark, tmp_path):
     assert_same_rows(table.read(), rows(daily.tally(everything, "hour_utc")))
 
 
+def test_refresh_counts_a_row_that_ties_with_the_last_refresh(spark, tmp_path):
+    tied = [record("A", "2022-05-01", mwh=mwh, stored="2022-05-02") for mwh in (2, 5)]
+    upkeep.refresh_daily_tallies(make.records(spark, tied[:1]), tmp_path)
+    refreshed = upkeep.refresh_daily_tallies(make.records(spark, tied), tmp_path).read()
+    assert rows(refreshed, "production_sum") == [(7,)]
+    again = upkeep.refresh_daily_tallies(make.records(spark, tied), tmp_path).read()
+    assert again.inputFiles() == refreshed.inputFiles()
+
+
 def test_resumed_run_from_feeds_to_signals_counts_once(spark, tmp_path):
     prices = [price(SpotPriceEUR=10), price(PriceArea=" dk2", SpotPriceEUR=30), price(HourUTC=1)]
     made = [production(), production(PriceArea="DK2", Production_MWh="1")]

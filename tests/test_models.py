@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.times import midnight
 from spotwatt.models import anomalies, conditions, forecasts, levels, next_signal, sensitivity
+from spotwatt.models.regression import LinearModel
 from spotwatt.operators.daily import finite_daily_table
 from spotwatt.operators.readings import area_hours, hourly_prices, production_readings
 from spotwatt.queries import learning, market, quality, sql
@@ -120,14 +121,14 @@ def test_sensitivity_has_the_least_huber_loss(spark, archive):
     assert_least_huber_loss(learning.robust_price_sensitivity(spark, str(archive)), observed)
 
 
-def test_long_series_get_the_same_line_from_distributed_passes(spark):
+def test_spiky_exact_short_and_flat_series_get_their_best_lines(spark):
     dice = np.random.default_rng(4)
     x = dice.uniform(1e6, 1e6 + 500, 300)
     spiky = 50 - 0.1 * (x - 1e6) + dice.normal(0, 5, 300) + 900 * (dice.random(300) < 0.1)
     series = {"long": (spiky, x), "exact": (2 * x, x), "short": (spiky[:20], x), "flat": (x, x * 0)}
     observed = [(area, None, *pair) for area, columns in series.items() for pair in zip(*columns)]
     hours = frame(spark, AREA_HOURS, observed)
-    lines = sensitivity.price_sensitivity(hours, hours_per_task=100)
+    lines = sensitivity.price_sensitivity(hours)
     assert_least_huber_loss(lines, hours.drop("hour_utc").toPandas())
 
 
@@ -148,8 +149,7 @@ def test_adjusted_prices_equal_alternating_means(spark, archive):
     assert_same_rows(adjusted, levels_by_alternating_means(daily))
 
 
-@pytest.mark.parametrize("dense_days", [0, levels.DENSE_DAYS])
-def test_unconnected_sets_of_days_are_levelled_apart(spark, dense_days):
+def test_unconnected_sets_of_days_are_levelled_apart(spark):
     def cells(*triples):
         return [(area, date(2022, 5, day), float(price)) for area, day, price in triples]
 
@@ -162,7 +162,44 @@ def test_unconnected_sets_of_days_are_levelled_apart(spark, dense_days):
         for connected in (chain, same_days, alone)
         for row in levels_by_alternating_means(pd.DataFrame(connected, columns=daily.columns))
     ]
-    assert_same_rows(levels.adjusted_prices(daily, dense_days), expected)
+    assert_same_rows(levels.adjusted_prices(daily), expected)
+
+
+@pytest.mark.parametrize("n_days", [100, 3000])
+def test_true_levels_are_recovered_over_short_and_long_histories(spark, n_days):
+    dice = np.random.default_rng(n_days)
+    effects = dice.normal(0, 30, n_days)
+    effects -= effects.mean()
+    spans = [(0, n_days), *(sorted(dice.choice(n_days, 2, replace=False)) for _ in range(12))]
+    cells = [
+        (str(level), date(2015, 1, 1) + timedelta(days=day), level + effects[day])
+        for level, span in enumerate(spans)
+        for day in range(*span)
+    ]
+    adjusted = levels.adjusted_prices(frame(spark, "area string, date date, avg_price double", cells))
+    expected = [(str(level), float(level)) for level in range(len(spans))]
+    assert_same_rows(adjusted.select("area", "adjusted_price"), expected)
+
+
+def test_each_of_forty_kinds_gets_its_own_coefficients(spark):
+    points = [(f"kind {k}", x, k * x, 1e4) for k in range(40) for x in (1.0, 2.0)]
+    training = frame(spark, "kind string, x double, label double, weight double", points)
+    probes = frame(spark, "kind string, x double", [(f"kind {k}", 1.0) for k in range(41)])
+    estimates = dict(rows(LinearModel.fit(training, ["x"]).add_estimate(probes), "kind", "estimate"))
+    assert [estimates[f"kind {k}"] for k in range(41)] == pytest.approx([*range(40), 19.5], abs=1e-3)
+
+
+def test_bands_follow_the_coverage_with_thirty_training_rows(spark):
+    dice = np.random.default_rng(2)
+    days = [midnight(TEST_FROM) + timedelta(days=day) for day in range(-31, 300)]
+    prices = hourly_prices(records(spark, [record("A", d, eur=dice.normal(100, 5)) for d in days]))
+    held = [
+        forecasts.forecast_price_bands(prices, TEST_FROM, coverage)
+        .agg(F.avg(F.col("actual").between(F.col("low"), F.col("high")).cast("int")))
+        .first()[0]
+        for coverage in (0.3, 0.9)
+    ]
+    assert held == pytest.approx([0.3, 0.9], abs=0.15)
 
 
 def held_out_sql(series, key, value):
@@ -316,6 +353,28 @@ def test_freak_days_do_not_use_up_the_clusters(spark):
     assert found == set(enumerate(kinds))
 
 
+def test_four_clusters_survive_one_extreme_day(spark, data_dir):
+    extreme = frame(spark, AREA_HOURS, [("X", at(f"2022-05-01 0{h}:00"), h * 1e9, 1e12) for h in (0, 1)])
+    hours = area_hours(Archive(spark, str(data_dir / "sf0.01")).records()).union(extreme)
+    sizes = sorted(rows(conditions.cluster_market_days(hours).groupBy("cluster").count(), "count"))
+    assert len(sizes) == 4 and sizes[0] == (1,) and sizes[-1] < (700,)
+
+
+def test_new_years_day_idle_plants_and_short_series_are_judged(spark):
+    dice = np.random.default_rng(3)
+    december = [at("2021-12-02") + timedelta(hours=hour) for hour in range(720)]
+    table = [record("A", hour, eur=dice.normal(50, 2)) for hour in december]
+    table += [record("A", hour, mwh=0) for hour in december]
+    table += [
+        record("A", "2022-01-01", eur=5000, event_id="new year"),
+        record("A", "2022-01-01", mwh=900_000, event_id="idle plant"),
+        record("B", "2022-01-01", eur=5000, event_id="new area"),
+        record("C", "2022-01-01", eur=53),
+    ]
+    found = anomalies.anomalous_readings(records(spark, table)).select("event_id", "norm")
+    assert_same_rows(found, [("new year", "series"), ("idle plant", "pooled"), ("new area", "pooled")])
+
+
 def test_negative_production_is_listed_without_a_history(spark):
     lone = [record("A", "2022-05-01", mwh=-1), record("A", "2022-05-01", eur=-1)]
     found = anomalies.anomalous_readings(records(spark, lone))

@@ -3,11 +3,12 @@
 import io
 import json
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from email.message import Message
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import URLError
+from urllib.parse import parse_qs, urlsplit
 from urllib.request import HTTPHandler
 from urllib.response import addinfourl
 
@@ -15,25 +16,25 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spotwatt import schemas
 from spotwatt.feeds import TOPICS, Topics
 from spotwatt.plans.fetch import FetchError, fetch_feeds
-from spotwatt.sources import service
+from spotwatt.plans.report import MarketReport
+from spotwatt.sources import archive, service
+from spotwatt.sources.batches import BatchFolder
 from spotwatt.sources.database import DatabaseTable
+from spotwatt.sources.existing import ExistingTable, ParquetFolder
+from spotwatt.sources.layout import Layout
 from spotwatt.sources.scratch import scratch_folder, shared_folder
-from spotwatt.sources.tables import (
-    Layout,
-    Progress,
-    Table,
-    open_table,
-    read_table,
-    retired_folders,
-)
+from spotwatt.sources.tables import Progress, Table, read_table, retired_folders
 from spotwatt.sources.topics import FolderBroker, KafkaBroker, from_kafka, to_kafka
-from spotwatt.streaming.consumer import DatabaseConsumer
-from tests.builders import Inbox, at, frame, message, messages, price, production
+from spotwatt.streaming.consumer import TableConsumer
+from tests.builders import Inbox, at, frame, message, messages, price, production, record, records
 from tests.comparing import assert_same_rows, rows
+from tests.failures import forget_last_batch, stopped_before_write
 
 AMOUNTS = Layout("on date, amount bigint", by_day_of="on")
+OLDER_NAMES = {"ingested_at": "timestamp", "source_topic": "source"}
 MAY_1, MAY_2, MAY_3 = (date(2022, 5, day) for day in (1, 2, 3))
 
 
@@ -48,8 +49,8 @@ def amounts(table, *values):
     return frame(table.spark, AMOUNTS.schema, values)
 
 
-def add_up(entries):
-    return entries.groupBy("on").agg(F.sum("amount").alias("amount"))
+def add_up(stored, changes):
+    return stored.union(changes).groupBy("on").agg(F.sum("amount").alias("amount"))
 
 
 def test_missing_table_is_empty_and_has_its_columns(spark, tmp_path):
@@ -60,7 +61,7 @@ def test_missing_table_is_empty_and_has_its_columns(spark, tmp_path):
 def test_range_of_days_reads_only_its_own_files(table):
     some = table.read_days(MAY_2, MAY_3)
     assert rows(some) == rows(table.read_days(MAY_2)) == [(MAY_2, 2)]
-    assert all("day=2022-05-02" in path for path in some.inputFiles())
+    assert all("part=2022-05-02" in path for path in some.inputFiles())
 
 
 def test_repeated_write_is_skipped(table):
@@ -75,23 +76,49 @@ def test_merge_leaves_other_days_and_earlier_readers_alone(table):
     assert table.read_days(MAY_2).inputFiles() == untouched
     assert_same_rows(before, [(MAY_1, 1), (MAY_2, 2), (None, 3)])
     (retired,) = retired_folders(table.spark, table.path)
-    assert retired.endswith("day=2022-05-01") and Path(retired).exists()
-
-
-def test_compaction_keeps_rows_and_progress(table):
-    table.append(amounts(table, (MAY_1, 10)), Progress("a", 0))
-    before, untouched = rows(table.read()), table.read_days(MAY_2).inputFiles()
-    open_table(table.spark, table.path).compact()
-    table.append(amounts(table, (MAY_1, 10)), Progress("a", 0))
-    assert_same_rows(table.read(), before)
-    assert len(table.read_days(MAY_1, MAY_2).inputFiles()) == 1
-    assert table.read_days(MAY_2).inputFiles() == untouched
+    assert retired.endswith("part=2022-05-01") and Path(retired).exists()
+
+
+def test_many_small_merges_use_bounded_disk_and_spare_what_others_wrote(table):
+    earlier_files = set(Path(table.path).rglob("*"))
+    running = Table(table.spark, table.path, AMOUNTS, retention=timedelta(0))
+    n_entries = set()
+    for position in range(8):
+        running.merge(amounts(table, (MAY_1, 10)), add_up, Progress("a", position))
+        n_entries.add(len(list(Path(table.path).rglob("*"))))
+    assert len(n_entries) == 1 and all(path.exists() for path in earlier_files)
+    assert_same_rows(table.read(), [(MAY_1, 81), (MAY_2, 2), (None, 3)])
+
+
+def test_a_batch_that_stops_between_its_days_is_stored_once(spark, tmp_path, table):
+    folder = BatchFolder(spark, tmp_path / "batches", AMOUNTS)
+    assert folder.read().isEmpty()
+    folder.append(amounts(table, (MAY_2, 20)), "first")
+    with stopped_before_write("part=2022-05-02"):
+        folder.append(table.read(), "second")
+    for _ in range(2):
+        folder.append(table.read(), "second")
+    assert_same_rows(folder.read(), [(MAY_1, 1), (MAY_2, 2), (MAY_2, 20), (None, 3)])
+    assert rows(folder.read_days_of(amounts(table, (MAY_1, 0), (MAY_3, 0)))) == [(MAY_1, 1)]
+    assert spark.read.parquet(str(folder.path)).count() == 4
+
+
+def test_a_backlog_is_taken_in_bounded_batches_by_default(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "BATCH_BYTES_PER_CORE", 1)
+    inbox, sizes = Inbox(tmp_path / "inbox"), []
+    for n_messages in (1, 2, 3):
+        inbox.deliver(*[message(price())] * n_messages)
+    stream = archive.stream_parquet(spark, str(inbox.folder), schemas.TOPIC_MESSAGES)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/c").awaitTermination()
+    assert sizes == [1, 2, 3]
+    assert int(KafkaBroker("host:1").reader_options()["maxOffsetsPerTrigger"]) > 0
 
 
 def test_replacing_days_can_empty_them_but_not_spill_over(table):
-    table.replace_days(amounts(table, (MAY_3, 4)), [MAY_2, MAY_3])
+    table.replace_parts(amounts(table, (MAY_3, 4)), [MAY_2, MAY_3])
     with pytest.raises(ValueError, match="2022-05-01"):
-        table.replace_days(amounts(table, (MAY_1, 9)), [MAY_3])
+        table.replace_parts(amounts(table, (MAY_1, 9)), [MAY_3])
     assert_same_rows(table.read(), [(MAY_1, 1), (MAY_3, 4), (None, 3)])
 
 
@@ -103,9 +130,9 @@ def test_failed_write_leaves_the_table_as_it_was(table):
 
 
 def test_second_writer_is_refused(table):
-    def add_up_after_another_write(entries):
+    def add_up_after_another_write(stored, changes):
         table.append(amounts(table, (MAY_1, 100)))
-        return add_up(entries)
+        return add_up(stored, changes)
 
     with pytest.raises(FileExistsError):
         table.merge(amounts(table, (MAY_1, 10)), add_up_after_another_write)
@@ -118,8 +145,8 @@ def test_table_of_other_columns_is_refused(table):
 
 
 def test_latest_version_is_found_among_many(table):
-    for position in range(9):
-        table.append(amounts(table), Progress("a", position), shuffle=False)
+    for position in range(11):
+        table.replace_parts(amounts(table), [], Progress("a", position))
         assert table.position("a") == position
 
 
@@ -157,31 +184,57 @@ def test_kafka_subscription_starts_at_the_earliest_message():
 def test_consumer_writes_to_a_database(spark, tmp_path):
     # Derby runs inside the session's own process and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = DatabaseTable("jdbc:derby:memory:market;create=true", "records", connections=2)
+    database = DatabaseTable(spark, "jdbc:derby:memory:market;create=true", "records", "timestamp", 2)
+    table = ExistingTable(database, {**OLDER_NAMES, "hour_utc": None})
     inbox = Inbox(tmp_path / "inbox")
     inbox.deliver(message(price()), message(production()))
     inbox.deliver(message(price(SpotPriceEUR=1)), message(None))
-    consumer = DatabaseConsumer(spark, database, tmp_path / "quarantine")
+    consumer = TableConsumer(spark, table, tmp_path / "quarantine")
     consumer.run(inbox.stream(spark), tmp_path / "checkpoint")
-    stored = database.read(spark)
+    assert database.read().columns[:3] == ["event_id", "timestamp", "source"]
+    stored = table.read()
     measures = [(200.0, None), (None, 120.5), (1.0, None)]
     assert_same_rows(stored.select("spot_price_eur", "production_mwh"), measures)
     assert stored.rdd.getNumPartitions() == 2
     assert rows(consumer.quarantine.read(), "reason") == [("Malformed payload",)]
 
 
-def scripted_client(*statuses):
+def test_consumer_and_report_use_files_under_their_own_column_names(spark, tmp_path):
+    old = records(spark, [record("DK1", "2022-05-01", mwh=7, event_id="old")]).drop("hour_utc")
+    old.withColumnsRenamed(OLDER_NAMES).withColumn("note", F.lit(1)).write.parquet(f"{tmp_path}/t")
+    files = ParquetFolder(spark, f"{tmp_path}/t")
+    before, table = files.read(), ExistingTable(files, {**OLDER_NAMES, "hour_utc": None})
+    inbox = Inbox(tmp_path / "inbox")
+    inbox.deliver(message(price()), message(production()), message(price(SpotPriceEUR=True)))
+    consumer = TableConsumer(spark, table, tmp_path / "quarantine", keep_send_time=True)
+    consumer.run(inbox.stream(spark), tmp_path / "checkpoint")
+    forget_last_batch(tmp_path / "checkpoint" / "commits")
+    consumer.run(inbox.stream(spark), tmp_path / "checkpoint")
+
+    assert spark.read.parquet(files.path, mergeSchema=True).schema == before.schema
+    assert rows(files.read().where("event_id = 'old'")) == rows(before)
+    assert rows(consumer.quarantine.read(), "reason") == [("SpotPriceEUR is not a number",)]
+    with MarketReport(table.read(), MAY_1) as report:
+        assert rows(report.tables()["daily"]) == [(MAY_1, "DK1", 127.5, 200)]
+    with pytest.raises(ValueError, match="has no column hour_utc"):
+        ExistingTable(files, OLDER_NAMES).append(table.read(), "another")
+
+
+def scripted_client(*statuses, total=3, tells_total=True, most=1000):
     """A client whose made-up service answers each URL with the statuses in turn, echoing it."""
     n_asked = Counter()
 
     class Scripted(HTTPHandler):
         def http_open(self, request):
-            status = statuses[min(n_asked[request.full_url], len(statuses) - 1)]
-            n_asked[request.full_url] += 1
+            url = request.full_url
+            status = statuses[min(n_asked[url], len(statuses) - 1)]
+            n_asked[url] += 1
             if status is None:
                 raise URLError("no answer")
-            body = io.BytesIO(request.full_url.encode())
-            reply = addinfourl(body, Message(), request.full_url, status)
+            limit = int(parse_qs(urlsplit(url).query)["limit"][0])
+            answer = {"url": url, "records": [{}] * min(limit, total, most)}
+            body = json.dumps(answer | ({"total": total} if tells_total else {}))
+            reply = addinfourl(io.BytesIO(body.encode()), Message(), url, status)
             reply.msg = "scripted"
             return reply
 
@@ -191,11 +244,11 @@ def scripted_client(*statuses):
 def test_fetch_saves_one_answer_per_time_slice(spark, tmp_path):
     slices = service.range_requests(spark, MAY_1, date(2022, 5, 4), 5, 2, ["Elspotprices"])
     for requests in (slices, service.latest_requests(spark)):
-        addressed = service.address_requests(requests, "http://market.test/data/")
-        fetch_feeds(addressed, str(tmp_path), scripted_client(503, None, 200))
+        client = scripted_client(503, None, 200)
+        fetch_feeds(requests, "http://market.test/data/", str(tmp_path), client)
     saved = spark.read.parquet(str(tmp_path))
     assert sorted(rows(saved, "response_id")) == [(1,), (2,), (3,), (4,)]
-    assert sorted(body for (body,) in rows(saved, "body")) == [
+    assert sorted(json.loads(body)["url"] for (body,) in rows(saved, "body")) == [
         "http://market.test/data/DeclarationProduction?limit=10",
         "http://market.test/data/Elspotprices?limit=10",
         "http://market.test/data/Elspotprices?limit=5&start=2022-05-01&end=2022-05-03",
@@ -203,11 +256,26 @@ def test_fetch_saves_one_answer_per_time_slice(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("tells_total", "limits"), [(True, [10, 25]), (False, [10, 20, 40])])
+def test_a_slice_that_was_cut_short_is_fetched_whole(spark, tmp_path, tells_total, limits):
+    one_day = service.range_requests(spark, MAY_1, MAY_2, 10, datasets=["Elspotprices"])
+    client = scripted_client(200, total=25, tells_total=tells_total)
+    [(body,)] = rows(fetch_feeds(one_day, "http://market.test", str(tmp_path), client), "body")
+    assert len(json.loads(body)["records"]) == 25
+    assert sorted(rows(spark.read.parquet(str(tmp_path)), "row_limit")) == [(n,) for n in limits]
+
+
+def test_fetch_fails_if_a_slice_stays_incomplete(spark, tmp_path):
+    one_day, client = service.range_requests(spark, MAY_1, MAY_2, 10), scripted_client(200, total=500, most=1)
+    with pytest.raises(FetchError, match="2 ranges were not answered in full"):
+        fetch_feeds(one_day, "http://market.test", str(tmp_path), client)
+
+
 @pytest.mark.parametrize("statuses", [(404, 200), (500, 500, 500, 200), (None,)])
 def test_fetch_fails_on_http_errors_but_saves_them(spark, tmp_path, statuses):
-    requests = service.address_requests(service.latest_requests(spark), "http://market.test")
+    requests, client = service.latest_requests(spark), scripted_client(*statuses)
     with pytest.raises(FetchError, match="2 requests failed"):
-        fetch_feeds(requests, str(tmp_path), scripted_client(*statuses))
+        fetch_feeds(requests, "http://market.test", str(tmp_path), client)
     assert rows(spark.read.parquet(str(tmp_path)), "http_status") == [statuses[:1]] * 2
 
 

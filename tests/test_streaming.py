@@ -9,15 +9,17 @@ import pytest
 
 from spotwatt import schemas
 from spotwatt.feeds import TOPICS
+from spotwatt.operators.offsets import consumer_lag
 from spotwatt.queries import live
 from spotwatt.queries import messages as message_queries
 from spotwatt.sources.archive import Archive
 from spotwatt.sources.records import RecordTable
 from spotwatt.sources.topics import FolderBroker
 from spotwatt.streaming import consumer, daily, monitors
+from spotwatt.streaming.groups import GroupConsumer
 from spotwatt.streaming.producer import Producer
 from tests.builders import SCHEMAS, Inbox, at, commit, frame, message, price, production
-from tests.comparing import assert_matches_sql, assert_same_rows, rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows, run_sql
 from tests.failures import forget_last_batch, stopped_before_write
 
 
@@ -111,32 +113,59 @@ def test_signals_follow_the_consumers_record_table(spark, tmp_path, inbox):
     assert decisions_after(dear, scarce, unfit) == [("DK1", "BUY"), ("DK2", "AVOID")]
 
 
-def test_group_consumer_survives_a_crash(spark, tmp_path, odd_archive, play_with_a_crash):
-    commits = Archive(spark, str(odd_archive)).commits()
-    job = consumer.GroupConsumer(commits, "record-loader", tmp_path)
-    play_with_a_crash(job, "receipts")
-    n_rows = assert_matches_sql(job.receipts.read(), message_queries.RESUME_INGEST_SQL, odd_archive)
-    assert job.records.read().count() + job.quarantine.read().count() == n_rows
+def test_group_consumer_survives_a_crash_and_leaves_no_lag(
+    spark, tmp_path, odd_archive, play_with_a_crash
+):
+    archive = Archive(spark, str(odd_archive))
+    archive.commits().write.parquet(f"{tmp_path}/log")
+    job = GroupConsumer(spark, tmp_path / "log", "record-loader", tmp_path)
+    play_with_a_crash(job, "quarantine")
+    receipts = job.receipts()
+    assert_matches_sql(receipts, message_queries.RESUME_INGEST_SQL, odd_archive)
+    assert_matches_sql(job.outcomes(), message_queries.COMMIT_GROUP_OFFSETS_SQL, odd_archive)
+    for table, which in ((job.records, "readable"), (job.quarantine, "not readable")):
+        assert_same_rows(table.read().select("offset_no"), rows(receipts.where(which), "offset_no"))
+    lag = consumer_lag(archive.messages(), job.commits()).where("group_name = 'record-loader'")
+    assert set(rows(lag, "n_unread")) == {(0,)}
+
+    n_commits = job.commits().count()
+    later = GroupConsumer(spark, tmp_path / "log", "record-loader", tmp_path / "later")
+    later.run(archive.message_stream(), tmp_path / "later" / "checkpoint")
+    assert later.receipts().isEmpty() and later.commits().count() == n_commits
 
 
 def test_group_consumer_rewinds_stops_and_resumes(spark, tmp_path, inbox):
-    log = [commit("g", 9, "2022-05-01"), commit("g", 3, "2022-05-02"), commit("h", 0, "2022-05-03")]
-    job = consumer.GroupConsumer(frame(spark, schemas.CONSUMER_OFFSETS, log), "g", tmp_path)
+    log = [commit("g", 9, "2022-05-01"), commit("g", 3, "2999-05-02"), commit("h", 0, "2022-05-03")]
+    frame(spark, schemas.CONSUMER_OFFSETS, log).write.parquet(f"{tmp_path}/log")
     for offsets in ([2, 8], [8, 4], [3]):
-        inbox.deliver(*(message(price(), offset_no=offset) for offset in offsets))
+        inbox.deliver(*(message(price(SpotPriceEUR="?"), offset_no=offset) for offset in offsets))
     inbox.deliver(message(None, partition_no=1, offset_no=0))
 
-    job.run_one_batch(inbox.stream(spark), tmp_path / "checkpoint")
-    assert rows(job.receipts.read(), "offset_no") == [(8,)]
+    stopped = GroupConsumer(spark, tmp_path / "log", "g", tmp_path)
+    stopped.run_one_batch(inbox.stream(spark), tmp_path / "checkpoint")
+    assert rows(stopped.receipts(), "offset_no") == [(8,)]
+    job = GroupConsumer(spark, tmp_path / "log", "g", tmp_path)
     job.run(inbox.stream(spark), tmp_path / "checkpoint")
-    receipts = job.receipts.read().select("offset_no", "resumed_from", "readable")
+    receipts = job.receipts().select("offset_no", "resumed_from", "readable")
     assert_same_rows(receipts, [(8, 3, True), (4, 3, True), (3, 3, True), (0, None, False)])
-    assert_same_rows(job.records.read().select("offset_no"), [(8,), (4,), (3,)])
+    stored = job.records.read().select("offset_no", "spot_price_eur")
+    assert_same_rows(stored, [(8, None), (4, None), (3, None)])
+    moves = [("g", 0, 3, 9, 3, 0), ("g", 1, None, 1, 0, 1), ("h", 0, 0, 0, 0, 0)]
+    assert_same_rows(job.outcomes().drop("topic"), moves)
 
-    files = sorted(tmp_path.glob("*/write-*"))
+    files = sorted(tmp_path.rglob("*.parquet"))
     job.run(inbox.stream(spark), tmp_path / "checkpoint")
     job.run_one_batch(inbox.stream(spark), tmp_path / "checkpoint")
-    assert sorted(tmp_path.glob("*/write-*")) == files
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_backlog_in_one_file_can_be_left_half_consumed(spark, tmp_path, data_dir):
+    archive = Archive(spark, str(data_dir / "sf0.01"))
+    archive.commits().write.parquet(f"{tmp_path}/log")
+    job = GroupConsumer(spark, tmp_path / "log", "record-loader", tmp_path)
+    job.run_one_batch(archive.message_stream_in_halves(f"{tmp_path}/halves"), tmp_path / "progress")
+    backlog = run_sql(message_queries.RESUME_INGEST_SQL, data_dir / "sf0.01").num_rows
+    assert 0.4 * backlog < job.receipts().count() < 0.6 * backlog
 
 
 def test_full_replay_adds_no_reading(spark, tmp_path, odd_archive, play_with_a_crash):
@@ -212,6 +241,34 @@ def test_closed_day_is_final_and_later_messages_are_set_aside(spark, tmp_path, i
     assert rows(view.open.read(), "date") == [(date(2022, 5, 4),)]
 
 
+def test_days_close_while_all_messages_lag(spark, tmp_path, inbox):
+    inbox.deliver(message(price()), message(production()))
+    inbox.deliver(message(price(HourUTC="2022-05-02T00:00:00"), sent_at="2022-05-09"))
+    inbox.deliver(message(price(SpotPriceEUR=1)))
+    view = daily.ClosedDays(spark, tmp_path)
+    assert rows(view.catch_up(inbox.stream(spark))) == [(date(2022, 5, 1), "DK1", 120.5, 200, 1, 1)]
+    assert view.open.read().isEmpty() and view.late.read().count() == 2
+
+
+@pytest.mark.parametrize("view_class", [monitors.PriceBoard, monitors.HourlyMatches])
+def test_one_message_rewrites_one_bucket(spark, tmp_path, inbox, view_class):
+    view = view_class(spark, tmp_path)
+    inbox.deliver(*(message(price(PriceArea=f"A{number}")) for number in range(100)))
+    before = set(view.catch_up(inbox.stream(spark)).inputFiles())
+    inbox.deliver(message(price(PriceArea="A7", SpotPriceEUR=1)))
+    after = set(view.catch_up(inbox.stream(spark)).inputFiles())
+    assert len(before) == len(after) > 2 and len(after - before) == 1
+
+
+def test_ended_silences_keep_their_files_while_feeds_go_on(spark, tmp_path, inbox):
+    view = monitors.FeedSilences(spark, tmp_path)
+    inbox.deliver(*(message(price(), sent_at=f"2022-05-0{day}") for day in (1, 4, 7)))
+    before = set(view.catch_up(inbox.stream(spark)).inputFiles())
+    inbox.deliver(message(price(), sent_at="2022-05-08"))
+    [replaced] = before - set(view.catch_up(inbox.stream(spark)).inputFiles())
+    assert "part=undated" in replaced
+
+
 def test_running_consumer_follows_a_folder_broker(spark, tmp_path):
     broker = FolderBroker(str(tmp_path / "topics"))
     records = RecordTable(spark, tmp_path / "records")
