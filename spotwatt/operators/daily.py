@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.columns import all_present
-from spotwatt.functions.numbers import finite, sum_skipping_nan
+from spotwatt.functions.numbers import finite, nan_as_null
 from spotwatt.functions.times import midnight, months_before, today, utc_date
 from spotwatt.scaling.numbering import number_rows
 from spotwatt.schemas import INGEST_DATE
@@ -155,9 +155,23 @@ def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*DAY_KEY, "total_production", "avg_price", change.alias("change"))
 
 
-def production_by_area(daily: DataFrame) -> DataFrame:
-    """Each area's production over the days of a daily table, skipping NaN days."""
-    return daily.groupBy("area").agg(sum_skipping_nan("total_production").alias("total_production"))
+def area_summaries(daily: DataFrame) -> DataFrame:
+    """The span of each area's days, and the sums and counts of its figures that are not NaN."""
+    price, production = nan_as_null("avg_price"), nan_as_null("total_production")
+    return daily.groupBy("area").agg(
+        F.count("*").alias("n_days"),
+        F.min("date").alias("first"),
+        F.max("date").alias("last"),
+        F.sum(price).alias("price"),
+        F.count(price).alias("n_price"),
+        F.sum(production).alias("production"),
+        F.count(production).alias("n_production"),
+    )
+
+
+def production_by_area(areas: DataFrame) -> DataFrame:
+    """The total production of each of the :func:`area_summaries`, which is 0 if all was NaN."""
+    return areas.select("area", F.coalesce("production", F.lit(0.0)).alias("total_production"))
 
 
 def area_series(daily: DataFrame, area: str) -> DataFrame:
@@ -171,12 +185,9 @@ def all_area_series(daily: DataFrame) -> DataFrame:
     return daily.select("area", "date", "avg_price", "total_production").orderBy("area", "date")
 
 
-def area_coverage(daily: DataFrame, enough_days: int = ENOUGH_DAYS) -> DataFrame:
-    """The sorted list of areas with thin-data warnings, and the period of the whole table."""
-    spans = daily.groupBy("area").agg(
-        F.count("*").alias("n_days"), F.min("date").alias("first"), F.max("date").alias("last")
-    )
-    areas = number_rows(spans.orderBy("area"), "place")
+def area_coverage(areas: DataFrame, enough_days: int = ENOUGH_DAYS) -> DataFrame:
+    """The :func:`area_summaries` in order, with thin-data warnings and the period of them all."""
+    areas = number_rows(areas.select("area", "n_days", "first", "last").orderBy("area"), "place")
     period = F.struct(F.min("first").alias("period_start"), F.max("last").alias("period_end"))
     return areas.withColumn("period", areas.agg(period).scalar()).select(
         "area",

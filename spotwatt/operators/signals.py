@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotwatt.functions.numbers import nan_as_null, round_half_even
+from spotwatt.functions.numbers import round_half_even
 from spotwatt.functions.signals import decision, wording
-from spotwatt.operators.daily import PERIOD_MONTHS
+from spotwatt.operators.daily import PERIOD_MONTHS, area_summaries
 from spotwatt.scaling.shuffles import spread_by
 from spotwatt.sources.scratch import materialize
 
@@ -19,16 +19,11 @@ def market_means(daily: DataFrame) -> DataFrame:
     NaN figures are skipped. The market's means come from the areas' sums and counts, so the daily
     table is computed once and each of its rows weighs the same.
     """
-    price, production = nan_as_null("avg_price"), nan_as_null("total_production")
-    areas = materialize(
-        daily.groupBy("area").agg(
-            F.count("*").alias("n_days"),
-            F.sum(price).alias("price"),
-            F.count(price).alias("n_price"),
-            F.sum(production).alias("production"),
-            F.count(production).alias("n_production"),
-        )
-    )
+    return compare_areas(materialize(area_summaries(daily)))
+
+
+def compare_areas(areas: DataFrame) -> DataFrame:
+    """The :func:`market_means` of ``area_summaries``, which are read twice."""
     market = areas.agg(
         F.struct(
             F.try_divide(F.sum("price"), F.sum("n_price")).alias("global_avg_price"),
@@ -51,8 +46,9 @@ def market_signals(daily: DataFrame) -> DataFrame:
     )
 
 
-def explain_signals(signals: DataFrame) -> DataFrame:
-    """Prepare :func:`market_signals` for readers: means to two decimals, decisions in words."""
+def explain_signals(means: DataFrame) -> DataFrame:
+    """The signals of :func:`market_means` for readers: two decimals, and decisions in words."""
+    signals = means.withColumn("decision", decision())
     return signals.withColumn("words", wording("decision")).select(
         "area",
         round_half_even("avg_price", 2).alias("avg_price"),

@@ -60,8 +60,8 @@ HEADINGS = {
 class MarketReport:
     """The report for one day. Use it as a context manager, to release its cache at the end.
 
-    The daily table is computed once and shared by all tables that build on it, until
-    :meth:`refresh` is called.
+    The daily table and one summary of it per area are computed once, and shared by all tables that
+    build on them until :meth:`refresh` is called.
 
     Args:
         records: The record table.
@@ -80,33 +80,31 @@ class MarketReport:
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self._areas.unpersist()
         self._daily.unpersist()
 
     def refresh(self, records: DataFrame) -> None:
         """Drop what was computed, and continue with a newer reading of the record table."""
-        self._daily.unpersist()
+        self.__exit__()
         self._load(records)
 
+    def table(self, name: str, headings: bool = False) -> DataFrame:
+        """One of the tables in :data:`HEADINGS`, optionally with those headings for readers."""
+        table = {
+            "latest_prices": self._latest_prices,
+            "production_by_type": self._production_by_type,
+            "daily": lambda: self._daily.orderBy("date", "area"),
+            "area_totals": lambda: daily.production_by_area(self._areas).orderBy("area"),
+            "signals": self._signals,
+            "area_series": lambda: daily.all_area_series(self._daily),
+            "coverage": lambda: daily.area_coverage(self._areas),
+        }[name]()
+        titles = HEADINGS[name]
+        return table.select(*titles).withColumnsRenamed(titles) if headings else table
+
     def tables(self, headings: bool = False) -> dict[str, DataFrame]:
-        """The report's tables by name, in reading order, optionally with headings for readers."""
-        prices = self._holding_newest("spot_price_eur", latest.PRICE_ROWS)
-        production = self._holding_newest("production_mwh", latest.PRODUCTION_ROWS)
-        newest_production = latest.latest_production(production, clock=self.clock)
-        tables = {
-            "latest_prices": latest.latest_prices(prices, clock=self.clock),
-            "production_by_type": latest.production_by_type(newest_production),
-            "daily": self._daily.orderBy("date", "area"),
-            "area_totals": daily.production_by_area(self._daily).orderBy("area"),
-            "signals": signals.explain_signals(signals.market_signals(self._daily)).orderBy("area"),
-            "area_series": daily.all_area_series(self._daily),
-            "coverage": daily.area_coverage(self._daily),
-        }
-        if not headings:
-            return tables
-        return {
-            name: table.select(*HEADINGS[name]).withColumnsRenamed(HEADINGS[name])
-            for name, table in tables.items()
-        }
+        """All of the report's tables by name, in reading order."""
+        return {name: self.table(name, headings) for name in HEADINGS}
 
     def create_views(self, prefix: str = "report_") -> None:
         """Offer the tables to SQL as temporary views."""
@@ -115,20 +113,31 @@ class MarketReport:
 
     def write(self, folder: str, headings: bool = False) -> None:
         """Write each table as Parquet to ``<folder>/<name>``, which must not exist yet."""
-        tables = self.tables(headings)
 
         @inheritable_thread_target(self._records.sparkSession)
         def write_table(name: str) -> None:
-            tables[name].write.parquet(f"{folder}/{name}")
+            self.table(name, headings).write.parquet(f"{folder}/{name}")
 
         # Most of the tables are too small to occupy the cluster alone.
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(write_table, tables))
+        with ThreadPoolExecutor(len(HEADINGS)) as pool:
+            list(pool.map(write_table, HEADINGS))
 
     def _load(self, records: DataFrame) -> None:
         self._records = records
         self._recent = daily.in_period(records, self.as_of, clock=self.clock)
         self._daily = daily.daily_table(self._recent, self.clock).persist()
+        self._areas = daily.area_summaries(self._daily).persist()
+
+    def _latest_prices(self) -> DataFrame:
+        records = self._holding_newest("spot_price_eur", latest.PRICE_ROWS)
+        return latest.latest_prices(records, clock=self.clock)
+
+    def _production_by_type(self) -> DataFrame:
+        records = self._holding_newest("production_mwh", latest.PRODUCTION_ROWS)
+        return latest.production_by_type(latest.latest_production(records, clock=self.clock))
+
+    def _signals(self) -> DataFrame:
+        return signals.explain_signals(signals.compare_areas(self._areas)).orderBy("area")
 
     def _holding_newest(self, measure: str, n_rows: int) -> DataFrame:
         """The period's records if enough of them have the measure, which spares all older days."""

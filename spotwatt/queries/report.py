@@ -129,7 +129,8 @@ FROM counts WHERE reason IS NOT NULL
 
 def production_by_area(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Total each area's production over the daily table, in area order."""
-    return daily.production_by_area(_daily_table(spark, folder, as_of)).orderBy("area")
+    areas = daily.area_summaries(_daily_table(spark, folder, as_of))
+    return daily.production_by_area(areas).orderBy("area")
 
 
 PRODUCTION_BY_AREA_SQL = f"""
@@ -149,7 +150,7 @@ MARKET_MEANS_SQL = f"WITH {sql.DAILY}, {sql.SIGNALS} SELECT * EXCLUDE (n_days) F
 
 def area_coverage(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """List the report's areas with their number of days, and the period that it covers."""
-    return daily.area_coverage(_daily_table(spark, folder, as_of))
+    return daily.area_coverage(daily.area_summaries(_daily_table(spark, folder, as_of)))
 
 
 AREA_COVERAGE_SQL = f"""

@@ -142,7 +142,8 @@ def test_nan_spoils_its_day_but_not_the_means(spark):
         record("B", "2022-05-01", eur=9, mwh=NAN),
     ]
     table = daily.daily_table(records(spark, days))
-    assert_same_rows(daily.production_by_area(table), [("A", 12.0), ("B", 0.0)])
+    totals = daily.production_by_area(daily.area_summaries(table))
+    assert_same_rows(totals, [("A", 12.0), ("B", 0.0)])
     means = [("A", 2, 3.0, 6.0, 6.0, 6.0), ("B", 1, 9.0, None, 6.0, 6.0)]
     assert_same_rows(signals.market_means(table), means)
 
