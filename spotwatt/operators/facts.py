@@ -1,6 +1,6 @@
 """The hourly fact table: filling it from records, and looking things up in it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.feeds import HOUR_UTC
@@ -9,18 +9,26 @@ from spotwatt.functions.numbers import is_finite
 from spotwatt.operators.parsing import PAYLOAD, parse
 from spotwatt.operators.readings import is_placed
 from spotwatt.scaling.joins import Lookup
-from spotwatt.scaling.numbering import number_rows
 from spotwatt.schemas import ARRIVAL_ORDER, READING_KEY
+from spotwatt.sources.scratch import materialize
 
 MEASURES = ("production_mwh", "price_eur")
 
 
-def to_facts(records: DataFrame, first_id: int) -> DataFrame:
-    """One new fact per record that has an area and an hour, with ids from ``first_id`` on."""
+def to_facts(records: DataFrame) -> DataFrame:
+    """One new fact per record that has an area and an hour. Its ``fact_id`` is still null."""
     accepted = records.where(is_placed()).withColumnRenamed("spot_price_eur", "price_eur")
-    created_at = F.current_timestamp().alias("created_at")
-    facts = accepted.select("event_id", *READING_KEY, *MEASURES, created_at)
-    return number_rows(facts, "fact_id", first_id)
+    stamps = {"fact_id": F.lit(None), "created_at": F.current_timestamp()}
+    return accepted.select("event_id", *READING_KEY, *MEASURES).withColumns(stamps)
+
+
+def new_fact_id(first_id: int) -> Column:
+    """Distinct ids from ``first_id`` on, with gaps between tasks.
+
+    They must be given out by the tasks that store the rows. Ahead of a shuffle, a task that is run
+    again could number its rows differently.
+    """
+    return F.monotonically_increasing_id() + first_id
 
 
 def constraint_rejects(records: DataFrame) -> DataFrame:
@@ -69,8 +77,8 @@ def merge_facts(stored: DataFrame, records: DataFrame, first_id: int) -> DataFra
         created_at.alias("created_at"),
         "n_stored",
     )
-    numbered = number_rows(merged, "fact_id", first_id)
-    return numbered.withColumn("fact_id", F.coalesce("stored_fact_id", "fact_id"))
+    fact_id = F.coalesce("stored_fact_id", new_fact_id(first_id))
+    return materialize(merged.withColumn("fact_id", fact_id))
 
 
 def newest_facts(facts: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Jobs that fill the hourly fact table from the record table."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt import schemas
-from spotwatt.operators.facts import merge_facts, to_facts
+from spotwatt.operators.facts import merge_facts, new_fact_id, to_facts
 from spotwatt.operators.readings import is_placed
 from spotwatt.scaling.joins import not_yet_in
 from spotwatt.scaling.numbering import next_number
@@ -19,6 +20,9 @@ FACTS = Layout(
     schemas.HOURLY_FACTS, by_day_of="hour_utc", newest_first="hour_utc", then_by=("price_area",)
 )
 
+# The files of a load also name each fact's record, in a column that the table does not show.
+LOADED = replace(FACTS, schema=f"{schemas.HOURLY_FACTS}, event_id string")
+
 REFUSED = Layout(schemas.MARKET_RECORDS)
 
 
@@ -33,10 +37,10 @@ def load_facts(records: DataFrame, facts_path: str, refused_path: str) -> DataFr
     Stored facts are not touched. Records without an area or an hour are put at ``refused_path``.
     """
     table = fact_table(records.sparkSession, facts_path)
-    facts = to_facts(records, next_number(table.read(), "fact_id"))
+    fact_id = new_fact_id(next_number(table.read(), "fact_id"))
     set_refused_aside(records, refused_path)
-    table.append(facts)
-    return facts
+    facts = LOADED.arrange(to_facts(records)).withColumn("fact_id", fact_id)
+    return LOADED.scan(records.sparkSession, table.append_arranged(facts))
 
 
 def upsert_facts(

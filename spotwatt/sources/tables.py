@@ -77,15 +77,21 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add all of the rows or, if the job stops, none."""
-        self._commit(self._current(), rows, lambda part: False, ())
+        self.append_arranged(self.layout.arrange(rows))
+
+    def append_arranged(self, rows: DataFrame) -> list[str]:
+        """:meth:`append` rows that a layout has arranged, and return the folders that hold them."""
+        added = self._commit(self._current(), rows, lambda part: False, ())
+        return [f"{self.path}/{folder}" for folder in added]
 
     def replace(self, rows: DataFrame, *progress: Progress) -> None:
         """Make the given rows the whole table."""
-        self._commit(self._current(), rows, lambda part: True, progress)
+        self._commit(self._current(), self.layout.arrange(rows), lambda part: True, progress)
 
     def replace_parts(self, rows: DataFrame, parts: Iterable[object], *progress: Progress) -> None:
         """Make the given rows the whole content of some parts, and leave the others alone."""
-        self._commit(self._current(), rows, set(map(str, parts)).__contains__, progress, strict=True)
+        named = set(map(str, parts)).__contains__
+        self._commit(self._current(), self.layout.arrange(rows), named, progress, strict=True)
 
     def merge(
         self,
@@ -96,13 +102,13 @@ class Table:
         """Replace the parts that changes touch by ``combine(stored, changes)``; skip a retry."""
         if any(map(self.covers, progress)):
             return
-        base = self._current()
+        base, arrange = self._current(), self.layout.arrange
         if not base.folders:
-            self._commit(base, combine(self.read(), changes), lambda part: True, progress)
+            self._commit(base, arrange(combine(self.read(), changes)), lambda part: True, progress)
             return
         with cached(changes):
             touched = set(self.layout.parts_of(changes)).__contains__
-            self._commit(base, combine(self.read(touched), changes), touched, progress)
+            self._commit(base, arrange(combine(self.read(touched), changes)), touched, progress)
 
     def _current(self) -> _Version:
         version = _latest_version(self._root)
@@ -113,14 +119,14 @@ class Table:
     def _commit(
         self,
         base: _Version,
-        rows: DataFrame,
+        arranged: DataFrame,
         replaces: Callable[[str], bool],
         progress: Iterable[Progress],
         strict: bool = False,
-    ) -> None:
+    ) -> list[str]:
         write = f"write-{uuid.uuid4().hex}"
-        self.layout.arrange(rows).write.partitionBy("part").parquet(str(self._root / write))
-        added = [f"{write}/{name}" for name in (self._root / write).names() if "=" in name]
+        arranged.write.partitionBy("part").parquet(str(self._root / write))
+        added = _folders_of(self._root, write)
         if strict and (strays := [part for part in map(_part, added) if not replaces(part)]):
             raise ValueError(f"Rows fall outside the parts to replace: {', '.join(strays)}")
         folders = [folder for folder in base.folders if not replaces(_part(folder))] + added
@@ -135,6 +141,7 @@ class Table:
         expired = time.monotonic() - self.retention.total_seconds()
         while self._replaced and self._replaced[0][0] <= expired:
             (self._root / self._replaced.popleft()[1]).remove()
+        return added
 
     def _publish(self, version: _Version, write: str) -> str:
         """Of two writers, the later one to list the versions sees the other, and withdraws."""
@@ -160,13 +167,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def retired_folders(spark: SparkSession, path: str) -> list[str]:
-    """The unused folders that ended jobs have left in a table, or that a job is writing just now."""
+    """The unused folders that ended jobs have left in a table, or that a job is still writing."""
     root = Location(spark, path)
     writes = (write for write in root.names() if write.startswith("write-"))
-    found = {f"{write}/{name}" for write in writes for name in (root / write).names() if "=" in name}
+    found = {folder for write in writes for folder in _folders_of(root, write)}
     return [f"{root}/{folder}" for folder in sorted(found - set(_latest_version(root).folders))]
 
 
+def _folders_of(root: Location, write: str) -> list[str]:
+    return [f"{write}/{name}" for name in (root / write).names() if "=" in name]
+
+
 def _part(folder: str) -> str:
     return folder.partition("=")[2]
 
@@ -180,5 +191,6 @@ def _version_names(root: Location) -> list[str]:
 
 
 def _latest_version(root: Location) -> _Version:
-    latest = max(_version_names(root), default=None)
-    return _Version(**json.loads((root / "_versions" / latest).read_text())) if latest else _Version()
+    if names := _version_names(root):
+        return _Version(**json.loads((root / "_versions" / max(names)).read_text()))
+    return _Version()
