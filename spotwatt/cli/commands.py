@@ -52,7 +52,7 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
     fetch_feeds(options.requests(spark, args), args.base_url, args.answers)
 
 
-@command("base-url answers broker output run", "limit start end topics keep-negative-prices")
+@command("base-url answers broker run", "limit start end topics keep-negative-prices dead-letters")
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Fetch both datasets, publish the clean records of just those answers, and exit."""
     _publish(fetch_feeds(options.requests(spark, args), args.base_url, args.answers), args)
@@ -73,7 +73,7 @@ def inspect(spark: SparkSession, args: Namespace) -> None:
         table.show(max(2 * args.limit, 20), truncate=False)
 
 
-@command("answers broker output run", "topics keep-negative-prices")
+@command("answers broker run", "topics keep-negative-prices dead-letters")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Clean the records of all saved answers, publish them, and exit once they are delivered."""
     _publish(read_table(spark, args.answers), args)
@@ -98,7 +98,8 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     if bool(table) != (args.quarantine is not None) or (args.keep_send_time and not table):
         raise UsageError("--quarantine and --keep-send-time go with a database or with --columns")
     if table:
-        job = consumer.TableConsumer(spark, table, args.quarantine, args.topics, args.keep_send_time)
+        settings = (args.quarantine, args.topics, args.keep_send_time)
+        job = consumer.TableConsumer(spark, table, *settings)
     else:
         job = consumer.Consumer(RecordTable(spark, args.records), args.topics)
     job.run(options.messages(spark, args), args.checkpoint, args.every)
@@ -218,5 +219,5 @@ def list_retired(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(answers: DataFrame, args: Namespace) -> None:
-    broker = options.broker(args)
-    publish_feeds(answers, broker, args.output, args.run, args.topics, args.keep_negative_prices)
+    settings = (args.topics, args.keep_negative_prices, args.dead_letters)
+    publish_feeds(answers, options.broker(args), args.run, *settings)

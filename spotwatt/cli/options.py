@@ -14,6 +14,7 @@ from spotwatt.feeds import TOPICS, Topics
 from spotwatt.operators import repairs
 from spotwatt.operators.daily import in_days
 from spotwatt.operators.reprocessing import Field
+from spotwatt.plans.publish import DEAD_LETTERS
 from spotwatt.queries import Query, catalog
 from spotwatt.sources import service
 from spotwatt.sources.archive import stream_parquet
@@ -66,7 +67,10 @@ OPTIONS = {
     "archive": {"help": "folder that holds the tables as <table>.parquet"},
     "as-of": {"type": date.fromisoformat, "help": "day that the period ends on (default: today)"},
     "base-url": {"help": "address below which the service offers its datasets"},
-    "batch-size": {"type": int, "help": "most files, or Kafka messages, per batch (default: 64 MB a core)"},
+    "batch-size": {
+        "type": int,
+        "help": "most files, or Kafka messages, per batch (default: 64 MB a core)",
+    },
     "broker": {"help": f"folder of topics, or {KAFKA_SCHEME}host:port[,host:port]"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "clock": {
@@ -80,6 +84,7 @@ OPTIONS = {
         "help": "names in an existing --records table; leave THEIRS out for a column that it lacks",
     },
     "commits": {"help": "Parquet folder with the consumer groups' offsets, to read and add to"},
+    "dead-letters": {"default": DEAD_LETTERS, "help": "topic for bad answers and skipped records"},
     "end": {"type": date.fromisoformat, "help": "first day after the range"},
     "every": {"help": 'keep running at this interval, such as "30 seconds"'},
     "facts": {"help": "hourly fact table"},

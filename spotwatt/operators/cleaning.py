@@ -76,15 +76,21 @@ def is_sent() -> Column:
     return F.col("position").isNotNull() & F.col("drop_reason").isNull()
 
 
+def outcomes() -> dict[str, Column]:
+    """The counts that account for :func:`clean_answers`, each with the rows that it counts."""
+    return {
+        "n_fetched": F.col("position").isNotNull(),
+        "n_sent": is_sent(),
+        "n_skipped": F.col("drop_reason").isNotNull(),
+        "n_failed": F.col("fault") == "failed",
+        "n_unreadable": F.col("fault") == "unreadable",
+    }
+
+
 def count_outcomes(cleaned: DataFrame, *by: str) -> DataFrame:
     """Count the records of :func:`clean_answers` by outcome, and the answers that were no use."""
-    return cleaned.groupBy(*by).agg(
-        F.count("position").alias("n_fetched"),
-        F.count_if(is_sent()).alias("n_sent"),
-        F.count("drop_reason").alias("n_skipped"),
-        F.count_if(F.col("fault") == "failed").alias("n_failed"),
-        F.count_if(F.col("fault") == "unreadable").alias("n_unreadable"),
-    )
+    counts = (F.count_if(holds).alias(name) for name, holds in outcomes().items())
+    return cleaned.groupBy(*by).agg(*counts)
 
 
 def skipped_records(responses: DataFrame) -> DataFrame:

@@ -22,14 +22,14 @@ def feeds_to_signals(
 ) -> DataFrame:
     """Take the service's answers through topics and the record table to one signal per area.
 
-    ``folder`` receives the producer's ``journal``, the ``topics``, the ``records`` with their
+    ``folder`` receives the ``topics`` with their dead letters, the ``records`` with their
     quarantine, and the consumer's ``checkpoint``. After a stop, the same ``run`` continues where
     it was; under a new name, further answers are added to the same record table. Days are delivery
     days, since everything that one run loads shares an ingest day.
     """
     spark = responses.sparkSession
     broker = FolderBroker(f"{folder}/topics")
-    publish_feeds(responses, broker, f"{folder}/journal", run, topics)
+    publish_feeds(responses, broker, run, topics)
 
     records = RecordTable(spark, f"{folder}/records")
     Consumer(records, topics).run(broker.subscribe(spark, topics), f"{folder}/checkpoint")

@@ -3,70 +3,92 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spotwatt.feeds import TOPICS, Topics
-from spotwatt.operators.cleaning import clean_answers, count_outcomes, is_sent
-from spotwatt.sources.files import Location
+from spotwatt.feeds import DATASETS, TOPICS, Topics
+from spotwatt.operators.cleaning import clean_answers, is_sent, outcomes
 from spotwatt.sources.topics import Broker
 
 log = logging.getLogger(__name__)
 
+DEAD_LETTERS = "dead_letters"
+DEAD_LETTER = """
+    run string, response_id bigint, position int, dataset string, http_status int,
+    fault string, drop_reason string, payload string
+"""
+
 
 @dataclass(frozen=True)
 class Publication:
-    """What became of every answer and record in one run of the producer."""
+    """What became of every answer and record in one run of the producer.
+
+    ``counts`` gives for each dataset its fetched, sent and skipped records and its faulty answers.
+    """
 
-    journal: DataFrame
+    counts: dict[str, dict[str, int]]
+    cleaned: DataFrame
+    dead_letters: DataFrame
 
     def sent(self) -> DataFrame:
-        """The published messages, each traced to its answer and its position in it."""
-        return self.journal.where(is_sent()).select(
+        """The published messages, each traced to its answer by cleaning the answers again."""
+        return self.cleaned.where(is_sent()).select(
             "response_id", "position", "topic", "price_area", "hour_text", "payload"
         )
 
     def skipped(self) -> DataFrame:
         """The records that broke a cleaning rule, as they were fetched."""
-        skipped = self.journal.where(F.col("drop_reason").isNotNull())
+        skipped = self.dead_letters.where(F.col("drop_reason").isNotNull())
         return skipped.select("response_id", "position", "dataset", "drop_reason", "payload")
 
     def faulty_answers(self) -> DataFrame:
         """The answers that failed, could not be read, or held no array of records."""
-        faulty = self.journal.where(F.col("fault").isNotNull())
+        faulty = self.dead_letters.where(F.col("fault").isNotNull())
         return faulty.select("response_id", "dataset", "http_status", "fault")
 
-    def counts(self) -> DataFrame:
-        """Fetched, sent and skipped records, and faulty answers, for each of the two datasets."""
-        return count_outcomes(self.journal, "dataset")
-
 
 def publish_feeds(
     responses: DataFrame,
     broker: Broker,
-    journal_folder: str,
     run: str,
     topics: Topics = TOPICS,
     keep_negative_prices: bool = False,
+    dead_letters: str = DEAD_LETTERS,
 ) -> Publication:
     """Publish the clean records of the answers, and return once all are delivered.
 
-    The answers are parsed once, into a journal under ``journal_folder``, from which the messages
-    are sent. Bad answers and records stay in the journal and stop nothing. Repeating a ``run``
-    finishes it from its journal; a new set of answers needs a new name.
+    One pass parses, counts and sends. Bad answers and records stop nothing: they go to the topic
+    ``dead_letters``, with their origin and their fault. Repeating a ``run`` finishes its delivery;
+    a new set of answers needs a new name.
     """
-    spark, cleaned = responses.sparkSession, clean_answers(responses, topics, keep_negative_prices)
-    journal = Location(spark, journal_folder) / run
-    if not journal.exists():
-        with Location(spark, journal_folder).working_folder("_draft") as draft:
-            cleaned.write.parquet(str(draft / run))
-            (draft / run).move_to(journal)
-    publication = Publication(spark.read.schema(cleaned.schema).parquet(str(journal)))
-    broker.publish(publication.sent(), delivery=run)
-    for counts in publication.counts().collect():
+    cleaned = clean_answers(responses, topics, keep_negative_prices)
+    letter = F.to_json(F.struct(*StructType.fromDDL(DEAD_LETTER).names))
+    kinds = outcomes()
+    tallies = (
+        F.count_if(holds & (F.col("dataset") == dataset)).alias(f"{dataset} {kind}")
+        for dataset in DATASETS
+        for kind, holds in kinds.items()
+    )
+    messages = (
+        cleaned.observe(observed := Observation(), *tallies)
+        .where(F.col("position").isNotNull() | F.col("fault").isNotNull())
+        .withColumn("run", F.lit(run))
+        .select(
+            F.when(is_sent(), F.col("topic")).otherwise(dead_letters).alias("topic"),
+            F.when(is_sent(), F.col("payload")).otherwise(letter).alias("payload"),
+        )
+    )
+    broker.publish(messages, delivery=run)
+
+    seen = observed.get
+    counts = {dataset: {kind: seen[f"{dataset} {kind}"] for kind in kinds} for dataset in DATASETS}
+    for dataset, own in counts.items():
         log.info(
             "%(dataset)s: %(n_fetched)d records fetched, %(n_sent)d sent, %(n_skipped)d skipped; "
             "%(n_failed)d answers failed, %(n_unreadable)d were unreadable",
-            counts.asDict(),
+            {"dataset": dataset, **own},
         )
-    return publication
+    letters = broker.read(responses.sparkSession, dead_letters)
+    opened = letters.select(F.inline(F.array(F.from_json("payload", DEAD_LETTER))))
+    return Publication(counts, cleaned, opened.where(F.col("run") == run))

@@ -27,6 +27,9 @@ class Broker(Protocol):
     def subscribe(self, spark: SparkSession, topics: Topics = TOPICS) -> DataFrame:
         """Stream the topics from their earliest message, with the columns of ``TOPIC_MESSAGES``."""
 
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The ``payload`` of every message that one topic holds."""
+
 
 @dataclass(frozen=True)
 class FolderBroker:
@@ -57,11 +60,18 @@ class FolderBroker:
         """Stream every delivery, past and future."""
         return reduce(DataFrame.union, (self._follow(spark, topic) for topic in topics))
 
-    def _follow(self, spark: SparkSession, topic: str) -> DataFrame:
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The messages of all deliveries so far."""
+        return spark.read.text(self._open(spark, topic), recursiveFileLookup=True).toDF("payload")
+
+    def _open(self, spark: SparkSession, topic: str) -> str:
         folder = Location(spark, self.folder) / topic
         folder.make_folder()
+        return str(folder)
+
+    def _follow(self, spark: SparkSession, topic: str) -> DataFrame:
         reader = bounded_reader(spark, self.files_per_batch).option("recursiveFileLookup", True)
-        return reader.text(str(folder)).select(
+        return reader.text(self._open(spark, topic)).select(
             F.lit(topic).alias("topic"),
             F.xxhash64("_metadata.file_path").alias("partition_no"),
             F.lit(None).cast("bigint").alias("offset_no"),
@@ -87,6 +97,11 @@ class KafkaBroker:
         reader = spark.readStream.format("kafka").options(**self.reader_options(topics))
         return from_kafka(reader.load())
 
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The messages that the cluster still retains."""
+        options = self.reader_options() | {"subscribe": topic}
+        return from_kafka(spark.read.format("kafka").options(**options).load()).select("payload")
+
     def writer_options(self) -> dict[str, str]:
         """The connector's options for publishing."""
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}

@@ -31,11 +31,11 @@ def run(spark, tmp_path, archive):
 
 def test_publish_consume_load_and_report(spark, tmp_path, archive, run):
     broker = "--broker {out}/topics --topics made,priced"
-    run("publish --answers {data}/api_responses.parquet --output {out}/journal --run one " + broker)
+    run("publish --answers {data}/api_responses.parquet --dead-letters bad --run one " + broker)
     run("consume --records {out}/records --checkpoint {out}/progress " + broker)
     run("upsert-hourly --records {out}/records --facts {out}/facts --refused {out}/refused")
     run("report --records {out}/records --output {out}/report --as-of 2022-04-30 --clock hour_utc")
-    assert {path.name for path in (tmp_path / "topics").iterdir()} == {"made", "priced"}
+    assert {path.name for path in (tmp_path / "topics").iterdir()} == {"made", "priced", "bad"}
     assert read_table(spark, f"{tmp_path}/facts").count() > 0
     decisions = f"SELECT area, decision FROM ({feeds.FEEDS_TO_SIGNALS_SQL})"
     assert assert_matches_sql(read_table(spark, f"{tmp_path}/report/signals"), decisions, archive)
@@ -45,10 +45,11 @@ def test_each_run_of_the_producer_publishes_only_its_own_answers(tmp_path, run):
     # Files stand in for the web service, with made-up answers.
     for dataset, payload in zip(DATASETS, (production(), price())):
         (tmp_path / f"{dataset}?limit=10").write_text(json.dumps({"records": [payload, {}]}))
-    places = "--base-url file://{out} --answers {out}/answers --broker {out}/topics --output {out}"
+    places = "--base-url file://{out} --answers {out}/answers --broker {out}/topics"
     for name in ("first", "second"):
         run(f"produce {places} --run {name}")
-    sent = [line for f in tmp_path.glob("topics/*/*/*.txt") for line in f.read_text().splitlines()]
+    delivered = tmp_path.glob("topics/*_topic/*/*.txt")
+    sent = [line for file in delivered for line in file.read_text().splitlines()]
     assert sorted(map(json.loads, sent), key=len) == [price()] * 2 + [production()] * 2
 
 
@@ -68,7 +69,7 @@ def test_streams_from_an_archive(spark, tmp_path, archive, run):
     run(f"watch --view price-board {source}")
     (tmp_path / "log").mkdir()
     shutil.copyfile(archive / "consumer_offsets.parquet", tmp_path / "log" / "earlier.parquet")
-    run(f"resume {source} --checkpoint {{out}}/progress --group record-loader --commits {{out}}/log")
+    run("resume --checkpoint {out}/progress --group record-loader --commits {out}/log " + source)
     board, stored = (read_table(spark, f"{tmp_path}/{name}") for name in ("board", "records"))
     assert assert_matches_sql(board, live.STREAM_LATEST_AREA_PRICES_SQL, archive)
     readable = f"SELECT partition_no, offset_no FROM ({messages.RESUME_INGEST_SQL}) WHERE readable"

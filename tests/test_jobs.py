@@ -38,8 +38,9 @@ def test_producer_accounts_for_every_answer_and_record(spark, tmp_path, caplog):
     broker = FolderBroker(str(tmp_path / "topics"))
     with caplog.at_level("INFO", "spotwatt"):
         for _ in range(2):
-            done = publish_feeds(make.responses(spark, answers), broker, tmp_path / "journal", "r")
-    lines = [line for f in tmp_path.glob("topics/*/*/*.txt") for line in f.read_text().splitlines()]
+            done = publish_feeds(make.responses(spark, answers), broker, "r")
+    delivered = tmp_path.glob("topics/*_topic/*/*.txt")
+    lines = [line for file in delivered for line in file.read_text().splitlines()]
     assert sorted(map(json.loads, lines), key=len) == [price(PriceArea="DK2"), production()]
     assert sorted(rows(done.skipped(), "position", "drop_reason")) == [
         (1, "negative_price"),
@@ -48,7 +49,7 @@ def test_producer_accounts_for_every_answer_and_record(spark, tmp_path, caplog):
     faults = done.faulty_answers().select("response_id", "fault")
     assert_same_rows(faults, [(2, "failed"), (3, "unreadable")])
     counts = [(PRICE_DATASET, 3, 1, 2, 1, 1), (PRODUCTION_DATASET, 1, 1, 0, 0, 0)]
-    assert_same_rows(done.counts(), counts)
+    assert_same_rows([(name, *own.values()) for name, own in done.counts.items()], counts)
     assert "Elspotprices: 3 records fetched, 1 sent, 2 skipped" in caplog.text
 
 
