@@ -129,7 +129,7 @@ class Document:
 
 
 def quote_inexact_numbers(json_text: Column) -> Column:
-    """JSON in which marked texts stand for the numbers that parsing would change, if it may have any."""
+    """JSON with marked texts for the numbers that parsing would change, if it may have any."""
     quoted = F.regexp_replace(json_text, NEXT_INEXACT_NUMBER, f'$1"{NUMBER_MARK}$2"')
     return F.when(json_text.rlike(MAY_HOLD_INEXACT_NUMBER), quoted)
 

@@ -116,7 +116,7 @@ def _add_norms(readings: DataFrame) -> DataFrame:
 
 
 def _shapes(readings: DataFrame) -> DataFrame:
-    """Each series' ``shape`` by hour, with the ``unit`` of its deviations if it has its own norm."""
+    """Each series' ``shape`` by hour and, if it has its own norm, the ``unit`` of deviations."""
     feeds, pools, series = (
         readings.groupBy(*key).agg(_summary().alias(name))
         for name, key in (("feed", POOL_KEY[:1]), ("pool", POOL_KEY), ("series", SERIES_KEY))

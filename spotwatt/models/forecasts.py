@@ -58,7 +58,7 @@ def forecast_price_bands(prices: DataFrame, test_from: date, coverage: float = 0
     learned = {thin: (n, own) for thin, n, own in errors.agg(F.count("*"), reach).collect()}
     _, overall = learned.get(None, (0, [UNTRAINED_ERRORS.inv_cdf(end) for end in ends]))
     thin, full = (
-        [(n * own + POOLING_ROWS * pooled) / (n + POOLING_ROWS) for own, pooled in zip(band, overall)]
+        [pooled + (own - pooled) * n / (n + POOLING_ROWS) for own, pooled in zip(band, overall)]
         for n, band in (learned.get(kind, (0, overall)) for kind in (True, False))
     )
     low, high = (

@@ -54,7 +54,7 @@ def adjusted_prices(daily: DataFrame) -> DataFrame:
 
     def respond(effects: np.ndarray) -> np.ndarray:
         shares = coverage.withColumn("share", F.col("count") * mean_over(F.col("days"), effects))
-        absorbed = shares.select(F.explode("days").alias("day"), "share").groupBy("day").sum("share")
+        absorbed = shares.withColumn("day", F.explode("days")).groupBy("day").sum("share")
         return n_areas * effects - absorbed.toArrow().sort_by("day")[1].to_numpy()
 
     unit = sizes.max(initial=0) or 1.0

@@ -49,7 +49,7 @@ def most_correlated_areas(
 
 
 def _search(areas: DataFrame, top: int, min_days: int, areas_per_block: int) -> DataFrame:
-    """Blocks hold areas of similar spans of days, and an area skips those that it hardly overlaps."""
+    """Blocks hold areas of similar spans of days. An area skips those that it hardly overlaps."""
     span = {"first": F.array_min("prices.times"), "last": F.array_max("prices.times")}
     blocked = deal_into_blocks(areas.withColumns(span), areas_per_block, *span)
     spans = blocked.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))

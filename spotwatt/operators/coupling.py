@@ -75,7 +75,7 @@ def _link(
     The links themselves are never listed, as a zone can have quadratically many.
     """
     dealt = deal_into_blocks(leaders, areas_per_block, "n_hours", "likeness")
-    blocked = Lookup(dealt.select("area", "n_twins", "n_hours", "block"), ["area"]).attach_to(prices)
+    blocked = Lookup(dealt.drop("series", "likeness"), ["area"]).attach_to(prices)
     shared = _prices_shared_with_blocks(blocked, dealt, min_hours, min_share)
     return map_tiles(
         shared.join(_hours_with_a_price(blocked), "area"),
@@ -121,7 +121,8 @@ def _prices_shared_with_blocks(
         .toDF("hour_utc", "price", "blocks")
     )
     met = Lookup(meetings, ["hour_utc", "price"]).attach_to(prices)
-    entries = F.collect_list(F.struct(F.unix_micros("hour_utc").alias("time"), F.col("price").alias("value")))
+    entry = F.struct(F.unix_micros("hour_utc").alias("time"), F.col("price").alias("value"))
+    entries = F.collect_list(entry)
     area = ["area", "n_twins", "n_hours", "block"]
     common = met.where(F.col("blocks").isNull()).groupBy(*area).agg(entries.alias("common"))
     rare = met.withColumn("other_block", F.explode("blocks")).groupBy(*area, "other_block")

@@ -33,7 +33,8 @@ class Lookup:
             return frame.join(F.broadcast(self.rows), self.key, how)
         hot, n_salts = F.broadcast(self._hot_keys(frame)), F.coalesce("n_salts", F.lit(1))
         # Unlike a hash of the row, this salt also parts exact copies, and a retry repeats it.
-        salted = frame.join(hot, self.key, "left").withColumn("salt", F.spark_partition_id() % n_salts)
+        salt = F.spark_partition_id() % n_salts
+        salted = frame.join(hot, self.key, "left").withColumn("salt", salt)
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         copies = self.rows.join(hot, self.key, "left").withColumn("salt", every_salt)
         return salted.join(copies, [*self.key, "salt"], how).drop("salt", "n_salts")

@@ -68,8 +68,8 @@ class ExistingTable:
     def append(self, records: DataFrame, batch: object) -> None:
         """Add records, without the columns that the table lacks."""
         records = schemas.conform(records, schemas.MARKET_RECORDS)
-        columns = (F.col(ours).alias(theirs) for ours, theirs in self._all_names().items() if theirs)
-        self.store.append(records.select(*columns), batch)
+        names = {ours: theirs for ours, theirs in self._all_names().items() if theirs}
+        self.store.append(records.select(*names).toDF(*names.values()), batch)
 
     def _all_names(self) -> dict[str, str | None]:
         ours = StructType.fromDDL(schemas.MARKET_RECORDS).names

@@ -40,8 +40,10 @@ class Layout:
         if name is not None:
             is_date = isinstance(StructType.fromDDL(self.schema)[name].dataType, DateType)
             day = F.col(name) if is_date else utc_date(name)
-        bucket = [F.pmod(F.xxhash64(self.by_hash_of), F.lit(self.n_buckets))] if self.by_hash_of else []
-        return F.concat_ws(".", F.coalesce(day.cast("string"), F.lit(UNDATED)), *bucket)
+        day = F.coalesce(day.cast("string"), F.lit(UNDATED))
+        if self.by_hash_of is None:
+            return day
+        return F.concat_ws(".", day, F.pmod(F.xxhash64(self.by_hash_of), F.lit(self.n_buckets)))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that some rows fall into. The calendar and the buckets bound their number."""

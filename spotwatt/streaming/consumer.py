@@ -46,9 +46,10 @@ class Consumer(StreamJob):
 
 
 class TableConsumer(MicroBatchJob):
-    """A :class:`Consumer` for an existing table: exactly once in files, at least once in a database.
+    """A :class:`Consumer` for an existing table.
 
-    With ``keep_send_time``, a record is dated by its message's ``sent_at`` and not by its storing.
+    A message is stored exactly once in files, and at least once in a database. With
+    ``keep_send_time``, a record is dated by its message's ``sent_at`` and not by its storing.
     """
 
     def __init__(

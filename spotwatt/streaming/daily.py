@@ -91,9 +91,9 @@ class ClosedDays(LiveView):
     """Publishes each delivery day once, as final, when the stream is ``grace`` past its end.
 
     The stream's time is the greatest ``sent_at`` of any message, late or not. Delivery hours
-    would not do, as prices run a day ahead of production. Only open days are kept as state. A message is late
-    if it was sent after its day's closing time, or if it arrives once that day is closed. Where a
-    watermark would drop it unseen, it is set aside, so every message is accounted for.
+    would not do, as prices run a day ahead of production. Only open days are kept as state. A
+    message is late if it was sent after its day's closing time, or if it arrives once that day is
+    closed. Where a watermark would drop it unseen, it is set aside, so all are accounted for.
     """
 
     def __init__(

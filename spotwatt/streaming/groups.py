@@ -38,7 +38,8 @@ class GroupConsumer(MicroBatchJob):
     def __init__(
         self, spark: SparkSession, commit_log: str, group: str, folder: str, topics: Topics = TOPICS
     ) -> None:
-        self._spark, self.commit_log, self.group, self.topics = spark, str(commit_log), group, topics
+        self._spark, self.topics = spark, topics
+        self.commit_log, self.group = str(commit_log), group
         self.records = BatchFolder(spark, f"{folder}/records", RECORDS)
         self.quarantine = BatchFolder(spark, f"{folder}/quarantine", QUARANTINE)
         starts = Table(spark, f"{folder}/starts", STARTS)
@@ -57,9 +58,11 @@ class GroupConsumer(MicroBatchJob):
     def store(self, batch: DataFrame, progress: Progress) -> None:
         """Store the messages that are new, and only then commit."""
         with cached(self._starts.attach_to(batch, "left").where(offsets.is_unread())) as unread:
-            known = self._consumed(self.records.read_days_of(unread), self.quarantine.read_days_of(unread))
+            tables = (self.records, self.quarantine)
+            known = self._consumed(*(table.read_days_of(unread) for table in tables))
             fresh = parse(not_yet_in(without_redeliveries(unread), known, MESSAGE_KEY))
-            decoded = add_record_columns(fresh, self.topics).withColumn("readable", PAYLOAD.is_object())
+            fresh = fresh.withColumn("readable", PAYLOAD.is_object())
+            decoded = add_record_columns(fresh, self.topics)
             with cached(decoded.drop(PAYLOAD.name)) as messages:
                 self.records.append(stamp(messages.where("readable")), progress)
                 self.quarantine.append(messages.where("not readable"), progress)
@@ -74,7 +77,7 @@ class GroupConsumer(MicroBatchJob):
         )
 
     def outcomes(self) -> DataFrame:
-        """Per group and partition in the log, its offset before and after, and what was consumed."""
+        """Per group and partition in the log, the old and the new offset and what was consumed."""
         consumed = self._consumed(self.records.read(), self.quarantine.read())
         counts = consumed.groupBy(*PARTITION_KEY).agg(
             F.count_if("readable").alias("n_stored"),

@@ -176,7 +176,9 @@ def test_true_levels_are_recovered_over_short_and_long_histories(spark, n_days):
         for level, span in enumerate(spans)
         for day in range(*span)
     ]
-    adjusted = levels.adjusted_prices(frame(spark, "area string, date date, avg_price double", cells))
+    adjusted = levels.adjusted_prices(
+        frame(spark, "area string, date date, avg_price double", cells)
+    )
     expected = [(str(level), float(level)) for level in range(len(spans))]
     assert_same_rows(adjusted.select("area", "adjusted_price"), expected)
 
@@ -185,8 +187,12 @@ def test_each_of_forty_kinds_gets_its_own_coefficients(spark):
     points = [(f"kind {k}", x, k * x, 1e4) for k in range(40) for x in (1.0, 2.0)]
     training = frame(spark, "kind string, x double, label double, weight double", points)
     probes = frame(spark, "kind string, x double", [(f"kind {k}", 1.0) for k in range(41)])
-    estimates = dict(rows(LinearModel.fit(training, ["x"]).add_estimate(probes), "kind", "estimate"))
-    assert [estimates[f"kind {k}"] for k in range(41)] == pytest.approx([*range(40), 19.5], abs=1e-3)
+    estimates = dict(
+        rows(LinearModel.fit(training, ["x"]).add_estimate(probes), "kind", "estimate")
+    )
+    assert [estimates[f"kind {k}"] for k in range(41)] == pytest.approx(
+        [*range(40), 19.5], abs=1e-3
+    )
 
 
 def test_bands_follow_the_coverage_with_thirty_training_rows(spark):
@@ -354,7 +360,9 @@ def test_freak_days_do_not_use_up_the_clusters(spark):
 
 
 def test_four_clusters_survive_one_extreme_day(spark, data_dir):
-    extreme = frame(spark, AREA_HOURS, [("X", at(f"2022-05-01 0{h}:00"), h * 1e9, 1e12) for h in (0, 1)])
+    extreme = frame(
+        spark, AREA_HOURS, [("X", at(f"2022-05-01 0{h}:00"), h * 1e9, 1e12) for h in (0, 1)]
+    )
     hours = area_hours(Archive(spark, str(data_dir / "sf0.01")).records()).union(extreme)
     sizes = sorted(rows(conditions.cluster_market_days(hours).groupBy("cluster").count(), "count"))
     assert len(sizes) == 4 and sizes[0] == (1,) and sizes[-1] < (700,)
@@ -372,7 +380,9 @@ def test_new_years_day_idle_plants_and_short_series_are_judged(spark):
         record("C", "2022-01-01", eur=53),
     ]
     found = anomalies.anomalous_readings(records(spark, table)).select("event_id", "norm")
-    assert_same_rows(found, [("new year", "series"), ("idle plant", "pooled"), ("new area", "pooled")])
+    assert_same_rows(
+        found, [("new year", "series"), ("idle plant", "pooled"), ("new area", "pooled")]
+    )
 
 
 def test_negative_production_is_listed_without_a_history(spark):

@@ -157,12 +157,14 @@ def test_zones_need_both_enough_hours_and_half_of_the_common_ones(spark):
 
 def test_a_price_that_all_areas_share_sends_no_area_to_other_blocks(spark, monkeypatch):
     sent, map_tiles = [], coupling.map_tiles
-    monkeypatch.setattr(coupling, "map_tiles", lambda *a: sent.append(a[0].count()) or map_tiles(*a))
+    monkeypatch.setattr(
+        coupling, "map_tiles", lambda *a: sent.append(a[0].count()) or map_tiles(*a)
+    )
     for n_areas in (2000, 20_000):
         prices = spark.range(40 * n_areas).selectExpr(
             "string(id div 40) AS area",
             "timestamp_seconds(id % 40 * 3600) AS hour_utc",
-            "double(CASE WHEN id % 40 < 12 THEN 0 WHEN id % 40 < 20 THEN id div 80 ELSE id END) price",
+            "double(if(id % 40 < 12, 0, if(id % 40 < 20, id div 80, id))) price",
         )
         zones = coupling.price_zones(prices).groupBy("zone_size", "n_links").count()
         assert rows(zones) == [(2, 1, n_areas)] and sent.pop() <= 2 * n_areas

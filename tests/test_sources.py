@@ -184,7 +184,9 @@ def test_kafka_subscription_starts_at_the_earliest_message():
 def test_consumer_writes_to_a_database(spark, tmp_path):
     # Derby runs inside the session's own process and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = DatabaseTable(spark, "jdbc:derby:memory:market;create=true", "records", "timestamp", 2)
+    database = DatabaseTable(
+        spark, "jdbc:derby:memory:market;create=true", "records", "timestamp", 2
+    )
     table = ExistingTable(database, {**OLDER_NAMES, "hour_utc": None})
     inbox = Inbox(tmp_path / "inbox")
     inbox.deliver(message(price()), message(production()))
@@ -266,7 +268,8 @@ def test_a_slice_that_was_cut_short_is_fetched_whole(spark, tmp_path, tells_tota
 
 
 def test_fetch_fails_if_a_slice_stays_incomplete(spark, tmp_path):
-    one_day, client = service.range_requests(spark, MAY_1, MAY_2, 10), scripted_client(200, total=500, most=1)
+    one_day = service.range_requests(spark, MAY_1, MAY_2, 10)
+    client = scripted_client(200, total=500, most=1)
     with pytest.raises(FetchError, match="2 ranges were not answered in full"):
         fetch_feeds(one_day, "http://market.test", str(tmp_path), client)
 

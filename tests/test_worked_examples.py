@@ -67,7 +67,9 @@ def test_negative_price_bias(check):
 
 
 def test_consumer_lag(check):
-    sent = [message(price(), sent_at=hour(h), offset_no=n) for n, h in ((2, 1), (5, 9), (9, 4), (9, 4))]
+    sent = [
+        message(price(), sent_at=hour(h), offset_no=n) for n, h in ((2, 1), (5, 9), (9, 4), (9, 4))
+    ]
     log = [commit("rewound", 10, hour(1)), commit("rewound", 3, hour(2))]
     log += [commit("tied", 5, hour(1)), commit("tied", 10, hour(1))]
     log.append(commit("elsewhere", 1, hour(1), partition_no=7))
@@ -124,13 +126,19 @@ def test_newest_hourly_facts(check):
 
 def test_hourly_price_production(check):
     facts = [fact(n, "A", hour(0), eur=eur) for n, eur in ((1, 9), (2, -2), (3, NAN))]
-    facts += [fact(n, "A", hour(0), mwh=n, kind=kind) for n, kind in ((4, "Gas"), (5, "Gas"), (6, None))]
-    check([("A", hour(0), -2.0, 11.0, 2, -22.0)], hourly_facts=[*facts, fact(7, "A", hour(1), eur=1)])
+    facts += [
+        fact(n, "A", hour(0), mwh=n, kind=kind) for n, kind in ((4, "Gas"), (5, "Gas"), (6, None))
+    ]
+    check(
+        [("A", hour(0), -2.0, 11.0, 2, -22.0)], hourly_facts=[*facts, fact(7, "A", hour(1), eur=1)]
+    )
 
 
 def test_one_sided_days(check):
     stored = [record(None, hour(0), eur=1, mwh=1), record("paired", hour(0), eur=NAN, mwh=1)]
-    stored += [record("A", hour(0), mwh=1), record("A", hour(23), mwh=1), record("A", hour(24), eur=1)]
+    stored += [
+        record("A", hour(0), mwh=1), record("A", hour(23), mwh=1), record("A", hour(24), eur=1)
+    ]
     stored += [record("early", "2022-02-27 23:59", eur=1), record("empty", hour(0))]
     expected = [(MAY_1, None, "no_area", 1, 1), (MAY_1, "A", "no_price", 2, 0)]
     check([*expected, (MAY_2, "A", "no_production", 0, 1)], market_records=stored)
@@ -146,14 +154,20 @@ def test_stable_id_collisions(check):
 
 
 def test_replay_inflation(check):
-    stored = [record("A", hour(0), mwh=mwh, stored=hour(h)) for mwh, h in ((5, 9), (7, 2), (NAN, 30))]
+    stored = [
+        record("A", hour(0), mwh=mwh, stored=hour(h)) for mwh, h in ((5, 9), (7, 2), (NAN, 30))
+    ]
     stored.append(record("A", hour(0), mwh=1, kind="Gas"))
     check([(MAY_1, "A", 3, 2, 13.0, 6.0)], market_records=stored)
 
 
 def test_missing_hours(check):
-    stored = [record("A", hour(h), eur=eur) for h, eur in ((0, 1), (1.5, 1), (3, NAN), (5, 1), (9, NAN))]
-    check([(PRICED, "A", hour(2), hour(5), 3)], market_records=[*stored, record("A", hour(3), mwh=1)])
+    stored = [
+        record("A", hour(h), eur=eur) for h, eur in ((0, 1), (1.5, 1), (3, NAN), (5, 1), (9, NAN))
+    ]
+    check(
+        [(PRICED, "A", hour(2), hour(5), 3)], market_records=[*stored, record("A", hour(3), mwh=1)]
+    )
 
 
 def test_fill_price_gaps(check):
@@ -176,7 +190,9 @@ def test_late_arrivals(check):
 def test_currency_mismatches(check):
     quotes = ((10, 74), (10, "74.4"), (-10, -74.6), (10, 80), (0.5, 100), (10, "nan"))
     stored = [
-        record("A", hour(0), eur=eur, event_id=str(dkk), payload=json.dumps(price(SpotPriceDKK=dkk)))
+        record(
+            "A", hour(0), eur=eur, event_id=str(dkk), payload=json.dumps(price(SpotPriceDKK=dkk))
+        )
         for eur, dkk in quotes
     ]
     check([("80", MAY_1, "A", 8.0, 7.45)], market_records=stored)
@@ -205,7 +221,9 @@ def test_typical_day_profile(check):
 
 
 def test_monthly_history(check):
-    stored = [record("A", hour(0), eur=10), record("A", hour(1), eur=20), record("B", hour(0), eur=60)]
+    stored = [
+        record("A", hour(0), eur=10), record("A", hour(1), eur=20), record("B", hour(0), eur=60)
+    ]
     expected = [
         ("month_area", APRIL, "A", 5.0, 0, None, None, None),
         ("month_area", MAY_1, "A", None, 2, 15.0, 10.0, 20.0),
@@ -230,7 +248,9 @@ def test_rolling_trends(check):
 
 
 def test_production_mix(check):
-    readings = ((0, 1, "Gas"), (1, 2, "Gas"), (1, 1, None), (2, 9, "Oil"), (2, 0, "Oil"), (24, 5, "Gas"))
+    readings = (
+        (0, 1, "Gas"), (1, 2, "Gas"), (1, 1, None), (2, 9, "Oil"), (2, 0, "Oil"), (24, 5, "Gas")
+    )
     monday = date(2022, 4, 25)
     expected = [("A", monday, "Gas", 3.0, 2, 0.75), ("A", monday, None, 1.0, 1, 0.25)]
     expected.append(("A", MAY_2, "Gas", 5.0, 1, 1.0))
@@ -246,19 +266,27 @@ def test_carbon_intensity(check):
 
 def test_capture_prices(check):
     stored = [record("A", hour(h), eur=eur) for h, eur in ((0, -10), (1, 50), (2, 110))]
-    stored += [record("A", hour(h), mwh=m, kind="Wind") for h, m in ((0, 3), (1, 1), (2, 0), (3, 9))]
+    stored += [
+        record("A", hour(h), mwh=m, kind="Wind") for h, m in ((0, 3), (1, 1), (2, 0), (3, 9))
+    ]
     check([("A", MAY_1, "Wind", 4.0, 20.0, 5.0, 50.0)], market_records=stored)
 
 
 def test_intraday_volatility(check):
-    stored = [record("A", hour(h), eur=eur) for h, eur in ((0, -1), (1, 1), (3, 5), (23, -1), (24, 99))]
+    stored = [
+        record("A", hour(h), eur=eur) for h, eur in ((0, -1), (1, 1), (3, 5), (23, -1), (24, 99))
+    ]
     sunday = (MAY_1, "A", 4, -1.0, 5.0, hour(0), hour(3), math.sqrt(8), 2.0)
-    check([sunday, (MAY_2, "A", 1, 99.0, 99.0, hour(24), hour(24), None, None)], market_records=stored)
+    check(
+        [sunday, (MAY_2, "A", 1, 99.0, 99.0, hour(24), hour(24), None, None)], market_records=stored
+    )
 
 
 def test_price_spikes(check):
     histories = {"A": [9, 11] * 3, "short": [9, 11, 9, 11, 9], "flat": [10] * 6}
-    stored = [record(a, hour(h), eur=eur) for a, past in histories.items() for h, eur in enumerate(past)]
+    stored = [
+        record(a, hour(h), eur=eur) for a, past in histories.items() for h, eur in enumerate(past)
+    ]
     stored += [record(area, hour(168), eur=4) for area in histories]
     check([("A", hour(168), 4.0, 10.0, -6 / math.sqrt(1.2), 6)], market_records=stored)
 
@@ -293,13 +321,16 @@ def test_signal_history(check):
 
 
 def test_signal_backtest(check):
-    days = (("A", 0, 10, 9), ("B", 0, 30, 1), ("A", 1, 20, 1), ("B", 1, 50, 1), ("C", 1, 80, 1), ("A", 3, 1, 1))
+    days = [("A", 0, 10, 9), ("B", 0, 30, 1), ("A", 1, 20, 1), ("B", 1, 50, 1)]
+    days += [("C", 1, 80, 1), ("A", 3, 1, 1)]
     stored = [record(area, hour(24 * day), eur=eur, mwh=mwh) for area, day, eur, mwh in days]
     check([("BUY", 1, 20.0, 50.0, 1), ("AVOID", 1, 50.0, 50.0, 0)], market_records=stored)
 
 
 def test_reprocess_payloads(check):
-    raw = {"fields": production(PriceArea=" dk1", Stage="final", Production_MWh="-2", CO2PerkWh="nan")}
+    raw = {
+        "fields": production(PriceArea=" dk1", Stage="final", Production_MWh="-2", CO2PerkWh="nan")
+    }
     stored = [
         record("DK1", hour(0), eur=200, event_id="same", payload=json.dumps(price(Stage="final"))),
         record(None, None, stored=hour(0), event_id="raw", payload=json.dumps(raw)),
