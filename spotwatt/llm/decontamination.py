@@ -3,7 +3,8 @@
 Texts are reduced to templates: "Ada walks 3 km" and "Bob walks 12 miles" both become
 ``<name> walks <number> <unit>``. Windows of template tokens are joined by their hash. A match
 counts only if its slots are filled consistently: whoever stands in for Ada must do so throughout,
-and for nobody else. Everything here is built-in expressions.
+and for nobody else. A window that is mostly slots, such as a title or a row of figures, would fit
+almost anything, so it is joined by its own words instead. Everything here is built-in expressions.
 """
 
 from dataclasses import dataclass
@@ -39,16 +40,17 @@ NAME = r" \p{Lu}\p{M}*\p{Ll}[^ ]*"
 
 BROADCAST_HASHES = 8_000_000
 DOCUMENT = ("doc_id", "text_hash")
+WINDOW_KEY = ("window_hash", "wording_hash")
 
 
 @dataclass(frozen=True)
 class MatchRules:
     """What makes a match, and how much of an item a contaminated document holds.
 
-    Windows have ``window`` tokens, of which at least ``min_literals`` are not placeholders. An
-    item with fewer tokens is one window. A stretch of matching windows is accepted if at least
-    ``min_consistency`` of its slots agree. A document is contaminated if accepted stretches cover
-    ``min_coverage`` of an item, or ``min_tokens`` of its tokens.
+    Windows have ``window`` tokens, and an item with fewer is one window. Its slots may be filled
+    anew if at least ``min_literals`` of its tokens are not placeholders. A stretch of matching
+    windows is accepted if at least ``min_consistency`` of its slots agree. A document is
+    contaminated if accepted stretches cover ``min_coverage`` of an item, or ``min_tokens`` of it.
     """
 
     window: int = 8
@@ -75,15 +77,17 @@ def template_of(tokens: Column, names: bool = True) -> Column:
     return F.split(F.lower(F.trim(typed)), " ")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it holds.
 
     Gives ``doc_id``, ``text_hash`` (which tells apart texts that share an id), ``item_id``,
     ``n_tokens_matched``, ``coverage``, and whether any slot was filled anew, ``reparameterised``.
-    An item with fewer than ``rules.min_literals`` plain words is too vague and matches nothing.
+    An item of fewer than ``rules.min_literals`` tokens is too short, and matches nothing.
     """
     index = _benchmark_windows(benchmark, rules)
-    hits = Lookup(index, ["window_hash"]).attach_to(_document_windows(docs, index, rules))
+    hits = Lookup(index, WINDOW_KEY).attach_to(_document_windows(docs, index, rules))
     stretches = _judge_stretches(hits.where(F.col("template") == F.col("item_template")))
     n_matched = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
     enough = F.least(rules.min_coverage * F.col("item_length"), F.lit(rules.min_tokens))
@@ -106,8 +110,8 @@ def flag_contamination(
     without an id contaminates like any other, but is missing from ``item_ids``.
     """
     carried = Carried(docs, "doc_id", "text")
-    leaks = find_leaks(carried.rows, benchmark, rules).groupBy(F.struct(*DOCUMENT).alias("document"))
-    found = leaks.agg(
+    leaks = find_leaks(carried.rows, benchmark, rules)
+    found = leaks.groupBy(F.struct(*DOCUMENT).alias("document")).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("coverage").alias("coverage"),
         F.max("reparameterised").alias("reparameterised"),
@@ -127,9 +131,9 @@ def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Every item's windows, with names typed and also untyped, for copies in a single case."""
     readings = F.array(template_of(F.col("tokens")), template_of(F.col("tokens"), names=False))
     width = F.least(F.size("tokens"), F.lit(rules.window))
-    n_literals = F.size(F.filter("item_template", lambda token: ~token.startswith("<")))
     windows = (
         benchmark.select("item_id", once(tokens_of(whole_text())).alias("tokens"))
+        .where(F.size("tokens") >= max(rules.min_literals, 1))
         .withColumn("template", F.explode(readings))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tokens") - width + 1)))
         .select(
@@ -140,11 +144,16 @@ def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
             F.slice("template", "start", width).alias("item_template"),
             F.slice("tokens", "start", width).alias("item_tokens"),
         )
-        .withColumn("n_literals", once(n_literals))
-        .where(F.col("n_literals") >= max(rules.min_literals, 1))
-        .drop("n_literals")
     )
-    return settle(windows.distinct().withColumn("window_hash", F.xxhash64("item_template")))
+    hashes = (F.xxhash64("item_template"), _wording_hash("item_template", "item_tokens", rules))
+    return settle(windows.distinct().withColumns(dict(zip(WINDOW_KEY, hashes))))
+
+
+def _wording_hash(template: str, tokens: str, rules: MatchRules) -> Column:
+    """The hash of a window's own words if it has too few literals to go by, and 0 otherwise."""
+    n_literals = F.size(template) - F.regexp_count(F.concat_ws("", template), F.lit("<"))
+    wording = F.xxhash64(F.lower(F.concat_ws(" ", tokens)))
+    return F.when(n_literals < rules.min_literals, wording).otherwise(0)
 
 
 def _document_windows(docs: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
@@ -167,7 +176,8 @@ def _document_windows(docs: DataFrame, index: DataFrame, rules: MatchRules) -> D
     if n_windows <= BROADCAST_HASHES:
         windows = windows.join(F.broadcast(index.select("window_hash")), "window_hash", "left_semi")
     cut = (F.slice(name, "start", "width").alias(name) for name in ("template", "tokens"))
-    return windows.select(*DOCUMENT, "start", "window_hash", *cut)
+    windows = windows.select(*DOCUMENT, "start", "window_hash", *cut)
+    return windows.withColumn("wording_hash", _wording_hash("template", "tokens", rules))
 
 
 def _judge_stretches(hits: DataFrame) -> DataFrame:

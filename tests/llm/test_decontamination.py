@@ -30,7 +30,8 @@ def benchmark(spark):
 
 def test_numbers_names_and_units_become_typed_placeholders(spark):
     text = F.lit("Zoë ran 1,250.5 Miles, then twelve kg; USA has 5kg of miles, m'kay?")
-    expected = "<name> ran <number> <unit> then <number> <unit> usa has <number> <unit> of miles m kay"
+    measure = "<number> <unit>"
+    expected = f"<name> ran {measure} then {measure} usa has {measure} of miles m kay"
     assert spark.range(1).select(template_of(tokens_of(text))).first()[0] == expected.split()
 
 
@@ -57,6 +58,16 @@ def test_consistent_rewrites_are_caught_and_inconsistent_ones_are_not(spark):
     )
 
 
+def test_items_that_are_mostly_slots_match_only_word_for_word(spark):
+    prose = Prose()
+    items = ["Which River Runs Through The Old Town Of Tarn", "continue 1 1 2 3 5 8 13 21 34"]
+    others = ["Top Ten Ways To Make The Most Of Rain", "continue 2 2 4 6 7 9 14 22 35"]
+    docs = [(i, f"{prose(9)} {text} {prose(9)}") for i, text in enumerate(items + others)]
+    vague = frame(spark, "item_id long, text string", enumerate(items))
+    flagged = flag_contamination(corpus(spark, docs), vague)
+    assert_same_rows(flagged.select("doc_id", "item_ids"), [(0, [0]), (1, [1]), (2, []), (3, [])])
+
+
 def test_odd_rows_get_their_own_verdict_with_or_without_a_broadcast(spark, monkeypatch):
     prose = Prose()
     texts = [question(), question(x=9, z=9), prose(50), f"{prose(40_000)} {question()}"]
