@@ -71,6 +71,15 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
     return carried.restore(slotted, "shard", "slot")
 
 
+def write_shards(docs: DataFrame, tree: Sequence[Shard], folder: str) -> None:
+    """Write the rows of :func:`assign_shards` as Parquet, to ``shard=<number>`` in a new folder.
+
+    Each file holds a range of its shard's slots in order, so a shard is not limited to one task.
+    """
+    ordered = assign_shards(docs, tree).orderBy("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def _straw(key: Column, child: Column) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64(key, child["name"]), 11) + 1) / 2.0**53
     length = F.log(uniform) / child["weight"]

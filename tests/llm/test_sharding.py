@@ -4,11 +4,12 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spotwatt.llm import queries
-from spotwatt.llm.sharding import Shard, assign_shards, regular_tree, shard_of
+from spotwatt.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
 from tests.comparing import assert_same_rows, rows
 from tests.llm import corpora
 from tests.llm.corpora import corpus
@@ -68,6 +69,16 @@ def test_odd_rows_get_slots_of_their_own(spark):
     corpora.assert_clashing_columns_survive(placed)
 
 
+def test_written_shards_hold_ranges_of_slots_in_order(spark, tmp_path):
+    docs = corpora.with_odd_rows([f"text {i}" for i in range(200)])
+    write_shards(corpus(spark, docs), regular_tree(3), f"{tmp_path}/shards")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "text"), docs)
+    for shard in range(3):
+        files = tmp_path.glob(f"shards/shard={shard}/*.parquet")
+        slots = sum(sorted(pq.read_table(file)["slot"].to_pylist() for file in files), [])
+        assert slots and slots == list(range(len(slots)))
+
+
 def test_the_corpus_is_placed_on_sixteen_shards(spark, folder, documents):
     placed = queries.shard_placement(spark, folder).toArrow()
     expected = [(i, len(text.encode()) + 1, zlib.crc32(text.encode())) for i, text in documents]
