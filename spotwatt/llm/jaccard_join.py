@@ -10,7 +10,7 @@
 5. Connected components over the labels that remain give the groups.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,9 +30,13 @@ from spotwatt.scaling.shuffles import spread_by
 # A tile holds two blocks of nodes, and a block about this much.
 BLOCK_NODES = 512
 BLOCK_SHINGLES = 1_000_000
+TILE = ("hub", "low", "high")
 # A sketch is named by its node and, in these low bits, which of the node's bands it is for.
 BAND_BITS = 3
 
+# Given the labels and the shingle sets of a tile's nodes, the columns of what was found there.
+Comparison = Callable[[np.ndarray, list[np.ndarray]], dict[str, np.ndarray]]
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``component_size`` to every document.
@@ -62,25 +66,102 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     leads = (F.col("node") == F.col("leader.node")) & F.expr("doc_id <=> leader.first_id")
     others = F.struct(*(name for name in carried.rows.columns if name != "text")).cast("string")
     copies = Window.partitionBy("digest", "doc_id").orderBy(others)
-    kept = (
-        _add_groups(carried.rows, similarity)
-        .where(alone | leads)
-        .withColumn("copy", F.row_number().over(copies))
-        .where(alone | (F.col("copy") == 1))
-    )
-    return carried.restore(kept)
+    kept = _add_groups(carried.rows, similarity).where(alone | leads)
+    may_repeat = ~alone & (F.col("n_copies") > 1)
+    first = kept.where(may_repeat).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return carried.restore(kept.where(~may_repeat)).union(carried.restore(first))
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every two different texts that are similar: ``left_id``, ``right_id`` and their ``jaccard``.
+
+    A text goes by its smallest ``doc_id``, so exact copies add no rows. Near copies still have
+    quadratically many links, where :func:`near_duplicate_groups` does with linear work.
+    """
+
+    def pairs_in(labels: np.ndarray, sets: list[np.ndarray]) -> dict[str, np.ndarray]:
+        found = np.array(list(similarity.links(sets)), np.int64).reshape(-1, 4)
+        left, right = np.sort(labels[found[:, :2]]).T
+        return {"left": left, "right": right, "n_both": found[:, 2], "n_either": found[:, 3]}
+
+    join = _Join(docs.select("doc_id", "text"), similarity)
+    members = join.members.withColumn("label", F.col("node"))
+    pairs = join.compare(members, pairs_in, "left long, right long, n_both long, n_either long")
+    pairs, names = pairs.distinct(), join.catalog.select("node", "first_id")
+    for side in ("left", "right"):
+        pairs = pairs.join(names.toDF(side, f"{side}_id"), side)
+    ids, jaccard = F.array_sort(F.array("left_id", "right_id")), F.expr("n_both / n_either")
+    return pairs.select(ids[0], ids[1], jaccard).toDF("left_id", "right_id", "jaccard")
+
+
+class _Join:
+    """The first three steps.
+
+    ``catalog`` lists the nodes. Those that met a pivot have ``labels``, each a node that they are
+    connected to. Nodes that share a pivot are ``members`` of the *hub* of that pivot's label.
+    """
+
+    def __init__(self, rows: DataFrame, similarity: Similarity) -> None:
+        self.similarity = similarity
+        nodes = _nodes(rows, similarity)
+        self.catalog = settle(nodes.drop("text"))
+        n_shingles = self.catalog.agg(F.sum("n_shingles")).first()[0] or 0
+        meetings = _meetings(nodes, n_shingles, similarity)
+        met = nodes.join(meetings.select("node").distinct(), "node", "left_semi")
+        self.texts = settle(met.select("node", "n_shingles", "text"))
+        self.labels = self._label_by_best_pivot(meetings)
+
+        sizes = meetings.groupBy("pivot").agg(F.count("*").alias("n_rows"))
+        hubs = sizes.join(self.labels.toDF("pivot", "hub"), "pivot")
+        self.members = attach(meetings, hubs, ["pivot"], "node").select("node", "hub").distinct()
+
+    def merges(self, members: DataFrame, hub_only: bool = False) -> DataFrame:
+        """Every ``label`` that merges with another, its ``target``, by a link within a hub."""
+        similarity = self.similarity
+
+        def merges_in(labels: np.ndarray, sets: list[np.ndarray]) -> dict[str, np.ndarray]:
+            targets = similarity.merge_labels(sets, labels)
+            return {"label": labels[targets != labels], "target": targets[targets != labels]}
+
+        return self.compare(members, merges_in, "label long, target long", hub_only)
+
+    def compare(
+        self, members: DataFrame, comparison: Comparison, schema: str, hub_only: bool = False
+    ) -> DataFrame:
+        """Bring the texts of each tile of :func:`_seats` together, and apply a comparison."""
+        similarity = self.similarity
+
+        def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in text_slices(batches):
+                tiles = zip(*(batch[name].to_pylist() for name in TILE))
+                sets = similarity.shingle_sets(batch["text"])
+                yield from zip(tiles, batch["label"].to_pylist(), sets)
+
+        def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, tile in groupby(seated(batches), itemgetter(0)):
+                _, labels, sets = zip(*tile)
+                yield pa.record_batch(comparison(np.array(labels), list(sets)))
+
+        seats = _seats(members.join(self.texts.drop("text"), "node"), hub_only)
+        return (
+            spread_by(seats.join(self.texts.select("node", "text"), "node"), *TILE)
+            .sortWithinPartitions(*TILE, F.col("label") != F.col("hub"), "node")
+            .mapInArrow(compare_tiles, schema)
+        )
+
+    def _label_by_best_pivot(self, meetings: DataFrame) -> DataFrame:
+        best = F.max_by("pivot", F.struct("rank", "pivot")).alias("hub")
+        followers = meetings.groupBy("node").agg(best).where("node != hub")
+        members = followers.union(followers.select("hub", "hub").distinct())
+        merged = self.merges(members.withColumn("label", F.col("node")), hub_only=True)
+        labels = self.texts.select("node").join(merged.toDF("node", "label"), "node", "left")
+        return settle(labels.withColumn("label", F.coalesce("label", "node")))
 
 
 def _add_groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    nodes = _nodes(rows, similarity)
-    catalog = settle(nodes.drop("text"))
-    meetings = _meetings(nodes, catalog.agg(F.sum("n_shingles")).first()[0] or 0, similarity)
-    met = meetings.select("node").distinct()
-    texts = settle(nodes.select("node", "n_shingles", "text").join(met, "node", "left_semi"))
-
-    labels = _label_by_best_pivot(meetings, texts, similarity)
-    links = _remaining_links(meetings, labels, texts, similarity)
-    groups = _components(catalog, labels, links)
+    join = _Join(rows, similarity)
+    links = join.merges(join.members.join(join.labels, "node"))
+    groups = _components(join.catalog, join.labels, links)
     return attach(rows.withColumn("digest", text_digest()), groups, ["digest"], "doc_id")
 
 
@@ -99,8 +180,8 @@ def _meetings(nodes: DataFrame, n_shingles: int, similarity: Similarity) -> Data
     """The pigeonhole join: each ``node`` with the ``pivot`` of every cell that it shares."""
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[Entries]:
-        sketches, keys = [], []
-        for node, shingles in zip(batch["node"].to_pylist(), similarity.shingle_sets(batch["text"])):
+        sketches, keys, sets = [], [], similarity.shingle_sets(batch["text"])
+        for node, shingles in zip(batch["node"].to_pylist(), sets):
             for i, band in enumerate(similarity.bands(len(shingles))):
                 cells, needed = similarity.cell_keys(shingles, band)
                 sketches.append((node << BAND_BITS | i, len(cells), needed))
@@ -134,36 +215,14 @@ def _meetings(nodes: DataFrame, n_shingles: int, similarity: Similarity) -> Data
     )
 
 
-def _label_by_best_pivot(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate ``node`` with a ``label``: a node that it is connected to, or itself."""
-    best = meetings.groupBy("node").agg(F.max_by("pivot", F.struct("rank", "pivot")).alias("hub"))
-    followers = best.where("node != hub")
-    members = followers.union(followers.select("hub", "hub").distinct())
-    merged = _verify(members.withColumn("label", F.col("node")), texts, similarity, hub_only=True)
-    labels = texts.select("node").join(merged.toDF("node", "label"), "node", "left")
-    return settle(labels.withColumn("label", F.coalesce("label", "node")))
-
-
-def _remaining_links(
-    meetings: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between labels. Nodes that share a pivot meet at the hub of that pivot's label."""
-    sizes = meetings.groupBy("pivot").agg(F.count("*").alias("n_rows"))
-    hubs = sizes.join(labels.toDF("pivot", "hub"), "pivot")
-    members = attach(meetings, hubs, ["pivot"], "node").select("node", "hub").distinct()
-    return _verify(members.join(labels, "node"), texts, similarity, hub_only=False)
-
-
-def _verify(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, hub_only: bool
-) -> DataFrame:
-    """Compare the members of each hub, and give every ``label`` that merges with its ``target``.
+def _seats(members: DataFrame, hub_only: bool) -> DataFrame:
+    """Each member of a hub once for every tile that it is compared in.
 
     Members that bear the hub's label are *insiders*, and need no comparing with each other. Both
     kinds are dealt into blocks, those of insiders numbered below 0. Each block of outsiders forms a
     tile with each block of insiders and, unless ``hub_only``, with each block of outsiders.
     """
-    members = settle(members.join(texts.select("node", "n_shingles"), "node"))
+    members = settle(members)
     inside = F.col("label") == F.col("hub")
     hubs = members.groupBy("hub").agg(
         _n_blocks(inside).alias("n_inner"),
@@ -175,35 +234,16 @@ def _verify(
     own = F.when(inside, -1 - F.pmod(draw, "n_inner")).otherwise(F.pmod(draw, "n_outer"))
     first = F.when(inside, 0).otherwise(-F.col("n_inner"))
     last = F.when(~inside & F.lit(hub_only), -1).otherwise(F.col("n_outer") - 1)
-    # Pairs within a block are compared in its tiles with others, so only a lone block needs its own.
+    # A block's own pairs are compared in its tiles with others, so only a lone block needs its own.
     needed = (block != F.col("other")) | (F.col("n_inner") + F.col("n_outer") == 1)
-    seats = (
+    return (
         attach(members, hubs, ["hub"], "node")
         .where("divided")
         .withColumn("block", own)
         .withColumn("other", F.explode(F.sequence(first, last)))
         .where(needed)
         .select("node", "label", "hub", F.least(block, "other"), F.greatest(block, "other"))
-        .toDF("node", "label", "hub", "low", "high")
-    )
-
-    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in text_slices(batches):
-            tiles = zip(*(batch[name].to_pylist() for name in ("hub", "low", "high")))
-            yield from zip(tiles, batch["label"].to_pylist(), similarity.shingle_sets(batch["text"]))
-
-    def merge_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tile in groupby(seated(batches), itemgetter(0)):
-            _, labels, sets = zip(*tile)
-            labels = np.array(labels)
-            targets = similarity.merge_labels(list(sets), labels)
-            if (moved := targets != labels).any():
-                yield pa.record_batch({"label": labels[moved], "target": targets[moved]})
-
-    return (
-        spread_by(seats.join(texts.select("node", "text"), "node"), "hub", "low", "high")
-        .sortWithinPartitions("hub", "low", "high", ~inside, "node")
-        .mapInArrow(merge_tiles, "label long, target long")
+        .toDF("node", "label", *TILE)
     )
 
 
@@ -214,7 +254,7 @@ def _n_blocks(chosen: Column) -> Column:
 
 
 def _components(catalog: DataFrame, labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Each text's ``digest`` with the ``leader`` and the size of its component."""
+    """Each text's ``digest`` and ``n_copies``, with the ``leader`` and size of its component."""
     in_use = labels.select(F.col("label").alias("node")).distinct()
     roots = smallest_connected(links.union(labels.join(in_use, "node"))).toDF("label", "root")
     sizes = labels.groupBy("label").agg(F.count("*").alias("n_rows"))
@@ -228,4 +268,5 @@ def _components(catalog: DataFrame, labels: DataFrame, links: DataFrame) -> Data
         F.sum("n_rows").alias("component_size"),
         F.count("*").alias("n_rows"),
     )
-    return attach(nodes, components, ["root"], "node").drop("root", "label", "first_id")
+    nodes = nodes.drop("label", "first_id").withColumn("n_copies", F.col("n_rows"))
+    return attach(nodes, components, ["root"], "node").drop("root")

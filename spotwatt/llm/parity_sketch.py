@@ -9,6 +9,7 @@ pigeonhole principle they agree in one of any ``d + 1``. Sketches with one-bit c
 directly, to dismiss candidates before their sets are intersected.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,21 +78,42 @@ class Similarity:
         intersection per member.
         """
         _, first, groups = np.unique(labels, return_index=True, return_inverse=True)
-        groups = first[groups]
-        sizes = np.array([len(shingles) for shingles in sets])
-        sketches = bit_sketches(sets, int(BITS_PER_SHINGLE * sizes.mean()))
+        groups, candidates = first[groups], self._screen(sets)
         for i in np.flatnonzero(groups):
-            others = np.flatnonzero(groups[:i] != groups[i])
-            distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-            close = self.allows(distance, sizes[others] + sizes[i])
-            others = others[close][np.argsort(distance[close], kind="stable")]
+            others = candidates(i, np.flatnonzero(groups[:i] != groups[i]))
             while len(others):
                 j, others = others[0], others[1:]
-                if self.allows(_difference(sets[i], sets[j]), sizes[i] + sizes[j]):
+                if self._overlap(sets[i], sets[j]):
                     groups[groups == max(groups[i], groups[j])] = min(groups[i], groups[j])
                     others = others[groups[others] != groups[i]]
         return labels[groups]
 
+    def links(self, sets: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+        """The numbers of every two similar sets, with the sizes of their intersection and union."""
+        candidates = self._screen(sets)
+        for i in range(len(sets)):
+            for j in candidates(i, np.arange(i)):
+                if overlap := self._overlap(sets[i], sets[j]):
+                    yield j, i, *overlap
+
+    def _screen(self, sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that tells which others the Hamming distance allows a set, nearest first."""
+        sizes = np.array([len(shingles) for shingles in sets])
+        sketches = bit_sketches(sets, int(BITS_PER_SHINGLE * sizes.mean()))
+
+        def candidates(i: int, others: np.ndarray) -> np.ndarray:
+            distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            close = self.allows(distance, sizes[others] + sizes[i])
+            return others[close][np.argsort(distance[close], kind="stable")]
+
+        return candidates
+
+    def _overlap(self, left: np.ndarray, right: np.ndarray) -> tuple[int, int] | None:
+        """The sizes of intersection and union, if two sorted sets with elements are similar."""
+        both = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
+        either = len(left) + len(right) - both
+        return (both, either) if 100 * both >= self.percent * either else None
+
     def _max_difference(self, size: int) -> int:
         return size * (100 - self.percent) // self.percent
 
@@ -111,9 +133,3 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     repeats = np.flatnonzero(values[1:] == values[:-1])
     return np.delete(values, repeats) if len(repeats) else values
-
-
-def _difference(left: np.ndarray, right: np.ndarray) -> int:
-    """The size of the symmetric difference of two sorted sets that are not empty."""
-    shared = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
-    return len(left) + len(right) - 2 * shared

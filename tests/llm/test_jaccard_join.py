@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spotwatt.llm import jaccard_join, queries
-from spotwatt.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from spotwatt.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from spotwatt.llm.parity_sketch import Similarity, bit_sketches
 from tests.comparing import assert_same_rows
 from tests.failures import lose_executor_data
@@ -20,10 +20,13 @@ COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
 HASHES = st.sets(st.integers(0, 2**64 - 1), max_size=60)
 
 
+def shingles_of(text, n=5):
+    words = split_words(text, lower=True)
+    return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words)))}
+
+
 def by_all_pairs(docs, similarity=Similarity()):
-    n, sets = similarity.shingle_words, []
-    for words in (split_words(text, lower=True) for _, text in docs):
-        sets.append({tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words)))})
+    sets = [shingles_of(text, similarity.shingle_words) for _, text in docs]
     groups = np.arange(len(docs))
     for (i, left), (j, right) in combinations(enumerate(sets), 2):
         shared = len(left & right)
@@ -90,6 +93,23 @@ def test_large_groups_around_the_threshold_are_split_into_tiles(spark, monkeypat
     assert_same_rows(near_duplicate_groups(corpus(spark, docs), similarity).drop("text"), expected)
 
 
+def test_every_link_between_different_texts_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 16)
+    prose = Prose()
+    originals = [prose(60), prose(130), "Two Words"]
+    texts = sorted({prose.edited(text, i % 4) for text in originals[:2] for i in range(60)})
+    texts += [originals[2], "two words", prose(60)]
+    jaccards = (
+        (i, j, len(left & right) / len(left | right))
+        for (i, left), (j, right) in combinations(enumerate(map(shingles_of, texts)), 2)
+    )
+    expected = [pair for pair in jaccards if pair[2] >= 0.75]
+    docs = corpus(spark, [*enumerate([*texts, *texts, None, "", " "]), (None, "TWO words")])
+    nameless = [(len(texts) - 3, None, 1.0), (len(texts) - 2, None, 1.0)]
+    assert len(expected) > 500
+    assert_same_rows(similar_pairs(docs), expected + nameless)
+
+
 def test_one_row_of_each_group_stays(spark):
     prose = Prose()
     first, second, third = prose(100), prose(100), prose(100)
