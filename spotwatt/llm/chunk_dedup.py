@@ -53,7 +53,8 @@ class Chunking:
         ends = np.flatnonzero(lowest) + radius + 1
         # Near the edge of a text, the comparison has seen bytes of its neighbour.
         text = np.searchsorted(offsets, ends)
-        inside = (ends - offsets[text - 1] >= radius + GEAR_WINDOW) & (offsets[text] - ends >= radius)
+        before, after = ends - offsets[text - 1], offsets[text] - ends
+        inside = (before >= radius + GEAR_WINDOW) & (after >= radius)
         return arrays.subdivide(np.sort(np.r_[ends[inside], offsets]), self.max_chunk)
 
     def removable(self, text: bytes, runs: list[Span]) -> list[Span]:

@@ -53,7 +53,8 @@ class HiddenMarkovModel(NamedTuple):
         """The maximisation step, smoothed so that nothing is impossible."""
         n_states = counts.shape[1]
         moves = _shares(counts[: n_states + 1] + 1 / n_states, 1)
-        return cls(moves[0], moves[1:], _shares(counts[n_states + 1 :] + emission_prior[:, None], 0))
+        emission = _shares(counts[n_states + 1 :] + emission_prior[:, None], 0)
+        return cls(moves[0], moves[1:], emission)
 
     def log10_likelihoods(self, sequences: Lockstep) -> np.ndarray:
         """The probability of each sequence, summed over all paths of states."""

@@ -28,6 +28,7 @@ END_TOKEN = 0
 COUNTED_BYTES = 1 << 24
 TRAINED_BYTES = 1 << 22
 SCORED_BYTES = 1 << 23
+SCORED = "n_tokens long, n_shaped long, own_gain double, symbol_score double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ class LanguageModel:
 
     @classmethod
     def train(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
-        """Learn from every row, repeated ones as often as they occur. Without rows, all is unknown."""
+        """Learn from every row, as often as it occurs. Without rows, every word is unknown."""
         texts = docs.select(whole_text().cast("binary").alias("text"))
         vocabulary = settle(_count_words(texts, training.n_shapes))
         alphabet = _choose_alphabet(vocabulary, training)
@@ -118,7 +119,8 @@ class LanguageModel:
         text is the end token alone.
         """
         carried = Carried(docs, "text")
-        rows = settle(self._score_symbols(carried.rows).withColumn("row", F.monotonically_increasing_id()))
+        rows = self._score_symbols(carried.rows)
+        rows = settle(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = rows.select("row", F.explode("rare").alias("word"))
         uses = rare.groupBy("word").agg(F.count("*").alias("n_rows"))
         counts = uses.join(self.vocabulary.select("word", "count"), "word", "left")
@@ -146,13 +148,14 @@ class LanguageModel:
         alphabet, passed = self.alphabet, rows.drop("text").schema
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hmm = HiddenMarkovModel(*shared.value)
             is_shape = np.arange(len(alphabet.n_tokens)) < alphabet.n_shapes
             own_gain = np.log10(alphabet.n_tokens + 1) * ~is_shape
             shape_cost = np.log10(alphabet.weights()) * is_shape
             for batch in arrays.text_slices(batches, SCORED_BYTES):
                 tokens = Tokens(batch, alphabet.n_shapes)
                 symbols, offsets = alphabet.symbols(tokens), tokens.offsets
-                likelihoods = HiddenMarkovModel(*shared.value).log10_likelihoods(Lockstep(symbols, offsets))
+                likelihoods = hmm.log10_likelihoods(Lockstep(symbols, offsets))
                 shaped = np.flatnonzero(symbols < alphabet.n_shapes)
                 shaped_offsets = np.searchsorted(shaped, offsets)
                 results = {
@@ -164,8 +167,7 @@ class LanguageModel:
                 }
                 yield pa.record_batch({**{name: batch[name] for name in passed.names}, **results})
 
-        added = "n_tokens long, n_shaped long, own_gain double, symbol_score double, rare array<long>"
-        return rows.mapInArrow(score, ", ".join(filter(None, [passed.toDDL(), added])))
+        return rows.mapInArrow(score, ", ".join(filter(None, [passed.toDDL(), SCORED])))
 
 
 def _count_words(texts: DataFrame, n_shapes: int) -> DataFrame:
@@ -175,7 +177,8 @@ def _count_words(texts: DataFrame, n_shapes: int) -> DataFrame:
             words = pa.array(tokens.word).dictionary_encode()
             index, shape = words.indices.to_numpy(), np.empty(len(words.dictionary), np.int32)
             shape[index] = tokens.shape
-            yield pa.record_batch({"word": words.dictionary, "shape": shape, "n": np.bincount(index)})
+            counts = np.bincount(index)
+            yield pa.record_batch({"word": words.dictionary, "shape": shape, "n": counts})
 
     partial = texts.mapInArrow(count, "word long, shape int, n long")
     return partial.groupBy("word", "shape").agg(F.sum("n").alias("count"))
@@ -209,7 +212,8 @@ def _runs(batch: pa.RecordBatch, alphabet: Alphabet, length: int) -> tuple[np.nd
 def _warm_start(texts: DataFrame, alphabet: Alphabet, training: Training) -> HiddenMarkovModel:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
-            yield pa.record_batch({"run": arrays.list_array(*_runs(batch, alphabet, training.run_tokens))})
+            symbols, offsets = _runs(batch, alphabet, training.run_tokens)
+            yield pa.record_batch({"run": arrays.list_array(symbols, offsets)})
 
     one_in = max(int(alphabet.n_tokens.sum()) // (4 * training.warm_tokens), 1)
     runs = (
@@ -247,6 +251,7 @@ def _expected_counts(
     schema = ", ".join(["event long", *(f"{state} double" for state in states)])
     sums = texts.mapInArrow(expect, schema).groupBy("event").sum(*states).toArrow()
     shared.destroy()
+    events, *by_state = (column.to_numpy() for column in sums.columns)
     total = np.zeros(shape)
-    total[sums["event"].to_numpy()] = np.transpose([column.to_numpy() for column in sums.columns[1:]])
+    total[events] = np.transpose(by_state)
     return total

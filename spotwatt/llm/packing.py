@@ -30,11 +30,15 @@ ENCODED_BYTES = 1 << 23
 # A task should read about this much, or it spends most of its time on words that are new to it.
 TASK_BYTES = 1 << 27
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset", "fixed")
+SLOT_NUMBERS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+SLOT = pa.schema({**dict.fromkeys(SLOT_NUMBERS, pa.int64()), "fixed": pa.bool_()})
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
 ) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut it every ``capacity`` tokens.
 
@@ -82,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, with its ``ids`` end to end and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per sequence: its pieces' ``doc_ids`` and ``lengths``, and their ``ids`` in turn."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
@@ -123,5 +127,4 @@ def _slots(plan: list[Bins]) -> pa.Table:
             n_placed[length] = ranks[1]
             offset += length * copies
         first_sequence += bins.n
-    schema = pa.schema((name, pa.bool_() if name == "fixed" else pa.int64()) for name in SLOT_COLUMNS)
-    return pa.Table.from_pylist([dict(zip(SLOT_COLUMNS, slot)) for slot in slots], schema)
+    return pa.Table.from_pylist([dict(zip(SLOT.names, slot)) for slot in slots], SLOT)

@@ -32,7 +32,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity and offending sentences, learnt from three quarters of the labels."""
+    """Each document's toxicity and offending sentences, learnt from three in four labels."""
     docs, held_out = _texts(spark, folder), in_fold(2, 4)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
     return ToxicityModel.fit(docs, labels).score(docs.withColumn("held_out", held_out)).drop("text")
@@ -57,7 +57,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document's pieces lie in sequences of 4096 tokens, with a checksum of their ids."""
+    """Where each document's pieces lie in sequences of 4096 tokens, and their ids' checksums."""
     pieces = cut_into_pieces(_texts(spark, folder))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

@@ -139,7 +139,8 @@ def _count_bucket(parcels: pa.Table, owner: Sequence[str]) -> Iterator[pa.Record
     else:
         order = np.sort(keys << 32 | np.arange(len(keys))) & 0xFFFFFFFF
         runs = run_offsets(keys[order])
-        totals[order] = np.repeat(sums_between(weights[order].astype(np.int64), runs), np.diff(runs))
+        per_key = sums_between(weights[order].astype(np.int64), runs)
+        totals[order] = np.repeat(per_key, np.diff(runs))
         tallies = np.flatnonzero(weights > 1)
         kinds = {
             "shared": np.flatnonzero((weights == 1) & (totals > 1)),

@@ -50,5 +50,6 @@ def cut_spans(
             yield pa.record_batch({**{name: batch[name] for name in passed.names}, **results})
 
     passed = rows.drop("starts", "ends").schema
-    added = "n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, end: long>>"
-    return rows.mapInArrow(cut, f"{passed.toDDL()}, {added}, kept binary")
+    sizes = "n_bytes long, n_removed long, n_spans long"
+    outcome = "spans array<struct<start: long, end: long>>, kept binary"
+    return rows.mapInArrow(cut, f"{passed.toDDL()}, {sizes}, {outcome}")

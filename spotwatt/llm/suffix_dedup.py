@@ -133,8 +133,9 @@ def _repeated_spans(docs: DataFrame, n_bytes: int, rules: RepeatRules) -> DataFr
 
     if n_common:
         affected = texts.join(wanted.where(F.size("common") > 0).drop("anchors"), "owner")
-        shared = shared_entries(affected, windows_of, ["owner"], window_buckets).groupBy("owner")
-        wanted = settle(wanted.join(shared.agg(F.collect_set("key").alias("windows")), "owner", "left"))
+        shared = shared_entries(affected, windows_of, ["owner"], window_buckets)
+        windows = shared.groupBy("owner").agg(F.collect_set("key").alias("windows"))
+        wanted = settle(wanted.join(windows, "owner", "left"))
     else:
         wanted = wanted.withColumn("windows", F.col("common"))
 

@@ -41,7 +41,7 @@ class HashedSuffixes:
         return length
 
     def compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For pairs of rows, a number below, at or above 0 as the left one is less, equal or more."""
+        """For pairs of rows, a number below, at or above 0 as the left is less, equal or more."""
         length = self.common_extension(left, right)
         return self.symbols[left * self.width + length] - self.symbols[right * self.width + length]
 

@@ -49,7 +49,8 @@ class WordCachingTokenizer:
         entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[i : i + WORDS_PER_CALL].to_pylist() for i in range(0, len(new), WORDS_PER_CALL))
+        firsts = range(0, len(new), WORDS_PER_CALL)
+        calls = (new.slice(first, WORDS_PER_CALL).to_pylist() for first in firsts)
         self._words = pa.concat_arrays([self._words, new])
         self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
         return self._word_ids.take(entries)

@@ -130,7 +130,8 @@ def payload_digest(payload: Column) -> Column:
 
     def converted(hexadecimal: Column) -> Column:
         parts = (F.conv(F.substring(hexadecimal, at, 10), 16, 32) for at in range(1, 40, 10))
-        return F.translate(F.concat(*(F.lpad(part, 8, "0") for part in parts)), BASE32_DIGITS, BASE32)
+        digits = F.concat(*(F.lpad(part, 8, "0") for part in parts))
+        return F.translate(digits, BASE32_DIGITS, BASE32)
 
     return F.transform(F.array(F.sha1(payload)), converted)[0]
 
@@ -160,7 +161,7 @@ def _record_id(page_id: Column) -> Column:
 
 def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
     """A header block with its closing blank line. Null fields are left out."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items())
+    lines = (F.concat(F.lit(f"{name}: "), F.lit(fields[name]).cast("string")) for name in fields)
     return F.concat_ws(CRLF, F.lit(first_line), *lines, F.lit(CRLF)).cast("binary")
 
 

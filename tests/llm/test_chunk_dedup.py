@@ -45,7 +45,9 @@ def one_by_one(docs):
 def test_cuts_equal_a_rolling_hash_and_ignore_neighbouring_texts(texts, radius):
     chunking = Chunking(radius, max_chunk=20)
     data, offsets = flat_bytes(pa.array(texts))
-    expected = {at + cut for at, text in zip(offsets, texts) for cut in rolling_cuts(text, chunking)}
+    expected = {
+        at + cut for at, text in zip(offsets, texts) for cut in rolling_cuts(text, chunking)
+    }
     assert chunking.cuts(data, offsets).tolist() == sorted(expected)
 
 

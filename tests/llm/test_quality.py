@@ -71,7 +71,9 @@ def test_depleted_documents_are_rejected_but_copies_are_not_boilerplate(spark):
     docs = [(n_own, f"{notice}\n{prose(n_own)}", None) for n_own in (20, 39, 40, 41, 80, 200)]
     docs += [(1000 + i, copied, None) for i in range(300)]
     judged = apply_quality_rules(frame(spark, SCHEMA, docs))
-    assert_same_rows(judged.where("not kept").select("doc_id", "depleted"), [(20, True), (39, True)])
+    assert_same_rows(
+        judged.where("not kept").select("doc_id", "depleted"), [(20, True), (39, True)]
+    )
     assert judged.count() == len(docs)
 
 

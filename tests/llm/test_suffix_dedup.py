@@ -23,7 +23,9 @@ COLLIDING = (1, 2)
 
 def by_counting_windows(docs, length=200):
     texts = [(text or "").encode() for _, text in docs]
-    windows = [[hash(text[i : i + length]) for i in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[i : i + length]) for i in range(len(text) - length + 1)] for text in texts
+    ]
     counts = Counter(window for own in windows for window in own)
     for (doc_id, _), text, own in zip(docs, texts, windows):
         removed = np.zeros(len(text), bool)
@@ -64,7 +66,9 @@ def test_a_collision_never_passes_unnoticed():
 
 
 def test_the_corpus_loses_exactly_its_repeated_windows(spark, folder, documents):
-    expected = [(*row, hashlib.sha256(kept).hexdigest()) for *row, kept in by_counting_windows(documents)]
+    expected = [
+        (*row, hashlib.sha256(kept).hexdigest()) for *row, kept in by_counting_windows(documents)
+    ]
     assert_same_rows(queries.repeated_strings(spark, folder).drop("spans"), expected)
 
 
@@ -90,7 +94,8 @@ def test_odd_rows_and_borderline_repeats(spark):
 
 
 @pytest.mark.parametrize(
-    "rules", [RepeatRules(14, 4), RepeatRules(16, 5, max_group=30), RepeatRules(13, 13, max_group=2)]
+    "rules",
+    [RepeatRules(14, 4), RepeatRules(16, 5, max_group=30), RepeatRules(13, 13, max_group=2)],
 )
 def test_dense_repeats_with_and_without_overcrowded_anchors(spark, rules):
     dice = random.Random(rules.min_length)

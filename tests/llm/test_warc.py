@@ -35,7 +35,9 @@ PAGES = [
 def expected_records(pages, min_bytes=0):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     for page_id, payload in payloads:
-        first = min((i for i, other in payloads if other == payload and i is not None), default=None)
+        first = min(
+            (i for i, other in payloads if other == payload and i is not None), default=None
+        )
         revisits = first != page_id and len(payload) >= min_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("revisit", first) if revisits else ("response", None)
@@ -65,12 +67,15 @@ def test_a_plain_decoder_reads_the_bundles_as_warc(archive, place):
     bundles, found = list(place.glob("bundles/*.warc.zst")), []
     for bundle in bundles:
         decoder = zstandard.ZstdDecompressor()
-        stream = io.BytesIO(decoder.stream_reader(bundle.read_bytes(), read_across_frames=True).read())
+        stream = io.BytesIO(
+            decoder.stream_reader(bundle.read_bytes(), read_across_frames=True).read()
+        )
         while version := stream.readline():
             lines = iter(stream.readline, b"\r\n")
             fields = dict(line.decode().removesuffix("\r\n").split(": ", 1) for line in lines)
             block = stream.read(int(fields["Content-Length"]))
-            assert (version, block[:8], stream.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n" * 2)
+            assert version == b"WARC/1.1\r\n" and block.startswith(b"HTTP/1.1")
+            assert stream.read(4) == b"\r\n" * 2
             found.append(fields)
     responses = {f["WARC-Record-ID"] for f in found if f["WARC-Type"] == "response"}
     assert len(bundles) > 2 and len(found) == len(PAGES)
@@ -105,4 +110,6 @@ def test_damage_is_noticed():
 
 def test_the_pages_of_the_corpus_come_back(spark, folder):
     pages = rows(pq.read_table(f"{folder}/pages.parquet"))
-    assert_same_rows(queries.archived_pages(spark, folder).select(*COLUMNS), expected_records(pages))
+    assert_same_rows(
+        queries.archived_pages(spark, folder).select(*COLUMNS), expected_records(pages)
+    )
