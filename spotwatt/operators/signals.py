@@ -1,6 +1,6 @@
 """Judge each area against the whole market, now and on every past day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import round_half_even
@@ -12,6 +12,8 @@ from spotwatt.sources.scratch import materialize
 # A price is cheaper than the market's only by more than this many EUR.
 PRICE_MARGIN = 1e-6
 
+SUMMED = ("n_days", "avg_price", "total_production")
+
 
 def market_means(daily: DataFrame) -> DataFrame:
     """Each area's mean daily price and production, beside the means over all daily rows.
@@ -91,42 +93,49 @@ def signal_backtest(daily: DataFrame, months: int = PERIOD_MONTHS) -> DataFrame:
 
 def _past_signals(daily: DataFrame, months: int) -> DataFrame:
     """Signals per ``as_of`` and area, for every day on which any area has figures."""
-    # With an area's days in one task, their copies are added up where they are made.
-    areas = (
-        _copy_to_periods(spread_by(daily, "area"), months)
-        .groupBy("as_of", "area")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.avg("avg_price").alias("avg_price"),
-            F.avg("total_production").alias("avg_production"),
-        )
-    )
-    days = daily.groupBy("date").agg(
-        F.count("*").alias("n_areas"),
-        F.sum("avg_price").alias("price"),
-        F.sum("total_production").alias("production"),
-    )
+    figures = daily.withColumn("n_days", F.lit(1))
+    days = figures.groupBy("date").agg(*(F.sum(name).alias(name) for name in SUMMED))
     market = (
-        _copy_to_periods(days, months)
-        .groupBy("as_of")
-        .agg(
-            (F.sum("price") / F.sum("n_areas")).alias("global_avg_price"),
-            (F.sum("production") / F.sum("n_areas")).alias("global_avg_production"),
-            F.max("date").alias("last_day"),
-        )
-        .where(F.col("last_day") == F.col("as_of"))
+        _period_means(days, [], months)
+        .join(days.select(F.col("date").alias("as_of")), "as_of")
+        .select("as_of", "avg_price", "avg_production")
+        .toDF("as_of", "global_avg_price", "global_avg_production")
     )
+    areas = _period_means(spread_by(figures, "area"), ["area"], months)
     return areas.join(market, "as_of").select(*areas.columns, decision().alias("decision"))
 
 
-def _copy_to_periods(days: DataFrame, months: int) -> DataFrame:
-    """Repeat each row for every ``as_of`` whose trailing period holds its date.
+def _period_means(days: DataFrame, key: list[str], months: int) -> DataFrame:
+    """The means over the trailing period of every ``as_of`` that has days in it.
 
-    Calendar months differ in length, so no window frame describes these periods.
+    Calendar months differ in length, so no window frame describes these periods. But each is made
+    of the end of one month and the beginnings of the later ones, which are running sums.
     """
-    later_days = F.sequence(F.unix_date("date"), F.unix_date("date") + 31 * months)
+    day, month = F.col("date"), F.trunc("date", "month")
+    forward = Window.partitionBy(*key, month).orderBy(day)
+    backward = Window.partitionBy(*key, month).orderBy(day.desc())
+
+    def last_as_of(start: Column) -> Column:
+        later = F.add_months(start, months)
+        return F.when(start == F.last_day(start), F.last_day(later)).otherwise(later)
+
+    def piece(first: Column, last: Column, direction: WindowSpec) -> Column:
+        sums = (F.sum(name).over(direction).alias(name) for name in SUMMED)
+        return F.struct(F.unix_date(first).alias("first"), F.unix_date(last).alias("last"), *sums)
+
+    until = F.coalesce(F.lead(day).over(forward) - 1, last_as_of(month - 1))
+    before = F.coalesce(F.lag(day).over(forward), month - 1)
+    beginning = piece(day, until, forward)
+    end = piece(last_as_of(before) + 1, last_as_of(day), backward)
     return (
-        days.withColumn("as_of", F.explode(later_days))
-        .withColumn("as_of", F.date_from_unix_date("as_of"))
-        .where(F.add_months("as_of", -months) <= F.col("date"))
+        days.select(*key, F.array(beginning, end).alias("pieces"))
+        .select(*key, F.inline("pieces"))
+        .where("first <= last")
+        .withColumn("as_of", F.explode(F.sequence("first", "last")))
+        .groupBy(F.date_from_unix_date("as_of").alias("as_of"), *key)
+        .agg(
+            F.sum("n_days").alias("n_days"),
+            (F.sum("avg_price") / F.sum("n_days")).alias("avg_price"),
+            (F.sum("total_production") / F.sum("n_days")).alias("avg_production"),
+        )
     )
