@@ -1,14 +1,19 @@
 """How prices move within and between days."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from spotwatt.functions.numbers import nan_as_null
 from spotwatt.functions.times import HOUR, micros, utc_date
 from spotwatt.scaling.windows import add_trailing_moments
 
+SMOOTHED = pa.list_(pa.struct({"level": pa.float64(), "next_price": pa.float64()}))
+
 
 def intraday_volatility(prices: DataFrame) -> DataFrame:
     """The extremes, spread and steepest one-hour step of ``hourly_prices``, per day and area."""
@@ -56,26 +61,27 @@ def smooth_daily_prices(
 ) -> DataFrame:
     """Follow the level and trend of ``daily_prices`` by Holt's method, and forecast one step.
 
-    Each day depends on the one before, so an area's days are folded in order, as one array. The
-    calendar bounds that array at 366 entries a year, however many records the area has.
+    Each day depends on the one before, so an area's days are scanned in order, as one array. The
+    calendar bounds that array at 366 entries a year, however many records the area has. Spark's own
+    fold would copy all results so far at every step.
     """
 
-    def state(day: Column, level: Column, trend: Column) -> Column:
-        return F.struct(day.alias("day"), level.alias("level"), trend.alias("trend"))
+    def states(prices: list[float]) -> Iterator[tuple[float, float]]:
+        level, trend = prices[0], 0.0
+        yield level, level
+        for price in prices[1:]:
+            previous, level = level, level_weight * price + (1 - level_weight) * (level + trend)
+            trend = trend_weight * (level - previous) + (1 - trend_weight) * trend
+            yield level, level + trend
 
-    def step(states: Column, day: Column) -> Column:
-        last = F.element_at(states, -1)
-        expected = last["level"] + last["trend"]
-        level = level_weight * day["avg_price"] + (1 - level_weight) * expected
-        trend = trend_weight * (level - last["level"]) + (1 - trend_weight) * last["trend"]
-        return F.array_append(states, state(day, level, trend))
+    @F.arrow_udf(from_arrow_type(SMOOTHED))
+    def smooth(series: pa.Array) -> pa.Array:
+        return pa.array([list(states(prices)) for prices in series.to_pylist()], SMOOTHED)
 
-    days = F.sort_array(F.collect_list(F.struct("date", "avg_price"))).alias("days")
-    first = F.transform(F.slice("days", 1, 1), lambda day: state(day, day["avg_price"], F.lit(0.0)))
-    states = F.aggregate(F.slice("days", 2, F.array_size("days")), first, step)
     return (
         daily.groupBy("area")
-        .agg(days)
-        .select("area", F.inline(states))
-        .select("area", "day.*", "level", (F.col("level") + F.col("trend")).alias("next_price"))
+        .agg(F.sort_array(F.collect_list(F.struct("date", "avg_price"))).alias("days"))
+        .withColumn("states", smooth("days.avg_price"))
+        .select("area", F.inline(F.arrays_zip("days", "states")))
+        .select("area", "days.*", "states.*")
     )
