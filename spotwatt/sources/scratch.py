@@ -14,14 +14,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster share, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting. It gets a temporary folder,
+    which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="spotwatt-")
+        on_this_machine = Location(spark, f"file:{tempfile.gettempdir()}")
+        folder = str(on_this_machine.make_temporary_folder("spotwatt"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
