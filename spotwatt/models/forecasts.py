@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 from statistics import NormalDist
+from sys import float_info
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotwatt.functions.numbers import clip
 from spotwatt.functions.times import midnight
 from spotwatt.models.day_ahead import add_evidence, fit, predict, scaled_error
 from spotwatt.sources.scratch import materialize
@@ -61,10 +63,9 @@ def forecast_price_bands(prices: DataFrame, test_from: date, coverage: float = 0
         [pooled + (own - pooled) * n / (n + POOLING_ROWS) for own, pooled in zip(band, overall)]
         for n, band in (learned.get(kind, (0, overall)) for kind in (True, False))
     )
-    low, high = (
-        F.col("predicted") + F.col("scale") * F.when(is_thin, if_thin).otherwise(if_full)
-        for if_thin, if_full in zip(thin, full)
-    )
+    reaches = (F.when(is_thin, if_thin).otherwise(if_full) for if_thin, if_full in zip(thin, full))
+    # An absurd error times an absurd scale must not overflow to infinity.
+    low, high = (clip(F.col("predicted") + F.col("scale") * by, float_info.max) for by in reaches)
     return predict(model, testing).select(
         "area", "hour_utc", "actual", low.alias("low"), high.alias("high")
     )
