@@ -39,12 +39,12 @@ Comparison = Callable[[np.ndarray, list[np.ndarray]], dict[str, np.ndarray]]
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``component_size`` to every document.
+    """Add ``n_shingles``, ``component_id``, ``component_size`` and ``text_id`` to every document.
 
     A component holds all rows that a chain of similar texts connects, and its id is their smallest
-    ``doc_id``, or null if none has one. A text with fewer words than a shingle is one shingle. A
-    text without words has none, and is a component of its own. Shingles are compared by 64-bit
-    hashes.
+    ``doc_id``, or null if none has one. ``text_id`` is likewise the smallest among exact copies. A
+    text with fewer words than a shingle is one shingle. A text without words has none, and is a
+    component of its own. Shingles are compared by 64-bit hashes.
     """
     carried = Carried(docs, "doc_id", "text")
     rows = _add_groups(carried.rows, similarity)
@@ -52,6 +52,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     groups = {
         "component_id": F.when(alone, F.col("doc_id")).otherwise(F.col("leader.first_id")),
         "component_size": F.when(alone, 1).otherwise(F.col("component_size")),
+        "text_id": F.col("first_id"),
     }
     return carried.restore(rows.withColumns(groups), "n_shingles", *groups)
 
@@ -75,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every two different texts that are similar: ``left_id``, ``right_id`` and their ``jaccard``.
 
-    A text goes by its smallest ``doc_id``, so exact copies add no rows. Near copies still have
+    A text goes by its ``text_id``, so exact copies add no rows. Near copies still have
     quadratically many links, where :func:`near_duplicate_groups` does with linear work.
     """
 
@@ -268,5 +269,5 @@ def _components(catalog: DataFrame, labels: DataFrame, links: DataFrame) -> Data
         F.sum("n_rows").alias("component_size"),
         F.count("*").alias("n_rows"),
     )
-    nodes = nodes.drop("label", "first_id").withColumn("n_copies", F.col("n_rows"))
+    nodes = nodes.drop("label").withColumn("n_copies", F.col("n_rows"))
     return attach(nodes, components, ["root"], "node").drop("root")

@@ -16,7 +16,7 @@ from tests.failures import lose_executor_data
 from tests.llm import corpora
 from tests.llm.corpora import Prose, corpus, split_words
 
-COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
+COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size", "text_id")
 HASHES = st.sets(st.integers(0, 2**64 - 1), max_size=60)
 
 
@@ -32,9 +32,14 @@ def by_all_pairs(docs, similarity=Similarity()):
         shared = len(left & right)
         if shared and 100 * shared >= similarity.percent * (len(left) + len(right) - shared):
             groups[groups == groups[j]] = groups[i]
-    for (doc_id, _), shingles, group in zip(docs, sets, groups):
+    for (doc_id, text), shingles, group in zip(docs, sets, groups):
         ids = [docs[i][0] for i in np.flatnonzero(groups == group)]
-        yield doc_id, len(shingles), min((i for i in ids if i is not None), default=None), len(ids)
+        copies = [i for i, other in docs if (other or "") == (text or "")]
+        yield doc_id, len(shingles), smallest(ids), len(ids), smallest(copies)
+
+
+def smallest(ids):
+    return min(set(ids) - {None}, default=None)
 
 
 def as_array(hashes):
