@@ -26,7 +26,7 @@ from spotwatt.scaling.shuffles import estimated_bytes
 CAPACITY = 4096
 END_ID = 1
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-ENCODED_BYTES = 1 << 23
+ENCODED_BYTES = 1 << 22
 # A task should read about this much, or it spends most of its time on words that are new to it.
 TASK_BYTES = 1 << 27
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -56,6 +56,7 @@ def cut_into_pieces(
         for batch in text_slices(batches, ENCODED_BYTES):
             tokenizer = tokenizer or WordCachingTokenizer(definition.value)
             yield _pieces(batch["doc_id"], tokenizer.encode(batch["text"]), capacity, end_id)
+            pa.default_memory_pool().release_unused()
 
     n_tasks = max(math.ceil(estimated_bytes(docs) / TASK_BYTES), context.defaultParallelism)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))

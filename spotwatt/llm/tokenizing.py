@@ -9,61 +9,81 @@ from spotwatt.llm.batches import list_array
 
 IDS = pa.list_(pa.uint32())
 REMEMBERED_WORDS = 1_500_000
-WORDS_PER_CALL = 200
-# A word of one token that parts the others when they are encoded together.
-DIVIDER = "^"
+REMEMBERED_BYTES = 1 << 25
+WORDS_PER_CALL = 500
 
 
 class WordCachingTokenizer:
     """Gives the ids that a ``tokenizers`` definition gives, without adding special tokens.
 
-    If the tokenizer discards white space and merges nothing across it, a text's ids are those of
-    its words in turn, and these are remembered. Any other tokenizer is run on whole texts.
+    If the tokenizer marks the ends of words, and cares neither for white space nor for case, a
+    text's ids are those of its words in turn, and these are remembered. Any other tokenizer is run
+    on whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_word_ends and self._ids(" \t\n\v\f\r") == []
-        self._forget()
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._by_word = bool(mark) and self._ids("Ab,\t\n\v\f\rCd.") == self._ids(" ab , cd . ")
+        if self._by_word:
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[list(vocabulary.values())] = [t.endswith(mark) for t in vocabulary]
+            self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some texts, none of which is null."""
         if not self._by_word:
-            return pa.array(map(self._ids, texts.to_pylist()), IDS)
+            return self._encode_each(texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = self._look_up(words.dictionary.cast(pa.large_string())).take(words.indices)
+        parts = pa.concat_arrays(_stems_and_stops(words.dictionary)).dictionary_encode()
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        of_parts = self._look_up(parts.dictionary.cast(pa.string())).take(in_pairs)
+        ids = list_array(of_parts.values, of_parts.offsets.to_numpy()[::2]).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], IDS)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], IDS)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > REMEMBERED_WORDS:
+        if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > REMEMBERED_BYTES:
             self._forget()
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        firsts = range(0, len(new), WORDS_PER_CALL)
-        calls = (new.slice(first, WORDS_PER_CALL).to_pylist() for first in firsts)
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        for kind, encode in ((plain, self._encode_together), (~plain, self._encode_each)):
+            unknown = np.flatnonzero(kind & (entries < 0))
+            entries[unknown] = len(self._words) + np.arange(len(unknown))
+            new = words.take(unknown)
+            calls = (new.slice(at, WORDS_PER_CALL) for at in range(0, len(new), WORDS_PER_CALL))
+            self._words = pa.concat_arrays([self._words, new])
+            self._word_ids = pa.concat_arrays([self._word_ids, *map(encode, calls)])
         return self._word_ids.take(entries)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """One call for all words costs half as much as one for each, if they can be told apart."""
-        divider = self._ids(DIVIDER)
-        if len(divider) == 1:
-            ids = np.array(self._ids(f" {DIVIDER} ".join([*words, ""])), np.uint32)
-            ends = np.flatnonzero(ids == divider[0])
-            if len(ends) == len(words):
-                return list_array(np.delete(ids, ends), np.r_[0, ends - np.arange(len(ends))])
-        return pa.array(map(self._ids, words), IDS)
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """One call costs a third of one for each word. Their marked ends tell the words apart."""
+        text = pc.binary_join(list_array(words, np.array([0, len(words)])), " ")[0].as_py()
+        ids = np.array(self._ids(text), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return list_array(ids, np.r_[0, ends])
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), IDS)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _stems_and_stops(words: pa.Array) -> list[pa.Array]:
+    """Part "Word," into "word" and ",". Anything but letters stays whole, with an empty stop."""
+    head, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    has_stop = pc.and_(pc.utf8_is_alpha(head), pc.is_in(last, pa.array([".", ","], words.type)))
+    stems = pc.if_else(has_stop, head, words)
+    lowered = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
+    return [lowered, pc.if_else(has_stop, last, pa.scalar("", words.type))]

@@ -99,6 +99,7 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
     caching = tokenizing.WordCachingTokenizer(definition(name))
     plain = Tokenizer.from_str(definition(name))
     tricky = [*" \t\n\x0b\x1c\x85\xa0́ ^'ΣİeA7.", " ^ ", "'s", "<|endoftext|>"]
+    tricky += ["<|ENDOFTEXT|>", " Word, ", " É. ", "I\u0307", " \u0958 ", "!."]
     texts = st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join)
 
     @settings(deadline=None, max_examples=300)
