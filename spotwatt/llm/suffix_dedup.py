@@ -10,12 +10,12 @@ windows of one anchor form a *segment*.
 3. There, the suffixes that start at the anchors are sorted, and so are the reversed prefixes that
    end at them. Two windows are equal exactly if the two LCP arrays join them on both sides.
 
-An anchor that is too common for one task, as in a ubiquitous footer, is not used. Each of its
-windows becomes a segment of its own, so that only equal windows meet.
+The segments of an anchor that is too common for one task, as in a ubiquitous footer, are searched
+as a corpus of their own. There each window is its own anchor, so that only equal windows meet.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spotwatt.llm import batches as arrays
 from spotwatt.llm.corpus import Carried, distinct_texts, text_digest, whole_text
@@ -35,7 +36,16 @@ from spotwatt.scaling.shuffles import spread_by
 STRETCH_BYTES = 1 << 17
 SORT_ROWS = 8192
 REMEMBERED_SEGMENTS = 100_000
-SEGMENT_SCHEMA = "key long, digest binary, start int, end int, lead int, segment binary"
+SEGMENT = pa.schema(
+    {
+        "key": pa.int64(),
+        "digest": pa.binary(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "lead": pa.int32(),
+        "segment": pa.binary(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -71,6 +81,10 @@ class Segments(NamedTuple):
         """Some of the segments."""
         return Segments(*(values[chosen] for values in self))
 
+    def rows(self, offsets: np.ndarray) -> np.ndarray:
+        """Which of the texts that begin at these offsets each segment is in."""
+        return np.searchsorted(offsets, self.start, "right") - 1
+
 
 def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """Cut out of each UTF-8 text all strings of ``min_length`` bytes that also start elsewhere.
@@ -81,90 +95,113 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     remaining bytes as ``kept``, which is binary because a cut may split a character.
     """
     carried = Carried(docs, "doc_id", "text")
-    rows = carried.rows.withColumn("digest", text_digest())
-    size = F.octet_length(whole_text()).alias("size")
-    catalog = settle(rows.groupBy("digest", size).agg(F.count("*").alias("n_rows")))
-    n_bytes = catalog.agg(F.sum(F.col("size") * F.col("n_rows"))).first()[0] or 0
+    return carried.restore(cut_spans(_mark_repeats(carried.rows, rules)), *RESULTS, "kept")
+
+
+def _mark_repeats(rows: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Add the ``starts`` and ``ends`` of spans that cover the repeated windows of each text."""
+    rows = rows.withColumn("digest", text_digest())
+    size, owner = F.octet_length(whole_text()).alias("size"), F.xxhash64("text").alias("owner")
+    catalog = settle(rows.groupBy("digest", size, owner).agg(F.count("*").alias("n_rows")))
+    n_bytes = catalog.agg(F.sum("size")).first()[0] or 0
+    buckets = KeyBuckets.for_entries(2 * n_bytes / rules.n_depths, rows)
+
+    texts = rows.select(owner, "doc_id", "text").where(size >= rules.min_length)
+    anchors = _shared_anchors(texts, buckets, rules).join(catalog, "owner")
+    listed = distinct_texts(texts).join(anchors, "digest")
+    suspects = settle(listed.select("digest", "text", "usable", "common"))
 
-    long_enough = rows.select("doc_id", "text").where(size >= rules.min_length)
     copied = catalog.where((F.col("n_rows") > 1) & (F.col("size") >= rules.min_length))
-    spans = (
-        _repeated_spans(long_enough, n_bytes, rules)
-        .union(copied.select("digest", F.lit(0), "size"))
-        .groupBy("digest")
+    spans = _repeated_spans(_usable_segments(suspects, buckets, rules), rules)
+    spans = spans.union(copied.select("digest", F.lit(0), "size"))
+    if not (crowded := suspects.where(F.size("common") > 0)).isEmpty():
+        spans = spans.union(_spans_around_common_anchors(crowded, buckets, rules))
+    by_text = (
+        spans.groupBy("digest")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-        .join(catalog.drop("size"), "digest", "right")
+        .join(catalog.select("digest", "n_rows"), "digest", "right")
         .where(F.col("starts").isNotNull() | (F.col("n_rows") > 1))
     )
-    marked = attach(rows, spans, ["digest"], "doc_id", "left").drop("digest")
-    return carried.restore(cut_spans(marked), *RESULTS, "kept")
+    return attach(rows, by_text, ["digest"], "doc_id", "left").drop("digest")
+
 
+def _shared_anchors(texts: DataFrame, buckets: KeyBuckets, rules: RepeatRules) -> DataFrame:
+    """Each ``owner`` of anchors that are not alone, with the ``usable`` and the too ``common``.
 
-def _repeated_spans(docs: DataFrame, n_bytes: int, rules: RepeatRules) -> DataFrame:
-    """``digest``, ``start`` and ``end`` of spans that cover the repeats among different texts."""
-    owner = F.xxhash64("text").alias("owner")
-    texts = docs.select(F.col("text").cast("binary")).select(owner, "text")
-    buckets = KeyBuckets.for_entries(2 * n_bytes / rules.n_depths, docs)
+    An owner is the hash of a text. Texts that share one merely look for more anchors than needed.
+    """
 
     def anchors_of(batch: pa.RecordBatch) -> Iterator[Entries]:
+        batch = batch.filter(np.r_[True, pc.not_equal(batch["text"][1:], batch["text"][:-1])])
         data, offsets = arrays.flat_bytes(batch["text"])
         for segments in _segments(data, offsets, rules):
-            yield _entries(segments, batch, offsets)
+            yield {"key": segments.key, "owner": batch["owner"].to_numpy()[segments.rows(offsets)]}
 
-    is_common = F.col("n") > rules.max_group
-    wanted = settle(
-        shared_entries(texts, anchors_of, ["owner"], buckets)
+    as_bytes = texts.select("owner", F.col("text").cast("binary"))
+    is_common = (F.col("n") > rules.max_group) & F.lit(rules.n_depths > 1)
+    return (
+        shared_entries(as_bytes, anchors_of, ["owner"], buckets)
         .groupBy("owner")
         .agg(
-            F.collect_set(F.when(~is_common, F.col("key"))).alias("anchors"),
+            F.collect_set(F.when(~is_common, F.col("key"))).alias("usable"),
             F.collect_set(F.when(is_common, F.col("key"))).alias("common"),
         )
     )
-    n_common = wanted.agg(F.sum(F.size("common"))).first()[0] or 0
-    window_buckets = KeyBuckets.for_entries(n_common * rules.n_depths, docs)
-
-    def common_windows(batch: pa.RecordBatch, data: np.ndarray, segments: Segments) -> Segments:
-        return _windows(data, _listed(segments, buckets, batch["common"]), rules)
 
-    def windows_of(batch: pa.RecordBatch) -> Iterator[Entries]:
-        data, offsets = arrays.flat_bytes(batch["text"])
-        for segments in _segments(data, offsets, rules):
-            yield _entries(common_windows(batch, data, segments), batch, offsets)
 
-    if n_common:
-        affected = texts.join(wanted.where(F.size("common") > 0).drop("anchors"), "owner")
-        shared = shared_entries(affected, windows_of, ["owner"], window_buckets)
-        windows = shared.groupBy("owner").agg(F.collect_set("key").alias("windows"))
-        wanted = settle(wanted.join(windows, "owner", "left"))
-    else:
-        wanted = wanted.withColumn("windows", F.col("common"))
+def _usable_segments(suspects: DataFrame, buckets: KeyBuckets, rules: RepeatRules) -> DataFrame:
+    """Segments for the shuffle. One that a task has sent before is a repeat, and needs no bytes."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Recent segments with their spans, for as long as those are not known to be repeats.
         sent = {}
-        for batch in arrays.text_slices(batches):
-            data, offsets = arrays.flat_bytes(batch["text"])
-            for segments in _segments(data, offsets, rules):
-                windows = common_windows(batch, data, segments)
-                for chosen in (
-                    _listed(segments, buckets, batch["anchors"]),
-                    _listed(windows, window_buckets, batch["windows"]),
-                ):
-                    if len(chosen.key):
-                        yield _segment_rows(chosen, data, offsets, batch["digest"], sent)
+        for segments in _listed_segments(batches, "usable", buckets, rules):
+            rows = []
+            for key, span, lead, content in segments:
+                if content in sent:
+                    repeats = filter(None, (span, sent[content]))
+                    rows += [(int.from_bytes(at[0][:7]) + at[1], *at, 0, None) for at in repeats]
+                    sent[content] = None
+                else:
+                    rows.append((key, *span, lead, content))
+                    sent[content] = span
+            yield pa.record_batch(list(zip(*rows)), schema=SEGMENT)
+            if len(sent) > REMEMBERED_SEGMENTS:
+                sent.clear()
+
+    return in_fixed_order(suspects, "digest").mapInArrow(cut_out, from_arrow_schema(SEGMENT))
+
+
+def _spans_around_common_anchors(
+    crowded: DataFrame, buckets: KeyBuckets, rules: RepeatRules
+) -> DataFrame:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segments in _listed_segments(batches, "common", buckets, rules):
+            rows = ((key, *span, lead, content) for key, span, lead, content in segments)
+            yield pa.record_batch(list(zip(*rows)), schema=SEGMENT)
+
+    excerpts = crowded.mapInArrow(cut_out, from_arrow_schema(SEGMENT)).select(
+        F.xxhash64("digest", "start").alias("doc_id"),
+        F.col("segment").cast("string").alias("text"),
+        F.struct("digest", "start").alias("origin"),
+    )
+    marked = _mark_repeats(settle(excerpts), replace(rules, anchor_bytes=rules.min_length))
+    within = marked.select("origin.*", F.inline(F.arrays_zip("starts", "ends")))
+    return within.selectExpr("digest", "start + starts", "start + ends")
+
+
+def _repeated_spans(segments: DataFrame, rules: RepeatRules) -> DataFrame:
+    """``digest``, ``start`` and ``end`` of spans that cover the segments' repeated windows."""
 
     def sort_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in arrays.whole_groups(batches, "key", SORT_ROWS):
             settled = table["segment"].is_null()
             yield from table.filter(settled).select(["digest", "start", "end"]).to_batches()
-            for segments in table.filter(pc.invert(settled)).combine_chunks().to_batches():
-                yield _repeats_among(segments, rules)
+            for rivals in table.filter(pc.invert(settled)).combine_chunks().to_batches():
+                yield _repeats_among(rivals, rules)
 
-    suspects = distinct_texts(docs).select(owner, "digest", "text").join(wanted, "owner")
-    return (
-        spread_by(in_fixed_order(suspects, "owner").mapInArrow(cut_out, SEGMENT_SCHEMA), "key")
-        .sortWithinPartitions("key")
-        .mapInArrow(sort_segments, "digest binary, start int, end int")
-    )
+    by_key = spread_by(segments, "key").sortWithinPartitions("key")
+    return by_key.mapInArrow(sort_segments, "digest binary, start int, end int")
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray, rules: RepeatRules) -> Iterator[Segments]:
@@ -185,53 +222,26 @@ def _segments(data: np.ndarray, offsets: np.ndarray, rules: RepeatRules) -> Iter
         yield Segments(key, first + anchor, start, end).where(end - start >= rules.min_length)
 
 
-def _windows(data: np.ndarray, segments: Segments, rules: RepeatRules) -> Segments:
-    """Each window of some segments as a segment of its own, with all of its bytes as the key."""
-    if not len(segments.key):
-        return segments
-    n_windows = segments.end - segments.start - rules.min_length + 1
-    start = np.repeat(segments.start, n_windows) + arrays.counting_up(n_windows)
-    end = start + rules.min_length
-    key = arrays.hash_spans(data[start[0] : end[-1]], start - start[0], end - start)
-    return Segments(key, start, start, end)
-
-
-def _listed(segments: Segments, buckets: KeyBuckets, lists: pa.ListArray) -> Segments:
-    found = pc.is_in(buckets.shorten(segments.key), lists.flatten())
-    return segments.where(found.to_numpy(zero_copy_only=False))
+def _listed_segments(
+    batches: Iterator[pa.RecordBatch], keys: str, buckets: KeyBuckets, rules: RepeatRules
+) -> Iterator[Iterator[tuple]]:
+    """The segments whose anchor is in the column ``keys``, a stretch at a time.
 
-
-def _entries(segments: Segments, batch: pa.RecordBatch, offsets: np.ndarray) -> Entries:
-    rows = np.searchsorted(offsets, segments.start, "right") - 1
-    return {"key": segments.key, "owner": batch["owner"].to_numpy()[rows]}
-
-
-def _segment_rows(
-    segments: Segments, data: np.ndarray, offsets: np.ndarray, digests: pa.Array, sent: dict
-) -> pa.RecordBatch:
-    """Segments for the shuffle. One that this task has sent before is a repeat, and needs no bytes.
-
-    ``sent`` maps recent segments to their span, for as long as that is not known to be a repeat.
+    Each is its key, its span as digest, start and end, its anchor's ``lead``, and its bytes.
     """
-    rows = np.searchsorted(offsets, segments.start, "right") - 1
-    columns = (values.tolist() for values in (segments.key.view(np.int64), *segments[1:]))
-    out = []
-    for digest, base, key, anchor, start, end in zip(
-        digests.take(rows).to_pylist(), offsets[rows].tolist(), *columns
-    ):
-        span, content = (digest, start - base, end - base), data[start:end].tobytes()
-        if content in sent:
-            for repeat in filter(None, (span, sent[content])):
-                out.append((int.from_bytes(repeat[0][:7]) + repeat[1], *repeat, 0, None))
-            sent[content] = None
-        else:
-            sent[content] = span
-            out.append((key, *span, anchor - start, content))
-    if len(sent) > REMEMBERED_SEGMENTS:
-        sent.clear()
-    types = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
-    names = [field.split()[0] for field in SEGMENT_SCHEMA.split(",")]
-    return pa.record_batch([pa.array(*column) for column in zip(zip(*out), types)], names)
+    for batch in arrays.text_slices(batches):
+        data, offsets = arrays.flat_bytes(batch["text"])
+        content, wanted = data.tobytes(), batch[keys].flatten()
+        for segments in _segments(data, offsets, rules):
+            found = pc.is_in(buckets.shorten(segments.key), wanted).to_numpy(zero_copy_only=False)
+            if not found.any():
+                continue
+            key, anchor, start, end = chosen = segments.where(found)
+            rows = chosen.rows(offsets)
+            bounds = ((edge - offsets[rows]).tolist() for edge in (start, end))
+            spans = zip(batch["digest"].take(rows).to_pylist(), *bounds)
+            excerpts = [content[a:b] for a, b in zip(start.tolist(), end.tolist())]
+            yield zip(key.view(np.int64).tolist(), spans, (anchor - start).tolist(), excerpts)
 
 
 def _repeats_among(segments: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
