@@ -1,5 +1,7 @@
 """Fixtures for the tests of the text operators."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,3 +18,10 @@ def folder(data_dir):
 def documents(folder):
     """That folder's documents as pairs of id and text."""
     return rows(pq.read_table(f"{folder}/documents.parquet"), "doc_id", "text")
+
+
+@pytest.fixture(scope="session")
+def tokenizer_files():
+    """Skip a test if no folder of tokenizers is named."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")

@@ -22,6 +22,8 @@ from tests.comparing import assert_same_rows, rows
 from tests.llm import corpora
 from tests.llm.corpora import Prose, corpus
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 PLACE = ("sequence_id", "offset", "length")
 
 

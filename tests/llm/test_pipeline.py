@@ -13,6 +13,8 @@ from tests.comparing import assert_same_rows, rows
 from tests.llm import corpora
 from tests.llm.corpora import Prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 QUERIES = [
     function
     for name, function in getmembers(queries, isfunction)
