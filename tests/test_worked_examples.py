@@ -81,6 +81,18 @@ def test_consumer_lag(check):
     check(expected, topic_messages=[*sent, message(price(), "other")], consumer_offsets=log)
 
 
+def test_commit_group_offsets(check):
+    sent = [message(price(), offset_no=number) for number in (2, 5, 5)]
+    sent += [message("[]", offset_no=9), message(production(), offset_no=0)]
+    log = [commit("record-loader", 8, hour(0)), commit("record-loader", 3, "2999-01-01")]
+    expected = [
+        ("record-loader", PRICED, 0, 3, 10, 1, 1),
+        ("record-loader", MADE, 0, None, 1, 1, 0),
+        ("other", PRICED, 0, 1, 1, 0, 0),
+    ]
+    check(expected, topic_messages=sent, consumer_offsets=[*log, commit("other", 1, hour(0))])
+
+
 def test_cleaner_validator_agreement(check):
     sent = [message(price())] * 2 + [message("[]"), message(price(), "other")]
     sent += [message(price(SpotPriceEUR=-1)), message(price(SpotPriceEUR=None))]
