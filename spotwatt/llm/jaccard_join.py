@@ -251,7 +251,7 @@ def _seats(members: DataFrame, hub_only: bool) -> DataFrame:
 def _n_blocks(chosen: Column) -> Column:
     by_nodes = F.count_if(chosen) / BLOCK_NODES
     by_shingles = F.sum(F.when(chosen, F.col("n_shingles"))) / BLOCK_SHINGLES
-    return F.ceil(F.greatest(by_nodes, by_shingles))
+    return F.least(F.ceil(F.greatest(by_nodes, by_shingles)), F.count_if(chosen))
 
 
 def _components(catalog: DataFrame, labels: DataFrame, links: DataFrame) -> DataFrame:

@@ -98,6 +98,14 @@ def test_large_groups_around_the_threshold_are_split_into_tiles(spark, monkeypat
     assert_same_rows(near_duplicate_groups(corpus(spark, docs), similarity).drop("text"), expected)
 
 
+def test_texts_that_are_larger_than_a_block_get_one_row_each(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 100)
+    prose = Prose()
+    original = prose(180)
+    docs = [(i, f"{original} {prose(1)}") for i in range(30)]
+    assert_same_rows(near_duplicate_groups(corpus(spark, docs)).drop("text"), by_all_pairs(docs))
+
+
 def test_every_link_between_different_texts_is_listed_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 16)
     prose = Prose()
