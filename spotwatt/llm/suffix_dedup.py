@@ -14,6 +14,7 @@ The segments of an anchor that is too common for one task, as in a ubiquitous fo
 as a corpus of their own. There each window is its own anchor, so that only equal windows meet.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from spotwatt.llm import batches as arrays
 from spotwatt.llm.corpus import Carried, distinct_texts, text_digest, whole_text
 from spotwatt.llm.shared_keys import Entries, KeyBuckets, shared_entries
 from spotwatt.llm.skew import attach, in_fixed_order, settle
-from spotwatt.llm.spans import RESULTS, cut_spans
+from spotwatt.llm.spans import RESULTS, cut_spans, merge_spans
 from spotwatt.llm.suffix_sort import suffix_array
 from spotwatt.scaling.shuffles import spread_by
 
@@ -112,10 +113,10 @@ def _mark_repeats(rows: DataFrame, rules: RepeatRules) -> DataFrame:
     suspects = settle(listed.select("digest", "text", "usable", "common"))
 
     copied = catalog.where((F.col("n_rows") > 1) & (F.col("size") >= rules.min_length))
-    spans = _repeated_spans(_usable_segments(suspects, buckets, rules), rules)
+    spans = _repeated_spans(_cut_out(suspects, "usable", buckets, rules), rules)
     spans = spans.union(copied.select("digest", F.lit(0), "size"))
     if not (crowded := suspects.where(F.size("common") > 0)).isEmpty():
-        spans = spans.union(_spans_around_common_anchors(crowded, buckets, rules))
+        spans = spans.union(_window_by_window(_cut_out(crowded, "common", buckets, rules), rules))
     by_text = (
         spans.groupBy("digest")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -149,45 +150,50 @@ def _shared_anchors(texts: DataFrame, buckets: KeyBuckets, rules: RepeatRules) -
     )
 
 
-def _usable_segments(suspects: DataFrame, buckets: KeyBuckets, rules: RepeatRules) -> DataFrame:
-    """Segments for the shuffle. One that a task has sent before is a repeat, and needs no bytes."""
+def _cut_out(suspects: DataFrame, keys: str, buckets: KeyBuckets, rules: RepeatRules) -> DataFrame:
+    """The segments of the anchors in the column ``keys``.
+
+    One that a task has met before is a repeat as a whole. Such segments are joined into spans, and
+    have a null ``segment`` and a key that only scatters them.
+    """
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Recent segments with their spans, for as long as those are not known to be repeats.
-        sent = {}
-        for segments in _listed_segments(batches, "usable", buckets, rules):
-            rows = []
+        met = {}
+        for segments in _listed_segments(batches, keys, buckets, rules):
+            rows, repeats = [], defaultdict(list)
             for key, span, lead, content in segments:
-                if content in sent:
-                    repeats = filter(None, (span, sent[content]))
-                    rows += [(int.from_bytes(at[0][:7]) + at[1], *at, 0, None) for at in repeats]
-                    sent[content] = None
-                else:
+                if content not in met:
                     rows.append((key, *span, lead, content))
-                    sent[content] = span
+                    met[content] = span
+                    continue
+                for digest, *bounds in filter(None, (span, met[content])):
+                    repeats[digest].append(bounds)
+                met[content] = None
+            for digest, bounds in repeats.items():
+                for start, end in merge_spans(*np.transpose(bounds)):
+                    rows.append((int.from_bytes(digest[:7]) + start, digest, start, end, 0, None))
             yield pa.record_batch(list(zip(*rows)), schema=SEGMENT)
-            if len(sent) > REMEMBERED_SEGMENTS:
-                sent.clear()
+            if len(met) > REMEMBERED_SEGMENTS:
+                met.clear()
 
     return in_fixed_order(suspects, "digest").mapInArrow(cut_out, from_arrow_schema(SEGMENT))
 
 
-def _spans_around_common_anchors(
-    crowded: DataFrame, buckets: KeyBuckets, rules: RepeatRules
-) -> DataFrame:
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in _listed_segments(batches, "common", buckets, rules):
-            rows = ((key, *span, lead, content) for key, span, lead, content in segments)
-            yield pa.record_batch(list(zip(*rows)), schema=SEGMENT)
-
-    excerpts = crowded.mapInArrow(cut_out, from_arrow_schema(SEGMENT)).select(
+def _window_by_window(segments: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Like :func:`_repeated_spans`, for segments whose anchors are too common to be sorted."""
+    segments, is_settled = settle(segments), F.col("segment").isNull()
+    excerpts = segments.where(~is_settled).select(
         F.xxhash64("digest", "start").alias("doc_id"),
         F.col("segment").cast("string").alias("text"),
         F.struct("digest", "start").alias("origin"),
     )
-    marked = _mark_repeats(settle(excerpts), replace(rules, anchor_bytes=rules.min_length))
-    within = marked.select("origin.*", F.inline(F.arrays_zip("starts", "ends")))
-    return within.selectExpr("digest", "start + starts", "start + ends")
+    return (
+        _mark_repeats(excerpts, replace(rules, anchor_bytes=rules.min_length))
+        .select("origin.*", F.inline(F.arrays_zip("starts", "ends")))
+        .selectExpr("digest", "start + starts AS start", "start + ends AS end")
+        .union(segments.where(is_settled).select("digest", "start", "end"))
+    )
 
 
 def _repeated_spans(segments: DataFrame, rules: RepeatRules) -> DataFrame:

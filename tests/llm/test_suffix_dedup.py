@@ -93,6 +93,13 @@ def test_odd_rows_and_borderline_repeats(spark):
     assert_equals_counting(spark, corpora.with_odd_rows(texts), RepeatRules())
 
 
+def test_periodic_texts_of_every_length_and_phase(spark):
+    prose = Prose()
+    texts = [f"{prose(3)}{('ab c' * 40)[n % 4 : n]}{prose(3)}" for n in range(5, 60)]
+    texts += ["xyz" * 6, "uvw" * 6 + "u"]
+    assert_equals_counting(spark, list(enumerate(texts)), RepeatRules(16, 5, max_group=30))
+
+
 @pytest.mark.parametrize(
     "rules",
     [RepeatRules(14, 4), RepeatRules(16, 5, max_group=30), RepeatRules(13, 13, max_group=2)],
