@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from spotwatt.llm.batches import text_slices
 from spotwatt.llm.corpus import Carried, distinct_texts, text_digest
@@ -33,6 +34,7 @@ BLOCK_SHINGLES = 1_000_000
 TILE = ("hub", "low", "high")
 # A sketch is named by its node and, in these low bits, which of the node's bands it is for.
 BAND_BITS = 3
+QUOTAS = pa.list_(pa.struct({"needed": pa.int32(), "spare": pa.int32()}))
 
 # Given the labels and the shingle sets of a tile's nodes, the columns of what was found there.
 Comparison = Callable[[np.ndarray, list[np.ndarray]], dict[str, np.ndarray]]
@@ -105,9 +107,9 @@ class _Join:
     def __init__(self, rows: DataFrame, similarity: Similarity) -> None:
         self.similarity = similarity
         nodes = _nodes(rows, similarity)
-        self.catalog = settle(nodes.drop("text"))
-        n_shingles = self.catalog.agg(F.sum("n_shingles")).first()[0] or 0
-        meetings = _meetings(nodes, n_shingles, similarity)
+        catalog = settle(nodes.drop("text"))
+        self.catalog = catalog.drop("quotas")
+        meetings = _meetings(nodes, catalog, similarity)
         met = nodes.join(meetings.select("node").distinct(), "node", "left_semi")
         self.texts = settle(met.select("node", "n_shingles", "text"))
         self.labels = self._label_by_best_pivot(meetings)
@@ -169,31 +171,34 @@ def _add_groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def add_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sizes = [len(shingles) for shingles in similarity.shingle_sets(batch["text"])]
-            yield batch.append_column("n_shingles", pa.array(sizes, pa.int64()))
+            sets = similarity.shingle_sets(batch["text"])
+            sizes = pa.array(map(len, sets), pa.int64())
+            quotas = pa.array((list(similarity.quotas(shingles)) for shingles in sets), QUOTAS)
+            yield batch.append_column("n_shingles", sizes).append_column("quotas", quotas)
 
     texts = distinct_texts(rows)
-    sized = texts.mapInArrow(add_sizes, f"{texts.schema.toDDL()}, n_shingles long")
+    added = f"n_shingles long, quotas {from_arrow_type(QUOTAS).simpleString()}"
+    sized = texts.mapInArrow(add_sizes, f"{texts.schema.toDDL()}, {added}")
     return settle(sized.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _meetings(nodes: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
+def _meetings(nodes: DataFrame, catalog: DataFrame, similarity: Similarity) -> DataFrame:
     """The pigeonhole join: each ``node`` with the ``pivot`` of every cell that it shares."""
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[Entries]:
         sketches, keys, sets = [], [], similarity.shingle_sets(batch["text"])
         for node, shingles in zip(batch["node"].to_pylist(), sets):
             for i, band in enumerate(similarity.bands(len(shingles))):
-                cells, needed = similarity.cell_keys(shingles, band)
-                sketches.append((node << BAND_BITS | i, len(cells), needed))
-                keys.append(cells)
+                sketches.append(node << BAND_BITS | i)
+                keys.append(similarity.cell_keys(shingles, band))
         if keys:
-            owners = np.repeat(np.transpose(sketches), [len(cells) for cells in keys], axis=1)
-            yield {"key": np.concatenate(keys), **dict(zip(owner, owners))}
+            yield Entries(np.concatenate(keys), np.repeat(sketches, list(map(len, keys))))
 
-    owner = ("sketch", "n_cells", "needed")
-    buckets = KeyBuckets.for_entries(n_shingles, nodes)
-    shared = shared_entries(nodes.select("node", "text"), cells_of, owner, buckets)
+    buckets = KeyBuckets.for_entries(catalog.agg(F.sum("n_shingles")).first()[0] or 0, nodes)
+    bands = catalog.select("node", F.posexplode("quotas").alias("band", "quota"))
+    quotas = bands.selectExpr(f"shiftleft(node, {BAND_BITS}) + band AS sketch", "quota.*")
+    shared = shared_entries(nodes.select("node", "text"), cells_of, buckets)
+    shared = shared.withColumnRenamed("owner", "sketch").join(quotas.hint("shuffle_hash"), "sketch")
 
     # Cells that nobody shares are the rarest, so a sketch offers all but its commonest ones.
     sketch = Window.partitionBy("sketch")
@@ -201,7 +206,7 @@ def _meetings(nodes: DataFrame, n_shingles: int, similarity: Similarity) -> Data
     typicality = (F.sum(F.log("n")).over(sketch) / F.col("needed")).cast("float")
     offers = settle(
         shared.withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") > F.col("n_cells") - F.col("needed"))
+        .where(F.col("place") > F.col("spare"))
         .select("key", F.shiftright("sketch", BAND_BITS).alias("node"), typicality.alias("rank"))
     )
     pivots = (

@@ -55,21 +55,27 @@ class Similarity:
         smallest_partner = -(-size * self.percent // 100)
         return range(smallest_partner.bit_length() - 1, size.bit_length()) if size else range(0)
 
-    def cell_keys(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
-        """Join keys for the cells of a set's sketch in one band, and how many of them it needs.
+    def cell_keys(self, shingles: np.ndarray, band: int) -> np.ndarray:
+        """Join keys for the cells of a set's sketch in one band.
 
-        Of any two similar sets, the first so many keys under one common order overlap. Empty cells
-        come last in that order, and get keys only if there are too few others.
+        Of any two similar sets, the keys that they need, the first under one common order, overlap.
+        Empty cells come last in that order, and get keys only if there are too few others.
         """
-        largest = (2 << band) - 1
-        needed = self._max_difference(min(len(shingles), largest)) + 1
-        cells = np.zeros(MIN_CELLS + 9 * self._max_difference(largest) // 4, np.uint64)
-        np.bitwise_xor.at(cells, ((shingles >> 32) * len(cells) >> 32).view(np.int64), shingles)
-        used = np.flatnonzero(cells)
+        cell_of, n_cells, needed = self._layout(shingles, band)
+        cells, filled = np.zeros(n_cells, np.uint64), np.zeros(n_cells, bool)
+        np.bitwise_xor.at(cells, cell_of, shingles)
+        filled[cell_of] = True
+        used = np.flatnonzero(filled)
         if len(used) < needed:
-            used = np.r_[used, np.flatnonzero(cells == 0)[: needed - len(used)]]
+            used = np.r_[used, np.flatnonzero(~filled)[: needed - len(used)]]
         place = (used * 64 + band + 1).view(np.uint64)
-        return scramble(cells[used] + place * GOLDEN_RATIO), needed
+        return scramble(cells[used] + place * GOLDEN_RATIO)
+
+    def quotas(self, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+        """For each band of a set, how many of its :meth:`cell_keys` are needed, and are spare."""
+        for band in self.bands(len(shingles)):
+            cell_of, _, needed = self._layout(shingles, band)
+            yield needed, max(1 + np.count_nonzero(cell_of[1:] > cell_of[:-1]) - needed, 0)
 
     def merge_labels(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """Merge the labels of sets that are similar, keeping the label that comes first.
@@ -96,6 +102,13 @@ class Similarity:
                 if overlap := self._overlap(sets[i], sets[j]):
                     yield j, i, *overlap
 
+    def _layout(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, int, int]:
+        """Each shingle's cell, the band's number of cells, and how many of them the set needs."""
+        largest = (2 << band) - 1
+        n_cells = MIN_CELLS + 9 * self._max_difference(largest) // 4
+        needed = self._max_difference(min(len(shingles), largest)) + 1
+        return ((shingles >> 32) * n_cells >> 32).view(np.int64), n_cells, needed
+
     def _screen(self, sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
         """A function that tells which others the Hamming distance allows a set, nearest first."""
         sizes = np.array([len(shingles) for shingles in sets])

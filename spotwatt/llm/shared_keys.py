@@ -10,8 +10,9 @@ and learn the total by a salted join, so no bucket grows with the popularity of
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,12 @@ BUFFER_ENTRIES = 1_000_000
 PARCEL_ENTRIES = 8192
 CROWD = 8
 
-# An array of unsigned 64-bit hashes under "key", and an array of longs for each owner column.
-Entries = dict[str, np.ndarray]
+
+class Entries(NamedTuple):
+    """Unsigned 64-bit hashes, each with a number that tells where it is from."""
+
+    key: np.ndarray
+    owner: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -53,48 +58,45 @@ class KeyBuckets:
 def shared_entries(
     texts: DataFrame,
     entries_of: Callable[[pa.RecordBatch], Iterable[Entries]],
-    owner: Sequence[str],
     buckets: KeyBuckets,
 ) -> DataFrame:
-    """The entries whose shortened ``key`` is not alone, with its number of entries as ``n``.
+    """Each entry whose shortened ``key`` is not alone: its ``owner``, and the key's count ``n``.
 
     ``texts`` has a ``text`` column, and a first column that identifies it.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in text_slices(batches) for part in entries_of(batch))
-        for entries in _buffered(parts):
-            entries["key"] = buckets.shorten(entries["key"])
-            yield from _parcels(entries, owner)
+        for hashes, owners in _buffered(parts):
+            yield from _parcels(buckets.shorten(hashes), owners)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in whole_groups(batches, "address", 1):
-            yield from _count_bucket(parcels, owner)
+            yield from _count_bucket(parcels)
 
-    lists = ", ".join(f"{name} array<long>" for name in owner)
     bucket, lane = F.shiftright("address", 32), F.col("address") % (1 << 32)
     partition = (bucket + lane) % shuffle_width(texts)
     counted = settle(
         in_fixed_order(texts, texts.columns[0])
-        .mapInArrow(pack, f"address long, key array<int>, n array<int>, {lists}")
+        .mapInArrow(pack, "address long, key array<int>, n array<int>, owner array<long>")
         .repartitionById(shuffle_width(texts), partition.cast("int"))
         .sortWithinPartitions("address")
-        .mapInArrow(count, f"kind string, key array<long>, n array<long>, {lists}")
+        .mapInArrow(count, "kind string, key array<long>, n array<long>, owner array<long>")
     )
 
     def unpacked(kind: str, *names: str) -> DataFrame:
         return counted.where(F.col("kind") == kind).select(F.inline(F.arrays_zip(*names)))
 
     totals = unpacked("total", "key", "n").withColumn("n_rows", F.col("n"))
-    crowds = attach(unpacked("crowd", "key", *owner), totals, ["key"], owner[0])
-    return unpacked("shared", "key", "n", *owner).unionByName(crowds)
+    crowds = attach(unpacked("crowd", "key", "owner"), totals, ["key"], "owner")
+    return unpacked("shared", "key", "n", "owner").unionByName(crowds)
 
 
 def _buffered(parts: Iterable[Entries]) -> Iterator[Entries]:
     held, n_held = [], 0
     for part in parts:
         held.append(part)
-        n_held += len(part["key"])
+        n_held += len(part.key)
         if n_held >= BUFFER_ENTRIES:
             yield _joined(held)
             held, n_held = [], 0
@@ -103,12 +105,11 @@ def _buffered(parts: Iterable[Entries]) -> Iterator[Entries]:
 
 
 def _joined(parts: list[Entries]) -> Entries:
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    return Entries(*map(np.concatenate, zip(*parts)))
 
 
-def _parcels(entries: Entries, owner: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _parcels(keys: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Entries by address. Lane 0 takes each crowd's count, as an entry that weighs more than 1."""
-    keys = entries["key"]
     ordered = np.sort(keys)
     crowded = np.unique(ordered[CROWD:][ordered[CROWD:] == ordered[:-CROWD]])
     in_crowd = pc.is_in(keys, pa.array(crowded)).to_numpy(zero_copy_only=False)
@@ -122,12 +123,12 @@ def _parcels(entries: Entries, owner: Sequence[str]) -> Iterator[pa.RecordBatch]
         # Within a bucket the owners stay in order, so that the shuffle compresses them away.
         chosen = np.sort(keys[chosen] >> 32 << 32 | chosen) & 0xFFFFFFFF
         offsets = run_offsets(keys[chosen] >> 32)
-        columns = {"key": keys.astype(np.int32), "n": weights, **{n: entries[n] for n in owner}}
+        columns = {"key": keys.astype(np.int32), "n": weights, "owner": owners}
         lists = {name: list_array(values[chosen], offsets) for name, values in columns.items()}
         yield pa.record_batch({"address": keys[chosen[offsets[:-1]]] >> 32 << 32 | lane, **lists})
 
 
-def _count_bucket(parcels: pa.Table, owner: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _count_bucket(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
     def flat(name: str) -> np.ndarray:
         return pc.list_flatten(parcels[name]).to_numpy()
 
@@ -146,7 +147,7 @@ def _count_bucket(parcels: pa.Table, owner: Sequence[str]) -> Iterator[pa.Record
             "shared": np.flatnonzero((weights == 1) & (totals > 1)),
             "total": tallies[np.unique(keys[tallies], return_index=True)[1]],
         }
-    columns = {"key": keys | bucket << 32, "n": totals, **{name: flat(name) for name in owner}}
+    columns = {"key": keys | bucket << 32, "n": totals, "owner": flat("owner")}
     for kind, chosen in kinds.items():
         offsets = np.r_[0 : len(chosen) : PARCEL_ENTRIES, len(chosen)]
         lists = {name: list_array(values[chosen], offsets) for name, values in columns.items()}

@@ -136,12 +136,12 @@ def _shared_anchors(texts: DataFrame, buckets: KeyBuckets, rules: RepeatRules) -
         batch = batch.filter(np.r_[True, pc.not_equal(batch["text"][1:], batch["text"][:-1])])
         data, offsets = arrays.flat_bytes(batch["text"])
         for segments in _segments(data, offsets, rules):
-            yield {"key": segments.key, "owner": batch["owner"].to_numpy()[segments.rows(offsets)]}
+            yield Entries(segments.key, batch["owner"].to_numpy()[segments.rows(offsets)])
 
     as_bytes = texts.select("owner", F.col("text").cast("binary"))
     is_common = (F.col("n") > rules.max_group) & F.lit(rules.n_depths > 1)
     return (
-        shared_entries(as_bytes, anchors_of, ["owner"], buckets)
+        shared_entries(as_bytes, anchors_of, buckets)
         .groupBy("owner")
         .agg(
             F.collect_set(F.when(~is_common, F.col("key"))).alias("usable"),

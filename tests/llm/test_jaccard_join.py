@@ -60,10 +60,11 @@ def test_similar_sets_offer_a_common_cell_however_their_hashes_fall(shared, extr
     similarity, extra = Similarity(), list(extra - shared)[: len(shared) // 3]
     sets = [as_array(shared | set(part)) for part in (extra[:n_left], extra[n_left:])]
     left, right = (
-        {key for band in similarity.bands(len(own)) for key in similarity.cell_keys(own, band)[0]}
+        {key for band in similarity.bands(len(own)) for key in similarity.cell_keys(own, band)}
         for own in sets
     )
     assert left & right
+    assert sum(map(sum, similarity.quotas(sets[0]))) == len(left)
 
 
 def test_the_corpus_has_the_components_of_all_pairs(spark, folder, documents):
