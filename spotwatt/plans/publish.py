@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from spotwatt.feeds import DATASETS, TOPICS, Topics
 from spotwatt.operators.cleaning import clean_answers, is_sent, outcomes
+from spotwatt.sources.scratch import materialize
 from spotwatt.sources.topics import Broker
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ class Publication:
     dead_letters: DataFrame
 
     def sent(self) -> DataFrame:
-        """The published messages, each traced to its answer by cleaning the answers again."""
+        """The published messages, each traced to its answer and its position in it."""
         return self.cleaned.where(is_sent()).select(
             "response_id", "position", "topic", "price_area", "hour_text", "payload"
         )
@@ -55,14 +56,18 @@ def publish_feeds(
     topics: Topics = TOPICS,
     keep_negative_prices: bool = False,
     dead_letters: str = DEAD_LETTERS,
+    keep_trace: bool = False,
 ) -> Publication:
     """Publish the clean records of the answers, and return once all are delivered.
 
     One pass parses, counts and sends. Bad answers and records stop nothing: they go to the topic
     ``dead_letters``, with their origin and their fault. Repeating a ``run`` finishes its delivery;
-    a new set of answers needs a new name.
+    a new set of answers needs a new name. With ``keep_trace`` the cleaned records are checkpointed,
+    so that :meth:`Publication.sent` need not parse the answers again.
     """
     cleaned = clean_answers(responses, topics, keep_negative_prices)
+    if keep_trace:
+        cleaned = materialize(cleaned)
     letter = F.to_json(F.struct(*StructType.fromDDL(DEAD_LETTER).names))
     kinds = outcomes()
     tallies = (

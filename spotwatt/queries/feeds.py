@@ -15,7 +15,8 @@ from spotwatt.sources.topics import FolderBroker
 def publish_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Run the producer, and return the cleaned messages that it put on the two topics."""
     broker = FolderBroker(scratch_folder(spark, "topics"))
-    return publish.publish_feeds(Archive(spark, folder).responses(), broker, run="archive").sent()
+    answers = Archive(spark, folder).responses()
+    return publish.publish_feeds(answers, broker, run="archive", keep_trace=True).sent()
 
 
 # The payload is left out, as equal JSON can be spelled in many ways.
