@@ -60,7 +60,7 @@ def resume_ingest(spark: SparkSession, folder: str, group: str = "record-loader"
     """
     archive, output = Archive(spark, folder), scratch_folder(spark, "resume")
     stream = archive.message_stream_in_halves(f"{output}/messages")
-    consumer = _group_on_a_copy_of_the_log(archive, group, output)
+    consumer = _group_on_a_copy_of_the_log(archive, group, output, monthly=True)
     consumer.run_one_batch(stream, f"{output}/checkpoint")
     consumer.run(stream, f"{output}/checkpoint")
     return consumer.receipts()
@@ -219,6 +219,8 @@ FROM readings GROUP BY ALL
 """
 
 
-def _group_on_a_copy_of_the_log(archive: Archive, group: str, output: str) -> GroupConsumer:
+def _group_on_a_copy_of_the_log(
+    archive: Archive, group: str, output: str, monthly: bool = False
+) -> GroupConsumer:
     archive.commits().write.parquet(f"{output}/commits")
-    return GroupConsumer(archive.spark, f"{output}/commits", group, output)
+    return GroupConsumer(archive.spark, f"{output}/commits", group, output, monthly=monthly)

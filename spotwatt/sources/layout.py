@@ -20,6 +20,7 @@ class Layout:
     Attributes:
         schema: The columns, as DDL text.
         by_day_of: The date or timestamp column whose UTC day decides a row's part.
+        monthly: Whether all days of a month share a part, which is named after the first.
         by_hash_of: A column whose hash divides each day, or the table, into ``n_buckets`` parts.
         newest_first: A column by which files are sorted, descending.
         then_by: Further sort columns, ascending.
@@ -28,6 +29,7 @@ class Layout:
 
     schema: str
     by_day_of: str | None = None
+    monthly: bool = False
     by_hash_of: str | None = None
     n_buckets: int = 1
     newest_first: str | None = None
@@ -40,6 +42,7 @@ class Layout:
         if name is not None:
             is_date = isinstance(StructType.fromDDL(self.schema)[name].dataType, DateType)
             day = F.col(name) if is_date else utc_date(name)
+            day = F.trunc(day, "month") if self.monthly else day
         day = F.coalesce(day.cast("string"), F.lit(UNDATED))
         if self.by_hash_of is None:
             return day

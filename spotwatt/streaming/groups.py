@@ -1,5 +1,7 @@
 """A consumer that works as a group: it starts at the group's committed offsets, and commits."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +34,24 @@ class GroupConsumer(MicroBatchJob):
     Deliveries may come in any order, so an offset alone cannot tell what a stopped run has stored.
     A run therefore keeps the offsets that it started from, and compares each batch with what it
     stored on the same days: a copy has the ``sent_at`` of its original. Let a run finish before
-    another starts from the log.
+    another starts from the log. For a long backlog in few batches, ``monthly`` folders save files.
     """
 
     def __init__(
-        self, spark: SparkSession, commit_log: str, group: str, folder: str, topics: Topics = TOPICS
+        self,
+        spark: SparkSession,
+        commit_log: str,
+        group: str,
+        folder: str,
+        topics: Topics = TOPICS,
+        monthly: bool = False,
     ) -> None:
         self._spark, self.topics = spark, topics
         self.commit_log, self.group = str(commit_log), group
-        self.records = BatchFolder(spark, f"{folder}/records", RECORDS)
-        self.quarantine = BatchFolder(spark, f"{folder}/quarantine", QUARANTINE)
+        self.records, self.quarantine = (
+            BatchFolder(spark, f"{folder}/{name}", replace(layout, monthly=monthly))
+            for name, layout in (("records", RECORDS), ("quarantine", QUARANTINE))
+        )
         starts = Table(spark, f"{folder}/starts", STARTS)
         if not starts.covers(Progress(group, 0)):
             starts.replace(offsets.start_positions(self.commits(), group), Progress(group, 0))
