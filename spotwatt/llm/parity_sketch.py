@@ -81,12 +81,15 @@ class Similarity:
         """Merge the labels of sets that are similar, keeping the label that comes first.
 
         Sets that already share a label are not compared, so a group of near copies costs one
-        intersection per member.
+        intersection per member. The labels may come in any order.
         """
         _, first, groups = np.unique(labels, return_index=True, return_inverse=True)
         groups, candidates = first[groups], self._screen(sets)
-        for i in np.flatnonzero(groups):
-            others = candidates(i, np.flatnonzero(groups[:i] != groups[i]))
+        # Sets of the first label need no turn, as all others meet them wherever they stand.
+        done = groups == 0
+        for i in np.flatnonzero(~done):
+            others = candidates(i, np.flatnonzero(done & (groups != groups[i])))
+            done[i] = True
             while len(others):
                 j, others = others[0], others[1:]
                 if self._overlap(sets[i], sets[j]):

@@ -5,13 +5,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from spotwatt.llm import jaccard_join, queries
 from spotwatt.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from spotwatt.llm.parity_sketch import Similarity, bit_sketches
-from tests.comparing import assert_same_rows
+from tests.builders import frame
+from tests.comparing import assert_same_rows, rows
 from tests.failures import lose_executor_data
 from tests.llm import corpora
 from tests.llm.corpora import Prose, corpus, split_words
@@ -67,6 +68,39 @@ def test_similar_sets_offer_a_common_cell_however_their_hashes_fall(shared, extr
     assert sum(map(sum, similarity.quotas(sets[0]))) == len(left)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), st.sets(st.integers(0, 5), min_size=1)), min_size=1))
+@example([(0, {1}), (1, {2}), (0, {2})])
+def test_labels_merge_as_by_all_pairs_in_any_order(tile):
+    labels, sets = np.array([label for label, _ in tile]), [hashes for _, hashes in tile]
+    expected = labels.copy()
+    for (i, left), (j, right) in combinations(enumerate(sets), 2):
+        if 4 * len(left & right) >= 3 * len(left | right):
+            joined = np.isin(expected, expected[[i, j]])
+            expected[joined] = expected[joined][0]
+    merged = Similarity().merge_labels(list(map(as_array, sets)), labels)
+    assert merged.tolist() == expected.tolist()
+
+
+def test_blocks_of_outsiders_that_share_labels_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 2)
+    prose = Prose()
+    originals = [prose(60) for _ in range(12)]
+    texts = [f"{original} {prose(1)}" for original in originals for _ in range(2)]
+    join = jaccard_join._Join(corpus(spark, enumerate(texts)), Similarity())
+    nodes = dict(rows(join.catalog, "first_id", "node"))
+    # Each hub holds two near copies, and an unrelated text with the label of one of them.
+    hubs = [(i, (i + 2) % len(texts), i ^ 1) for i in range(len(texts))]
+    members = [
+        (nodes[doc_id], -1 - hub, 2 * hub + label)
+        for hub, ids in enumerate(hubs)
+        for doc_id, label in zip(ids, (0, 0, 1))
+    ]
+    merges = join.merges(frame(spark, "node long, hub long, label long", members))
+    found = {tuple(sorted(pair)) for pair in rows(merges)}
+    assert found == {(2 * hub, 2 * hub + 1) for hub in range(len(hubs))}
+
+
 def test_the_corpus_has_the_components_of_all_pairs(spark, folder, documents):
     assert_same_rows(queries.near_duplicates(spark, folder), by_all_pairs(documents))
 
