@@ -1,7 +1,7 @@
 """Remove passages that occurred before, by content-defined chunking.
 
 A gear hash rolls over each text, ``hash = 2 * hash + GEAR[byte]``, and a chunk ends where the hash
-is lower than at all positions nearby. Such cuts depend only on the bytes around them, so a passage
+is the lowest of all positions nearby. Such cuts follow from the bytes around them, so a passage
 falls into the same chunks wherever it stands, and an insertion disturbs only its own surroundings.
 Chunks are then deduplicated by their 128-bit digests.
 """
@@ -35,9 +35,10 @@ class Chunking:
     """How texts are cut, and how much must repeat to be removed.
 
     A cut has the lowest hash within ``radius`` bytes on either side, so chunks are longer than
-    that and twice as long on average. Where a text has no such place, as in a run of one byte, it
-    is cut every ``max_chunk`` bytes. Repeated chunks go only if they make up ``min_run`` bytes in a
-    row, which spares stock phrases.
+    that and twice as long on average. Where places tie, as in a text with a short period, the cut
+    is the first that lies more than ``radius`` after the last, so the chunks are alike wherever the
+    period sets in. No chunk is longer than ``max_chunk``. Repeated chunks go only if they make up
+    ``min_run`` bytes in a row, which spares stock phrases.
     """
 
     radius: int = 16
@@ -49,13 +50,14 @@ class Chunking:
         hashes, radius = gear_hashes(data), self.radius
         nearby = arrays.sliding_minimum(hashes, radius)
         middle = hashes[radius : len(hashes) - radius]
-        lowest = (middle < nearby[: len(middle)]) & (middle <= nearby[radius + 1 :])
+        lowest = (middle <= nearby[: len(middle)]) & (middle <= nearby[radius + 1 :])
         ends = np.flatnonzero(lowest) + radius + 1
         # Near the edge of a text, the comparison has seen bytes of its neighbour.
         text = np.searchsorted(offsets, ends)
         before, after = ends - offsets[text - 1], offsets[text] - ends
         inside = (before >= radius + GEAR_WINDOW) & (after >= radius)
-        return arrays.subdivide(np.sort(np.r_[ends[inside], offsets]), self.max_chunk)
+        ends = _spaced(ends[inside], radius)
+        return arrays.subdivide(np.sort(np.r_[ends, offsets]), self.max_chunk)
 
     def removable(self, text: bytes, runs: list[Span]) -> list[Span]:
         """The runs that are long enough, drawn in so that they split no word or character."""
@@ -108,6 +110,19 @@ def remove_seen_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> Da
     return carried.restore(cleaned, *RESULTS, "clean_text")
 
 
+def _spaced(places: np.ndarray, gap: int) -> np.ndarray:
+    """Of sorted places, each that is more than ``gap`` after the last one kept.
+
+    A place with none close before it is kept in any case. Each pass doubles the steps from there.
+    """
+    kept = np.r_[np.diff(places, prepend=-gap - 1) > gap, True]
+    onward = np.r_[np.searchsorted(places, places + gap, "right"), len(places)]
+    while not kept[reached := onward[kept]].all():
+        kept[reached] = True
+        onward = onward[onward]
+    return places[kept[:-1]]
+
+
 def _chunks(batch: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
     data, offsets = arrays.flat_bytes(batch["text"])
     cuts, content = chunking.cuts(data, offsets), data.tobytes()

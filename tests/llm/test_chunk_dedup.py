@@ -4,6 +4,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,12 +20,11 @@ def rolling_cuts(text, chunking=Chunking()):
     hashes, state, radius, gear = [], 0, chunking.radius, GEAR.tolist()
     for byte in text:
         hashes.append(state := (2 * state + gear[byte]) % 2**16)
-    ends = [
-        i + 1
-        for i in range(radius + GEAR_WINDOW - 1, len(text) - radius)
-        if hashes[i] < min(hashes[i - radius : i]) and hashes[i] <= min(hashes[i : i + radius + 1])
-    ]
-    natural = pairwise([0, *ends, len(text)])
+    ends = [0]
+    for i in range(radius + GEAR_WINDOW - 1, len(text) - radius):
+        if i + 1 - ends[-1] > radius and hashes[i] == min(hashes[i - radius : i + radius + 1]):
+            ends.append(i + 1)
+    natural = pairwise([*ends, len(text)])
     return [*(at for span in natural for at in range(*span, chunking.max_chunk)), len(text)]
 
 
@@ -51,6 +51,22 @@ def test_cuts_equal_a_rolling_hash_and_ignore_neighbouring_texts(texts, radius):
     assert chunking.cuts(data, offsets).tolist() == sorted(expected)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.binary(min_size=1, max_size=20), st.integers(1, 90)), min_size=1))
+def test_cuts_of_periodic_stretches_equal_a_rolling_hash(stretches):
+    text = b"".join(period * n for period, n in stretches)
+    assert Chunking().cuts(*flat_bytes(pa.array([text]))).tolist() == rolling_cuts(text)
+
+
+@pytest.mark.parametrize("period", ["z", "ka ", "lomi nu ", "pera situ woxay "])
+def test_a_passage_with_a_short_period_is_found_after_a_shift(spark, period):
+    prose, passage = Prose(), (period * 240)[:240]
+    texts = [f"{prose(i % 5)} {passage[i:]} {prose(9)}" for i in range(17)]
+    cleaned = remove_seen_passages(corpus(spark, enumerate(texts)))
+    removed = dict(rows(cleaned, "doc_id", "n_removed"))
+    assert all(removed[doc_id] >= 100 for doc_id in range(1, len(texts)))
+
+
 def test_an_insertion_disturbs_only_the_chunks_around_it():
     def chunks(text):
         cuts = Chunking().cuts(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
