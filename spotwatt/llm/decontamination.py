@@ -4,7 +4,8 @@ Texts are reduced to templates: "Ada walks 3 km" and "Bob walks 12 miles" both b
 ``<name> walks <number> <unit>``. Windows of template tokens are joined by their hash. A match
 counts only if its slots are filled consistently: whoever stands in for Ada must do so throughout,
 and for nobody else. A window that is mostly slots, such as a title or a row of figures, would fit
-almost anything, so it is joined by its own words instead. Everything here is built-in expressions.
+almost anything, so it is widened until it holds enough other words. At its own width it matches
+only word for word. Everything here is built-in expressions.
 """
 
 from dataclasses import dataclass
@@ -48,7 +49,8 @@ class MatchRules:
     """What makes a match, and how much of an item a contaminated document holds.
 
     Windows have ``window`` tokens, and an item with fewer is one window. Its slots may be filled
-    anew if at least ``min_literals`` of its tokens are not placeholders. A stretch of matching
+    anew if at least ``min_literals`` of its tokens are not placeholders, and it is widened until
+    they are. An item with fewer literals in all matches only word for word. A stretch of matching
     windows is accepted if at least ``min_consistency`` of its slots agree. A document is
     contaminated if accepted stretches cover ``min_coverage`` of an item, or ``min_tokens`` of it.
     """
@@ -131,29 +133,63 @@ def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Every item's windows, with names typed and also untyped, for copies in a single case."""
     readings = F.array(template_of(F.col("tokens")), template_of(F.col("tokens"), names=False))
     width = F.least(F.size("tokens"), F.lit(rules.window))
-    windows = (
+    places = (
         benchmark.select("item_id", once(tokens_of(whole_text())).alias("tokens"))
         .where(F.size("tokens") >= max(rules.min_literals, 1))
         .withColumn("template", F.explode(readings))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tokens") - width + 1)))
-        .select(
-            "item_id",
-            F.xxhash64("tokens").alias("item_hash"),
-            F.size("tokens").alias("item_length"),
-            F.col("start").alias("item_start"),
-            F.slice("template", "start", width).alias("item_template"),
-            F.slice("tokens", "start", width).alias("item_tokens"),
-        )
+        .withColumn("width", width)
+        .withColumns({"item_hash": F.xxhash64("tokens"), "item_length": F.size("tokens")})
+    )
+    windows = _cut_windows(places, rules, F.size("tokens"), "item_id", "item_hash", "item_length")
+    names = {name: f"item_{name}" for name in ("start", "template", "tokens")}
+    return settle(windows.withColumnsRenamed(names).distinct())
+
+
+def _cut_windows(places: DataFrame, rules: MatchRules, widest: Column, *kept: str) -> DataFrame:
+    """The ``start``, ``template``, ``tokens`` and key of the window at each start and ``width``.
+
+    A window with too few literals is keyed by its own words. It also comes widened to the right
+    and widened to the left, each if that finds enough literals within ``widest`` tokens.
+    """
+
+    def cut(begin: Column, length: Column) -> list[Column]:
+        return [F.slice(name, begin, length).alias(name) for name in ("template", "tokens")]
+
+    def span(begin: Column, end: Column) -> Column:
+        return F.struct(begin.alias("begin"), (end - begin + 1).alias("length"))
+
+    def far_enough(origin: Column, limit: Column) -> Column:
+        way = F.sequence(origin, limit)
+        literals = F.filter(way, lambda i: ~F.element_at("template", i).startswith("<"))
+        return F.get(literals, rules.min_literals - 1)
+
+    start, width, margin, lead, begin = map(F.col, ("start", "width", "margin", "lead", "begin"))
+    vague = _is_vague(F.slice("template", start, width), rules)
+    first, last = lead + 1, lead + width
+    own = span(first, last)
+    rightward = span(first, far_enough(first, F.size("template")))
+    leftward = span(far_enough(last, F.lit(1)), last)
+    spans = F.when(margin > 0, F.array(own, rightward, leftward)).otherwise(F.array(own))
+    wording = F.xxhash64(F.lower(F.concat_ws(" ", "tokens")))
+    wording_hash = F.when(_is_vague(F.col("template"), rules), wording).otherwise(0)
+    # The surroundings are cut out first, or the whole text would be copied for every window.
+    surroundings = cut(start - lead, lead + width + margin)
+    return (
+        places.withColumn("margin", F.when(vague, widest - width).otherwise(0))
+        .withColumn("lead", F.least(margin, start - 1))
+        .select(*kept, start, width, margin, lead, *surroundings)
+        .select("*", F.inline(spans))
+        .where(F.col("length").isNotNull())
+        .select(*kept, (start + begin - first).alias("start"), *cut(begin, F.col("length")))
+        .withColumns(dict(zip(WINDOW_KEY, (F.xxhash64("template"), wording_hash))))
     )
-    hashes = (F.xxhash64("item_template"), _wording_hash("item_template", "item_tokens", rules))
-    return settle(windows.distinct().withColumns(dict(zip(WINDOW_KEY, hashes))))
 
 
-def _wording_hash(template: str, tokens: str, rules: MatchRules) -> Column:
-    """The hash of a window's own words if it has too few literals to go by, and 0 otherwise."""
+def _is_vague(template: Column, rules: MatchRules) -> Column:
+    """Whether a window has too few literals to go by."""
     n_literals = F.size(template) - F.regexp_count(F.concat_ws("", template), F.lit("<"))
-    wording = F.xxhash64(F.lower(F.concat_ws(" ", tokens)))
-    return F.when(n_literals < rules.min_literals, wording).otherwise(0)
+    return n_literals < rules.min_literals
 
 
 def _document_windows(docs: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
@@ -163,21 +199,21 @@ def _document_windows(docs: DataFrame, index: DataFrame, rules: MatchRules) -> D
     scan, and the corpus is not shuffled.
     """
     n_windows, widths = index.agg(F.count("*"), F.collect_set(F.size("item_template"))).first()
+    widths = widths or [rules.window]
+    unwidened = sorted({min(width, rules.window) for width in widths})
     starts = F.sequence(F.lit(1), F.size("tokens") - F.col("width") + 1)
     windows = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .withColumn("tokens", once(tokens_of(whole_text())))
         .withColumn("template", once(template_of(F.col("tokens"))))
-        .withColumn("width", F.explode(F.lit(sorted(widths) or [rules.window])))
+        .withColumn("width", F.explode(F.lit(unwidened)))
         .where(F.size("tokens") >= F.col("width"))
         .withColumn("start", F.explode(starts))
         .withColumn("window_hash", F.xxhash64(F.slice("template", "start", "width")))
     )
     if n_windows <= BROADCAST_HASHES:
         windows = windows.join(F.broadcast(index.select("window_hash")), "window_hash", "left_semi")
-    cut = (F.slice(name, "start", "width").alias(name) for name in ("template", "tokens"))
-    windows = windows.select(*DOCUMENT, "start", "window_hash", *cut)
-    return windows.withColumn("wording_hash", _wording_hash("template", "tokens", rules))
+    return _cut_windows(windows, rules, F.lit(max(widths)), *DOCUMENT)
 
 
 def _judge_stretches(hits: DataFrame) -> DataFrame:

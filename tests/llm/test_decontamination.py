@@ -68,6 +68,30 @@ def test_items_that_are_mostly_slots_match_only_word_for_word(spark):
     assert_same_rows(flagged.select("doc_id", "item_ids"), [(0, [0]), (1, [1]), (2, []), (3, [])])
 
 
+def test_items_dense_in_slots_are_caught_with_other_values(spark):
+    prose = Prose()
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?".format
+    series = "{} add them up then {} and halve {}".format
+    old, new = ([" ".join(map(str, range(n, n + 14))) for n in (k, 2 * k, 3 * k)] for k in (20, 90))
+    items = [race("Tom", 5, 30, "Anna", 8, 40), series(*old)]
+    cases = [
+        (items[0], [0], 1.0, False),
+        (race("Max", 7, 35, "Ida", 9, 50), [0], 1.0, True),
+        (race("Max", 7, 35, "Ida", 9, 50).replace("runs", "rows"), [], 0.0, False),
+        (series(*new), [1], 1.0, True),
+        (old[1], [1], 14 / 48, False),
+        (new[1], [], 0.0, False),
+    ]
+    docs = [(i, f"{prose(9)} {case[0]} {prose(9)}") for i, case in enumerate(cases)]
+    docs += [(i, case[0]) for i, case in enumerate(cases)]
+    dense = frame(spark, "item_id long, text string", enumerate(items))
+    flagged = flag_contamination(corpus(spark, docs), dense)
+    assert_same_rows(
+        flagged.select("doc_id", "item_ids", "coverage", "reparameterised"),
+        [(i, *cases[i][1:]) for i, _ in docs],
+    )
+
+
 def test_odd_rows_get_their_own_verdict_with_or_without_a_broadcast(spark, monkeypatch):
     prose = Prose()
     texts = [question(), question(x=9, z=9), prose(50), f"{prose(40_000)} {question()}"]
